@@ -13,7 +13,7 @@ SQUARED = "sqeuclidean"
 METRICS = (EUCLIDEAN, SQUARED)
 
 # Entries in one intermediate matrix; about what a core's cache holds.
-_MATRIX_VALUES = 256 * 1024
+_MATRIX_VALUES = 128 * 1024
 
 # A squared distance below this share of the squared norms has lost digits to cancellation.
 _CANCELLATION = 1e-5
@@ -63,9 +63,9 @@ def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
         np.column_stack([left, left_norms, np.ones(len(left))])
         @ np.column_stack([-2 * right, np.ones(len(right)), squared_norms(right)]).T
     )
-    doubtful = np.flatnonzero(~(squared > _CANCELLATION * left_norms[:, None]))
-    rows, columns = np.divmod(doubtful, len(others))
-    squared[rows, columns] = squared_norms(vectors[rows] - others[columns])
+    if not squared.min() > _CANCELLATION * left_norms.max():
+        rows, columns = _true_cells(~(squared > _CANCELLATION * left_norms[:, None]))
+        squared[rows, columns] = squared_norms(vectors[rows] - others[columns])
     return squared
 
 
@@ -78,17 +78,23 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     k, dim = centroids.shape
     half_norms = squared_norms(centroids)[:, None] / 2
     rounding = 8 * (dim + 2) * np.finfo(float).eps
-    count_and_position = np.vstack([np.ones(k), np.arange(k)])
     positions = np.empty(len(vectors), dtype=np.int32)
     for rows in slices(len(vectors), max(1, _MATRIX_VALUES // k)):
-        part = vectors[rows]
+        part, winners = vectors[rows], positions[rows]
         closeness = centroids @ part.T
         closeness -= half_norms
         cutoff = closeness.max(axis=0) - rounding * (squared_norms(part) + half_norms.max())
-        contenders, winners = count_and_position @ np.greater_equal(closeness, cutoff, closeness)
-        unclear = np.flatnonzero(contenders != 1)
+        contenders, contested = _true_cells(closeness >= cutoff)
+        winners[contested] = contenders
+        unclear = np.flatnonzero(np.bincount(contested, minlength=len(part)) != 1)
         if unclear.size:
             exact = sum((part[unclear, i, None] - centroids[:, i]) ** 2 for i in range(dim))
             winners[unclear] = exact.argmin(axis=1)
-        positions[rows] = winners
     return positions
+
+
+def _true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` of a matrix, several times faster when few cells are true."""
+    cells = np.flatnonzero(mask)
+    rows = cells // mask.shape[1]
+    return rows, cells - rows * mask.shape[1]

@@ -36,6 +36,11 @@ def element(vector: Vector, position: int) -> str:
     return f"{vector}[{position}]" if isinstance(vector, str) else number(vector[position])
 
 
+def pick(values: Iterable[float], position: str) -> str:
+    """The constant at the 0-based position that a column gives, or null if there is none."""
+    return f"get(CAST({array(values)} AS array<double>), {position})"
+
+
 def is_finite(value: str) -> str:
     """True for a finite number. Spark orders NaN above infinity, so NaN fails too."""
     return f"abs({value}) < double('inf')"

@@ -80,15 +80,9 @@ def assign_to_vectors(
     Each centroid is a constant or a SQL expression. One that is null attracts nothing.
     """
     # A generator is evaluated once. A plain column would be copied into every later filter.
-    return (
-        _with_distances(points, centroids, dim, bounds)
-        .selectExpr(
-            "*",
-            """inline(array(struct(
-                int(array_position(_distances, array_min(_distances))) - 1, array_min(_distances)
-            ))) AS (cluster_no, sq_distance)""",
-        )
-        .drop("_distances")
+    nearest = "inline(array(struct(int(array_position(_distances, _least)) - 1, _least)))"
+    return _with_distances(points, centroids, dim, bounds).selectExpr(
+        "* EXCEPT (_distances, _least)", f"{nearest} AS (cluster_no, sq_distance)"
     )
 
 
@@ -131,13 +125,17 @@ def assignment_margins(points: DataFrame, model: Model) -> DataFrame:
     ranked = f"sort_array(arrays_zip(_distances, sequence(0, {model.k - 1})))"
     return (
         _with_distances(points, model.centroids, model.dim, model.bounds)
-        .selectExpr("point_id", f"CAST({ranked} AS array<struct<sq: double, no: int>>) AS ranked")
+        .selectExpr(
+            "point_id",
+            f"inline(array(struct(CAST({ranked} AS array<struct<sq: double, no: int>>), _least)))"
+            " AS (ranked, sq_distance)",
+        )
         .selectExpr(
             "point_id",
             "ranked[0].no AS cluster_no",
             "ranked[1].no AS runner_up",
-            "sqrt(ranked[0].sq) AS distance",
-            "coalesce(try_divide(sqrt(ranked[0].sq), sqrt(ranked[1].sq)), 1D) AS ambiguity",
+            "sqrt(sq_distance) AS distance",
+            "coalesce(try_divide(sqrt(sq_distance), sqrt(ranked[1].sq)), 1D) AS ambiguity",
         )
     )
 
@@ -149,8 +147,8 @@ def assign_incomplete(rows: DataFrame, model: Model) -> DataFrame:
     """
     value = "x"
     if model.bounds:
-        low, span = vectors.array(model.bounds.low), vectors.array(model.bounds.span)
-        value = scaled_value("x", f"{low}[i]", f"{span}[i]")
+        low, span = vectors.pick(model.bounds.low, "i"), vectors.pick(model.bounds.span, "i")
+        value = scaled_value("x", low, span)
     known = f"transform(features, (x, i) -> IF({vectors.is_finite('x')}, {value}, NULL))"
     distances = f"""transform(
         {vectors.array(map(vectors.array, model.centroids))},
@@ -179,7 +177,7 @@ def _can_unroll(k: int, dim: int) -> bool:
 def _with_distances(
     points: DataFrame, centroids: Sequence[vectors.Vector], dim: int, bounds: Bounds | None
 ) -> DataFrame:
-    """Add ``_distances``, the array of squared distances to all centroids."""
+    """Add ``_distances``, the array of squared distances to all centroids, and their ``_least``."""
     formula, limits = (scaled_value, (bounds.low, bounds.span)) if bounds else (str, ())
     if _can_unroll(len(centroids), dim):
         # Coordinates that cannot be null spare the generated code a check in every term.
@@ -193,9 +191,12 @@ def _with_distances(
         distances = f"""transform(
             {vectors.array(map(vectors.array, centroids))},
             _centroid -> {vectors.squared_distance("_x", "_centroid", dim)})"""
-    return (
-        points.selectExpr("*", *(f"{value} AS {name}" for name, value in helpers.items()))
-        .selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"{distances} AS _distances")
+    # Spark computes a repeated expression once, in a method of its own. That keeps the distances
+    # out of the stage's main loop, which could otherwise grow too long for the JVM to compile.
+    return points.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items())).selectExpr(
+        f"* EXCEPT ({', '.join(helpers)})",
+        f"{distances} AS _distances",
+        f"array_min({distances}) AS _least",
     )
 
 

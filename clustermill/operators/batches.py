@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 _BATCH_VALUES = 64 * 1024
 
 # Size of one cached row. Spark copies binary values to Arrow whole, but arrays number by number.
-_PACKED_BYTES = 2048
+_PACKED_BYTES = 1024
 
 _PACKED_SCHEMA = (
     "packed binary, n_points bigint, n_skipped bigint, low array<double>, high array<double>"
@@ -174,7 +174,8 @@ def _records_from_packed(rows: pa.RecordBatch, dim: int) -> np.ndarray:
 
 def _split(records: np.ndarray, dim: int) -> Iterator[Batch]:
     for rows in slices(len(records), max(1, _BATCH_VALUES // dim)):
-        yield Batch(*(np.ascontiguousarray(records[name][rows]) for name in records.dtype.names))
+        # Column order lets NumPy run its loops along the points instead of the few features.
+        yield Batch(*(np.asfortranarray(records[name][rows]) for name in records.dtype.names))
 
 
 def _pack(arrow_batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:

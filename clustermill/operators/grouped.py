@@ -19,7 +19,7 @@ from clustermill.operators.batches import Batch
 from clustermill.operators.lloyd import Fit, StopRule, converge_batch
 from clustermill.operators.scaling import scale_features
 from clustermill.operators.skew import join_summary
-from clustermill.session import checkpoint, persisted
+from clustermill.session import checkpoint, materialize, persisted
 
 MAX_POINTS_PER_TASK = 100_000
 
@@ -36,7 +36,7 @@ def kmeans_per_group(
     Returns ``point_id``, the group, the ``cluster_no`` within it, and that ``cluster_size``.
     """
     grouped = points.where(f"{group} IS NOT NULL").select("point_id", group, "features")
-    large = checkpoint(grouped.groupBy(group).count().where(f"count > {max_points_per_task}"))
+    large = materialize(grouped.groupBy(group).count().where(f"count > {max_points_per_task}"), 2)
     if large.isEmpty():
         return _fit_in_tasks(grouped, group, start, stop)
     marked = join_summary(grouped, large, [group], 2, "left")

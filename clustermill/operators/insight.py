@@ -60,10 +60,10 @@ def outliers(points: DataFrame, fit: Fit, factor: float = 3.0) -> DataFrame:
 
     The means are those of the fitted points, which the fit has already added up.
     """
-    means = f"CAST({vectors.array(fit.last.mean_costs(EUCLIDEAN))} AS array<double>)"
+    mean = vectors.pick(fit.last.mean_costs(EUCLIDEAN), "cluster_no")
     return (
         assign(points, fit.model)
-        .selectExpr("point_id", "cluster_no", "distance", f"get({means}, cluster_no) mean_distance")
+        .selectExpr("point_id", "cluster_no", "distance", f"{mean} AS mean_distance")
         .where(f"distance > {vectors.number(factor)} * mean_distance")
     )
 

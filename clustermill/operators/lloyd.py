@@ -137,7 +137,7 @@ def batch_totals(batch: Batch, model: Model, anchors: np.ndarray | None = None)
     """The totals matrix of one batch. Distances are to ``anchors``, by default the centroids."""
     features, weights = batch.scaled(model.bounds), batch.weights
     clusters = nearest(features, model.centroids).astype(np.intp)
-    offsets = (model.centroids if anchors is None else anchors).take(clusters, axis=0)
+    offsets = (model.centroids if anchors is None else anchors).T.take(clusters, axis=1).T
     offsets -= features
     squared = squared_norms(offsets)
     weighted = (column * weights for column in (np.sqrt(squared), squared, *features.T))

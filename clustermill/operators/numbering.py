@@ -1,4 +1,4 @@
-"""Gapless row numbers in a given order, without bringing the rows together in one task."""
+"""Numbering rows and ranges of rows in a given order, without bringing them into one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clustermill.functions import vectors
 from clustermill.session import checkpoint, small_table
 
 
@@ -35,3 +36,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     # One row per partition.
     shifted = ranges.join(F.broadcast(shifts), "_range")
     return shifted.selectExpr(f"_serial + _shift AS {name}", "* EXCEPT (_range, _serial, _shift)")
+
+
+def range_parts(rows: DataFrame, order: str, parts: int) -> tuple[str, int]:
+    """SQL that numbers about equal, consecutive ranges of ``order`` from 0; and the row count.
+
+    ``order`` is SQL for a non-null whole number.
+    """
+    if parts < 2:
+        raise ValueError(f"parts must be at least 2, not {parts}")
+    shares = vectors.array(part / parts for part in range(1, parts))
+    cuts, n_rows = rows.selectExpr(f"percentile_approx({order}, {shares}, 100)", "count(*)").first()
+    return f"({' + '.join(f'int({order} >= {cut})' for cut in cuts or [0])})", n_rows

@@ -60,8 +60,7 @@ def bin_counts(
     """
     if bins < 1:
         raise ValueError(f"bins must be at least 1, not {bins}")
-    low = f"{vectors.array(bounds.low)}[feature_no]"
-    span = f"{vectors.array(bounds.span)}[feature_no]"
+    low, span = vectors.pick(bounds.low, "feature_no"), vectors.pick(bounds.span, "feature_no")
     bin_no = f"IF({span} > 0D, int(least(floor({bins} * (value - {low}) / {span}), {bins - 1})), 0)"
     return (
         feature_values(points, by)
@@ -75,8 +74,7 @@ def histogram(points: DataFrame, feature_nos: Sequence[int], bins: int = DEFAULT
     chosen = vectors.array(vectors.element("features", no) for no in feature_nos)
     narrowed = points.selectExpr(f"{chosen} AS features")
     bounds = fit_bounds(narrowed, len(feature_nos))
-    low = f"{vectors.array(bounds.low)}[feature_no]"
-    span = f"{vectors.array(bounds.span)}[feature_no]"
+    low, span = vectors.pick(bounds.low, "feature_no"), vectors.pick(bounds.span, "feature_no")
     return (
         bin_counts(narrowed, bounds, bins)
         .groupBy("feature_no")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from clustermill.functions import vectors
@@ -80,7 +79,7 @@ def coreset(
         draw = Draw(max(1, size // ROWS_PER_STRATUM), seed=seed, bounds=bounds)
         rough = draw_starts(cached, [draw])[0].model(dim)
         strata = measure(cached, [rough])[0]
-    stratum_size = f"{vectors.array(np.append(strata.sizes, 0))}[cluster_no]"
+    stratum_size = vectors.pick(strata.sizes, "cluster_no")
     cost_share = f"try_divide(sq_distance, {vectors.number(strata.costs(SQUARED).sum())})"
     keyed = (
         assign(points.select("point_id", "features"), rough)

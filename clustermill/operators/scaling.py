@@ -25,8 +25,11 @@ class Bounds:
 
     def scale(self, matrix: np.ndarray) -> np.ndarray:
         """Map the bounds to 0 and 1, without clipping. A constant feature becomes 0."""
-        span = self.span
-        return (matrix - self.low) / np.where(span > 0, span, np.inf) + 0.0
+        constant = self.span == 0
+        scaled = matrix - self.low
+        scaled /= np.where(constant, 1, self.span)
+        scaled[:, constant] = 0
+        return scaled
 
     def unscale(self, matrix: np.ndarray) -> np.ndarray:
         """Convert scaled vectors back to the original units."""

@@ -16,7 +16,7 @@ from clustermill.operators.batches import PointBatches
 from clustermill.operators.lloyd import Fit, measure
 from clustermill.operators.profiling import feature_stats
 from clustermill.operators.skew import join_summary
-from clustermill.session import checkpoint, small_table
+from clustermill.session import materialize, small_table
 
 # Each cluster meets the others as arrays of this many, and never as one row per pair.
 CLUSTERS_PER_BLOCK = 512
@@ -39,15 +39,16 @@ def cluster_scatter(members: DataFrame, dim: int, by: Sequence[str] = ()) -> Dat
     The result is computed at once, in two passes; cache the members if they are costly to make.
     """
     keys = [*by, "cluster_no"]
-    means = checkpoint(cluster_means(members, dim, by))
+    width = dim + len(keys) + 3
+    means = materialize(cluster_means(members, dim, by), width)
     squared = vectors.squared_distance("features", "centroid", dim)
     scatter = (
-        join_summary(members, means.drop("n_points"), keys, dim + len(keys))
+        join_summary(members, means, keys, width)
         .selectExpr(*keys, f"{squared} AS squared")
         .groupBy(*keys)
         .agg(F.expr("avg(sqrt(squared)) AS scatter"), F.expr("avg(squared) AS sq_scatter"))
     )
-    return checkpoint(means.join(scatter, keys))
+    return materialize(means.join(scatter, keys), width)
 
 
 def fit_scatter(points: PointBatches, fits: Sequence[Fit]) -> DataFrame:

@@ -5,95 +5,48 @@ its mean distances to each other cluster, and ``b_pooled`` its mean distance to
 its cluster. ``s_nearest`` and ``s_pooled`` are ``(b - a) / max(a, b)``, or 0 if the point is alone
 or both are zero. With a single cluster, both b and both s are null.
 
-No plan here holds a row per pair of points:
-
-* Squared distances to a cluster follow exactly from its size, mean and variance.
-* Exact Euclidean distances have no such shortcut. The pairs are cut into tiles of bounded size,
-  and each tile is reduced to sums per point inside its task. The work is quadratic.
-* The Euclidean estimate condenses every cluster into small cells, and takes linear work.
+Squared distances to a cluster follow from its size, mean and variance, so the exact squared
+silhouette takes linear work. The exact Euclidean one has no such shortcut and takes quadratic
+work; ``estimate_silhouette`` is its linear counterpart for large tables.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.functions import kernels, vectors
-from clustermill.functions.kernels import EUCLIDEAN, SQUARED
-from clustermill.functions.randomness import DEFAULT_SEED, uniform
-from clustermill.operators.profiling import feature_stats
-from clustermill.operators.skew import join_summary
-from clustermill.session import checkpoint, collect_if_small, persisted
-
-# A tile holds one or two blocks of points. Blocks only grow once there are tiles for every core.
-MIN_BLOCK = 2_048
-MAX_BLOCK = 16_384
-
-DEFAULT_CELLS = 256
-
-_STEP = 384
-
-
-class _Side(NamedTuple):
-    """Weighted vectors in cluster order. A cell stands for points that are ``spreads`` apart."""
-
-    features: np.ndarray
-    weights: np.ndarray
-    spreads: np.ndarray | None
-    cluster_nos: np.ndarray
-    positions: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table, dim: int) -> _Side:
-        return cls(
-            kernels.as_matrix(table["features"], dim),
-            table["weight"].to_numpy().astype(float),
-            table["spread"].to_numpy() if "spread" in table.column_names else None,
-            *np.unique(table["cluster_no"].to_numpy(), return_inverse=True),
-        )
-
-    @property
-    def sizes(self) -> np.ndarray:
-        return np.bincount(self.positions, self.weights)
-
-    def steps(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Runs of rows, the clusters in each run, and each row's weight in each of those."""
-        for rows in kernels.slices(len(self.features), _STEP):
-            positions = self.positions[rows]
-            present = np.arange(positions[0], positions[-1] + 1)
-            weights = (positions[:, None] == present) * self.weights[rows, None]
-            yield rows, slice(present[0], present[-1] + 1), weights
+from clustermill.functions.kernels import EUCLIDEAN, SQUARED, check_metric
+from clustermill.functions.randomness import DEFAULT_SEED
+from clustermill.operators.cells import fine_cells, whole_clusters
+from clustermill.operators.distance_sums import sums_over_pairs, sums_to_cells
+from clustermill.session import materialize
 
 
 def silhouette_samples(
     members: DataFrame, dim: int, metric: str = EUCLIDEAN, by: Sequence[str] = ()
 ) -> DataFrame:
     """The exact a, b and s of every member. Each group of non-null ``by`` is scored alone."""
-    weighted = members.selectExpr(*by, "point_id", "cluster_no", "1L AS weight", "features")
-    return _exact(weighted, dim, metric, by).drop("weight")
+    cells = _closed_form(members, dim, metric, by)
+    return _scores(_each_once(members, by), cells, dim, metric, by).drop("weight")
 
 
 def mean_silhouette(
     members: DataFrame, dim: int, metric: str = EUCLIDEAN, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``n_points``, ``n_clusters`` and the exact mean ``s_pooled`` and ``s_nearest`` per group.
-
-    Equal vectors of a cluster are scored once and weighted by their number.
-    """
-    if metric == SQUARED and not by:
-        weighted = members.selectExpr("point_id", "cluster_no", "1L AS weight", "features")
-    else:
+    """``n_points``, ``n_clusters`` and the exact mean ``s_pooled`` and ``s_nearest`` per group."""
+    cells = _closed_form(members, dim, metric, by)
+    if cells is None:
+        # Pairs are costly enough that equal vectors are better scored once, with a weight.
         weighted = members.groupBy(*by, "cluster_no", "features").agg(
             F.expr("min(point_id) AS point_id"), F.expr("count(*) AS weight")
         )
+    else:
+        weighted = _each_once(members, by)
     return (
-        _exact(weighted, dim, metric, by)
+        _scores(weighted, cells, dim, metric, by)
         .groupBy(*by)
         .agg(
             F.expr("coalesce(sum(weight), 0L) AS n_points"),
@@ -105,224 +58,58 @@ def mean_silhouette(
 
 
 def estimate_silhouette(
-    members: DataFrame, dim: int, cells: int = DEFAULT_CELLS, seed: int = DEFAULT_SEED
+    members: DataFrame, dim: int, landmarks: int = 128, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each cluster's ``n_points`` and estimated mean Euclidean ``s_pooled`` and ``s_nearest``.
 
-    Every cluster is divided into about ``cells`` cells around landmarks, and every member is then
-    scored against all cells. No member is left out on either side; the only approximation is
-    that a mean distance to a cell is taken as the root of the mean squared distance. At the
-    default that moves a score by a few thousandths, and small clusters are scored exactly.
-    With more clusters than a task can hold cells for, the scores are computed exactly instead.
+    Every cluster is condensed into cells around about ``landmarks`` of its members, and every
+    member is scored against all cells. No member is left out on either side. The one approximation
+    is the mean distance to a cell, which typically moves a score by a few thousandths. With more
+    clusters than a task can hold cells for, the scores are computed exactly instead.
+
+    The result is computed at once, in four passes; cache the members if they are costly to make.
     """
-    weighted = members.selectExpr("point_id", "cluster_no", "1L AS weight", "features")
-    with persisted(weighted):
-        summary = _cells(weighted, dim, cells, seed)
-        if summary is None:
-            sums = _sums_by_tiles(weighted, dim, EUCLIDEAN, ())
-        else:
-            sums = _sums_by_cells(weighted, summary, dim, EUCLIDEAN)
-        return checkpoint(
-            _scores(sums)
-            .groupBy("cluster_no")
-            .agg(
-                F.expr("count(*) AS n_points"),
-                F.expr("avg(s_pooled) AS s_pooled"),
-                F.expr("avg(s_nearest) AS s_nearest"),
-            )
+    weighted = _each_once(members, ())
+    clusters = (
+        _scores(weighted, fine_cells(weighted, dim, landmarks, seed), dim, EUCLIDEAN, ())
+        .groupBy("cluster_no")
+        .agg(
+            F.expr("count(*) AS n_points"),
+            F.expr("avg(s_pooled) AS s_pooled"),
+            F.expr("avg(s_nearest) AS s_nearest"),
         )
+    )
+    return materialize(clusters, len(clusters.columns))
+
+
+def _each_once(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    return members.selectExpr(*by, "point_id", "cluster_no", "1L AS weight", "features")
 
 
-def _exact(weighted: DataFrame, dim: int, metric: str, by: Sequence[str]) -> DataFrame:
-    kernels.check_metric(metric)
-    if metric == SQUARED and not by:
-        summary = collect_if_small(_moments(weighted, ["cluster_no"]), dim + 3)
-        if summary is not None:
-            return _scores(_sums_by_cells(weighted, summary, dim, metric))
-    return _scores(_sums_by_tiles(weighted, dim, metric, by))
+def _closed_form(members: DataFrame, dim: int, metric: str, by: Sequence[str]) -> pa.Table | None:
+    """Cells that give exact sums without any pairs, where such cells exist and can be shared."""
+    check_metric(metric)
+    return whole_clusters(members, dim) if metric == SQUARED and not by else None
 
 
-def _scores(sums: DataFrame) -> DataFrame:
-    """Turn each point's distance sums into its a, b and s."""
+def _scores(
+    weighted: DataFrame, cells: pa.Table | None, dim: int, metric: str, by: Sequence[str]
+) -> DataFrame:
+    if cells is None:
+        sums = sums_over_pairs(weighted, dim, metric, by)
+    else:
+        sums = sums_to_cells(weighted, cells, dim, metric)
     score = """CASE
         WHEN b_{0} IS NULL THEN NULL
         WHEN a IS NULL OR a = b_{0} THEN 0D
         ELSE (b_{0} - a) / greatest(a, b_{0}) END AS s_{0}""".format
     return sums.selectExpr(
-        "* EXCEPT (own_sum, own_size, other_sum, other_size, b_nearest)",
+        *by,
+        "point_id",
+        "cluster_no",
+        "weight",
+        "n_clusters",
         "try_divide(own_sum, own_size - 1) AS a",
         "try_divide(other_sum, other_size) AS b_pooled",
-        "IF(n_clusters > 1, b_nearest, NULL) AS b_nearest",
+        "IF(n_clusters > 1, least_mean, NULL) AS b_nearest",
     ).selectExpr("*", score("pooled"), score("nearest"))
-
-
-def _moments(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group as one cell: its size, mean, and mean squared distance from that mean."""
-    return (
-        feature_stats(members, by)
-        .groupBy(*by)
-        .agg(
-            F.expr("max(n_points) AS weight"),
-            F.expr("sort_array(collect_list(struct(feature_no, mean_value))).mean_value features"),
-            F.expr("sum(variance) AS spread"),
-        )
-    )
-
-
-def _cells(members: DataFrame, dim: int, cells: int, seed: int) -> pa.Table | None:
-    """The moments of each cluster's cells, or None if there are too many to share."""
-    clusters = _moments(members, ["cluster_no"]).toDF("cluster_no", "size", "centre", "spread")
-    # Remote members are likelier landmarks, so that outliers get cells of their own. Importance
-    # averages 1 over a cluster; one whose members are all equal needs no landmarks.
-    remoteness = f"try_divide({vectors.squared_distance('features', 'centre', dim)}, spread)"
-    drawn = join_summary(members, clusters, ["cluster_no"], dim + 3).where(
-        f"{uniform('point_id', seed)} * size < {cells} * (1 + {remoteness}) / 2"
-    )
-    collected = collect_if_small(drawn.select("cluster_no", "point_id", "features"), dim + 2)
-    if collected is None:
-        return None
-    collected = collected.sort_by("point_id")
-    owners = collected["cluster_no"].to_numpy()
-    landmarks = kernels.as_matrix(collected["features"], dim)
-
-    @F.arrow_udf("int")
-    def cell_no(cluster_nos: pa.Array, features: pa.Array) -> pa.Array:
-        clusters, matrix = cluster_nos.to_numpy(), kernels.as_matrix(features, dim)
-        found = np.zeros(len(matrix), dtype=np.int32)
-        for cluster_no in np.intersect1d(clusters, owners):
-            rows = clusters == cluster_no
-            found[rows] = kernels.nearest(matrix[rows], np.unique(landmarks[owners == cluster_no], axis=0))
-        return pa.array(found)
-
-    divided = members.withColumn("cell_no", cell_no("cluster_no", "features"))
-    return collect_if_small(_moments(divided, ["cluster_no", "cell_no"]), dim + 4)
-
-
-def _sums_by_cells(members: DataFrame, summary: pa.Table, dim: int, metric: str) -> DataFrame:
-    """Each member's distance sums, from cells that together hold every member once."""
-    cells = _Side.of(summary.sort_by("cluster_no"), dim)
-    names = ["own_sum", "own_size", "other_sum", "other_size", "b_nearest"]
-
-    @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def sums(cluster_nos: pa.Array, features: pa.Array) -> pa.Array:
-        matrix, sizes, steps = kernels.as_matrix(features, dim), cells.sizes, list(cells.steps())
-        found = np.empty((len(names), len(matrix)))
-        for rows in kernels.slices(len(matrix), _STEP):
-            totals = np.zeros((len(matrix[rows]), len(sizes)))
-            for part, clusters, weights in steps:
-                squared = kernels.squared_distances(cells.features[part], matrix[rows])
-                squared += cells.spreads[part, None]
-                totals[:, clusters] += kernels.in_metric(squared, metric).T @ weights
-            own = cluster_nos[rows].to_numpy()[:, None] == cells.cluster_nos
-            found[:, rows] = (
-                totals.sum(axis=1, where=own),
-                own @ sizes,
-                totals.sum(axis=1, where=~own),
-                ~own @ sizes,
-                (totals / sizes).min(axis=1, where=~own, initial=np.inf),
-            )
-        return pa.StructArray.from_arrays(list(found), names)
-
-    return members.withColumn("sums", sums("cluster_no", "features")).selectExpr(
-        "point_id", "cluster_no", "weight", f"{len(cells.cluster_nos)} AS n_clusters", "sums.*"
-    )
-
-
-def _sums_by_tiles(members: DataFrame, dim: int, metric: str, by: Sequence[str]) -> DataFrame:
-    """Each member's distance sums over all pairs of its group."""
-    keys = [*by, "point_id", "cluster_no", "weight"]
-
-    def score_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("cluster_no", "ascending")])
-        blocks = tile["block"].to_numpy()
-        cut = np.searchsorted(blocks, blocks[-1])
-        tables = (tile[:cut], tile[cut:]) if cut else (tile, tile)
-        sides = [_Side.of(table, dim) for table in tables]
-        results = [
-            _tile_rows(table.select(keys), totals, other)
-            for table, totals, other in zip(tables, _pair_sums(*sides, metric), sides[::-1])
-        ]
-        return pa.concat_tables(results) if cut else results[0]
-
-    schema = members.select(*keys).schema.toDDL() + ", other bigint, total double, size double"
-    own, other = "FILTER (WHERE other = cluster_no)", "FILTER (WHERE other != cluster_no)"
-    return (
-        _tiles(checkpoint(members), by)
-        .groupBy(*by, "low_block", "high_block")
-        .applyInArrow(score_tile, schema)
-        .groupBy(*keys, "other")
-        .agg(F.expr("sum(total) AS total"), F.expr("sum(size) AS size"))
-        .groupBy(*keys)
-        .agg(
-            F.expr("int(count(*)) AS n_clusters"),
-            F.expr(f"sum(total) {own} AS own_sum"),
-            F.expr(f"sum(size) {own} AS own_size"),
-            F.expr(f"sum(total) {other} AS other_sum"),
-            F.expr(f"sum(size) {other} AS other_size"),
-            F.expr(f"min(total / size) {other} AS b_nearest"),
-        )
-    )
-
-
-def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Send each member to every tile of its block; a tile is an unordered pair of blocks.
-
-    A group's clusters are laid end to end and cut into equal blocks, so a tile holds few clusters
-    and has the same size however large a cluster or a group is.
-    """
-    spark, keys = members.sparkSession, [*by, "cluster_no"]
-    cores = spark.sparkContext.defaultParallelism
-    group = f"PARTITION BY {', '.join(by) or 'cluster_no IS NULL'}"
-    layout = (
-        members.groupBy(*keys)
-        .agg(F.expr("count(*) AS n_cluster"))
-        .selectExpr(
-            "*",
-            f"sum(n_cluster) OVER ({group} ORDER BY cluster_no) - n_cluster AS n_before",
-            f"sum(n_cluster) OVER ({group}) AS n_group",
-        )
-    )
-    busy = math.isqrt(8 * cores)
-    n_blocks = f"greatest(ceil(n_group / {MAX_BLOCK}), least(ceil(n_group / {MIN_BLOCK}), {busy}))"
-    place = "n_before + pmod(xxhash64(point_id), n_cluster)"
-    n_tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return (
-        join_summary(members, layout, keys, len(keys) + 3)
-        .selectExpr(
-            *members.columns,
-            f"floor(({place}) / n_group * {n_blocks}) AS block",
-            f"explode(sequence(0, {n_blocks} - 1)) AS partner",
-        )
-        .selectExpr(
-            "* EXCEPT (partner)",
-            "least(block, partner) AS low_block",
-            "greatest(block, partner) AS high_block",
-        )
-        # Tiles are small but slow, so adaptive execution must not merge them by their size.
-        .repartition(n_tasks, *by, "low_block", "high_block")
-    )
-
-
-def _pair_sums(left: _Side, right: _Side, metric: str) -> tuple[np.ndarray, np.ndarray]:
-    """For both sides, each vector's summed distance to each cluster of the other side."""
-    left_totals = np.zeros((len(left.features), len(right.cluster_nos)))
-    right_totals = np.zeros((len(right.features), len(left.cluster_nos)))
-    right_steps = list(right.steps())
-    for rows, left_clusters, left_weights in left.steps():
-        for columns, right_clusters, right_weights in right_steps:
-            squared = kernels.squared_distances(left.features[rows], right.features[columns])
-            distances = kernels.in_metric(squared, metric)
-            left_totals[rows, right_clusters] += distances @ right_weights
-            right_totals[columns, left_clusters] += distances.T @ left_weights
-    return left_totals, right_totals
-
-
-def _tile_rows(points: pa.Table, totals: np.ndarray, other: _Side) -> pa.Table:
-    """One row per point and cluster of the other side."""
-    rows, clusters = np.divmod(np.arange(totals.size), totals.shape[1])
-    return (
-        points.take(rows)
-        .append_column("other", pa.array(other.cluster_nos[clusters], pa.int64()))
-        .append_column("total", pa.array(totals.ravel()))
-        .append_column("size", pa.array(other.sizes[clusters]))
-    )

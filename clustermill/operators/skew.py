@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.session import checkpoint, collect_if_small
+from clustermill.session import materialize
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 50_000
@@ -68,10 +68,10 @@ def join_summary(
 
     The summary is broadcast if it proves small. Otherwise the join is salted.
     """
-    collected = collect_if_small(summary, width)
-    if collected is None:
-        return salted_join(rows, checkpoint(summary), on, row_id, how)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(collected)), list(on), how)
+    summary = materialize(summary, width)
+    if summary.isLocal():
+        return rows.join(F.broadcast(summary), list(on), how)
+    return salted_join(rows, summary, on, row_id, how)
 
 
 def top_per_group(rows: DataFrame, by: str, order: Sequence[str], n: int) -> DataFrame:

@@ -15,11 +15,14 @@ from clustermill.operators.points import valid_points
 from clustermill.operators.profiling import feature_stats
 from clustermill.operators.scaling import fit_bounds, out_of_bounds
 from clustermill.plans.inputs import BEAN_VARIETIES, Inputs
-from clustermill.session import checkpoint, scratch_folder
+from clustermill.session import checkpoint, configured, materialize, scratch_folder
 from clustermill.sources.models import fit_parameters, load_model, save_model
 from clustermill.sources.tables import BEAN_DIM
 from clustermill.sources.versioned import VersionedTable
 
+# The JDK lower-cases by the same Unicode rules as ICU, whose tables take a JVM seconds to build.
+JDK_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
+
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit clusters on scaled features and describe each one in the original units."""
@@ -31,7 +34,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit clusters and list the ten most typical beans of each, with their variety if known."""
     data = Inputs(spark, data_dir)
-    typical = checkpoint(exemplars(data.beans(), data.scaled_fit().model))
+    typical = materialize(exemplars(data.beans(), data.scaled_fit().model), 4)
     # Ten rows per cluster pick their labels out of the scan, so the labels are never shuffled.
     varieties = data.table("bean_labels").join(F.broadcast(typical), "point_id", "left_semi")
     return typical.join(varieties, "point_id", "left").select(
@@ -84,7 +87,8 @@ def cluster_vote_classifier(
     beans = data.beans().select("point_id", "features")
     fit = kmeans(beans, k, dim=BEAN_DIM, scale=True, seed=seed, allow_fewer=True)
     clusters = assign(beans, fit.model).select("point_id", "cluster_no")
-    members = checkpoint(clusters.join(known_classes(data.bean_labels()), "point_id", "left"))
+    with configured(spark, JDK_CASE_MAPPING):
+        members = checkpoint(clusters.join(known_classes(data.bean_labels()), "point_id", "left"))
     classifier = name_by_vote(members, fit.model)
     folder = output or scratch_folder(spark, "classifier")
     save_model(spark, folder, classifier, fit_parameters(fit))
@@ -97,8 +101,9 @@ def nearest_class_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn one centroid per variety from the inspected beans, and classify the new scans."""
     data = Inputs(spark, data_dir)
     beans = data.beans()
-    inspected = beans.join(known_classes(data.bean_labels()), "point_id")
-    classifier = class_means(inspected, BEAN_DIM, fit_bounds(beans, BEAN_DIM))
+    with configured(spark, JDK_CASE_MAPPING):
+        inspected = beans.join(known_classes(data.bean_labels()), "point_id")
+        classifier = class_means(inspected, BEAN_DIM, fit_bounds(beans, BEAN_DIM))
     scans = assign(valid_points(data.table("bean_scans"), BEAN_DIM), classifier.model)
     distinct = scans.select("scan_id", "cluster_no", "distance").dropDuplicates(["scan_id"])
     return classify(distinct, classifier).select("scan_id", "predicted_class", "distance")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from clustermill.functions import vectors
 from clustermill.operators import points, profiling
+from clustermill.operators.numbering import range_parts
 from clustermill.operators.rescans import MergedPoints, pair_with_stored
 from clustermill.operators.scaling import fit_bounds, normalize
 from clustermill.plans.inputs import ARRIVAL_ORDER, Inputs
 from clustermill.session import scratch_folder
 from clustermill.sources.tables import BEAN_DIM
-from clustermill.streaming.replay import split_in_order
 
 PERIMETER = 1
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -87,9 +87,10 @@ def merge_rescans(
     data = Inputs(spark, data_dir)
     target = MergedPoints(spark, output or scratch_folder(spark, "merged-beans"), BEAN_DIM)
     target.reset(data.table("bean_points"))
-    parts, _ = split_in_order(data.table("bean_scans"), ARRIVAL_ORDER, batches)
-    for scans in parts:
-        target.merge(scans)
+    scans = data.table("bean_scans")
+    batch, _ = range_parts(scans, ARRIVAL_ORDER, batches)
+    for batch_no in range(batches):
+        target.merge(scans.where(f"{batch} = {batch_no}"))
     return target.read()
 
 

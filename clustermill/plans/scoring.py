@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clustermill.functions.kernels import METRICS, SQUARED
@@ -14,7 +16,7 @@ from clustermill.operators.agreement import (
 )
 from clustermill.operators.scaling import normalize
 from clustermill.plans.inputs import Inputs
-from clustermill.session import checkpoint, persisted
+from clustermill.session import checkpoint, persisted, small_table
 from clustermill.sources.tables import BEAN_DIM, EMBEDDING_DIM, FLOWER_DIM
 
 _SILHOUETTE_COLUMNS = ("cluster_no", "a", "b_pooled", "b_nearest", "s_pooled", "s_nearest")
@@ -72,10 +74,14 @@ def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the bins by the Davies-Bouldin index, on raw and scaled features in both metrics."""
     with persisted(Inputs(spark, data_dir).sorted_beans()) as members:
         in_both_spaces = normalize(members.selectExpr("*", "features AS raw"), BEAN_DIM).selectExpr(
-            "point_id", "cluster_no", "stack(2, 'raw', raw, 'scaled', features) AS (space, features)"
+            "point_id",
+            "cluster_no",
+            "explode(map('raw', raw, 'scaled', features)) AS (space, features)",
         )
         scatter = separation.cluster_scatter(in_both_spaces, BEAN_DIM, ["space"])
-    return separation.davies_bouldin(scatter, BEAN_DIM, ["space"])
+    cases = small_table(spark, product(("raw", "scaled"), METRICS), "space string, metric string")
+    scores = separation.davies_bouldin(scatter, BEAN_DIM, ["space"])
+    return cases.join(scores, cases.columns, "left").fillna({"n_clusters": 0})
 
 
 def silhouette_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,16 @@ def collect_if_small(frame: DataFrame, values_per_row: int) -> pa.Table | None:
     return head if head.num_rows <= max_rows else None
 
 
+def materialize(frame: DataFrame, values_per_row: int) -> DataFrame:
+    """Compute a summary once: into a local table if it proves small, else into a checkpoint."""
+    if frame.isLocal():
+        return frame
+    collected = collect_if_small(frame, values_per_row)
+    if collected is None:
+        return checkpoint(frame)
+    return frame.sparkSession.createDataFrame(collected, frame.schema)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized results. Values may be NumPy scalars and vectors."""
     struct = StructType.fromDDL(schema)

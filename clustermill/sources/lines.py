@@ -12,6 +12,10 @@ from clustermill.operators.skew import join_summary
 
 LINE_KEY = ("file_name", "line_no")
 
+REJECTED_SCHEMA = (
+    "file_name string, line_no bigint, n_fields int, reason string, bad_field int, line_text string"
+)
+
 # A decimal number: optional sign, digits with an optional point, optional exponent and padding.
 NUMBER = r"[ \t]*+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t]*+"
 

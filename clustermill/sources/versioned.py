@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustermill.session import small_table
+from clustermill.sources.folders import Folder
 
 FULL = "full"
 DELTA = "delta"
@@ -34,21 +35,16 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """The committed versions under ``path``, on any file system that Spark can reach."""
+    """The committed versions under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._commits = self._hadoop_path(f"{self.path}/_commits")
-        self._files = self._commits.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def versions(self) -> list[Version]:
         """All committed versions, oldest first."""
-        if not self._files.exists(self._commits):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._commits))
-        fields = ((*name.split("-")[:2], name) for name in names)
+        fields = ((*name.split("-")[:2], name) for name in self._folder.names("_commits/*"))
         return sorted(Version(int(no), kind, f"{self.path}/{name}") for no, kind, name in fields)
 
     def current(self) -> list[Version]:
@@ -69,7 +65,7 @@ class VersionedFolder:
 
     def has(self, number: int) -> bool:
         """Whether the version with this number is committed."""
-        return bool(self._files.globStatus(self._hadoop_path(self._commits, f"{number:012d}-*")))
+        return bool(self._folder.names(f"_commits/{number:012d}-*"))
 
     @contextmanager
     def publish(self, number: int | None = None, kind: str = FULL) -> Iterator[str]:
@@ -78,7 +74,7 @@ class VersionedFolder:
             number = max((version.number + 1 for version in self.versions()), default=0)
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        self._files.create(self._hadoop_path(self._commits, name), False).close()
+        self._folder.touch(f"_commits/{name}")
 
 
 class VersionedTable(VersionedFolder):

@@ -25,12 +25,7 @@ class LoadLines(StreamJob):
             f"{folder}/points",
             "file_name string, line_no bigint, features array<double>, label string",
         )
-        self.quarantine = VersionedTable(
-            spark,
-            f"{folder}/quarantine",
-            """file_name string, line_no bigint, n_fields int, reason string, bad_field int,
-            line_text string""",
-        )
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", text.REJECTED_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return text.parse_lines(first_arrivals(stream, text.LINE_KEY))

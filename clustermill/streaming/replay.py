@@ -2,44 +2,40 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import uuid
 
 from pyspark.sql import DataFrame
 
-from clustermill.functions import vectors
+from clustermill.operators.numbering import range_parts
 from clustermill.session import configured
+from clustermill.sources.folders import Folder
 from clustermill.streaming.base import StreamJob
 
-ROWS_PER_STATE_PARTITION = 25_000
-
-
-def split_in_order(rows: DataFrame, order: str, parts: int) -> tuple[list[DataFrame], int]:
-    """Cut the rows into about equal, consecutive ranges of ``order``, and count them.
-
-    ``order`` is SQL for a non-null whole number. Every row is in exactly one part.
-    """
-    if parts < 2:
-        raise ValueError(f"parts must be at least 2, not {parts}")
-    shares = vectors.array(part / parts for part in range(1, parts))
-    cuts, n_rows = rows.selectExpr(f"percentile_approx({order}, {shares}, 100)", "count(*)").first()
-    before = ["false", *(f"{order} < {cut}" for cut in cuts or [0] * (parts - 1)), "true"]
-    return [rows.where(f"NOT {low} AND {high}") for low, high in pairwise(before)], n_rows
+ROWS_PER_STATE_PARTITION = 50_000
 
 
 def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Deliver the rows to a new job in ``order``, a part at a time, and return its result.
+    """Deliver all rows to a job in ``order``, a part at a time, and return its result.
 
-    Each part lands as files in the job's inbox. The job starts from its checkpoint, reads them as
-    one micro-batch and stops, just as it would on a schedule.
+    Each part lands as a folder of files in the job's inbox. The job starts from its checkpoint,
+    reads them as one micro-batch and stops, just as it would on a schedule.
     """
-    spark, inbox = rows.sparkSession, f"{job.folder}/inbox"
-    parts, n_rows = split_in_order(rows, order, deliveries)
+    spark = rows.sparkSession
+    folder, token = Folder(spark, job.folder), uuid.uuid4().hex[:8]
+    part, n_rows = range_parts(rows, order, deliveries)
+    staged = rows.selectExpr("*", f"{part} AS part").write.partitionBy("part")
+    staged.parquet(f"{folder.path}/staged/{token}")
+    folder.make("inbox")
+
     # A stream's shuffles are not coalesced adaptively, and each partition commits files per batch.
     setting = "spark.sql.shuffle.partitions"
     partitions = min(int(spark.conf.get(setting)), n_rows // ROWS_PER_STATE_PARTITION + 1)
-    for part in parts:
-        part.write.mode("append").parquet(inbox)
-        with configured(spark, {setting: str(partitions)}):
-            query = job.start(spark.readStream.schema(rows.schema).parquet(inbox))
-        query.awaitTermination()
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    stream = reader.parquet(f"{folder.path}/inbox")
+    for part_no in range(deliveries):
+        if folder.exists(delivery := f"staged/{token}/part={part_no}"):
+            folder.move(delivery, f"inbox/{token}-{part_no}")
+            with configured(spark, {setting: str(partitions)}):
+                query = job.start(stream)
+            query.awaitTermination()
     return job.result()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 from statistics import fmean
 
@@ -20,7 +21,7 @@ from clustermill.operators.scaling import scale_features
 from clustermill.operators.seeding import PLUSPLUS, RANDOM, Draw
 from clustermill.operators.separation import cluster_scatter, davies_bouldin, fit_scatter
 from clustermill.operators.silhouette import estimate_silhouette
-from clustermill.session import small_table
+from clustermill.session import checkpoint, small_table
 from clustermill.sources.loader import Source, load_records
 from clustermill.sources.versioned import VersionedFolder
 
@@ -62,9 +63,13 @@ class Clustering:
         clusters = estimate_silhouette(self._in_space(scaled), self.fit.start.dim)
         return clusters.selectExpr("sum(n_points * s_pooled) / sum(n_points)").first()[0]
 
+    @cached_property
+    def _assigned(self) -> DataFrame:
+        # The scores take several passes, which need not assign the points again.
+        return checkpoint(self.members.select("point_id", "cluster_no", "features"))
+
     def _in_space(self, scaled: bool) -> DataFrame:
-        members = self.members.select("point_id", "cluster_no", "features")
-        return scale_features(members, self.fit.start.bounds if scaled else None)
+        return scale_features(self._assigned, self.fit.start.bounds if scaled else None)
 
 
 def load_points(
