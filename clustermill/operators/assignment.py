@@ -191,9 +191,10 @@ def _with_distances(
         distances = f"""transform(
             {vectors.array(map(vectors.array, centroids))},
             _centroid -> {vectors.squared_distance("_x", "_centroid", dim)})"""
+    prepared = points.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items()))
     # Spark computes a repeated expression once, in a method of its own. That keeps the distances
     # out of the stage's main loop, which could otherwise grow too long for the JVM to compile.
-    return points.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items())).selectExpr(
+    return prepared.selectExpr(
         f"* EXCEPT ({', '.join(helpers)})",
         f"{distances} AS _distances",
         f"array_min({distances}) AS _least",

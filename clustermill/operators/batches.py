@@ -7,7 +7,6 @@ then also serve any number of models at once.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -21,8 +20,6 @@ from clustermill.functions import vectors
 from clustermill.functions.kernels import as_matrix, as_vectors, slices
 from clustermill.operators.scaling import Bounds
 
-logger = logging.getLogger(__name__)
-
 # Values in one batch. Its temporary arrays should stay in the processor's cache.
 _BATCH_VALUES = 64 * 1024
 
@@ -150,7 +147,6 @@ class CachedPoints(PointBatches):
         self._n_partitions, self.n_points, self.n_skipped, low, high = summary.first()
         limits = np.array([low, high]) if self.n_points else np.zeros((2, self.dim))
         self.bounds = Bounds(*limits)
-        logger.info("cached %d points; left out %d invalid vectors", self.n_points, self.n_skipped)
 
 
 def _record_type(dim: int) -> np.dtype:
@@ -181,9 +177,8 @@ def _split(records: np.ndarray, dim: int) -> Iterator[Batch]:
 def _pack(arrow_batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:
     """Rows of a few packed points each, then one row that sums up the partition."""
     count, vector = pa.int64(), pa.list_(pa.float64())
-    schema = pa.schema(
-        {"packed": pa.binary(), "n_points": count, "n_skipped": count, "low": vector, "high": vector}
-    )
+    summary_types = {"n_points": count, "n_skipped": count, "low": vector, "high": vector}
+    schema = pa.schema({"packed": pa.binary()} | summary_types)
     per_row = max(1, _PACKED_BYTES // _record_type(dim).itemsize)
     n_points, n_skipped, low, high = 0, 0, np.full(dim, np.inf), np.full(dim, -np.inf)
     for rows in arrow_batches:

@@ -38,7 +38,7 @@ class ResumableFit:
 
     def has_begun(self) -> bool:
         """Whether any round has been saved."""
-        return bool(self._table.versions())
+        return bool(self._table.current())
 
     def begin(
         self,
@@ -114,7 +114,7 @@ def refresh_weekly(
     weekly = scans.where("scanned_at IS NOT NULL").selectExpr(
         "scan_id AS point_id", "features", f"{utc_week('scanned_at')} AS week_start"
     )
-    if models.versions():
+    if models.current():
         last_week = models.read().agg(F.max("week_start")).first()[0]
         stored = models.read().where(F.col("week_start") == last_week).orderBy("cluster_no")
         centroids = [row.centroid for row in stored.collect()]

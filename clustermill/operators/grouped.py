@@ -100,7 +100,9 @@ def _fit_across_tasks(
             done = stop.is_met_sql(round_no, "cost_before", "cost")
             state = checkpoint(running.join(outcome, group).selectExpr("*", f"{done} AS done"))
             finished.append(state.where("done").select(group, "centroids", "sizes"))
-            running = state.where("NOT done").selectExpr(group, "means centroids", "cost cost_before")
+            running = state.where("NOT done").selectExpr(
+                group, "means AS centroids", "cost AS cost_before"
+            )
             if running.isEmpty():
                 break
     return assigned(reduce(DataFrame.unionByName, finished)).selectExpr(

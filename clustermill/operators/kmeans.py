@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -25,6 +26,8 @@ from clustermill.operators.seeding import (
 )
 from clustermill.session import small_table
 
+logger = logging.getLogger(__name__)
+
 # Costs that agree this closely differ only by the order in which they were summed.
 COST_TIE = 1e-9
 
@@ -61,6 +64,8 @@ def kmeans(
     stop = StopRule(max_rounds, tolerance)
     dim = dim or infer_dim(rows) or 1
     with CachedPoints(rows, dim) as points:
+        if points.n_skipped:
+            logger.warning("left out %d rows without a valid vector", points.n_skipped)
         if k < 1 or not allow_fewer:
             check_k(k, points.n_points)
         bounds = points.bounds if scale else None
@@ -76,10 +81,10 @@ def fit_draws(
     points: CachedPoints, draws: Sequence[Draw], stop: StopRule = StopRule()
 ) -> Sequence[Fit]:
     """Draw the starts of many runs and fit them all, in shared passes."""
-    fits = [
-        Fit(draw.model(points.dim), draw.metric, stop, draw.point_ids, points.n_skipped, draw.seconds)
-        for draw in draw_starts(points, draws)
-    ]
+    fits = []
+    for draw in draw_starts(points, draws):
+        start = draw.model(points.dim)
+        fits.append(Fit(start, draw.metric, stop, draw.point_ids, points.n_skipped, draw.seconds))
     return converge(points, fits)
 
 

@@ -54,7 +54,7 @@ def minibatch_kmeans(
             centroids = model.centroids.copy()
             centroids[used] += pull * (step.sizes[used] / remembered[used])[:, None]
             model = Model(centroids, start.bounds)
-            # Even the best centroids miss a batch's means by chance, at about one point's cost each.
+            # By chance alone, a batch's mean saves about one point's cost over the true mean.
             by_chance = used.sum() / max(1, step.sizes.sum()) * (1 - 1 / n_batches)
             gain = step.sizes[used] @ squared_norms(pull)
             if used.any() and gain <= (MIN_GAIN + by_chance) * step.costs(SQUARED).sum():

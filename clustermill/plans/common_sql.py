@@ -37,7 +37,7 @@ def bounds(points: str) -> str:
 
 
 def nearest(points: str, row_id: str, centroids: str = "starts") -> str:
-    """A query for each point's nearest centroid in each ``set_name``, at squared distance ``sq``."""
+    """A query for each point's nearest centroid per ``set_name``, at squared distance ``sq``."""
     return f"""
         SELECT p.*, c.set_name, c.cluster_no, c.centroid, {squared("p.x", "c.centroid")} AS sq
         FROM {points} p, {centroids} c
@@ -75,54 +75,47 @@ def scaled_space(pattern: str = "house") -> str:
             FROM start_centroids, bounds WHERE regexp_full_match(set_name, '{pattern}'))"""
 
 
-def lloyd(
-    inputs: str = "SELECT set_name, point_id, x, 1.0::DOUBLE AS w, 1.0 AS power"
-    " FROM points, (SELECT DISTINCT set_name FROM starts)",
-    starts: str = "starts",
-) -> str:
+EVERY_POINT_PER_SET = """
+    SELECT set_name, point_id, x, 1.0::DOUBLE AS w, 1.0 AS power
+    FROM points, (SELECT DISTINCT set_name FROM starts)"""
+
+
+def lloyd(inputs: str = EVERY_POINT_PER_SET, starts: str = "starts", dim: int = 16) -> str:
     """Recursive expressions for one k-means fit per ``set_name``.
 
     ``inputs`` gives each fit's points, their weight ``w`` and the ``power`` of the squared distance
     that the cost adds up. Defines ``history`` (a row per round and centroid), ``model`` (the last
     round of it) and ``fitted`` (the final assignment).
     """
-    distances = "list_transform(centroids, lambda c: list_distance(x, c) ** 2)"
+    assigned_to = """
+        SELECT inputs.*, best.no AS cluster_no, best.distance ** 2 AS sq
+        FROM (
+            SELECT set_name, point_id,
+                min(struct_pack(distance := list_distance(x, centroid), no := cluster_no)) AS best
+            FROM inputs JOIN {} USING (set_name) GROUP BY ALL)
+        JOIN inputs USING (set_name, point_id)""".format
     return f"""
     inputs AS MATERIALIZED ({inputs}),
     steps AS (
-        SELECT set_name, -1 AS round_no, NULL::DOUBLE[][] AS used,
-            list(centroid ORDER BY cluster_no) AS centroids, NULL::DOUBLE AS total_cost,
-            false AS is_last
-        FROM {starts} GROUP BY set_name
-        UNION ALL
-        SELECT set_name, round_no + 1, any_value(centroids), list(mean ORDER BY place), sum(cost),
-            round_no >= 0 AND (
-                round_no = 39 OR sum(cost) = 0 OR abs(sum(cost) / total_cost - 1) <= 0.01)
-        FROM (
-            SELECT set_name, round_no, total_cost, any_value(centroids) AS centroids,
-                list_position(sq, list_min(sq)) AS place, sum(w * list_min(sq) ** power) AS cost,
-                {each("sum(w * x[{i}]) / sum(w)")} AS mean
-            FROM (
-                SELECT *, {distances} AS sq
-                FROM steps JOIN inputs USING (set_name) WHERE NOT is_last)
-            GROUP BY set_name, round_no, total_cost, place)
-        GROUP BY set_name, round_no, total_cost),
-    assignments AS NOT MATERIALIZED (
-        SELECT * EXCLUDE (sq), list_position(sq, list_min(sq)) - 1 AS cluster_no, list_min(sq) AS sq
-        FROM (
-            SELECT set_name, round_no, is_last, total_cost, point_id, w, {distances} AS sq
-            FROM (SELECT * REPLACE (used AS centroids) FROM steps WHERE round_no >= 0)
-            JOIN inputs USING (set_name))),
-    history AS NOT MATERIALIZED (
-        SELECT c.*, count(point_id) AS n_points, coalesce(sum(w), 0) AS total_weight
-        FROM (
-            SELECT set_name, round_no, is_last, total_cost, unnest(used) AS centroid,
-                generate_subscripts(used, 1)::INT - 1 AS cluster_no
-            FROM steps) c
-        LEFT JOIN assignments USING (set_name, round_no, is_last, cluster_no)
-        GROUP BY ALL),
+        SELECT set_name, -1 AS round_no, cluster_no, centroid, 1::BIGINT AS n_points,
+            0::DOUBLE AS total_weight, centroid AS mean, 0::DOUBLE AS total_cost, false AS is_last
+        FROM {starts}
+        UNION ALL (
+            WITH moved AS (
+                SELECT set_name, round_no + 1 AS round_no, total_cost AS earlier, mean AS centroid,
+                    row_number() OVER (PARTITION BY set_name ORDER BY cluster_no) - 1 AS cluster_no
+                FROM steps WHERE n_points > 0 AND NOT is_last)
+            SELECT set_name, round_no, cluster_no, centroid, count(w), coalesce(sum(w), 0),
+                {each("sum(w * x[{i}]) / sum(w)", dim)},
+                sum(sum(w * sq ** power)) OVER (PARTITION BY set_name) AS cost,
+                round_no > 0 AND (round_no = 40 OR cost = 0 OR abs(cost / earlier - 1) <= 0.01)
+            FROM moved LEFT JOIN ({assigned_to("moved")}) USING (set_name, cluster_no)
+            GROUP BY set_name, round_no, earlier, cluster_no, centroid)),
+    history AS (FROM steps WHERE round_no >= 0),
     model AS (SELECT *, round_no AS rounds FROM history WHERE is_last),
-    fitted AS (SELECT *, round_no AS rounds FROM assignments WHERE is_last)"""
+    fitted AS (
+        FROM ({assigned_to("model")})
+        JOIN (SELECT DISTINCT set_name, rounds, total_cost FROM model) USING (set_name))"""
 
 
 def parsed_lines(table: str) -> str:
@@ -139,7 +132,7 @@ def parsed_lines(table: str) -> str:
 
 
 def adjusted_rand(cells: str, by: str) -> str:
-    """A query for the ``adjusted_rand`` per ``by`` of a table of counts ``n`` by ``a`` and ``b``."""
+    """A query for the ``adjusted_rand`` per ``by`` of the counts ``n`` by ``a`` and ``b``."""
     pairs = (
         f"SELECT {by}, sum(n * (n - 1) / 2) AS {{}}"
         f" FROM (SELECT {by}, sum(n) AS n FROM {cells} GROUP BY {by}{{}}) GROUP BY {by}"

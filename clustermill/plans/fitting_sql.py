@@ -1,8 +1,20 @@
 """DuckDB statements of the jobs in ``fitting`` that start from given centroids."""
 
-from clustermill.plans.common_sql import adjusted_rand, each, lloyd, raw_space, scaled_space
+from clustermill.plans.common_sql import adjusted_rand, each, lloyd, raw_space, scaled_space, valid
 from clustermill.plans.scoring_sql import cluster_ratios
 
+KMEANS_EMBEDDINGS = f"""
+    WITH RECURSIVE points AS (
+        SELECT vec_id AS point_id, embedding::DOUBLE[] AS x
+        FROM embeddings WHERE {valid("embedding", 64)}),
+    starts AS (
+        SELECT 'drawn' AS set_name, x AS centroid,
+            (row_number() OVER (ORDER BY md5('42:0:' || point_id)[:13], point_id) - 1)::INT
+                AS cluster_no
+        FROM points QUALIFY cluster_no < 10),
+    {lloyd(dim=64)}
+    SELECT cluster_no, centroid, n_points, rounds, total_cost FROM model"""
+
 KMEANS_FROM_CENTROIDS = f"""WITH RECURSIVE {scaled_space("draft")}, {lloyd()}
     SELECT point_id, cluster_no, sqrt(sq) AS distance, rounds FROM fitted"""
 
@@ -11,8 +23,8 @@ KMEANS_COST_HISTORY = f"""
     metrics(set_name, power) AS (VALUES ('euclidean', 0.5), ('sqeuclidean', 1.0)),
     metric_starts AS (SELECT metrics.set_name, cluster_no, centroid FROM metrics, starts),
     {lloyd("SELECT metrics.*, point_id, x, 1.0::DOUBLE AS w FROM points, metrics", "metric_starts")}
-    SELECT set_name AS metric, round_no, len(used)::INT AS n_centroids, total_cost, is_last
-    FROM steps WHERE round_no >= 0"""
+    SELECT set_name AS metric, round_no, count(*)::INT AS n_centroids, total_cost, is_last
+    FROM history GROUP BY ALL"""
 
 KMEANS_MANY_CLUSTERS = f"""WITH RECURSIVE {scaled_space("fine")}, {lloyd()}
     SELECT cluster_no, {each("low[{i}] + centroid[{i}] * (high[{i}] - low[{i}])")} AS centroid,
@@ -40,25 +52,24 @@ KMEANS_PER_LOT = f"""
 
 CHOOSE_K_SWEEP = f"""
     WITH RECURSIVE {scaled_space("sweep_.*")}, {lloyd()},
-    members AS (
-        SELECT set_name AS space, cluster_no, x FROM fitted JOIN points USING (point_id)),
+    members AS (SELECT set_name AS space, cluster_no, x FROM fitted),
     {cluster_ratios("members")},
     scores AS (
         SELECT space AS set_name, count(*)::INT AS n_clusters,
             CASE WHEN count(ratio) = count(*) THEN avg(ratio) END AS davies_bouldin
         FROM worst WHERE metric = 'euclidean' GROUP BY space)
-    SELECT k, n_clusters, round_no AS rounds, total_cost, davies_bouldin,
+    SELECT k, n_clusters, rounds, total_cost, davies_bouldin,
         davies_bouldin IS NOT NULL
             AND row_number() OVER (ORDER BY davies_bouldin NULLS LAST, k) = 1 AS is_best
-    FROM steps JOIN scores USING (set_name)
+    FROM model JOIN scores USING (set_name)
     JOIN (SELECT set_name, count(*)::INT AS k FROM starts GROUP BY ALL) USING (set_name)
-    WHERE is_last"""
+    WHERE cluster_no = 0"""
 
 BEST_OF_RESTARTS = f"""WITH RECURSIVE {scaled_space("trial_.*")}, {lloyd()}
     SELECT point_id, cluster_no, set_name, total_cost FROM fitted
     WHERE set_name = (
-        SELECT min(set_name) FROM steps WHERE is_last
-        AND total_cost <= (SELECT min(total_cost) * (1 + 1e-9) FROM steps WHERE is_last))"""
+        SELECT min(set_name) FROM model
+        WHERE total_cost <= (SELECT min(total_cost) * (1 + 1e-9) FROM model))"""
 
 RESTART_STABILITY = f"""
     WITH RECURSIVE {scaled_space("trial_.*")}, {lloyd()}, cells AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -13,14 +15,18 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).depth()
+
     def exists(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._child(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last name of every path that matches a glob pattern."""
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The last name of each path that matches a glob. Each is fetched only when asked for."""
         matches = self._files.globStatus(self._child(pattern)) or ()
-        return [match.getPath().getName() for match in matches]
+        return (match.getPath().getName() for match in reversed(matches))
 
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustermill.operators.skew import join_summary
+from clustermill.sources.folders import Folder
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -22,28 +23,32 @@ NUMBER = r"[ \t]*+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?
 IS_BLANK = r"(btrim(line_text, ' \t') = '')"
 LAST_FIELD = "substring_index(line_text, ',', -1)"
 
+# The size of a split's row, which holds its path twice, in 8-byte values.
+_VALUES_PER_SPLIT = 64
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all text files in a folder. ``file_name`` is the file's own name.
+    """The lines of all text files under a folder. ``file_name`` is the path within that folder.
 
     A large file is read in many splits. A line's number is its position within its split plus
     the lines of the splits before it, so the lines themselves are never sorted or shuffled.
     """
-    split = ["file_path", "split_start"]
-    raw = spark.read.text(str(folder)).selectExpr(
+    root, split = Folder(spark, folder), ["file_path", "split_start"]
+    raw = spark.read.text(root.path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
-        "_metadata.file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
     through_split = "sum(count(*)) OVER (PARTITION BY file_path ORDER BY split_start)"
-    shifts = raw.groupBy(*split).agg(F.expr(f"{through_split} - max(serial) AS shift"))
-    return join_summary(raw, shifts, split, width=32, row_id="serial").selectExpr(
-        "url_decode(replace(file_name, '+', '%2B')) AS file_name",
-        "serial + shift AS line_no",
-        "line_text",
+    # file_path is a URI: drop its scheme, host and the folder's own names, and undo its escapes.
+    relative = f"regexp_replace(file_path, '^[^/]*(//[^/]*)?(/[^/]+){{0,{root.depth()}}}/', '')"
+    splits = raw.groupBy(*split).agg(
+        F.expr(f"url_decode(replace({relative}, '+', '%2B')) AS file_name"),
+        F.expr(f"{through_split} - max(serial) AS shift"),
     )
+    numbered = join_summary(raw, splits, split, width=_VALUES_PER_SPLIT, row_id="serial")
+    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -59,17 +64,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     overflow = "nullif(array_position(features, double('{}inf')), 0) - 1".format
     n_good = f"int(least(size(features), {overflow('+')}, {overflow('-')}))"
+    # Each match must start where the last one ended, so the numbers end at the first bad field.
+    numbers = rf"regexp_extract_all(line_text, r'\G({NUMBER}),')"
+    n_fields = "octet_length(line_text) - octet_length(replace(line_text, ',', '')) + 1"
     # A generator is evaluated once. A plain column would be copied into every later filter.
-    well_formed = f"explode(array(split(regexp_extract(line_text, r'^(?:{NUMBER},)*+', 0), ',')))"
-    return (
-        lines.selectExpr("*", f"{well_formed} AS _numbers")
-        .selectExpr(
-            "* EXCEPT (_numbers)",
-            "octet_length(line_text) - octet_length(replace(line_text, ',', '')) + 1 AS n_fields",
-            "explode(array(CAST(slice(_numbers, 1, size(_numbers) - 1) AS array<double>))) features",
-            f"{LAST_FIELD} AS label",
-        )
-        .selectExpr("*", f"nullif({n_good}, n_fields - 1) AS bad_field")
+    fields = f"inline(array(struct({n_fields}, CAST({numbers} AS array<double>), {LAST_FIELD})))"
+    return lines.selectExpr("*", f"{fields} AS (n_fields, features, label)").selectExpr(
+        "*", f"nullif({n_good}, n_fields - 1) AS bad_field"
     )
 
 
@@ -103,5 +104,5 @@ def commonest_dim(parsed: DataFrame) -> int | None:
 
 def label_counts(lines: DataFrame) -> DataFrame:
     """``n_lines`` per ``label``, taking the last field of every non-blank line on trust."""
-    labels = distinct_lines(lines.where(f"NOT {IS_BLANK}").withColumn("line_text", F.expr(LAST_FIELD)))
-    return labels.groupBy(F.expr("line_text AS label")).agg(F.expr("count(*) AS n_lines"))
+    labels = lines.where(f"NOT {IS_BLANK}").selectExpr(*LINE_KEY, f"{LAST_FIELD} AS label")
+    return labels.distinct().groupBy("label").agg(F.expr("count(*) AS n_lines"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def read_centroid_sets(
     if collected is None:
         raise ValueError("start_centroids is too large to be a table of parameters")
     sets: dict[str, list[list[float]]] = {}
-    for row in collected.sort_by([("set_name", "ascending"), ("cluster_no", "ascending")]).to_pylist():
+    for row in sorted(collected.to_pylist(), key=itemgetter("set_name", "cluster_no")):
         sets.setdefault(row["set_name"], []).append(row["centroid"])
     if missing := [name for name in names if name not in sets]:
         raise ValueError(f"the centroid set is empty: {', '.join(missing)}")

@@ -42,40 +42,43 @@ class VersionedFolder:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def versions(self) -> list[Version]:
-        """All committed versions, oldest first."""
-        fields = ((*name.split("-")[:2], name) for name in self._folder.names("_commits/*"))
-        return sorted(Version(int(no), kind, f"{self.path}/{name}") for no, kind, name in fields)
-
     def current(self) -> list[Version]:
         """The versions that make up the present contents: the last full one and all after it.
 
         No reader that starts from now on needs any other subfolder, so they may be expired.
         """
-        versions = self.versions()
-        full = [position for position, version in enumerate(versions) if version.kind == FULL]
-        return versions[max(full, default=0) :]
+        needed = []
+        for version in self._newest_first():
+            needed.append(version)
+            if version.kind == FULL:
+                break
+        return needed[::-1]
 
     def latest(self) -> str:
         """The subfolder of the newest version."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return versions[-1].folder
+        for version in self._newest_first():
+            return version.folder
+        raise FileNotFoundError(f"nothing has been committed to {self.path}")
 
     def has(self, number: int) -> bool:
         """Whether the version with this number is committed."""
-        return bool(self._folder.names(f"_commits/{number:012d}-*"))
+        return any(self._folder.names_descending(f"_commits/{number:012d}-*"))
 
     @contextmanager
     def publish(self, number: int | None = None, kind: str = FULL) -> Iterator[str]:
         """Yield a new subfolder to write to, and commit it if the block succeeds."""
         if number is None:
-            number = max((version.number + 1 for version in self.versions()), default=0)
+            number = next((version.number + 1 for version in self._newest_first()), 0)
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         self._folder.touch(f"_commits/{name}")
 
+    def _newest_first(self) -> Iterator[Version]:
+        # Names sort by number, and a compaction sorts after the delta whose number it shares.
+        for name in self._folder.names_descending("_commits/*"):
+            number, kind, _ = name.split("-")
+            yield Version(int(number), kind, f"{self.path}/{name}")
+
 
 class VersionedTable(VersionedFolder):
     """A Parquet table in a versioned folder.
@@ -98,7 +101,9 @@ class VersionedTable(VersionedFolder):
             return self._scan(current)
         if current[0].kind == DELTA:
             return self._newest_rows(current)
-        return self._overlay(self._scan(current[:1]), self._newest_rows(current[1:]))
+        changed = self._scan(current[1:]).select(self.key)
+        untouched = self._scan(current[:1]).join(changed, self.key, "left_anti")
+        return self._newest_rows(current[1:]).unionByName(untouched)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -112,10 +117,16 @@ class VersionedTable(VersionedFolder):
         """Add rows, at most one per key, in place of stored rows with the same key."""
         if not self.key:
             raise ValueError("upserts need a table with a key")
+        self._write(rows, version, DELTA)
         if len(self.current()) > MAX_DELTAS:
-            self._write(self._overlay(self.read(), rows), version, FULL)
-        else:
-            self._write(rows, version, DELTA)
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the present rows as one full version, under the number of the last delta."""
+        current = self.current()
+        if len(current) > 1:
+            with self.publish(current[-1].number, FULL) as folder:
+                self.read().write.parquet(folder)
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         if version is None or not self.has(version):
@@ -133,7 +144,3 @@ class VersionedTable(VersionedFolder):
         rows = self._scan(deltas).selectExpr("struct(*) AS row", "_metadata.file_path AS path")
         newest = rows.groupBy(*(f"row.{column}" for column in self.key))
         return newest.agg(F.expr("max_by(row, path) AS row")).select("row.*")
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = older.join(newer.select(self.key), self.key, "left_anti")
-        return untouched.select(older.columns).unionByName(newer)

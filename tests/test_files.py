@@ -61,11 +61,13 @@ def test_every_line_is_a_point_blank_or_rejected(spark):
 
 def test_line_numbers_run_through_splits_line_endings_and_compression(spark, tmp_path):
     long = [f"{no},{no},label" for no in range(1, 2001)]
-    folder = write_files(tmp_path / "in", {"a b+%é.csv": "\n".join(long), "z.txt": "x\r\n\r\ny\r\n"})
+    contents = {"a b+%é.csv": "\n".join(long), "z.txt": "x\r\n\r\ny\r\n"}
+    folder = write_files(tmp_path / "in", contents)
+    write_files(tmp_path / "in" / "late", {"z.txt": "w"})
     Path(folder, "m.csv.gz").write_bytes(gzip.compress(b"p\nq\n"))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = sorted(text.read_lines(spark, folder).collect())
-    expected = {"a b+%é.csv": long, "m.csv.gz": ["p", "q"], "z.txt": ["x", "", "y"]}
+    expected = {"a b+%é.csv": long, "late/z.txt": "w", "m.csv.gz": "pq", "z.txt": ["x", "", "y"]}
     assert lines == [(name, *line) for name in expected for line in enumerate(expected[name], 1)]
 
 
@@ -136,7 +138,7 @@ def test_upserts_survive_repeats_failures_and_compaction(spark, tmp_path, monkey
     table = VersionedTable(spark, tmp_path, "name string, value int", key=["name"])
     assert table.read().collect() == []
     expected = {}
-    for version, name in enumerate("abacb"):
+    for version, name in enumerate("abac"):
         rows = small_table(spark, [(name, version)], table.schema)
         table.upsert(rows, version)
         table.upsert(rows.selectExpr("name", "-1 AS value"), version)

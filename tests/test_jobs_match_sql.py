@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns the rows that DuckDB finds."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clustermill.plans import (
@@ -53,6 +55,7 @@ STATEMENTS = {
     assigning.clustering_cost: assigning_sql.CLUSTERING_COST,
     assigning.lot_cluster_mix: assigning_sql.LOT_CLUSTER_MIX,
     assigning.centroid_drift_weekly: assigning_sql.CENTROID_DRIFT_WEEKLY,
+    fitting.kmeans_embeddings: fitting_sql.KMEANS_EMBEDDINGS,
     fitting.kmeans_from_centroids: fitting_sql.KMEANS_FROM_CENTROIDS,
     fitting.kmeans_cost_history: fitting_sql.KMEANS_COST_HISTORY,
     fitting.kmeans_many_clusters: fitting_sql.KMEANS_MANY_CLUSTERS,
@@ -93,6 +96,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, run side by side: on small tables each leaves most cores idle."""
+    selected = [test for test in request.session.items if test.path == request.path]
+    jobs = [test.callspec.params["job"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run_alone, job, spark, data_dir) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
+def run_alone(job, spark, data_dir):
+    return job(spark.newSession(), data_dir).toArrow()
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, data_dir, duck, job):
-    assert_same_rows(job(spark, data_dir), duck.sql(STATEMENTS[job]).to_arrow_table())
+def test_job_matches_sql(results, duck, job):
+    assert_same_rows(results[job].result(), duck.sql(STATEMENTS[job]).to_arrow_table())

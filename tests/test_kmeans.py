@@ -21,7 +21,9 @@ SLOW_TO_SETTLE = np.random.default_rng(5).exponential(size=(400, 2))
 POOR_STARTS = [[0.0, 0.0], [0.1, 0.0], [0.0, 0.2]]
 
 
-@pytest.mark.parametrize(("metric", "costs"), [("sqeuclidean", [56, 28, 28]), ("euclidean", [12, 12])])
+@pytest.mark.parametrize(
+    ("metric", "costs"), [("sqeuclidean", [56, 28, 28]), ("euclidean", [12, 12])]
+)
 def test_metric_decides_when_a_fit_stops(spark, metric, costs):
     fit = kmeans_from(points_table(spark, [0, 2, 10, 14, 30, 36]), [[0], [10], [30]], metric=metric)
     assert fit.costs == costs and fit.model.centroids.tolist() == [[1], [12], [33]]
@@ -77,7 +79,8 @@ def test_a_weight_counts_like_that_many_copies(spark):
 def test_groups_get_the_same_fit_inside_a_task_and_across_tasks(spark):
     lots = np.repeat([1, 2, 3, 4, 5], [200, 150, 47, 2, 1])
     points = SLOW_TO_SETTLE + 50 * (lots == 2)[:, None]
-    rows = points_table(spark, [*points, [1.0, 1.0]], [*lots, None]).toDF("point_id", "features", "lot")
+    rows = points_table(spark, [*points, [1.0, 1.0]], [*lots, None])
+    rows = rows.withColumnRenamed("cluster_no", "lot")
     starts = [[0.0, 0.0], [0.0, 0.0], [2.0, 0.5], [0.5, 2.5]]
     fitted = kmeans_per_group(rows, "lot", Model.of(starts), max_points_per_task=100)
     expected = []
@@ -105,14 +108,14 @@ def test_a_resumed_fit_skips_saved_rounds_and_ignores_a_torn_one(spark, tmp_path
     points, folder = points_table(spark, SLOW_TO_SETTLE), VersionedFolder(spark, tmp_path)
     settings = {"metric": "euclidean", "scale": True, "stop": StopRule(max_rounds=3)}
     ResumableFit(spark, tmp_path).begin(points, POOR_STARTS, pause_after=1, **settings)
-    saved = folder.versions()
+    saved = folder.current()
     with pytest.raises(KeyboardInterrupt), folder.publish(2) as torn:
         spark.range(1).write.parquet(torn)
         raise KeyboardInterrupt
 
     resumed = ResumableFit(spark, tmp_path).resume(points)
-    assert len(saved) == 2 and folder.versions()[:2] == saved
-    assert [version.number for version in folder.versions()] == [0, 1, 2, 3]
+    assert len(saved) == 2 and folder.current()[:2] == saved
+    assert [version.number for version in folder.current()] == [0, 1, 2, 3]
     assert resumed.costs == kmeans_from(points, POOR_STARTS, **settings).costs
     assert ResumableFit(spark, tmp_path).resume(points.limit(0)).costs == resumed.costs
     with pytest.raises(ValueError, match="already holds a fit"):
@@ -130,6 +133,7 @@ def test_weekly_refresh_continues_after_the_last_stored_week(spark, tmp_path):
     )
     first = refresh_weekly(scans.where("scan_id < 8"), [[0], [10]], tmp_path)
     models = refresh_weekly(scans, [[-1], [-2]], tmp_path)
-    assert len(VersionedFolder(spark, tmp_path).versions()) == 3
+    assert len(VersionedFolder(spark, tmp_path).current()) == 3
     assert_same_rows(models.where("week_start < '2025-11-17'"), first)
-    assert [row.centroid[0] for row in sorted(models.collect())] == [0.5, 10.5, 4.5, 14.5, 8.5, 18.5]
+    centroids = [row.centroid[0] for row in sorted(models.collect())]
+    assert centroids == [0.5, 10.5, 4.5, 14.5, 8.5, 18.5]

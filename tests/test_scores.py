@@ -63,7 +63,8 @@ def test_coinciding_centres_rank_first_even_after_rounding(spark):
 
 def test_a_lone_point_and_identical_clusters_score_zero(spark):
     lone = silhouette_samples(points_table(spark, [0, 2, 10], [0, 0, 1]), 1)
-    assert [(row.a, row.s_pooled) for row in sorted(lone.collect())] == [(2, 0.8), (2, 0.75), (None, 0)]
+    scores = sorted(lone.select("point_id", "a", "s_pooled").collect())
+    assert scores == [(0, 2, 0.8), (1, 2, 0.75), (2, None, 0)]
     identical = points_table(spark, [0.1] * 10, [0] * 3 + [1] * 7)
     for metric in ("euclidean", "sqeuclidean"):
         assert tuple(mean_silhouette(identical, 1, metric).first()) == (10, 2, 0, 0)
@@ -104,7 +105,8 @@ def test_estimate_holds_on_awkward_clusters(spark, shape):
     pooled, nearest = plain.silhouettes(points, clusters)
     for row in estimate_silhouette(points_table(spark, points, clusters), dim).collect():
         own = clusters == row.cluster_no
-        assert row[1:] == pytest.approx((own.sum(), pooled[own].mean(), nearest[own].mean()), abs=0.01)
+        exact = own.sum(), pooled[own].mean(), nearest[own].mean()
+        assert row[1:] == pytest.approx(exact, abs=0.01)
 
 
 def test_variance_explained_is_null_for_a_constant_feature(spark):

@@ -1,6 +1,7 @@
 """Stream jobs and merges give the same result for any batches, order, copies and restarts."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -34,7 +35,7 @@ SECOND = [
 
 
 def run_with_a_crash(spark, make_job, inbox, schema, deliveries):
-    """Run a new job per delivery. The first dies after its write, before Spark records the batch."""
+    """Run a new job per delivery. The first dies between its write and Spark's commit."""
     stream = None
     for delivery_no, rows in enumerate(deliveries):
         small_table(spark, rows, schema).coalesce(1).write.mode("append").parquet(str(inbox))
@@ -61,9 +62,7 @@ def dying(write):
 @pytest.fixture
 def result_of(spark, tmp_path):
     def run(job_class, *arguments):
-        def make_job():
-            return job_class(spark, str(tmp_path / "job"), *arguments)
-
+        make_job = partial(job_class, spark, f"{tmp_path}/job", *arguments)
         job = run_with_a_crash(spark, make_job, tmp_path / "in", SCAN_SCHEMA, [FIRST, SECOND])
         return sorted(job.result().collect())
 
@@ -129,9 +128,8 @@ def test_lines_are_stored_once_and_tallied(spark, tmp_path):
     # The damaged line is made up for the test.
     first = [("f", 1, "1,a"), ("f", 4, "oops"), ("g", 1, "")]
     second = [("f", 1, "1,a"), ("f", 2, "1,a"), ("f", 4, "oops")]
-    job = run_with_a_crash(
-        spark, lambda: LoadLines(spark, f"{tmp_path}/job", 1), tmp_path / "in", LINES_SCHEMA, [first, second]
-    )
+    make_job = partial(LoadLines, spark, f"{tmp_path}/job", 1)
+    job = run_with_a_crash(spark, make_job, tmp_path / "in", LINES_SCHEMA, [first, second])
     assert sorted(job.result().collect()) == [("f", 2, 0, 1, 4), ("g", 0, 1, 0, 1)]
     assert sorted(job.points.read().collect()) == [("f", 1, [1], "a"), ("f", 2, [1], "a")]
     assert job.quarantine.read().collect() == [("f", 4, 1, "field_count", None, "oops")]
