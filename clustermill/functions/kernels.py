@@ -32,7 +32,7 @@ def in_metric(squared: np.ndarray, metric: str) -> np.ndarray:
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """View a column of valid vectors as a matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(-1, dim)
+    return pc.list_flatten(vectors).to_numpy().astype(float, copy=False).reshape(-1, dim)
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:

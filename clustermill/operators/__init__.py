@@ -5,4 +5,6 @@ They share three shapes, and carry other columns along unless they say otherwise
 * *points*: ``point_id bigint`` (unique) and ``features array<double>`` (valid vectors);
 * *members*: points with a non-null ``cluster_no int``;
 * *scans*: repeated measurements, with ``scan_id``, ``point_id``, ``scanned_at`` and ``features``.
+
+Column names that are passed as arguments go into SQL text, so they must be plain identifiers.
 """

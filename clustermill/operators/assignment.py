@@ -61,8 +61,9 @@ def assign(points: DataFrame, model: Model) -> DataFrame:
     """Add the nearest centroid's ``cluster_no`` (ties: lowest), ``sq_distance`` and ``distance``.
 
     Small models run as generated JVM code, and large ones as matrix products over Arrow batches.
-    Both pick the same centroid.
+    Both pick the same centroid. The columns of an earlier assignment are replaced.
     """
+    points = points.drop("cluster_no", "sq_distance", "distance")
     if model.k == 0:
         nearest = points.selectExpr("*", f"{UNASSIGNED} AS cluster_no", "double(NULL) sq_distance")
     elif _can_unroll(model.k, model.dim):

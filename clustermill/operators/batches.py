@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill import session
 from clustermill.functions import vectors
 from clustermill.functions.kernels import as_matrix, as_vectors, slices
 from clustermill.operators.scaling import Bounds
 
+# Up to this many values in all (1 MiB), the partitions' results are collected without a shuffle.
+MAX_UNMERGED_VALUES = 128 * 1024
+
 # Values in one batch. Its temporary arrays should stay in the processor's cache.
 _BATCH_VALUES = 64 * 1024
 
@@ -107,7 +109,7 @@ class PointBatches:
         """Whether all partitions' results are so few that merging them needs no shuffle."""
         if self._n_partitions is None:
             return False
-        return self._n_partitions * values_per_partition <= session.MAX_SHARED_VALUES
+        return self._n_partitions * values_per_partition <= MAX_UNMERGED_VALUES
 
 
 class CachedPoints(PointBatches):

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from clustermill.functions.kernels import as_matrix, in_metric, slices, squared_distances
 from clustermill.operators.skew import join_summary
-from clustermill.session import checkpoint
+from clustermill.session import checkpoint, materialize
 
 # A tile holds one or two blocks of members. Blocks grow only once there are tiles for every core.
 MIN_BLOCK = 2_048
 MAX_BLOCK = 16_384
 
+ROWS_PER_TASK = 500_000
+
 # Rows per side of one distance matrix.
 _STEP = 384
 
@@ -129,7 +131,8 @@ def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
     A group's clusters are laid end to end and cut into equal blocks, so a tile holds few clusters
     and has the same size however large a cluster or a group is.
     """
-    spark, keys = members.sparkSession, [*by, "cluster_no"]
+    keys, cores = [*by, "cluster_no"], members.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = f"least(ceil(n_group / {MIN_BLOCK}), {math.isqrt(8 * cores)})"
     layout = (
         members.groupBy(*keys)
         .agg(F.expr("count(*) AS n_cluster"))
@@ -141,20 +144,21 @@ def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
             "sum(n_cluster) OVER (PARTITION BY grouping) AS n_group",
             "hash(grouping) AS first_task",
         )
+        .selectExpr("*", f"greatest(ceil(n_group / {MAX_BLOCK}), {for_all_cores}) AS n_blocks")
     )
-    cores = spark.sparkContext.defaultParallelism
-    n_tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for_all_cores = f"least(ceil(n_group / {MIN_BLOCK}), {math.isqrt(8 * cores)})"
-    n_blocks = f"greatest(ceil(n_group / {MAX_BLOCK}), {for_all_cores})"
+    width = len(layout.columns)
+    layout = materialize(layout, width)
+    n_rows = layout.selectExpr("coalesce(sum(n_cluster * n_blocks), 0)").first()[0]
+    n_tasks = max(cores, n_rows // ROWS_PER_TASK)
     place = "(n_through - 1 - pmod(xxhash64(point_id), n_cluster))"
     low, high = "least(block, partner)", "greatest(block, partner)"
     tile = f"{high} * ({high} + 1) DIV 2 + {low}"
     return (
-        join_summary(members, layout, keys, len(layout.columns))
+        join_summary(members, layout, keys, width)
         .selectExpr(
             "*",
-            f"floor({place} / n_group * {n_blocks}) AS block",
-            f"explode(sequence(0, {n_blocks} - 1)) AS partner",
+            f"floor({place} / n_group * n_blocks) AS block",
+            "explode(sequence(0, n_blocks - 1)) AS partner",
         )
         # Tiles are small but slow, so they are dealt out in turn and never merged by their size.
         .selectExpr(

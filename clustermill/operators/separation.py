@@ -43,7 +43,7 @@ def cluster_scatter(members: DataFrame, dim: int, by: Sequence[str] = ()) -> Dat
     means = materialize(cluster_means(members, dim, by), width)
     squared = vectors.squared_distance("features", "centroid", dim)
     scatter = (
-        join_summary(members, means, keys, width)
+        join_summary(members.select(*keys, "point_id", "features"), means, keys, width)
         .selectExpr(*keys, f"{squared} AS squared")
         .groupBy(*keys)
         .agg(F.expr("avg(sqrt(squared)) AS scatter"), F.expr("avg(squared) AS sq_scatter"))

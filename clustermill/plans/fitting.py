@@ -137,7 +137,9 @@ def choose_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         ((no, EUCLIDEAN, fit.start.k, fit.rounds, fit.cost) for no, fit in enumerate(fits)),
         "fit_no int, metric string, k int, rounds int, total_cost double",
     )
-    place = "row_number() OVER (PARTITION BY metric ORDER BY davies_bouldin NULLS LAST, k)"
+    # Fits that end in the same clusters must tie, whatever order their sums were taken in.
+    score = "round(davies_bouldin, 12)"
+    place = f"row_number() OVER (PARTITION BY metric ORDER BY {score} NULLS LAST, k)"
     return outcomes.join(scores, ["fit_no", "metric"], "left").selectExpr(
         "k",
         "coalesce(n_clusters, 0) AS n_clusters",

@@ -81,6 +81,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def on_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Spread a frame with fewer partitions than cores by a unique key, ahead of heavy work."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame
+
+
 def collect_if_small(frame: DataFrame, values_per_row: int) -> pa.Table | None:
     """All rows of ``frame`` if they hold at most ``MAX_SHARED_VALUES`` values, else None."""
     max_rows = MAX_SHARED_VALUES // values_per_row

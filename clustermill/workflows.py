@@ -21,7 +21,7 @@ from clustermill.operators.scaling import scale_features
 from clustermill.operators.seeding import PLUSPLUS, RANDOM, Draw
 from clustermill.operators.separation import cluster_scatter, davies_bouldin, fit_scatter
 from clustermill.operators.silhouette import estimate_silhouette
-from clustermill.session import checkpoint, small_table
+from clustermill.session import checkpoint, on_all_cores, small_table
 from clustermill.sources.loader import Source, load_records
 from clustermill.sources.versioned import VersionedFolder
 
@@ -129,8 +129,10 @@ def compare_configs(
     All fits share their passes over the points, and each is charged an equal part of the time
     of the passes it needed.
     """
+    if runs < 1:
+        raise ValueError(f"runs must be at least 1, not {runs}")
     cases = list(product(metrics, CONFIGS, range(1, runs + 1)))
-    with CachedPoints(points, dim) as cached:
+    with CachedPoints(on_all_cores(points, "point_id"), dim) as cached:
         draws = []
         for metric, config, run_no in cases:
             seeding, scale = CONFIGS[config]

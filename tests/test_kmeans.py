@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from clustermill import Model, StopRule, assign, kmeans, kmeans_from, session
+from clustermill import Model, StopRule, assign, kmeans, kmeans_from
+from clustermill.operators import batches
 from clustermill.operators.bisecting import bisecting_kmeans
 from clustermill.operators.durable import ResumableFit, refresh_weekly
 from clustermill.operators.grouped import kmeans_per_group
@@ -56,7 +57,7 @@ def test_bad_arguments_are_rejected(spark, arguments):
 def test_round_limit_ends_a_fit_and_totals_may_be_merged_by_a_shuffle(spark, monkeypatch):
     points, stop = points_table(spark, SLOW_TO_SETTLE), StopRule(max_rounds=2)
     collected = kmeans_from(points, POOR_STARTS, stop=stop)
-    monkeypatch.setattr(session, "MAX_SHARED_VALUES", 0)
+    monkeypatch.setattr(batches, "MAX_UNMERGED_VALUES", 0)
     shuffled = kmeans_from(points, POOR_STARTS, stop=stop)
     assert collected.rounds == shuffled.rounds == 2
     assert_allclose(shuffled.last.totals, collected.last.totals)

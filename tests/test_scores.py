@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 
 from clustermill import (
     agreement,
@@ -45,6 +47,13 @@ def test_silhouette_of_three_pairs(three_pairs, metric, pooled, nearest):
     assert tuple(row) == pytest.approx((6, 3, pooled, nearest), abs=1e-6)
 
 
+def test_squared_nearest_silhouette_equals_that_of_mllib(three_pairs):
+    as_vectors = three_pairs.withColumn("features", array_to_vector("features"))
+    expected = ClusteringEvaluator(predictionCol="cluster_no").evaluate(as_vectors)
+    found = mean_silhouette(three_pairs, 2, "sqeuclidean").first()
+    assert found.s_nearest == pytest.approx(expected)
+
+
 def test_one_cluster_has_no_scores(spark):
     members = points_table(spark, [0, 2], [5, 5])
     assert indices(members, 1) == [None, None]
