@@ -136,7 +136,8 @@ def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
     layout = (
         members.groupBy(*keys)
         .agg(F.expr("count(*) AS n_cluster"))
-        .selectExpr("*", f"struct({', '.join(by) or 0}) AS grouping")
+        # The windows run over one row per cluster. Without ``by``, all are in the same group.
+        .selectExpr("*", f"struct({', '.join(by) or 'cluster_no IS NULL'}) AS grouping")
         .selectExpr(
             *keys,
             "n_cluster",

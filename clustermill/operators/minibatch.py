@@ -26,7 +26,7 @@ ROWS_PER_TASK = 500_000
 
 
 def minibatch_kmeans(
-    points: DataFrame,
+    rows: DataFrame,
     start: Model,
     batch_size: int = 4096,
     max_batches: int = 40,
@@ -34,15 +34,15 @@ def minibatch_kmeans(
 ) -> Model:
     """Improve the centroids of ``start``. One that attracts nothing stays where it is.
 
-    Points are dealt at random into batches of about ``batch_size``. A table with fewer batches
-    than steps is gone through again.
+    Rows are dealt at random into batches of about ``batch_size``, and unusable vectors are left
+    out. A table with fewer batches than steps is gone through again.
     """
     if batch_size < 1 or max_batches < 1:
         raise ValueError("batch_size and max_batches must be at least 1")
-    n_batches = max(1, points.count() // batch_size)
+    n_batches = max(1, rows.count() // batch_size)
     n_tasks = batch_size * max_batches // ROWS_PER_TASK + 1
     batch_no = f"floor({uniform('point_id', seed)} * {n_batches}) AS batch_no"
-    dealt = points.selectExpr("point_id", "features", batch_no).where(f"batch_no < {max_batches}")
+    dealt = rows.selectExpr("point_id", "features", batch_no).where(f"batch_no < {max_batches}")
     model, remembered = start, np.zeros(start.k)
     with persisted(dealt.repartition(n_tasks, "point_id")) as batches:
         for step_no in range(max_batches):

@@ -75,13 +75,19 @@ def integrity_report(
     Each table must hold a ``point_id`` at most once. Every ``finding`` gets a row, even when its
     ``n_rows`` is 0.
     """
+    # As a number, the verdict lets all three tables meet in a single hash aggregation.
+    verdicts = vectors.array(f"'{verdict}'" for verdict in VECTOR_VERDICTS)
+    verdict_no = f"int(array_position({verdicts}, {vectors.verdict('features', dim)}))"
     ids = (
-        stored.selectExpr("point_id", f"{vectors.verdict('features', dim)} AS verdict")
-        .join(labels.selectExpr("point_id", "label IS NOT NULL AS labelled"), "point_id", "full")
-        .join(
-            assignments.selectExpr("point_id", "cluster_no IS NOT NULL AS binned"),
-            "point_id",
-            "full",
+        stored.selectExpr("point_id", verdict_no, "NULL", "NULL")
+        .union(labels.selectExpr("point_id", "NULL", "label IS NOT NULL", "NULL"))
+        .union(assignments.selectExpr("point_id", "NULL", "NULL", "cluster_no IS NOT NULL"))
+        .toDF("point_id", "verdict_no", "labelled", "binned")
+        .groupBy("point_id")
+        .agg(
+            F.expr(f"element_at({verdicts}, max(verdict_no)) AS verdict"),
+            F.expr("max(labelled) AS labelled"),
+            F.expr("max(binned) AS binned"),
         )
     )
     findings = {verdict: f"verdict = '{verdict}'" for verdict in VECTOR_VERDICTS} | {

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from clustermill.functions import vectors
 from clustermill.operators.scaling import Bounds, fit_bounds
+from clustermill.operators.skew import MAX_PARTIAL_RESULTS
 
 DEFAULT_BINS = 20
 
-# One task merges all sketches of a feature, so a huge scan builds no more than this many.
-MAX_SKETCHES = 16_384
-
 
 def feature_values(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per point and feature: the ``by`` columns, ``feature_no`` and ``value``."""
@@ -100,7 +98,7 @@ def approximate_percentiles(
     """
     shares = vectors.array(percent / 100 for percent in percents)
     return (
-        rows.coalesce(MAX_SKETCHES)
+        rows.coalesce(MAX_PARTIAL_RESULTS)
         .groupBy(by)
         .agg(
             F.expr("count(*) AS n_points"),

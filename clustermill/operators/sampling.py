@@ -12,10 +12,14 @@ from clustermill.operators.batches import CachedPoints, PointBatches
 from clustermill.operators.lloyd import DISTANCE, SQ_DISTANCE, measure
 from clustermill.operators.scaling import scale_features
 from clustermill.operators.seeding import Draw, draw_starts
+from clustermill.operators.skew import MAX_PARTIAL_RESULTS
 
 # A coreset is spread over one rough cluster per this many of its rows.
 ROWS_PER_STRATUM = 64
 
+# One window partition for a finished sample. It is small, so Spark need not warn about that.
+_WHOLE_SAMPLE = "PARTITION BY draw_key IS NULL"
+
 
 def with_positive(rows: DataFrame, weight: str) -> DataFrame:
     """The rows whose ``weight`` is finite and above zero."""
@@ -35,8 +39,9 @@ def first_draws(keyed: DataFrame, row_id: str, size: int) -> DataFrame:
     """
     if size < 1:
         raise ValueError(f"the sample size must be at least 1, not {size}")
-    numbered = f"row_number() OVER (PARTITION BY draw_key IS NULL ORDER BY draw_key, {row_id})"
-    return keyed.orderBy("draw_key", row_id).limit(size).selectExpr(f"{numbered} AS draw_no", "*")
+    numbered = f"row_number() OVER ({_WHOLE_SAMPLE} ORDER BY draw_key, {row_id})"
+    sample = keyed.coalesce(MAX_PARTIAL_RESULTS).orderBy("draw_key", row_id).limit(size)
+    return sample.selectExpr(f"{numbered} AS draw_no", "*")
 
 
 def weighted_sample(
@@ -87,7 +92,7 @@ def coreset(
         .selectExpr("*", f"{uniform('point_id', seed)} / sway AS draw_key")
     )
     # A point is drawn if its key is below that of the first point left out (priority sampling).
-    threshold = f"max(IF(draw_no > {size}, draw_key, NULL)) OVER (PARTITION BY draw_key IS NULL)"
+    threshold = f"max(IF(draw_no > {size}, draw_key, NULL)) OVER ({_WHOLE_SAMPLE})"
     chosen = (
         first_draws(keyed, "point_id", size + 1)
         .selectExpr("*", f"1 / least(1D, sway * {threshold}) AS stands_for")

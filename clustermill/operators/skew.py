@@ -17,7 +17,10 @@ MAX_SALTS = 10_000
 # and adaptive execution splits their partitions if they still stand out.
 MAX_SALTED_KEYS = 1_000
 
-_RANKING_SALTS = 64
+# A top-k or a quantile sketch is merged in one task, so no more than this many tasks build one.
+MAX_PARTIAL_RESULTS = 16_384
+
+_RANKING_SALTS = 256
 
 
 def plan_salts(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
@@ -77,7 +80,7 @@ def join_summary(
 def top_per_group(rows: DataFrame, by: str, order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows of each group in ascending ``order``, with their ``place`` from 1.
 
-    Salted slices of a group are ranked first, so no task ever sorts a whole group.
+    Slices of a group, salted by their partition, are ranked first, so no task gets a whole group.
     """
     columns = ", ".join(order)
 
@@ -85,8 +88,8 @@ def top_per_group(rows: DataFrame, by: str, order: Sequence[str], n: int) -> Dat
         place = f"row_number() OVER (PARTITION BY {partition} ORDER BY {columns}) AS place"
         return frame.selectExpr("*", place).where(f"place <= {n}")
 
-    finalists = first_rows(rows, f"{by}, pmod(xxhash64({columns}), {_RANKING_SALTS})")
-    return first_rows(finalists.drop("place"), by)
+    salted = rows.selectExpr("*", f"spark_partition_id() % {_RANKING_SALTS} AS _salt")
+    return first_rows(first_rows(salted, f"{by}, _salt").drop("place", "_salt"), by)
 
 
 def _key_hash(on: Sequence[str]) -> str:

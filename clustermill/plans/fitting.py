@@ -111,8 +111,9 @@ def kmeans_per_lot(spark: SparkSession, data_dir: str) -> DataFrame:
 def minibatch_kmeans(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Improve the house centroids from small random batches, then score them on all beans."""
     data = Inputs(spark, data_dir)
-    scored = Fit(minibatch.minibatch_kmeans(data.beans(), data.scaled_model(), seed=seed))
-    advance(PointBatches(data.table("bean_points"), BEAN_DIM), [scored])
+    beans = data.table("bean_points")
+    scored = Fit(minibatch.minibatch_kmeans(beans, data.scaled_model(), seed=seed))
+    advance(PointBatches(beans, BEAN_DIM), [scored])
     centroids = fit_centroids(spark, scored)
     return centroids.select("cluster_no", "centroid", "n_points", "cluster_cost", "total_points")
 
