@@ -85,7 +85,7 @@ def integrity_report(
         .toDF("point_id", "verdict_no", "labelled", "binned")
         .groupBy("point_id")
         .agg(
-            F.expr(f"element_at({verdicts}, max(verdict_no)) AS verdict"),
+            F.expr(f"get({verdicts}, max(verdict_no) - 1) AS verdict"),
             F.expr("max(labelled) AS labelled"),
             F.expr("max(binned) AS binned"),
         )

@@ -46,6 +46,8 @@ def plusplus(points, k, generator):
 
 def davies_bouldin(points, clusters, metric="euclidean"):
     groups = [points[clusters == no] for no in np.unique(clusters)]
+    if len(groups) < 2:
+        return np.nan
     centres = np.array([group.mean(axis=0) for group in groups])
     scatter = np.array([distances(g, [g.mean(axis=0)], metric).mean() for g in groups])
     gaps = distances(centres, centres, metric)

@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the sample tables under ``TEST_DATA_DIR``."""
+"""One Spark session for all tests, and the tables that the jobs are tested on."""
 
 import os
 from pathlib import Path
@@ -7,6 +7,7 @@ import pytest
 
 from clustermill.session import get_session
 from tests.helpers import connect
+from tests.made_up_tables import write_tables
 
 # Short jobs finish before the optimizing compiler would pay off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
@@ -31,12 +32,20 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def data_dir():
-    """The sample tables. ``TEST_TABLES`` picks another subfolder than the default."""
-    return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01")))
+@pytest.fixture(scope="module")
+def data_dir(request, tmp_path_factory):
+    """A folder of input tables: ``made-up``, or the name of a subfolder of ``TEST_DATA_DIR``.
 
+    A test module chooses with ``TABLES``. The environment variable ``TEST_TABLES`` overrides it.
+    """
+    name = os.environ.get("TEST_TABLES") or getattr(request.module, "TABLES", "sf0.01")
+    if name != "made-up":
+        return str(Path(os.environ["TEST_DATA_DIR"], name))
+    folder = tmp_path_factory.mktemp("tables")
+    write_tables(folder)
+    return str(folder)
 
-@pytest.fixture(scope="session")
+
+@pytest.fixture(scope="module")
 def duck(data_dir):
     return connect(data_dir)

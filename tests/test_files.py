@@ -24,10 +24,10 @@ LINES = [
     ("+5.,-.5,", [5, -0.5]),
     (" 1e2\t,\t2E-1 , padded ", [100, 0.2]),
     ('1e-999,007,"q"', [0, 7]),
-    ("1,2,line separator", [1, 2]),
+    ("1,2,line\u2028separator", [1, 2]),
     ("", "blank"),
     (" \t ", "blank"),
-    (" ", ("field_count", None)),
+    ("\u00a0", ("field_count", None)),
     ("1,2", ("field_count", None)),
     ('1,2,"a,b"', ("field_count", None)),
     ("1;2;a", ("field_count", None)),
@@ -36,7 +36,7 @@ LINES = [
     ("-1e999,x,a", ("bad_number", 0)),
     *(
         (f"1,{field},a", ("bad_number", 1))
-        for field in ("", ".", "NaN", "inf", "1e999", "1e", "1d", "0x10", "1 2", "--1", "٣")
+        for field in ("", ".", "NaN", "inf", "1e999", "1e", "1d", "0x10", "1 2", "--1", "\u0663")
     ),
 ]
 
@@ -56,7 +56,7 @@ def test_every_line_is_a_point_blank_or_rejected(spark):
     outcomes += [(row.line_no, "blank") for row in parsed.where(text.IS_BLANK).collect()]
     assert sorted(outcomes) == [(no, outcome) for no, (_, outcome) in enumerate(LINES)]
     labels = column(text.accepted_lines(parsed, 2), "label", "line_no")
-    assert labels == ["a", "", " padded ", '"q"', "line separator"]
+    assert labels == ["a", "", " padded ", '"q"', "line\u2028separator"]
 
 
 def test_line_numbers_run_through_splits_line_endings_and_compression(spark, tmp_path):

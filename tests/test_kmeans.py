@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from clustermill import Model, StopRule, assign, kmeans, kmeans_from
+from clustermill import Fit, Model, StopRule, assign, kmeans, kmeans_from
 from clustermill.operators import batches
 from clustermill.operators.bisecting import bisecting_kmeans
 from clustermill.operators.durable import ResumableFit, refresh_weekly
 from clustermill.operators.grouped import kmeans_per_group
 from clustermill.operators.kmeans import cheapest, kmeans_from_each, weighted_kmeans
+from clustermill.operators.lloyd import advance, converge
 from clustermill.operators.minibatch import minibatch_kmeans
 from clustermill.session import small_table
 from clustermill.sources.versioned import VersionedFolder
@@ -63,6 +64,16 @@ def test_round_limit_ends_a_fit_and_totals_may_be_merged_by_a_shuffle(spark, mon
     assert_allclose(shuffled.last.totals, collected.last.totals)
 
 
+def test_a_fit_survives_losing_its_cache(spark):
+    fit = Fit(Model.of(POOR_STARTS), stop=StopRule(max_rounds=2))
+    rows = points_table(spark, SLOW_TO_SETTLE)
+    with batches.CachedPoints(rows, 2) as points:
+        advance(points, [fit])
+        spark.catalog.clearCache()
+        converge(points, [fit])
+    assert fit.costs == kmeans_from(rows, POOR_STARTS, stop=fit.stop).costs
+
+
 def test_the_first_of_equally_cheap_restarts_wins(spark):
     sets = {"c": [[0], [10]], "b": [[11], [1]], "a": [[0], [99]]}
     assert cheapest(kmeans_from_each(points_table(spark, [0, 1, 10, 11]), sets)) == "b"
