@@ -18,6 +18,11 @@ _MATRIX_VALUES = 128 * 1024
 # A squared distance below this share of the squared norms has lost digits to cancellation.
 _CANCELLATION = 1e-5
 
+# Up to this many clusters, a matrix product adds up rows faster than counting into bins does.
+_MAX_DENSE_CLUSTERS = 16
+
+_EPSILON = np.finfo(float).eps
+
 
 def check_metric(metric: str) -> None:
     """Raise unless ``metric`` is one of ``METRICS``."""
@@ -64,7 +69,8 @@ def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
         @ np.column_stack([-2 * right, np.ones(len(right)), squared_norms(right)]).T
     )
     if not squared.min() > _CANCELLATION * left_norms.max():
-        rows, columns = _true_cells(~(squared > _CANCELLATION * left_norms[:, None]))
+        doubtful = np.flatnonzero(~(squared > _CANCELLATION * left_norms[:, None]))
+        rows, columns = np.divmod(doubtful, len(others))
         squared[rows, columns] = squared_norms(vectors[rows] - others[columns])
     return squared
 
@@ -76,25 +82,31 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     distances are added up feature by feature, exactly as the SQL expressions do.
     """
     k, dim = centroids.shape
+    numbers = np.arange(k, dtype=np.min_scalar_type(k))[:, None]
     half_norms = squared_norms(centroids)[:, None] / 2
-    rounding = 8 * (dim + 2) * np.finfo(float).eps
+    rounding = 8 * (dim + 2) * _EPSILON
     positions = np.empty(len(vectors), dtype=np.int32)
     for rows in slices(len(vectors), max(1, _MATRIX_VALUES // k)):
-        part, winners = vectors[rows], positions[rows]
+        part = vectors[rows]
         closeness = centroids @ part.T
         closeness -= half_norms
         cutoff = closeness.max(axis=0) - rounding * (squared_norms(part) + half_norms.max())
-        contenders, contested = _true_cells(closeness >= cutoff)
-        winners[contested] = contenders
-        unclear = np.flatnonzero(np.bincount(contested, minlength=len(part)) != 1)
+        contends = (closeness >= cutoff).view(np.uint8)
+        winners = (contends * numbers).max(axis=0)
+        unclear = np.flatnonzero(contends.sum(axis=0, dtype=numbers.dtype) != 1)
         if unclear.size:
             exact = sum((part[unclear, i, None] - centroids[:, i]) ** 2 for i in range(dim))
             winners[unclear] = exact.argmin(axis=1)
+        positions[rows] = winners
     return positions
 
 
-def _true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.nonzero`` of a matrix, several times faster when few cells are true."""
-    cells = np.flatnonzero(mask)
-    rows = cells // mask.shape[1]
-    return rows, cells - rows * mask.shape[1]
+def weighted_sums(
+    clusters: np.ndarray, k: int, weights: np.ndarray, *matrices: np.ndarray
+) -> np.ndarray:
+    """For each of ``k`` clusters, the weighted sum of its rows of the matrices, side by side."""
+    if k <= _MAX_DENSE_CLUSTERS:
+        membership = (clusters == np.arange(k, dtype=clusters.dtype)[:, None]) * weights
+        return np.hstack([membership @ matrix for matrix in matrices])
+    columns = (column for matrix in matrices for column in matrix.T)
+    return np.column_stack([np.bincount(clusters, column * weights, k) for column in columns])

@@ -12,7 +12,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from clustermill.functions.kernels import EUCLIDEAN, SQUARED, check_metric, nearest, squared_norms
+from clustermill.functions import kernels
+from clustermill.functions.kernels import EUCLIDEAN, SQUARED
 from clustermill.operators.assignment import Model
 from clustermill.operators.batches import Batch, PointBatches
 
@@ -95,7 +96,7 @@ class Fit:
     history: list[Round] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        check_metric(self.metric)
+        kernels.check_metric(self.metric)
 
     @property
     def costs(self) -> list[float]:
@@ -135,15 +136,14 @@ class Fit:
 
 def batch_totals(batch: Batch, model: Model, anchors: np.ndarray | None = None) -> np.ndarray:
     """The totals matrix of one batch. Distances are to ``anchors``, by default the centroids."""
-    features, weights = batch.scaled(model.bounds), batch.weights
-    clusters = nearest(features, model.centroids).astype(np.intp)
+    features = batch.scaled(model.bounds)
+    clusters = kernels.nearest(features, model.centroids)
     offsets = (model.centroids if anchors is None else anchors).T.take(clusters, axis=1).T
     offsets -= features
-    squared = squared_norms(offsets)
-    weighted = (column * weights for column in (np.sqrt(squared), squared, *features.T))
-    return np.column_stack(
-        [np.bincount(clusters, column, model.k) for column in (None, weights, *weighted)]
-    )
+    squared = kernels.squared_norms(offsets)
+    measures = np.array([np.ones(len(squared)), np.sqrt(squared), squared]).T
+    sums = kernels.weighted_sums(clusters, model.k, batch.weights, measures, features)
+    return np.column_stack([np.bincount(clusters, minlength=model.k), sums])
 
 
 def measure(

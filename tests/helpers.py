@@ -1,6 +1,9 @@
-"""Building small tables and comparing results."""
+"""Running jobs, building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +20,23 @@ def connect(data_dir):
     return connection
 
 
+@contextmanager
+def side_by_side(spark, data_dir, jobs):
+    """Run jobs ahead of their tests, since on small tables each leaves most cores idle.
+
+    Yields a function that gives a job's rows, and the session of its own that holds its views.
+    """
+
+    def run(job):
+        session = spark.newSession()
+        return job(session, data_dir).toArrow(), session
+
+    with ThreadPoolExecutor(4) as pool:
+        ahead = {job: pool.submit(run, job) for job in jobs}
+        yield cache(lambda job: run(job) if ahead[job].cancel() else ahead[job].result())
+        pool.shutdown(cancel_futures=True)
+
+
 def points_table(spark, vectors, clusters=None):
     """Points numbered from 0. A bare number is a vector of one feature."""
     vectors = [[float(v)] if isinstance(v, int | float) else v for v in vectors]

@@ -1,7 +1,5 @@
 """Every job whose result SQL can state returns the rows that DuckDB finds."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from clustermill.plans import (
@@ -22,7 +20,7 @@ from clustermill.plans import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, side_by_side
 
 STATEMENTS = {
     features.split_labels: features_sql.SPLIT_LABELS,
@@ -97,19 +95,12 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected jobs, run side by side: on small tables each leaves most cores idle."""
-    selected = [test for test in request.session.items if test.path == request.path]
-    jobs = [test.callspec.params["job"] for test in selected]
-    with ThreadPoolExecutor(4) as pool:
-        yield {job: pool.submit(run_alone, job, spark, data_dir) for job in jobs}
-        pool.shutdown(cancel_futures=True)
-
-
-def run_alone(job, spark, data_dir):
-    return job(spark.newSession(), data_dir).toArrow()
+def outcome(spark, data_dir):
+    with side_by_side(spark, data_dir, STATEMENTS) as outcome_of:
+        yield outcome_of
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(results, duck, job):
-    assert_same_rows(results[job].result(), duck.sql(STATEMENTS[job]).to_arrow_table())
+def test_job_matches_sql(outcome, duck, job):
+    rows, _ = outcome(job)
+    assert_same_rows(rows, duck.sql(STATEMENTS[job]).to_arrow_table())
