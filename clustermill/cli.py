@@ -6,9 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from clustermill import workflows
 from clustermill.functions.kernels import EUCLIDEAN, METRICS
@@ -18,7 +18,7 @@ from clustermill.operators.seeding import PLUSPLUS, PORTABLE, RANDOM
 from clustermill.plans.catalog import all_jobs
 from clustermill.session import get_session
 from clustermill.sources.models import fit_parameters, save_model
-from clustermill.sources.versioned import VersionedTable
+from clustermill.sources.versioned import write_table
 
 PREVIEW_ROWS = 20
 
@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clustermill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add_command(name: str, command) -> argparse.ArgumentParser:
+    def add_command(name: str, command: Callable[..., None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -75,7 +75,7 @@ def _cluster(options: argparse.Namespace) -> None:
     )
     fit = clustering.fit
     save_model(spark, f"{options.output}/model", fit.model, fit_parameters(fit))
-    results = _save(spark, clustering.results(), f"{options.output}/results")
+    results = _save(clustering.results(), f"{options.output}/results")
     cross_tabulate(results).orderBy("quantity", ascending=False).show(PREVIEW_ROWS)
     print(f"Davies-Bouldin index: {clustering.davies_bouldin()}")
     print(f"Estimated pooled silhouette: {clustering.silhouette()}")
@@ -88,7 +88,7 @@ def _compare(options: argparse.Namespace) -> None:
     runs = workflows.compare_configs(
         points, dim, options.k, metrics=[options.metric], runs=options.runs, seed=options.seed
     )
-    saved = _save(spark, runs, f"{options.output}/runs")
+    saved = _save(runs, f"{options.output}/runs")
     saved.select("config", "mean_davies_bouldin", "mean_fit_seconds").distinct().show()
 
 
@@ -102,7 +102,7 @@ def _run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job and show its first rows."""
     spark = get_session()
     result = all_jobs()[options.job](spark, options.data_dir, **dict(options.settings))
-    (_save(spark, result, options.save) if options.save else result).show(PREVIEW_ROWS)
+    (_save(result, options.save) if options.save else result).show(PREVIEW_ROWS)
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -113,8 +113,7 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _save(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    table = VersionedTable(spark, folder, rows.schema.toDDL())
-    table.replace(rows)
+def _save(rows: DataFrame, folder: str) -> DataFrame:
+    table = write_table(rows, folder)
     print(f"Wrote {table.latest()}")
     return table.read()

@@ -15,7 +15,7 @@ from clustermill.operators.scaling import Bounds, scaled_value
 
 UNASSIGNED = -1
 
-# Centroids times features that still fit one generated method that the JVM will compile.
+# Centroids times features up to which spelled-out SQL beats sending the vectors to Python.
 MAX_UNROLLED_TERMS = 144
 
 
@@ -65,7 +65,9 @@ def assign(points: DataFrame, model: Model) -> DataFrame:
     """
     points = points.drop("cluster_no", "sq_distance", "distance")
     if model.k == 0:
-        nearest = points.selectExpr("*", f"{UNASSIGNED} AS cluster_no", "double(NULL) sq_distance")
+        nearest = points.selectExpr(
+            "*", f"{UNASSIGNED} AS cluster_no", "double(NULL) AS sq_distance"
+        )
     elif _can_unroll(model.k, model.dim):
         nearest = assign_to_vectors(points, model.centroids, model.dim, model.bounds)
     else:

@@ -8,6 +8,7 @@ then also serve any number of models at once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from clustermill.functions import vectors
 from clustermill.functions.kernels import as_matrix, as_vectors, slices
 from clustermill.operators.scaling import Bounds
+from clustermill.session import persisted
 
 # Up to this many values in all (1 MiB), the partitions' results are collected without a shuffle.
 MAX_UNMERGED_VALUES = 128 * 1024
@@ -125,21 +127,18 @@ class CachedPoints(PointBatches):
 
     def __enter__(self) -> CachedPoints:
         dim = self.dim
-        self._cache = self._frame.mapInArrow(lambda rows: _pack(rows, dim), _PACKED_SCHEMA)
-        self._cache.persist()
-        try:
-            self._summarize()
-        except BaseException:
-            self._cache.unpersist()
-            raise
-        self._frame, self._decode = self._cache.select("packed"), _records_from_packed
+        packed = self._frame.mapInArrow(lambda rows: _pack(rows, dim), _PACKED_SCHEMA)
+        with ExitStack() as on_failure:
+            self._summarize(on_failure.enter_context(persisted(packed)))
+            self._cache = on_failure.pop_all()
+        self._frame, self._decode = packed.select("packed"), _records_from_packed
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._cache.unpersist()
+        self._cache.close()
 
-    def _summarize(self) -> None:
-        summary = self._cache.where("n_points IS NOT NULL").selectExpr(
+    def _summarize(self, packed: DataFrame) -> None:
+        summary = packed.where("n_points IS NOT NULL").selectExpr(
             "count(*) AS n_partitions",
             "coalesce(sum(n_points), 0) AS n_points",
             "coalesce(sum(n_skipped), 0) AS n_skipped",

@@ -63,6 +63,8 @@ class ResumableFit:
         if fit.done:
             return fit
         with CachedPoints(rows, fit.start.dim) as points:
+            if points.n_points != fit.last.sizes.sum():
+                raise ValueError(f"the fit in {self._table.path} was begun on other points")
             return self._run(points, fit, pause_after)
 
     def history(self) -> DataFrame:
@@ -127,7 +129,11 @@ def refresh_weekly(
     for (week,) in sorted(weekly.select("week_start").distinct().collect()):
         fit = kmeans_from(weekly.where(f"week_start = DATE '{week}'"), centroids, stop=stop)
         rows = fit_centroids(spark, fit).selectExpr(
-            f"DATE '{week}' AS week_start", "cluster_no", "centroid", "n_points n_scans", "rounds"
+            f"DATE '{week}' AS week_start",
+            "cluster_no",
+            "centroid",
+            "n_points AS n_scans",
+            "rounds",
         )
         models.upsert(rows.coalesce(1))
         centroids = fit.model.centroids

@@ -163,12 +163,15 @@ def measure(
 
 
 def advance(points: PointBatches, fits: Sequence[Fit]) -> None:
-    """Add one assignment to the history of each fit."""
+    """Add one assignment to the history of each fit. Fits with equal centroids share theirs."""
     began = time.perf_counter()
-    steps = measure(points, [fit.next_model for fit in fits])
+    models = [fit.next_model for fit in fits]
+    keys = [(model.bounds, model.centroids.tobytes()) for model in models]
+    distinct = dict(zip(keys, models, strict=True))
+    steps = dict(zip(distinct, measure(points, list(distinct.values())), strict=True))
     share = (time.perf_counter() - began) / len(fits)
-    for fit, step in zip(fits, steps, strict=True):
-        fit.history.append(step)
+    for fit, key in zip(fits, keys, strict=True):
+        fit.history.append(steps[key])
         fit.seconds += share
 
 

@@ -31,6 +31,7 @@ RANDOM = "random"
 PLUSPLUS = "plusplus"
 PORTABLE = "portable"
 
+# A k-means++ pass fetches this many points per start wanted, up to a limit.
 POOL_PER_START = 16
 MAX_POOL = 8192
 
@@ -108,19 +109,23 @@ class Draw:
                 self._add(point_id, vector, None)
         elif point_ids:
             due, rates = pool["due"].to_numpy(), pool["rate"].to_numpy()
-            scaled = self.bounds.scale(features) if self.bounds else features
             safe_time = np.finfo(float).max if holds_all else due[-1]
-            while len(self.point_ids) < self.k and (wait := due.min()) <= safe_time:
-                winner = due.argmin()
-                self._add(point_ids[winner], features[winner], float(rates[winner]))
-                self._waits.append(wait)
-                safe_time -= wait
-                budgets = np.where(rates > 0, due - wait, 0) * rates
-                squared = kernels.squared_norms(scaled - scaled[winner])
-                rates = np.minimum(rates, kernels.in_metric(squared, self.metric))
-                due = _time_left(budgets, rates)
+            self._race(Batch(np.array(point_ids), rates, features), due, safe_time)
         self.done = holds_all or len(self.point_ids) == self.k
 
+    def _race(self, pool: Batch, due: np.ndarray, safe_time: float) -> None:
+        """Let the pool race for as long as no point outside it can win."""
+        scaled, rates = pool.scaled(self.bounds), pool.weights
+        while len(self.point_ids) < self.k and (wait := due.min()) <= safe_time:
+            winner = due.argmin()
+            self._add(int(pool.point_ids[winner]), pool.features[winner], float(rates[winner]))
+            self._waits.append(wait)
+            safe_time -= wait
+            budgets = np.where(rates > 0, due - wait, 0) * rates
+            squared = kernels.squared_norms(scaled - scaled[winner])
+            rates = np.minimum(rates, kernels.in_metric(squared, self.metric))
+            due = _time_left(budgets, rates)
+
     def _add(self, point_id: int, vector: np.ndarray, weight: float | None) -> None:
         self.point_ids.append(point_id)
         self.features.append(vector.copy())

@@ -21,7 +21,7 @@ from clustermill.session import materialize, small_table
 # Each cluster meets the others as arrays of this many, and never as one row per pair.
 CLUSTERS_PER_BLOCK = 512
 
-# Centres this close, relative to their length and scatter, differ only by rounding.
+# A centre's blur, relative to its length and scatter. Closer centres differ only by rounding.
 COINCIDENCE = 1e-13
 
 
@@ -85,32 +85,19 @@ def cluster_similarity(scatter: DataFrame, dim: int, by: Sequence[str] = ()) ->
         f"{COINCIDENCE} * ({length} + scatter) AS blur",
         f"stack(2, '{EUCLIDEAN}', scatter, '{SQUARED}', sq_scatter) AS (metric, spread)",
     )
+    own_block = f"(row_number() OVER ({grouping} ORDER BY cluster_no) - 1) DIV {CLUSTERS_PER_BLOCK}"
+    last_block = f"(count(*) OVER ({grouping}) - 1) DIV {CLUSTERS_PER_BLOCK}"
     blocks = (
-        clusters.selectExpr(
-            "*",
-            f"(row_number() OVER ({grouping} ORDER BY cluster_no) - 1)"
-            f" DIV {CLUSTERS_PER_BLOCK} AS block",
-        )
+        clusters.selectExpr("*", f"{own_block} AS block")
         .groupBy(*by, "metric", "block")
         .agg(F.expr("collect_list(struct(cluster_no, centroid, blur, spread)) AS others"))
     )
-    gap = vectors.distance("centroid", "other.centroid", dim)
-    worst_in_block = f"""array_max(transform(
-        transform(
-            filter(others, other -> other.cluster_no != cluster_no),
-            other -> named_struct('other', other, 'gap', {gap})),
-        pair -> named_struct(
-            'ratio', IF(
-                pair.gap <= blur + pair.other.blur,
-                double('inf'),
-                (spread + pair.other.spread) / pair.gap / IF(metric = '{SQUARED}', pair.gap, 1D)),
-            'lowness', -bigint(pair.other.cluster_no))))"""
     return (
-        clusters.selectExpr("*", f"count(*) OVER ({grouping}) AS n_clusters")
-        .selectExpr("*", f"explode(sequence(0, (n_clusters - 1) DIV {CLUSTERS_PER_BLOCK})) block")
+        clusters.selectExpr("*", f"{last_block} AS last_block")
+        .selectExpr("*", "explode(sequence(0, last_block)) AS block")
         .join(blocks, [*by, "metric", "block"])
         .groupBy(*by, "metric", "cluster_no")
-        .agg(F.expr(f"max({worst_in_block}) AS worst"))
+        .agg(F.expr(f"max({_worst_of_others(dim)}) AS worst"))
         .selectExpr(
             *by,
             "metric",
@@ -154,3 +141,21 @@ def variance_explained(members: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "try_divide(between_ss, within_ss + between_ss) AS explained")
     )
+
+
+def _worst_of_others(dim: int) -> str:
+    """SQL for a cluster's highest ``ratio`` with the clusters in ``others``.
+
+    A coinciding centre counts as infinity. ``lowness``, the negated number of the other cluster,
+    makes the lowest one win a tie.
+    """
+    gap = vectors.distance("centroid", "other.centroid", dim)
+    pairs = f"""transform(
+        filter(others, other -> other.cluster_no != cluster_no),
+        other -> named_struct('other', other, 'gap', {gap}))"""
+    ratio = f"""CASE
+        WHEN pair.gap <= blur + pair.other.blur THEN double('inf')
+        WHEN metric = '{SQUARED}' THEN (spread + pair.other.spread) / pair.gap / pair.gap
+        ELSE (spread + pair.other.spread) / pair.gap END"""
+    ranked = f"named_struct('ratio', {ratio}, 'lowness', -bigint(pair.other.cluster_no))"
+    return f"array_max(transform({pairs}, pair -> {ranked}))"

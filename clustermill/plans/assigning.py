@@ -24,7 +24,7 @@ def assign_incomplete_points(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     assigned = assignment.assign_incomplete(data.table("bean_points"), data.scaled_model())
     # Without a complete bean there are no bounds to scale by.
-    return assigned.where(str(not data.beans().isEmpty()))
+    return assigned.where(F.lit(not data.beans().isEmpty()))
 
 
 def assignment_margins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from clustermill.operators.insight import exemplars, outliers
 from clustermill.operators.kmeans import kmeans
 from clustermill.operators.points import valid_points
 from clustermill.operators.profiling import feature_stats
-from clustermill.operators.scaling import fit_bounds, out_of_bounds
+from clustermill.operators.scaling import fit_bounds
 from clustermill.plans.inputs import BEAN_VARIETIES, Inputs
 from clustermill.session import checkpoint, configured, materialize, scratch_folder
-from clustermill.sources.models import fit_parameters, load_model, save_model
+from clustermill.sources.models import fit_parameters, save_model
 from clustermill.sources.tables import BEAN_DIM
-from clustermill.sources.versioned import VersionedTable
+from clustermill.workflows import score_scans
 
 # The JDK lower-cases by the same Unicode rules as ICU, whose tables take a JVM seconds to build.
 JDK_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
@@ -61,15 +61,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None =
     folder = output or scratch_folder(spark, "scoring")
     fit = data.scaled_fit()
     save_model(spark, f"{folder}/model", fit.model, fit_parameters(fit))
-
-    model = load_model(spark, f"{folder}/model").model
-    scored = assign(valid_points(data.table("bean_scans"), model.dim), model).selectExpr(
-        "scan_id", "cluster_no", "distance", f"{out_of_bounds(model.bounds)} AS out_of_bounds"
-    )
-    assignments = VersionedTable(spark, f"{folder}/assignments", scored.schema.toDDL())
-    # Copies are removed after scoring, so that no vector has to be shuffled.
-    assignments.replace(scored.dropDuplicates(["scan_id"]))
-    return assignments.read()
+    return score_scans(data.table("bean_scans"), f"{folder}/model", f"{folder}/assignments")
 
 
 def cluster_vote_classifier(

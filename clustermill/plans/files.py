@@ -17,7 +17,7 @@ from clustermill.session import scratch_folder
 from clustermill.sources import lines as text
 from clustermill.sources.loader import LoadedTables, export_clusters, load_files, read_exported
 from clustermill.sources.tables import BEAN_DIM, FLOWER_DIM
-from clustermill.sources.versioned import VersionedTable
+from clustermill.sources.versioned import write_table
 from clustermill.workflows import load_points
 
 # The table of lines and the number of features of each dataset.
@@ -63,9 +63,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None
     )
     # Copies are removed last, so that only the few failing lines are shuffled.
     rejected = beans.unionByName(flowers).distinct()
-    folder = output or scratch_folder(spark, "quarantine")
-    quarantine = VersionedTable(spark, folder, rejected.schema.toDDL())
-    quarantine.replace(rejected)
+    quarantine = write_table(rejected, output or scratch_folder(spark, "quarantine"))
     return quarantine.read().drop("line_text")
 
 

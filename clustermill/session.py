@@ -59,8 +59,12 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.is_cached:
         yield frame
         return
+    # Without this, a cached shuffle keeps all its partitions however little they hold.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with configured(frame.sparkSession, coalescing):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()
 

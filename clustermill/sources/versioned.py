@@ -144,3 +144,10 @@ class VersionedTable(VersionedFolder):
         rows = self._scan(deltas).selectExpr("struct(*) AS row", "_metadata.file_path AS path")
         newest = rows.groupBy(*(f"row.{column}" for column in self.key))
         return newest.agg(F.expr("max_by(row, path) AS row")).select("row.*")
+
+
+def write_table(rows: DataFrame, path: str) -> VersionedTable:
+    """Make ``rows`` the whole table at ``path``, and return that table."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema.toDDL())
+    table.replace(rows)
+    return table

@@ -156,7 +156,9 @@ class LabelCounts(ModelJob):
             batch.groupBy("point_id", "cluster_no")
             .count()
             .join(self.labels, "point_id")
-            .selectExpr("bigint(cluster_no) prediction", "label classification", "count quantity")
+            .selectExpr(
+                "bigint(cluster_no) AS prediction", "label AS classification", "count AS quantity"
+            )
         )
         self.table.replace(cross_tabulate(added.unionByName(self.table.read())), batch_no)
         self.result().createOrReplaceTempView(self.view)

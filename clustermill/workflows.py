@@ -1,4 +1,4 @@
-"""Whole jobs over measurement files: load, scale, fit, compare with known classes and score."""
+"""Whole jobs: clustering measurement files, comparing configurations, scoring new scans."""
 
 from __future__ import annotations
 
@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from clustermill.functions.kernels import EUCLIDEAN
 from clustermill.functions.randomness import DEFAULT_SEED, derive_seed
 from clustermill.operators.agreement import publish_results
+from clustermill.operators.assignment import assign
 from clustermill.operators.batches import CachedPoints
 from clustermill.operators.kmeans import fit_assignments, fit_draws, kmeans
 from clustermill.operators.lloyd import Fit, StopRule
-from clustermill.operators.scaling import scale_features
+from clustermill.operators.points import valid_points
+from clustermill.operators.scaling import out_of_bounds, scale_features
 from clustermill.operators.seeding import PLUSPLUS, RANDOM, Draw
 from clustermill.operators.separation import cluster_scatter, davies_bouldin, fit_scatter
 from clustermill.operators.silhouette import estimate_silhouette
 from clustermill.session import checkpoint, on_all_cores, small_table
 from clustermill.sources.loader import Source, load_records
-from clustermill.sources.versioned import VersionedFolder
+from clustermill.sources.models import load_model
+from clustermill.sources.versioned import VersionedFolder, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -160,3 +163,17 @@ def compare_configs(
         "avg(davies_bouldin) OVER (PARTITION BY metric, config) AS mean_davies_bouldin",
         "mean_fit_seconds",
     )
+
+
+def score_scans(scans: DataFrame, model_folder: str, output: str) -> DataFrame:
+    """Assign each valid scan once with a saved model, and make that the table at ``output``.
+
+    ``out_of_bounds`` marks scans with a feature outside the range that the model was scaled by.
+    """
+    model = load_model(scans.sparkSession, model_folder).model
+    outside = out_of_bounds(model.bounds) if model.bounds else "false"
+    scored = assign(valid_points(scans, model.dim), model).selectExpr(
+        "scan_id", "cluster_no", "distance", f"{outside} AS out_of_bounds"
+    )
+    # Copies are removed after scoring, so that no vector has to be shuffled.
+    return write_table(scored.dropDuplicates(["scan_id"]), output).read()

@@ -125,6 +125,8 @@ def test_a_resumed_fit_skips_saved_rounds_and_ignores_a_torn_one(spark, tmp_path
         spark.range(1).write.parquet(torn)
         raise KeyboardInterrupt
 
+    with pytest.raises(ValueError, match="other points"):
+        ResumableFit(spark, tmp_path).resume(points.where("point_id > 0"))
     resumed = ResumableFit(spark, tmp_path).resume(points)
     assert len(saved) == 2 and folder.current()[:2] == saved
     assert [version.number for version in folder.current()] == [0, 1, 2, 3]
