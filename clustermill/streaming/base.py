@@ -80,12 +80,17 @@ class StreamJob(ABC):
             self.write(batch, batch_no)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_arrivals(
+    stream: DataFrame, key: Sequence[str], max_disorder: str | None = None
+) -> DataFrame:
     """Each row of a stream once, where rows that are equal in the non-null ``key`` are copies.
 
-    A copy may come any time later, so there is no watermark and every key is remembered. Spark
-    does not pre-aggregate a streaming deduplication; copies within an Arrow batch are therefore
-    dropped first, so that a flood of one row never reaches a single task.
+    By default rows may come in any order, so every key is remembered. ``max_disorder``, such as
+    ``"1 hour"``, promises that new rows come in order of ``received_at`` give or take that much.
+    Anything older can only be a copy, so older keys are forgotten and the state stays bounded.
+
+    Spark does not pre-aggregate a streaming deduplication. Copies within an Arrow batch are
+    therefore dropped first, so that a flood of one row never reaches a single task.
     """
 
     def drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,4 +99,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = keys.group_by(list(key), use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(list(key))
+    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
+    if max_disorder is None:
+        return thinned.dropDuplicates(list(key))
+    return thinned.withWatermark("received_at", max_disorder).dropDuplicates([*key, "received_at"])

@@ -13,7 +13,6 @@ from clustermill.operators.lloyd import measure
 from clustermill.operators.points import valid_points
 from clustermill.operators.sampling import first_draws, with_draw_order
 from clustermill.session import small_table
-from clustermill.streaming.base import first_arrivals
 from clustermill.streaming.monitors import ModelJob
 
 
@@ -27,8 +26,8 @@ class OnlineKMeans(ModelJob):
     schema = "cluster_no int, centroid array<double>, n_scans bigint, total_scans bigint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        scans = valid_points(stream, self.model.dim).select("scan_id", "features")
-        return first_arrivals(scans, ["scan_id"]).withColumnRenamed("scan_id", "point_id")
+        scans = self.once(valid_points(stream, self.model.dim), "features")
+        return scans.withColumnRenamed("scan_id", "point_id")
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
         centroids, sizes = self.model.centroids.copy(), np.zeros(self.model.k, dtype=np.int64)

@@ -21,11 +21,23 @@ from clustermill.streaming.base import StreamJob, first_arrivals
 
 
 class ModelJob(StreamJob):
-    """A job over a stream of scans that needs a model."""
+    """A job over a stream of scans that needs a model.
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model):
+    ``max_disorder`` bounds the state that is kept to recognize copies; see ``first_arrivals``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, model: Model, max_disorder: str | None = None
+    ):
         super().__init__(spark, folder)
         self.model = model
+        self.max_disorder = max_disorder
+
+    def once(self, scans: DataFrame, *columns: str) -> DataFrame:
+        """``scan_id`` and the given SQL columns of each scan, once. Only these are shuffled."""
+        arrival = ["received_at"] if self.max_disorder else []
+        narrowed = scans.selectExpr("scan_id", *columns, *arrival)
+        return first_arrivals(narrowed, ["scan_id"], self.max_disorder).drop("received_at")
 
     def assigned(self, scans: DataFrame) -> DataFrame:
         """The valid scans with their nearest centroid."""
@@ -38,7 +50,8 @@ class AssignScans(ModelJob):
     schema = "scan_id bigint, cluster_no int, distance double"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(assign_or_flag(stream, self.model, ["scan_id"]), ["scan_id"])
+        others = [column for column in stream.columns if column != "features"]
+        return self.once(assign_or_flag(stream, self.model, others), "cluster_no", "distance")
 
 
 class StationBounds(StreamJob):
@@ -67,11 +80,9 @@ class DailyCost(ModelJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         placed = stream.where("station IS NOT NULL AND scanned_at IS NOT NULL")
-        costs = self.assigned(placed).selectExpr(
-            "scan_id", f"{utc_day('scanned_at')} AS scan_day", "station", "sq_distance"
-        )
+        day = f"{utc_day('scanned_at')} AS scan_day"
         return (
-            first_arrivals(costs, ["scan_id"])
+            self.once(self.assigned(placed), day, "station", "sq_distance")
             .groupBy(*self.key)
             .agg(
                 F.expr("count(*) AS n_scans"),
@@ -88,8 +99,8 @@ class CentroidMeans(ModelJob):
     key = ("cluster_no",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        members = self.assigned(stream).select("scan_id", "cluster_no", "features")
-        scaled = scale_features(first_arrivals(members, ["scan_id"]), self.model.bounds)
+        members = self.once(self.assigned(stream), "cluster_no", "features")
+        scaled = scale_features(members, self.model.bounds)
         centroids = vectors.array(map(vectors.array, self.model.centroids))
         return (
             cluster_means(scaled, self.model.dim)
@@ -140,15 +151,16 @@ class LabelCounts(ModelJob):
         model: Model,
         labels: DataFrame,
         view: str = "scan_label_counts",
+        max_disorder: str | None = None,
     ):
-        super().__init__(spark, folder, model)
+        super().__init__(spark, folder, model, max_disorder)
         self.labels = labels.where("label IS NOT NULL")
         self.view = view
         self.result().createOrReplaceTempView(view)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         members = self.assigned(stream.where("point_id IS NOT NULL"))
-        return first_arrivals(members.select("scan_id", "point_id", "cluster_no"), ["scan_id"])
+        return self.once(members, "point_id", "cluster_no")
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
         # Counting first leaves at most k rows of even the most scanned point for the join.

@@ -10,13 +10,15 @@ from pyspark.errors import SparkRuntimeException
 from clustermill import Bounds, Model, cluster_files, load_files, load_model, save_model
 from clustermill.operators.classify import Classifier
 from clustermill.operators.numbering import number_rows
+from clustermill.plans.files import load_bean_files
+from clustermill.plans.files_sql import LOAD_BEAN_FILES
 from clustermill.session import configured, small_table
 from clustermill.sources import lines as text
 from clustermill.sources import versioned
 from clustermill.sources.loader import export_clusters, read_exported
 from clustermill.sources.tables import LINES_SCHEMA
 from clustermill.sources.versioned import VersionedTable
-from tests.helpers import column, points_table
+from tests.helpers import assert_same_rows, column, points_table
 
 # Made up for the test, and damaged on purpose: each line with its features, or why it fails.
 LINES = [
@@ -71,6 +73,21 @@ def test_line_numbers_run_through_splits_line_endings_and_compression(spark, tmp
     assert lines == [(name, *line) for name in expected for line in enumerate(expected[name], 1)]
 
 
+def test_a_single_file_and_an_empty_folder_can_be_read(spark, tmp_path):
+    folder = write_files(tmp_path / "one", {"f.csv": "1,a"})
+    assert text.read_lines(spark, f"{folder}/f.csv").collect() == [("f.csv", 1, "1,a")]
+    assert text.read_lines(spark, write_files(tmp_path / "none", {})).collect() == []
+
+
+def test_a_folder_of_files_loads_like_the_table_of_its_lines(spark, data_dir, duck, tmp_path):
+    contents = duck.sql("""
+        SELECT file_name, string_agg(line_text || chr(10), '' ORDER BY line_no)
+        FROM (SELECT DISTINCT * FROM bean_lines) GROUP BY file_name""")
+    folder = write_files(tmp_path / "in", dict(contents.fetchall()))
+    loaded = load_bean_files(spark, "unused", files=folder).drop("line_no")
+    assert_same_rows(loaded, duck.sql(LOAD_BEAN_FILES).to_arrow_table().drop_columns("line_no"))
+
+
 def test_rows_are_numbered_in_order_when_one_file_holds_most(spark):
     rows = spark.range(20_000, numPartitions=5).selectExpr(
         "IF(id % 10 < 7, 'big', concat('é', id % 100)) AS file_name", "-id * 1000003 AS line_no"

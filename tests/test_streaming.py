@@ -124,6 +124,20 @@ def test_streamed_sample_equals_one_drawn_from_all_scans(spark, result_of):
     assert [row[:3] for row in result_of(learning.SeedCandidates, MODEL, 2)] == at_once
 
 
+def test_an_ordered_feed_forgets_old_scans_and_still_drops_their_copies(spark, tmp_path):
+    schema, inbox = f"{SCAN_SCHEMA}, received_at timestamp", f"{tmp_path}/in"
+    early, late = (1, 1, "a", MARCH, [1.0], MARCH), (2, 1, "a", MARCH, [3.0], JUNE)
+    job = monitors.DailyCost(spark, f"{tmp_path}/job", MODEL, max_disorder="1 day")
+    for rows in ([early, late], [early, late, (3, 1, "a", MARCH, [2.0], JUNE)]):
+        small_table(spark, rows, schema).write.mode("append").parquet(inbox)
+        with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+            query = job.start(spark.readStream.schema(schema).parquet(inbox))
+        query.awaitTermination()
+    assert job.result().collect() == [(date(2025, 3, 1), "a", 3, pytest.approx(14 / 3), 9)]
+    state = {kept.operatorName: kept.numRowsTotal for kept in query.lastProgress.stateOperators}
+    assert state["dedupe"] == 2
+
+
 def test_lines_are_stored_once_and_tallied(spark, tmp_path):
     # The damaged line is made up for the test.
     first = [("f", 1, "1,a"), ("f", 4, "oops"), ("g", 1, "")]
