@@ -1,6 +1,8 @@
 """One Spark session for all tests, and the tables that the jobs are tested on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -49,3 +51,23 @@ def data_dir(request, tmp_path_factory):
 @pytest.fixture(scope="module")
 def duck(data_dir):
     return connect(data_dir)
+
+
+@pytest.fixture(scope="module")
+def outcome(request, spark, data_dir):
+    """A function that gives a job's rows, and the session of its own that holds its views.
+
+    On small tables a job leaves most cores idle. Unless ``-k`` picks out some tests, all ``JOBS``
+    of the test module therefore run side by side, ahead of their tests.
+    """
+
+    @cache
+    def run(job):
+        session = spark.newSession()
+        return job(session, data_dir).toArrow(), session
+
+    jobs = [] if request.config.option.keyword else request.module.JOBS
+    with ThreadPoolExecutor(4) as pool:
+        ahead = {job: pool.submit(run, job) for job in jobs}
+        yield lambda job: run(job) if not jobs or ahead[job].cancel() else ahead[job].result()
+        pool.shutdown(cancel_futures=True)

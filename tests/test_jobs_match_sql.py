@@ -20,7 +20,7 @@ from clustermill.plans import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_same_rows, side_by_side
+from tests.helpers import assert_same_rows
 
 STATEMENTS = {
     features.split_labels: features_sql.SPLIT_LABELS,
@@ -93,14 +93,10 @@ STATEMENTS = {
     streams.stream_cluster_label_counts: streams_sql.SCAN_LABEL_COUNTS,
 }
 
+JOBS = list(STATEMENTS)
 
-@pytest.fixture(scope="module")
-def outcome(spark, data_dir):
-    with side_by_side(spark, data_dir, STATEMENTS) as outcome_of:
-        yield outcome_of
 
-
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_sql(outcome, duck, job):
     rows, _ = outcome(job)
     assert_same_rows(rows, duck.sql(STATEMENTS[job]).to_arrow_table())
