@@ -16,9 +16,11 @@ from clustermill.llm.documents import (
     document_key,
     share,
     stored,
+    unwrap,
     whole_text,
     with_computed,
     with_findings,
+    wrap,
 )
 from clustermill.llm.phrase_automaton import UNKNOWN, PhraseAutomaton
 
@@ -73,8 +75,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` marks no word."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return find_contamination(wrapped, benchmark, window).where("NOT contaminated").select("row.*")
+    marked = find_contamination(wrap(docs, "doc_id", "text"), benchmark, window)
+    return unwrap(marked.where("NOT contaminated"))
 
 
 class _Words:

@@ -61,8 +61,22 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def wrap(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns``, and the whole of each row as the struct ``row``, safe from any clash of names."""
+    return docs.select(*columns, F.struct("*").alias("row"))
+
+
+def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
+    """The rows that ``wrap`` packed, with the columns ``results`` added or replaced."""
+    if not results:
+        return wrapped.select("row.*")
+    name = unused_name(wrapped.select("row.*"), "results")
+    rows = wrapped.select("row.*", F.struct(*results).alias(name))
+    return rows.withColumns({result: F.col(name)[result] for result in results}).drop(name)
+
+
 def with_findings(
-    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column] = lambda found: found
+    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column]
 ) -> DataFrame:
     """Join each document to its row of ``findings``, which has at most one per ``doc_key``.
 

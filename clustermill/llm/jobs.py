@@ -23,6 +23,7 @@ from clustermill.llm.near_dedup import near_duplicate_groups
 from clustermill.llm.secret_scan import GENERIC_RULES, scan_secrets
 from clustermill.llm.sharding import assign_shards, shard_of
 from clustermill.llm.sketches import Similarity
+from clustermill.llm.toxicity import fit_toxicity_model, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -134,6 +135,14 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of four fifths of the documents, and score all of them."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, n_folds=5)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of a row's id puts it into this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -17,7 +17,7 @@ from clustermill.llm.byte_network import (
     to_windows,
     train_network,
 )
-from clustermill.llm.documents import whole_text, with_computed
+from clustermill.llm.documents import unwrap, whole_text, with_computed, wrap
 from clustermill.session import small_table
 
 UNDETERMINED = "und"
@@ -99,9 +99,9 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     if model.network is None:
         return docs.where(whole_text().rlike(_LETTER))
-    judged = identify_language(docs.select("text", F.struct("*").alias("row")), model)
+    judged = identify_language(wrap(docs, "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return judged.where(accepted).select("row.*")
+    return unwrap(judged.where(accepted))
 
 
 def _some_shortened(pieces: list[bytes], seed: int) -> list[bytes]:

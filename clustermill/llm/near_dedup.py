@@ -23,8 +23,10 @@ from clustermill.llm.documents import (
     document_key,
     per_text,
     stored,
+    unwrap,
     whole_text,
     with_computed,
+    wrap,
 )
 from clustermill.llm.sketches import Similarity, Sketcher
 from clustermill.session import checkpoint
@@ -67,9 +69,9 @@ def drop_near_duplicates(
     It is the one with the lowest id. A hash of the text breaks ties, and repeats of it go.
     """
     keepers = _members(docs, Sketcher(similarity), limits).where("doc_key = first.doc_key")
-    rows = docs.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
+    rows = wrap(docs, document_key().alias("doc_key"))
     keys = keepers.select("doc_key").distinct()
-    return rows.dropDuplicates(["doc_key"]).join(keys, "doc_key").select("row.*")
+    return unwrap(rows.dropDuplicates(["doc_key"]).join(keys, "doc_key"))
 
 
 def _members(docs: DataFrame, sketcher: Sketcher, limits: TaskLimits) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.llm.documents import stored, unused_name
+from clustermill.llm.documents import stored, unwrap, wrap
 from clustermill.operators.numbering import number_rows
 from clustermill.operators.skew import join_summary
 from clustermill.sources.versioned import VersionedFolder
@@ -53,21 +53,16 @@ def assign_shards(docs: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
     Rows are counted off in even ranges, so no task holds a whole shard or all rows of one key.
     """
-    keyed = docs.select(
+    keyed = wrap(
+        docs,
         shard_of(key, n_shards).alias("shard"),
         F.xxhash64(key).alias("key_hash"),
         F.monotonically_increasing_id().alias("tie"),
-        F.struct("*").alias("row"),
     )
     numbered = number_rows(stored(keyed, "shard-rows"), ["shard", "key_hash", "tie"], "number")
     firsts = numbered.groupBy("shard").agg(F.min("number").alias("first"))
     placed = join_summary(numbered, firsts, ["shard"], width=2, row_id="number")
-    place = unused_name(docs, "place")
-    return (
-        placed.select("row.*", F.expr("struct(shard, number - first AS slot)").alias(place))
-        .withColumns({name: F.col(place)[name] for name in ("shard", "slot")})
-        .drop(place)
-    )
+    return unwrap(placed.withColumn("slot", F.expr("number - first")), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, output: str) -> str:
