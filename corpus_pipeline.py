@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clustermill.llm import bpe
 from clustermill.llm.decontamination import drop_contaminated
-from clustermill.llm.documents import WHITESPACE, stored
+from clustermill.llm.documents import WHITESPACE, stored, unwrap, wrap
 from clustermill.llm.jobs import load_tokenizer, read_table
 from clustermill.llm.language import drop_unidentified, fit_language_model
 from clustermill.llm.line_dedup import dedup_lines
@@ -35,14 +35,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses lines gets a new ``n_chars``, or goes if only white space is left of it.
     All other rows stay as they are, also those with a null or empty text.
     """
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    deduped = dedup_lines(wrapped, keep_first=True)
+    deduped = dedup_lines(wrap(docs, "doc_id", "text"), keep_first=True)
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     untouched = F.col("n_dropped") == 0
     kept = deduped.where(untouched | F.col("text").rlike(f"[^{WHITESPACE}]"))
-    return kept.select(F.when(untouched, F.col("row")).otherwise(edited).alias("row")).select("row.*")
+    return unwrap(kept.withColumn("row", F.when(untouched, F.col("row")).otherwise(edited)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
