@@ -16,80 +16,99 @@ from pyspark.sql import functions as F
 
 from clustermill.functions import kernels, vectors
 from clustermill.functions.randomness import uniform
-from clustermill.operators.profiling import feature_stats
-from clustermill.operators.skew import join_summary
-from clustermill.session import collect_if_small
+from clustermill.operators.skew import ROWS_PER_SALT, join_summary
+from clustermill.session import materialize
 
 # More than the number of binary exponents that a double can have.
 _RINGS_PER_LANDMARK = 4096
 
 
-def whole_clusters(members: DataFrame, dim: int) -> pa.Table | None:
-    """Each cluster as a single cell, or None if there are too many to collect."""
-    return collect_if_small(_moments(members, ["cluster_no"]), dim + 3)
+def whole_clusters(members: DataFrame, dim: int) -> DataFrame:
+    """Each cluster as a single cell, computed at once in one pass."""
+    return _moments(members, ["cluster_no"], dim)
 
 
-def fine_cells(members: DataFrame, dim: int, landmarks: int, seed: int) -> pa.Table | None:
-    """Each cluster as a few hundred compact cells, or None if there are too many to collect.
+def fine_cells(
+    members: DataFrame, clusters: DataFrame, dim: int, landmarks: int, seed: int
+) -> DataFrame:
+    """Each of the ``whole_clusters`` as a few hundred compact cells, computed at once.
 
     About ``landmarks`` members are drawn per cluster. A cell holds the members that are nearest to
     the same landmark and, within a factor of two, equally far from it. Outliers therefore never
     share a cell with ordinary members, and the copies of a frequent vector are a cell of their own.
+
+    Landmarks that are too many to broadcast are shuffled to slices of their cluster instead. The
+    cells are the same either way.
     """
-    drawn = _draw_landmarks(members, dim, landmarks, seed)
-    if drawn is None:
-        return None
-    # Rings begin at the next landmark; anything closer than that is one cell.
-    inner = {
-        cluster_no: np.sort(kernels.squared_distances(sites, sites))[:, :2].max(axis=1)
-        for cluster_no, sites in drawn.items()
-    }
-
-    @F.arrow_udf("bigint")
-    def cell_no(cluster_nos: pa.Array, features: pa.Array) -> pa.Array:
-        clusters, matrix = cluster_nos.to_numpy(), kernels.as_matrix(features, dim)
-        cells = np.zeros(len(matrix), dtype=np.int64)
-        for cluster_no in drawn.keys() & np.unique(clusters):
-            rows, sites = clusters == cluster_no, drawn[cluster_no]
-            site = kernels.nearest(matrix[rows], sites)
-            squared = kernels.squared_norms(matrix[rows] - sites[site])
-            _, exponent = np.frexp(np.fmax(squared, inner[cluster_no][site]) + np.finfo(float).tiny)
-            cells[rows] = site * _RINGS_PER_LANDMARK + exponent // 2
-        return pa.array(cells)
-
-    divided = members.withColumn("cell_no", cell_no("cluster_no", "features"))
-    return collect_if_small(_moments(divided, ["cluster_no", "cell_no"]), dim + 4)
-
-
-def _moments(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    means_in_order = "sort_array(collect_list(struct(feature_no, mean_value))).mean_value"
-    return (
-        feature_stats(members, by)
-        .groupBy(*by)
-        .agg(
-            F.expr("max(n_points) AS weight"),
-            F.expr(f"{means_in_order} AS features"),
-            F.expr("sum(variance) AS spread"),
-        )
+    drawn = _draw_landmarks(members, clusters, dim, landmarks, seed)
+    if drawn.isLocal():
+        sites = drawn.toArrow()
+
+        @F.arrow_udf("bigint")
+        def cell_no(cluster_nos: pa.Array, features: pa.Array) -> pa.Array:
+            return _cell_numbers(cluster_nos, features, sites, dim)
+
+        divided = members.withColumn("cell_no", cell_no("cluster_no", "features"))
+    else:
+        divided = _divide_in_slices(members, clusters, drawn, dim)
+    return _moments(divided, ["cluster_no", "cell_no"], dim)
+
+
+def _moments(members: DataFrame, by: Sequence[str], dim: int) -> DataFrame:
+    # Rounding must not move the mean of equal values away from that value.
+    mean = "least(greatest(sum({0}) / count(*), min({0})), max({0}))".format
+    moments = members.groupBy(*by).agg(
+        F.expr("count(*) AS weight"),
+        F.expr(f"{vectors.array(vectors.unrolled(mean, dim, 'features'))} AS mean"),
+        F.expr(f"{' + '.join(vectors.unrolled('var_pop({})'.format, dim, 'features'))} AS spread"),
     )
+    return materialize(moments.withColumnRenamed("mean", "features"), dim + len(by) + 2)
 
 
 def _draw_landmarks(
-    members: DataFrame, dim: int, per_cluster: int, seed: int
-) -> dict[int, np.ndarray] | None:
+    members: DataFrame, clusters: DataFrame, dim: int, per_cluster: int, seed: int
+) -> DataFrame:
     """Half of a member's chance is even, and half grows with its distance from the centre.
 
     A cluster of up to half as many members is drawn whole. One of equal vectors gets no landmarks.
     """
-    clusters = _moments(members, ["cluster_no"]).toDF("cluster_no", "size", "centre", "spread")
+    centres = clusters.toDF("cluster_no", "size", "centre", "spread")
     remoteness = f"try_divide({vectors.squared_distance('features', 'centre', dim)}, spread)"
-    drawn = join_summary(members, clusters, ["cluster_no"], dim + 3).where(
+    drawn = join_summary(members, centres, ["cluster_no"], dim + 3).where(
         f"{uniform('point_id', seed)} * size < {per_cluster} * (1 + {remoteness}) / 2"
     )
-    collected = collect_if_small(drawn.select("cluster_no", "point_id", "features"), dim + 2)
-    if collected is None:
-        return None
-    collected = collected.sort_by("point_id")
-    owners = collected["cluster_no"].to_numpy()
-    sites = kernels.as_matrix(collected["features"], dim)
-    return {cluster_no: sites[owners == cluster_no] for cluster_no in np.unique(owners)}
+    return materialize(drawn.select("cluster_no", "size", "point_id", "features"), dim + 3)
+
+
+def _divide_in_slices(
+    members: DataFrame, clusters: DataFrame, drawn: DataFrame, dim: int
+) -> DataFrame:
+    n_slices = f"ceil(size / {ROWS_PER_SALT})"
+    sizes = clusters.selectExpr("cluster_no", "weight AS size")
+    rows = join_summary(members, sizes, ["cluster_no"], 2).selectExpr(
+        "cluster_no", f"pmod(xxhash64(point_id), {n_slices}) AS slice", "features"
+    )
+    copies = drawn.selectExpr("*", f"explode(sequence(0, {n_slices} - 1)) AS slice")
+
+    def divide(part: pa.Table, sites: pa.Table) -> pa.Table:
+        cells = _cell_numbers(part["cluster_no"], part["features"], sites, dim)
+        return part.append_column("cell_no", cells)
+
+    together = rows.groupBy("cluster_no", "slice").cogroup(copies.groupBy("cluster_no", "slice"))
+    return together.applyInArrow(divide, f"{rows.schema.toDDL()}, cell_no bigint")
+
+
+def _cell_numbers(cluster_nos: pa.Array, features: pa.Array, drawn: pa.Table, dim: int) -> pa.Array:
+    drawn = drawn.sort_by("point_id")
+    owners, all_sites = drawn["cluster_no"].to_numpy(), kernels.as_matrix(drawn["features"], dim)
+    clusters, matrix = cluster_nos.to_numpy(), kernels.as_matrix(features, dim)
+    cells = np.zeros(len(matrix), dtype=np.int64)
+    for cluster_no in np.intersect1d(owners, clusters):
+        rows, sites = clusters == cluster_no, all_sites[owners == cluster_no]
+        # Rings begin at the next landmark; anything closer than that is one cell.
+        inner = np.sort(kernels.squared_distances(sites, sites))[:, :2].max(axis=1)
+        site = kernels.nearest(matrix[rows], sites)
+        squared = kernels.squared_norms(matrix[rows] - sites[site])
+        _, exponent = np.frexp(np.fmax(squared, inner[site]) + np.finfo(float).tiny)
+        cells[rows] = site * _RINGS_PER_LANDMARK + exponent // 2
+    return pa.array(cells)

@@ -13,21 +13,37 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.functions.kernels import as_matrix, in_metric, slices, squared_distances
+from clustermill.functions.kernels import (
+    as_matrix,
+    as_vectors,
+    in_metric,
+    slices,
+    squared_distances,
+)
 from clustermill.operators.skew import join_summary
 from clustermill.session import checkpoint, materialize
 
 # A tile holds one or two blocks of members. Blocks grow only once there are tiles for every core.
 MIN_BLOCK = 2_048
-MAX_BLOCK = 16_384
+MAX_BLOCK = 65_536
+
+# Each cluster takes up room besides its members, so that a block holds at most this many.
+_CLUSTERS_PER_BLOCK = 512
+
+# Members are packed this many to a row before they are copied to their tiles.
+_PACKED_MEMBERS = 1_024
+
+CELLS_PER_BLOCK = 65_536
 
 ROWS_PER_TASK = 500_000
 
-# Rows per side of one distance matrix.
+# Rows per side of one distance matrix, and the most values in a matrix of members by clusters.
 _STEP = 384
+_MATRIX_VALUES = 2**20
 
 _SUMS = ("own_sum", "own_size", "other_sum", "other_size", "least_mean")
 
@@ -50,36 +66,49 @@ class _Clusters:
             yield rows, slice(first, end), weights
 
 
-def sums_to_cells(members: DataFrame, cells: pa.Table, dim: int, metric: str) -> DataFrame:
-    """Sums against ``cells``, without a shuffle. They are exact for the squared metric.
+def sums_to_cells(members: DataFrame, cells: DataFrame, dim: int, metric: str) -> DataFrame:
+    """Sums against ``cells``. They are exact for the squared metric.
 
-    A Euclidean mean distance to a cell is taken as the root of the mean squared distance.
+    A Euclidean mean distance to a cell is taken as the root of the mean squared distance. Cells
+    that are few enough travel to the members. Otherwise slices of the members meet blocks of whole
+    clusters, and their sums are added up.
     """
-    cells = cells.sort_by("cluster_no")
-    targets, spreads = _Clusters(cells, dim), cells["spread"].to_numpy()
+    keys, schema = ["point_id", "cluster_no", "weight"], ", ".join(f"{s} double" for s in _SUMS)
+    if cells.isLocal():
+        shared = cells.toArrow()
+
+        @F.arrow_udf(schema)
+        def sums(cluster_nos: pa.Array, features: pa.Array) -> pa.Array:
+            found = _sums_to_block(cluster_nos, features, shared, dim, metric)
+            return pa.StructArray.from_arrays(found, _SUMS)
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in _SUMS))
-    def sums(cluster_nos: pa.Array, features: pa.Array) -> pa.Array:
-        matrix, sizes, steps = as_matrix(features, dim), targets.sizes, list(targets.steps())
-        found = np.empty((len(_SUMS), len(matrix)))
-        for rows in slices(len(matrix), _STEP):
-            totals = np.zeros((len(matrix[rows]), len(sizes)))
-            for part, clusters, weights in steps:
-                squared = squared_distances(targets.features[part], matrix[rows])
-                squared += spreads[part, None]
-                totals[:, clusters] += in_metric(squared, metric).T @ weights
-            own = cluster_nos[rows].to_numpy()[:, None] == targets.numbers
-            found[:, rows] = (
-                totals.sum(axis=1, where=own),
-                own @ sizes,
-                totals.sum(axis=1, where=~own),
-                ~own @ sizes,
-                (totals / sizes).min(axis=1, where=~own, initial=np.inf),
-            )
-        return pa.StructArray.from_arrays(list(found), _SUMS)
-
-    return members.withColumn("sums", sums("cluster_no", "features")).selectExpr(
-        "point_id", "cluster_no", "weight", f"{len(targets.numbers)} AS n_clusters", "sums.*"
+        totals = members.withColumn("sums", sums("cluster_no", "features")).select(*keys, "sums.*")
+        return totals.withColumn("n_clusters", F.lit(len(shared["cluster_no"].unique())))
+
+    def reduce_tile(rows: pa.Table, block: pa.Table) -> pa.Table:
+        found = _sums_to_block(rows["cluster_no"], rows["features"], block, dim, metric)
+        return pa.table([*rows.select(keys).columns, *found], [*keys, *_SUMS])
+
+    n_cells, n_clusters = cells.selectExpr("count(*)", "count(DISTINCT cluster_no)").first()
+    n_blocks, n_slices = n_cells // CELLS_PER_BLOCK + 1, members.count() // MAX_BLOCK + 1
+    sliced = members.selectExpr(
+        *keys,
+        "features",
+        f"pmod(hash(point_id), {n_slices}) AS slice",
+        f"explode(sequence(0, {n_blocks - 1})) AS block",
+    )
+    blocked = cells.selectExpr(
+        "*",
+        f"pmod(hash(cluster_no), {n_blocks}) AS block",
+        f"explode(sequence(0, {n_slices - 1})) AS slice",
+    )
+    return (
+        sliced.groupBy("slice", "block")
+        .cogroup(blocked.groupBy("slice", "block"))
+        .applyInArrow(reduce_tile, f"{members.select(*keys).schema.toDDL()}, {schema}")
+        .groupBy(*keys)
+        .agg(*((F.min if name == "least_mean" else F.sum)(name).alias(name) for name in _SUMS))
+        .withColumn("n_clusters", F.lit(n_clusters))
     )
 
 
@@ -93,8 +122,8 @@ def sums_over_pairs(
     """
     keys = [*by, "point_id", "cluster_no", "weight"]
 
-    def reduce_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("cluster_no", "ascending")])
+    def reduce_tile(packed: pa.Table) -> pa.Table:
+        tile = _unpacked(packed.sort_by([("block", "ascending"), ("cluster_no", "ascending")]), dim)
         blocks = tile["block"].to_numpy()
         cut = np.searchsorted(blocks, blocks[-1])
         low, high = (tile[:cut], tile[cut:]) if cut else (tile, tile)
@@ -125,8 +154,33 @@ def sums_over_pairs(
     )
 
 
+def _sums_to_block(
+    cluster_nos: pa.Array, features: pa.Array, cells: pa.Table, dim: int, metric: str
+) -> list[np.ndarray]:
+    """The columns ``_SUMS`` for some members, over all cells of some clusters."""
+    cells = cells.sort_by("cluster_no")
+    targets, spreads = _Clusters(cells, dim), cells["spread"].to_numpy()
+    matrix, sizes, steps = as_matrix(features, dim), targets.sizes, list(targets.steps())
+    found = np.empty((len(_SUMS), len(matrix)))
+    for rows in slices(len(matrix), min(_STEP, _MATRIX_VALUES // (len(sizes) + 1) + 1)):
+        totals = np.zeros((len(matrix[rows]), len(sizes)))
+        for part, clusters, weights in steps:
+            squared = squared_distances(targets.features[part], matrix[rows])
+            squared += spreads[part, None]
+            totals[:, clusters] += in_metric(squared, metric).T @ weights
+        own = cluster_nos[rows].to_numpy()[:, None] == targets.numbers
+        found[:, rows] = (
+            totals.sum(axis=1, where=own),
+            own @ sizes,
+            totals.sum(axis=1, where=~own),
+            ~own @ sizes,
+            (totals / sizes).min(axis=1, where=~own, initial=np.inf),
+        )
+    return list(found)
+
+
 def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Send each member to every ``tile`` of its ``block``; a tile is an unordered pair of blocks.
+    """Send packed members to every ``tile`` of their ``block``; a tile is a pair of blocks.
 
     A group's clusters are laid end to end and cut into equal blocks, so a tile holds few clusters
     and has the same size however large a cluster or a group is.
@@ -135,7 +189,7 @@ def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
     for_all_cores = f"least(ceil(n_group / {MIN_BLOCK}), {math.isqrt(8 * cores)})"
     layout = (
         members.groupBy(*keys)
-        .agg(F.expr("count(*) AS n_cluster"))
+        .agg(F.expr(f"count(*) + {MAX_BLOCK // _CLUSTERS_PER_BLOCK} AS n_cluster"))
         # The windows run over one row per cluster. Without ``by``, all are in the same group.
         .selectExpr("*", f"struct({', '.join(by) or 'cluster_no IS NULL'}) AS grouping")
         .selectExpr(
@@ -156,11 +210,21 @@ def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
     tile = f"{high} * ({high} + 1) DIV 2 + {low}"
     return (
         join_summary(members, layout, keys, width)
+        .groupBy(
+            *keys,
+            "n_blocks",
+            "first_task",
+            F.expr(f"floor({place} / n_group * n_blocks) AS block"),
+            F.expr(f"{place} DIV {_PACKED_MEMBERS} AS pack"),
+        )
+        .agg(F.expr("collect_list(struct(point_id, weight, features)) AS members"))
         .selectExpr(
-            "*",
-            f"floor({place} / n_group * n_blocks) AS block",
-            "explode(sequence(0, n_blocks - 1)) AS partner",
+            "* EXCEPT (members)",
+            "members.point_id",
+            "members.weight",
+            "flatten(members.features) AS features",
         )
+        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS partner")
         # Tiles are small but slow, so they are dealt out in turn and never merged by their size.
         .selectExpr(
             *members.columns,
@@ -172,6 +236,15 @@ def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _unpacked(packed: pa.Table, dim: int) -> pa.Table:
+    """The packed rows of ``_tiles`` as one row per member."""
+    flat = {name: pc.list_flatten(packed[name]) for name in ("point_id", "weight")}
+    flat["features"] = as_vectors(as_matrix(packed["features"], dim))
+    owners = np.repeat(np.arange(len(packed)), pc.list_value_length(packed["point_id"]))
+    shared = packed.drop_columns(list(flat)).take(owners)
+    return pa.table(dict(zip(shared.column_names, shared.columns, strict=True)) | flat)
+
+
 def _both_ways(left: _Clusters, right: _Clusters, metric: str) -> tuple[np.ndarray, np.ndarray]:
     """For both sides, each vector's summed distance to each cluster of the other side."""
     left_totals = np.zeros((len(left.features), len(right.numbers)))

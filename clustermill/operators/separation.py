@@ -33,14 +33,17 @@ def cluster_means(members: DataFrame, dim: int, by: Sequence[str] = ()) -> DataF
     )
 
 
-def cluster_scatter(members: DataFrame, dim: int, by: Sequence[str] = ()) -> DataFrame:
+def cluster_scatter(
+    members: DataFrame, dim: int, by: Sequence[str] = (), means: DataFrame | None = None
+) -> DataFrame:
     """``cluster_means`` plus the members' mean distance to them: ``scatter`` and ``sq_scatter``.
 
-    The result is computed at once, in two passes; cache the members if they are costly to make.
+    The result is computed at once, in two passes, or in one if the ``means`` are given. Cache the
+    members if they are costly to make.
     """
     keys = [*by, "cluster_no"]
     width = dim + len(keys) + 3
-    means = materialize(cluster_means(members, dim, by), width)
+    means = materialize(cluster_means(members, dim, by) if means is None else means, width)
     squared = vectors.squared_distance("features", "centroid", dim)
     scatter = (
         join_summary(members.select(*keys, "point_id", "features"), means, keys, width)
@@ -76,7 +79,7 @@ def cluster_similarity(scatter: DataFrame, dim: int, by: Sequence[str] = ()) ->
     distance between their centres; the lowest cluster wins a tie. A coinciding centre ranks
     highest and makes the ratio null. A cluster that is alone gets two nulls.
     """
-    grouping = f"PARTITION BY {', '.join([*by, 'metric'])}"
+    n_blocks = scatter.count() // CLUSTERS_PER_BLOCK + 1
     length = vectors.distance("centroid", [0.0] * dim, dim)
     clusters = scatter.selectExpr(
         *by,
@@ -85,16 +88,13 @@ def cluster_similarity(scatter: DataFrame, dim: int, by: Sequence[str] = ()) ->
         f"{COINCIDENCE} * ({length} + scatter) AS blur",
         f"stack(2, '{EUCLIDEAN}', scatter, '{SQUARED}', sq_scatter) AS (metric, spread)",
     )
-    own_block = f"(row_number() OVER ({grouping} ORDER BY cluster_no) - 1) DIV {CLUSTERS_PER_BLOCK}"
-    last_block = f"(count(*) OVER ({grouping}) - 1) DIV {CLUSTERS_PER_BLOCK}"
     blocks = (
-        clusters.selectExpr("*", f"{own_block} AS block")
+        clusters.selectExpr("*", f"pmod(hash(cluster_no), {n_blocks}) AS block")
         .groupBy(*by, "metric", "block")
         .agg(F.expr("collect_list(struct(cluster_no, centroid, blur, spread)) AS others"))
     )
     return (
-        clusters.selectExpr("*", f"{last_block} AS last_block")
-        .selectExpr("*", "explode(sequence(0, last_block)) AS block")
+        clusters.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
         .join(blocks, [*by, "metric", "block"])
         .groupBy(*by, "metric", "cluster_no")
         .agg(F.expr(f"max({_worst_of_others(dim)}) AS worst"))

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,26 +57,34 @@ def mean_silhouette(
 
 
 def estimate_silhouette(
-    members: DataFrame, dim: int, landmarks: int = 128, seed: int = DEFAULT_SEED
+    members: DataFrame,
+    dim: int,
+    landmarks: int = 128,
+    seed: int = DEFAULT_SEED,
+    clusters: DataFrame | None = None,
 ) -> DataFrame:
     """Each cluster's ``n_points`` and estimated mean Euclidean ``s_pooled`` and ``s_nearest``.
 
     Every cluster is condensed into cells around about ``landmarks`` of its members, and every
     member is scored against all cells. No member is left out on either side. The one approximation
-    is the mean distance to a cell, which typically moves a score by a few thousandths. With more
-    clusters than a task can hold cells for, the scores are computed exactly instead.
+    is the mean distance to a cell, which typically moves a score by a few thousandths. The work is
+    linear in the members and in the clusters, and the estimator is the same at every size.
 
-    The result is computed at once, in four passes; cache the members if they are costly to make.
+    The result is computed at once, in four passes, or in three if their ``whole_clusters`` are
+    given as ``clusters``. Cache the members if they are costly to make.
     """
     weighted = _each_once(members, ())
-    clusters = (
-        _scores(weighted, fine_cells(weighted, dim, landmarks, seed), dim, EUCLIDEAN, ())
-        .groupBy("cluster_no")
-        .agg(
-            F.expr("count(*) AS n_points"),
-            F.expr("avg(s_pooled) AS s_pooled"),
-            F.expr("avg(s_nearest) AS s_nearest"),
-        )
+    clusters = whole_clusters(members, dim) if clusters is None else clusters
+    cells = fine_cells(weighted, clusters, dim, landmarks, seed)
+    return cluster_silhouettes(_scores(weighted, cells, dim, EUCLIDEAN, ()))
+
+
+def cluster_silhouettes(samples: DataFrame) -> DataFrame:
+    """Each cluster's ``n_points`` and mean of both scores of ``silhouette_samples``, at once."""
+    clusters = samples.groupBy("cluster_no").agg(
+        F.expr("count(*) AS n_points"),
+        F.expr("avg(s_pooled) AS s_pooled"),
+        F.expr("avg(s_nearest) AS s_nearest"),
     )
     return materialize(clusters, len(clusters.columns))
 
@@ -86,14 +93,14 @@ def _each_once(members: DataFrame, by: Sequence[str]) -> DataFrame:
     return members.selectExpr(*by, "point_id", "cluster_no", "1L AS weight", "features")
 
 
-def _closed_form(members: DataFrame, dim: int, metric: str, by: Sequence[str]) -> pa.Table | None:
-    """Cells that give exact sums without any pairs, where such cells exist and can be shared."""
+def _closed_form(members: DataFrame, dim: int, metric: str, by: Sequence[str]) -> DataFrame | None:
+    """Cells that give exact sums without any pairs, for the metric that has such cells."""
     check_metric(metric)
     return whole_clusters(members, dim) if metric == SQUARED and not by else None
 
 
 def _scores(
-    weighted: DataFrame, cells: pa.Table | None, dim: int, metric: str, by: Sequence[str]
+    weighted: DataFrame, cells: DataFrame | None, dim: int, metric: str, by: Sequence[str]
 ) -> DataFrame:
     if cells is None:
         sums = sums_over_pairs(weighted, dim, metric, by)

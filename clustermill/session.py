@@ -102,9 +102,10 @@ def materialize(frame: DataFrame, values_per_row: int) -> DataFrame:
     """Compute a summary once: into a local table if it proves small, else into a checkpoint."""
     if frame.isLocal():
         return frame
-    collected = collect_if_small(frame, values_per_row)
-    if collected is None:
-        return checkpoint(frame)
+    with persisted(frame):
+        collected = collect_if_small(frame, values_per_row)
+        if collected is None:
+            return checkpoint(frame)
     return frame.sparkSession.createDataFrame(collected, frame.schema)
 
 

@@ -16,10 +16,10 @@ from clustermill import (
     session,
     silhouette_samples,
 )
-from clustermill.operators import distance_sums, separation
+from clustermill.operators import cells, distance_sums, separation, silhouette
 from clustermill.session import small_table
 from tests import brute_force as plain
-from tests.helpers import column, points_table
+from tests.helpers import assert_same_rows, column, points_table
 
 
 @pytest.fixture
@@ -94,9 +94,23 @@ def test_scores_are_the_same_when_nothing_is_small_enough_to_share(spark, monkey
         scores = sorted(silhouette_samples(members, 3, metric).collect())
         found = [(row.s_pooled, row.s_nearest) for row in scores]
         assert_allclose(np.transpose(found), plain.silhouettes(points, clusters, metric))
-    pooled = plain.silhouettes(points, clusters)[0]
-    means = [pooled[clusters == no].mean() for no in np.unique(clusters)]
-    assert_allclose(column(estimate_silhouette(members, 3), "s_pooled", "cluster_no"), means)
+
+
+def test_linear_silhouettes_never_fall_back_to_pairs(spark, monkeypatch):
+    generator = np.random.default_rng(7)
+    clusters = np.minimum(generator.integers(0, 9, 1_500), 5)
+    points = generator.normal(size=(1_500, 3)) * (clusters[:, None] > 0) + clusters[:, None]
+    members = points_table(spark, points, clusters)
+    monkeypatch.setattr(silhouette, "sums_over_pairs", lambda *_: pytest.fail("compared all pairs"))
+    estimated = estimate_silhouette(members, 3, landmarks=16)
+    squared = silhouette_samples(members, 3, "sqeuclidean").toArrow()
+
+    monkeypatch.setattr(session, "MAX_SHARED_VALUES", 0)
+    monkeypatch.setattr(cells, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(distance_sums, "MAX_BLOCK", 400)
+    monkeypatch.setattr(distance_sums, "CELLS_PER_BLOCK", 5)
+    assert_same_rows(estimate_silhouette(members, 3, landmarks=16), estimated)
+    assert_same_rows(silhouette_samples(members, 3, "sqeuclidean"), squared)
 
 
 @pytest.mark.parametrize("shape", ["heavy_tails", "mostly_copies", "wide", "nested"])
