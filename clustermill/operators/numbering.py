@@ -19,10 +19,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     off within each range. The ranges are sampled and would differ if they were computed again, so
     they are checkpointed before their sizes are read.
     """
-    ranges = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() _serial")
+    return count_off(checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order)), name)
+
+
+def count_off(rows: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: the 0-based position of each row of a checkpoint or its filter."""
+    ranges = rows.selectExpr(
+        "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
     )
     extents = sorted(
         ranges.groupBy("_range").agg(F.expr("min(_serial)"), F.expr("count(*)")).collect()
@@ -38,13 +41,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return shifted.selectExpr(f"_serial + _shift AS {name}", "* EXCEPT (_range, _serial, _shift)")
 
 
-def range_parts(rows: DataFrame, order: str, parts: int) -> tuple[str, int]:
-    """SQL that numbers about equal, consecutive ranges of ``order`` from 0; and the row count.
+def range_parts(rows: DataFrame, order: str, parts: int) -> str:
+    """SQL that numbers about equal, consecutive ranges of ``order`` from 0.
 
     ``order`` is SQL for a non-null whole number.
     """
     if parts < 2:
         raise ValueError(f"parts must be at least 2, not {parts}")
     shares = vectors.array(part / parts for part in range(1, parts))
-    cuts, n_rows = rows.selectExpr(f"percentile_approx({order}, {shares}, 100)", "count(*)").first()
-    return f"({' + '.join(f'int({order} >= {cut})' for cut in cuts or [0])})", n_rows
+    (cuts,) = rows.selectExpr(f"percentile_approx({order}, {shares}, 100)").first()
+    return f"({' + '.join(f'int({order} >= {cut})' for cut in cuts or [0])})"

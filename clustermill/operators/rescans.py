@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustermill.operators.points import valid_points
-from clustermill.operators.skew import plan_salts, salted_join
+from clustermill.operators.skew import SALT, plan_salts, salted_join
 from clustermill.sources.versioned import VersionedTable
 
 _TARGET_SCHEMA = (
@@ -19,19 +19,26 @@ def distinct_scans(scans: DataFrame, dim: int) -> DataFrame:
     return valid_points(scans, dim).dropDuplicates(["scan_id"])
 
 
-def pair_with_stored(scans: DataFrame, points: DataFrame, dim: int) -> DataFrame:
-    """``scan_id``, ``point_id``, and the ``scanned`` and ``stored`` vector of each distinct scan.
+def compare_with_stored(
+    scans: DataFrame, points: DataFrame, dim: int, comparison: str
+) -> DataFrame:
+    """``scan_id``, ``point_id`` and a SQL ``comparison`` of the ``scanned`` and ``stored`` vector.
 
-    Scans that are invalid, or of no stored point, give no row.
+    Each distinct scan gives one row, unless it is invalid or of no stored point. The join already
+    brings a scan's copies together, so dropping them afterwards needs no further shuffle.
     """
     measured = scans.where("point_id IS NOT NULL").select("scan_id", "point_id", "features")
-    return salted_join(
-        distinct_scans(measured, dim).withColumnRenamed("features", "scanned"),
+    salts = plan_salts(measured, ["point_id"])
+    pairs = salted_join(
+        valid_points(measured, dim).withColumnRenamed("features", "scanned"),
         points.selectExpr("point_id", "features AS stored"),
         on=["point_id"],
         row_id="scan_id",
-        salts=plan_salts(measured, ["point_id"]),
+        salts=salts,
+        keep_salt=True,
     )
+    compared = pairs.selectExpr("scan_id", "* EXCEPT (scan_id, scanned, stored)", comparison)
+    return compared.distinct().drop(SALT)
 
 
 class MergedPoints:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clustermill.functions import vectors
 from clustermill.functions.kernels import SQUARED
@@ -12,7 +13,6 @@ from clustermill.operators.batches import CachedPoints, PointBatches
 from clustermill.operators.lloyd import DISTANCE, SQ_DISTANCE, measure
 from clustermill.operators.scaling import scale_features
 from clustermill.operators.seeding import Draw, draw_starts
-from clustermill.operators.skew import MAX_PARTIAL_RESULTS
 
 # A coreset is spread over one rough cluster per this many of its rows.
 ROWS_PER_STRATUM = 64
@@ -35,13 +35,18 @@ def with_draw_order(rows: DataFrame, weight: str, row_id: str, seed: int) -> Dat
 def first_draws(keyed: DataFrame, row_id: str, size: int) -> DataFrame:
     """The ``size`` rows with the lowest ``draw_key``, numbered from 1 as ``draw_no``.
 
-    Each task keeps only its own best rows, and only the sample itself is numbered in one place.
+    A first pass deals the rows to twice as many lots and finds the least key of each. At least
+    ``size`` rows, and on average 1.4 times as many, are no higher than the median of those keys.
+    Only they are merged, however many tasks read the table.
     """
     if size < 1:
         raise ValueError(f"the sample size must be at least 1, not {size}")
+    lots = keyed.groupBy(F.pmod(F.hash(row_id), 2 * size)).agg(F.min("draw_key").alias("least"))
+    least_keys = sorted(lots.toArrow()["least"].to_pylist())
+    if len(least_keys) >= size:
+        keyed = keyed.where(F.col("draw_key") <= least_keys[size - 1])
     numbered = f"row_number() OVER ({_WHOLE_SAMPLE} ORDER BY draw_key, {row_id})"
-    sample = keyed.coalesce(MAX_PARTIAL_RESULTS).orderBy("draw_key", row_id).limit(size)
-    return sample.selectExpr(f"{numbered} AS draw_no", "*")
+    return keyed.orderBy("draw_key", row_id).limit(size).selectExpr(f"{numbered} AS draw_no", "*")
 
 
 def weighted_sample(

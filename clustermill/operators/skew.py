@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ MAX_SALTS = 10_000
 # and adaptive execution splits their partitions if they still stand out.
 MAX_SALTED_KEYS = 1_000
 
-# A top-k or a quantile sketch is merged in one task, so no more than this many tasks build one.
+# A quantile sketch is merged in one task, so no more than this many tasks build one.
 MAX_PARTIAL_RESULTS = 16_384
 
+SALT = "_salt"
+
 _RANKING_SALTS = 256
 
 
@@ -40,11 +44,13 @@ def salted_join(
     row_id: str,
     how: str = "inner",
     salts: Mapping[int, int] | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Inner or left join of ``rows``, whose keys may be heavy, to one ``lookup`` row per key.
 
     The rows of a heavy key are spread by a hash of ``row_id``, and only that key's lookup row is
-    repeated. Pass ``salts`` when ``plan_salts`` can read the keys more cheaply elsewhere.
+    repeated. Pass ``salts`` when ``plan_salts`` can read the keys more cheaply elsewhere. With
+    ``keep_salt``, a join that was salted keeps the column ``SALT``, and so its partitioning.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join must be 'inner' or 'left', not {how!r}")
@@ -54,9 +60,10 @@ def salted_join(
     hashes = ", ".join(f"{key_hash}L" for key_hash in salts)
     counts = f"map_from_arrays(array({hashes}), array({', '.join(map(str, salts.values()))}))"
     n_salts = f"IF({_key_hash(on)} IN ({hashes}), {counts}[{_key_hash(on)}], 1)"
-    spread = rows.selectExpr("*", f"int(pmod(xxhash64({row_id}), {n_salts})) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    spread = rows.selectExpr("*", f"int(pmod(xxhash64({row_id}), {n_salts})) AS {SALT}")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {SALT}")
+    joined = spread.join(repeated, [*on, SALT], how)
+    return joined if keep_salt else joined.drop(SALT)
 
 
 def join_summary(
@@ -92,6 +99,22 @@ def top_per_group(rows: DataFrame, by: str, order: Sequence[str], n: int) -> Dat
     return first_rows(first_rows(salted, f"{by}, _salt").drop("place", "_salt"), by)
 
 
+def drop_nearby_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key`` within each Arrow batch, without a shuffle.
+
+    This goes ahead of a shuffle that Spark does not pre-aggregate, so that a flood of one row never
+    reaches a single task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({name: batch[name] for name in key} | {"row": np.arange(len(batch))})
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _key_hash(on: Sequence[str]) -> str:
     # Hashing the text lets an int key meet the same bigint key on the other side.
     return f"xxhash64({', '.join(f'string({column})' for column in on)})"

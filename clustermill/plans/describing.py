@@ -36,7 +36,8 @@ def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     typical = materialize(exemplars(data.beans(), data.scaled_fit().model), 4)
     # Ten rows per cluster pick their labels out of the scan, so the labels are never shuffled.
-    varieties = data.table("bean_labels").join(F.broadcast(typical), "point_id", "left_semi")
+    wanted = F.broadcast(typical) if typical.isLocal() else typical
+    varieties = data.table("bean_labels").join(wanted, "point_id", "left_semi")
     return typical.join(varieties, "point_id", "left").select(
         "cluster_no", "place", "point_id", "distance", "variety"
     )

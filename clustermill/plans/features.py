@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clustermill.functions import vectors
 from clustermill.operators import points, profiling
 from clustermill.operators.numbering import range_parts
-from clustermill.operators.rescans import MergedPoints, pair_with_stored
+from clustermill.operators.rescans import MergedPoints, compare_with_stored
 from clustermill.operators.scaling import fit_bounds, normalize
 from clustermill.plans.inputs import ARRIVAL_ORDER, Inputs
 from clustermill.session import scratch_folder
@@ -88,7 +88,7 @@ def merge_rescans(
     target = MergedPoints(spark, output or scratch_folder(spark, "merged-beans"), BEAN_DIM)
     target.reset(data.table("bean_points"))
     scans = data.table("bean_scans")
-    batch, _ = range_parts(scans, ARRIVAL_ORDER, batches)
+    batch = range_parts(scans, ARRIVAL_ORDER, batches)
     for batch_no in range(batches):
         target.merge(scans.where(f"{batch} = {batch_no}"))
     return target.read()
@@ -125,5 +125,4 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compare_rescans(spark: SparkSession, data_dir: str, comparison: str) -> DataFrame:
     data = Inputs(spark, data_dir)
-    pairs = pair_with_stored(data.table("bean_scans"), data.beans(), BEAN_DIM)
-    return pairs.selectExpr("scan_id", "point_id", comparison)
+    return compare_with_stored(data.table("bean_scans"), data.beans(), BEAN_DIM, comparison)

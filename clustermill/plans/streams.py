@@ -1,7 +1,7 @@
 """Jobs that replay the camera scans or the bean lines through a stream job.
 
-The table is delivered in three parts, and the job is stopped and resumed between them. To run a
-job on a live feed, pass the feed to the ``start`` method of its class instead.
+The table comes in about three batches, and ``spark.sql.shuffle.partitions`` divides the state.
+To run a job on a live feed, pass the feed to the ``start`` method of its class instead.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clustermill.functions.randomness import DEFAULT_SEED
 from clustermill.plans.inputs import ARRIVAL_ORDER, Inputs
 from clustermill.session import scratch_folder
-from clustermill.sources.tables import BEAN_DIM
+from clustermill.sources.tables import BEAN_DIM, SCHEMAS, table_path
 from clustermill.streaming import learning, monitors
 from clustermill.streaming.base import StreamJob
 from clustermill.streaming.loading import LoadLines
@@ -21,7 +21,7 @@ from clustermill.streaming.replay import replay
 def stream_load_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load arriving bean lines into a points table and a quarantine, with a tally per file."""
     job = LoadLines(spark, _folder(spark, output), BEAN_DIM)
-    return replay(Inputs(spark, data_dir).table("bean_lines"), "line_no", job)
+    return replay(table_path(data_dir, "bean_lines"), SCHEMAS["bean_lines"], "line_no", job)
 
 
 def stream_assign_scans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,4 +95,5 @@ def _folder(spark: SparkSession, output: str | None) -> str:
 
 
 def _run(data: Inputs, job: StreamJob) -> DataFrame:
-    return replay(data.table("bean_scans"), ARRIVAL_ORDER, job)
+    path = table_path(data.data_dir, "bean_scans")
+    return replay(path, SCHEMAS["bean_scans"], ARRIVAL_ORDER, job)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -32,14 +33,15 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._child(name))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._files.create(self._child(name), False).close()
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._files.create(self._child(name), False)) as stream:
+            stream.write(text.encode())
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file or subfolder to a name that is not taken."""
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+    def read_text(self, name: str) -> str:
+        """The contents of a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

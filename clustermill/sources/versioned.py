@@ -3,7 +3,7 @@
 Every write goes to a new subfolder, and counts only once a marker for it exists in ``_commits``.
 A job that dies half-way leaves the previous contents readable, and a rerun replaces them without
 deleting anything. That needs no renames, so it holds on object stores too. A folder takes one
-writer at a time.
+writer at a time. Markers are filed by their number, so no step lists all of them.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ DELTA = "delta"
 # A keyed table is rewritten as a whole once it has this many deltas, to keep reading it cheap.
 MAX_DELTAS = 32
 
+# One delta in this many lists the versions before it, so a reader need not visit their markers.
+MANIFEST_EVERY = 32
+
 
 class Version(NamedTuple):
     """One committed write. A full one replaces all before it, and a delta adds to them."""
@@ -60,9 +63,13 @@ class VersionedFolder:
             return version.folder
         raise FileNotFoundError(f"nothing has been committed to {self.path}")
 
+    def contents(self) -> str:
+        """``latest()``, or the path itself if it is an ordinary folder or file."""
+        return self.latest() if self._folder.exists("_commits") else self.path
+
     def has(self, number: int) -> bool:
         """Whether the version with this number is committed."""
-        return any(self._folder.names_descending(f"_commits/{number:012d}-*"))
+        return any(self._folder.names_descending(f"{_marker_folder(number)}/*"))
 
     @contextmanager
     def publish(self, number: int | None = None, kind: str = FULL) -> Iterator[str]:
@@ -70,21 +77,35 @@ class VersionedFolder:
         if number is None:
             number = next((version.number + 1 for version in self._newest_first()), 0)
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        self._folder.make("_commits")
         yield f"{self.path}/{name}"
-        self._folder.touch(f"_commits/{name}")
+        if _has_manifest(number, kind):
+            earlier = (version.folder.rpartition("/")[2] for version in reversed(self.current()))
+            self._folder.write_text(f"{name}/_manifest", "\n".join(earlier))
+        self._folder.write_text(f"{_marker_folder(number)}/{name}", "")
 
     def _newest_first(self) -> Iterator[Version]:
-        # Names sort by number, and a compaction sorts after the delta whose number it shares.
-        for name in self._folder.names_descending("_commits/*"):
-            number, kind, _ = name.split("-")
-            yield Version(int(number), kind, f"{self.path}/{name}")
+        names = self._folder.names_descending
+        numbers = (n for group in names("_commits/*") for n in names(f"_commits/{group}/*"))
+        # A compaction sorts after the delta whose number it shares.
+        for name in (name for n in numbers for name in names(f"{_marker_folder(int(n))}/*")):
+            yield (version := self._version(name))
+            if _has_manifest(version.number, version.kind):
+                yield from map(self._version, self._folder.read_text(f"{name}/_manifest").split())
+                return
+
+    def _version(self, name: str) -> Version:
+        number, kind, _ = name.split("-")
+        return Version(int(number), kind, f"{self.path}/{name}")
 
 
 class VersionedTable(VersionedFolder):
     """A Parquet table in a versioned folder.
 
     Writing a ``version`` that is already committed does nothing, so a step that is repeated after
-    a failure takes effect once. ``key`` names the non-null columns that ``upsert`` matches on.
+    a failure takes effect once. New versions must come in ascending order.
+
+    ``key`` names the non-null columns that ``upsert`` matches on.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -151,3 +172,11 @@ def write_table(rows: DataFrame, path: str) -> VersionedTable:
     table = VersionedTable(rows.sparkSession, path, rows.schema.toDDL())
     table.replace(rows)
     return table
+
+
+def _marker_folder(number: int) -> str:
+    return f"_commits/{number // 1000:09d}/{number:012d}"
+
+
+def _has_manifest(number: int, kind: str) -> bool:
+    return kind == DELTA and number % MANIFEST_EVERY == MANIFEST_EVERY - 1

@@ -7,13 +7,12 @@ repeats the last unfinished batch with the same number and rows, so it takes eff
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clustermill.operators.skew import drop_nearby_copies
 from clustermill.session import configured
 from clustermill.sources.versioned import VersionedTable
 
@@ -88,18 +87,8 @@ def first_arrivals(
     By default rows may come in any order, so every key is remembered. ``max_disorder``, such as
     ``"1 hour"``, promises that new rows come in order of ``received_at`` give or take that much.
     Anything older can only be a copy, so older keys are forgotten and the state stays bounded.
-
-    Spark does not pre-aggregate a streaming deduplication. Copies within an Arrow batch are
-    therefore dropped first, so that a flood of one row never reaches a single task.
     """
-
-    def drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table({name: batch[name] for name in key} | {"row": np.arange(len(batch))})
-            firsts = keys.group_by(list(key), use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
+    thinned = drop_nearby_copies(stream, key)
     if max_disorder is None:
         return thinned.dropDuplicates(list(key))
     return thinned.withWatermark("received_at", max_disorder).dropDuplicates([*key, "received_at"])

@@ -17,6 +17,7 @@ from clustermill.operators.points import valid_points
 from clustermill.operators.profiling import feature_bounds
 from clustermill.operators.scaling import scale_features
 from clustermill.operators.separation import cluster_means
+from clustermill.session import checkpoint, configured
 from clustermill.streaming.base import StreamJob, first_arrivals
 
 
@@ -140,7 +141,10 @@ class LatestCluster(ModelJob):
 
 
 class LabelCounts(ModelJob):
-    """Keep the number of scans per cluster and known class, also as the SQL view ``view``."""
+    """Keep the number of scans per cluster and known class, also as the SQL view ``view``.
+
+    The labels are read once per job and laid out by ``point_id``, so no batch shuffles them.
+    """
 
     schema = "prediction bigint, classification string, quantity bigint"
 
@@ -154,7 +158,10 @@ class LabelCounts(ModelJob):
         max_disorder: str | None = None,
     ):
         super().__init__(spark, folder, model, max_disorder)
-        self.labels = labels.where("label IS NOT NULL")
+        known = labels.where("label IS NOT NULL").select("point_id", "label")
+        # A checkpoint keeps its partitioning and order only if its plan is not adaptive.
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            self.labels = checkpoint(known.repartition("point_id").sortWithinPartitions("point_id"))
         self.view = view
         self.result().createOrReplaceTempView(view)
 

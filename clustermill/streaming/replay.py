@@ -2,40 +2,28 @@
 
 from __future__ import annotations
 
-import uuid
+import math
 
 from pyspark.sql import DataFrame
 
 from clustermill.operators.numbering import range_parts
-from clustermill.session import configured
-from clustermill.sources.folders import Folder
 from clustermill.streaming.base import StreamJob
 
-ROWS_PER_STATE_PARTITION = 50_000
 
+def replay(path: str, schema: str, order: str, job: StreamJob, batches: int = 3) -> DataFrame:
+    """Stream the Parquet table at ``path`` through a job in several batches; return its result.
 
-def replay(rows: DataFrame, order: str, job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Deliver all rows to a job in ``order``, a part at a time, and return its result.
-
-    Each part lands as a folder of files in the job's inbox. The job starts from its checkpoint,
-    reads them as one micro-batch and stops, just as it would on a schedule.
+    A table of several files is streamed where it lies, oldest files first. Spark cannot cut a
+    single file into batches, so its rows are delivered to the job's inbox in ``order``, a part at a
+    time. The job then resumes from its checkpoint for each part, just as it would on a schedule.
     """
-    spark = rows.sparkSession
-    folder, token = Folder(spark, job.folder), uuid.uuid4().hex[:8]
-    part, n_rows = range_parts(rows, order, deliveries)
-    staged = rows.selectExpr("*", f"{part} AS part").write.partitionBy("part")
-    staged.parquet(f"{folder.path}/staged/{token}")
-    folder.make("inbox")
-
-    # A stream's shuffles are not coalesced adaptively, and each partition commits files per batch.
-    setting = "spark.sql.shuffle.partitions"
-    partitions = min(int(spark.conf.get(setting)), n_rows // ROWS_PER_STATE_PARTITION + 1)
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    stream = reader.parquet(f"{folder.path}/inbox")
-    for part_no in range(deliveries):
-        if folder.exists(delivery := f"staged/{token}/part={part_no}"):
-            folder.move(delivery, f"inbox/{token}-{part_no}")
-            with configured(spark, {setting: str(partitions)}):
-                query = job.start(stream)
-            query.awaitTermination()
+    rows, reader = job.spark.read.schema(schema).parquet(path), job.spark.readStream.schema(schema)
+    if (n_files := len(rows.inputFiles())) != 1:
+        reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(n_files / batches)))
+        job.start(reader.parquet(path)).awaitTermination()
+        return job.result()
+    part, inbox = range_parts(rows, order, batches), f"{job.folder}/inbox"
+    for part_no in range(batches):
+        rows.where(f"{part} = {part_no}").write.mode("append").parquet(inbox)
+        job.start(reader.parquet(inbox)).awaitTermination()
     return job.result()

@@ -39,9 +39,10 @@ def data_dir(request, tmp_path_factory):
     """A folder of input tables: ``made-up``, or the name of a subfolder of ``TEST_DATA_DIR``.
 
     A test module chooses with ``TABLES``. The environment variable ``TEST_TABLES`` overrides it.
+    Without ``TEST_DATA_DIR``, every module gets the made-up tables.
     """
     name = os.environ.get("TEST_TABLES") or getattr(request.module, "TABLES", "sf0.01")
-    if name != "made-up":
+    if name != "made-up" and "TEST_DATA_DIR" in os.environ:
         return str(Path(os.environ["TEST_DATA_DIR"], name))
     folder = tmp_path_factory.mktemp("tables")
     write_tables(folder)

@@ -15,9 +15,10 @@ from clustermill.plans.files_sql import LOAD_BEAN_FILES
 from clustermill.session import configured, small_table
 from clustermill.sources import lines as text
 from clustermill.sources import versioned
+from clustermill.sources.folders import Folder
 from clustermill.sources.loader import export_clusters, read_exported
 from clustermill.sources.tables import LINES_SCHEMA
-from clustermill.sources.versioned import VersionedTable
+from clustermill.sources.versioned import VersionedFolder, VersionedTable
 from tests.helpers import assert_same_rows, column, points_table
 
 # Made up for the test, and damaged on purpose: each line with its features, or why it fails.
@@ -73,6 +74,24 @@ def test_line_numbers_run_through_splits_line_endings_and_compression(spark, tmp
     assert lines == [(name, *line) for name in expected for line in enumerate(expected[name], 1)]
 
 
+def test_lines_keep_their_numbers_when_the_split_size_changes_after_the_call(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"f.csv": "\n".join(map(str, range(1, 5_001)))})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        lines = text.read_lines(spark, folder)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "6000"}):
+        assert sorted(lines.collect()) == [("f.csv", no, str(no)) for no in range(1, 5_001)]
+
+
+def test_written_lines_are_read_back_under_any_file_name(spark, tmp_path):
+    names = ["", "_hidden", "../a b/é=%2F.csv.gz", "x" * 400]
+    rows = [(name, no, line) for name in names for no, line in [(7, ""), (3, " a"), (3, " a")]]
+    text.write_lines(small_table(spark, [("stale", 1, "x")], LINES_SCHEMA), tmp_path)
+    folder = text.write_lines(small_table(spark, rows, LINES_SCHEMA), tmp_path)
+    assert [path.read_text() for path in Path(folder).glob("*/*.txt")] == [" a\n\n"] * 4
+    expected = [(name, *line) for name in sorted(names) for line in [(1, " a"), (2, "")]]
+    assert sorted(text.read_lines(spark, tmp_path).collect()) == expected
+
+
 def test_a_single_file_and_an_empty_folder_can_be_read(spark, tmp_path):
     folder = write_files(tmp_path / "one", {"f.csv": "1,a"})
     assert text.read_lines(spark, f"{folder}/f.csv").collect() == [("f.csv", 1, "1,a")]
@@ -137,12 +156,37 @@ def test_an_export_is_exact_and_leaves_no_stale_cluster(spark, tmp_path):
         read_exported(spark, tmp_path, 2).collect()
 
 
+def test_the_loader_sees_only_the_last_finished_export(spark, tmp_path):
+    export = tmp_path / "export"
+    export_clusters(points_table(spark, [1, 2, 3], [0, 1, 2]), export)
+    export_clusters(points_table(spark, [4, 5, 6], [1, 1, 5]), export)
+    with pytest.raises(KeyboardInterrupt), VersionedFolder(spark, export).publish() as torn:
+        write_files(Path(torn), {"half.txt": "7,0\n"})
+        raise KeyboardInterrupt
+    loaded = load_files(spark, export, tmp_path / "out")
+    assert column(loaded.points, "features", "features") == [[4], [5], [6]]
+
+
+def test_a_long_run_of_appends_is_read_through_its_last_manifest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MANIFEST_EVERY", 4)
+    folder, numbers = VersionedFolder(spark, tmp_path), list(range(990, 1_006))
+    for number in numbers:
+        with folder.publish(number, versioned.DELTA):
+            pass
+    listed, names = [], Folder.names_descending
+    monkeypatch.setattr(Folder, "names_descending", lambda f, p: listed.append(p) or names(f, p))
+    assert [version.number for version in folder.current()] == numbers
+    assert len(listed) == 2 + 3
+    assert folder.has(995) and not folder.has(1_006)
+    assert listed[-1].endswith(f"/{1_006:012d}/*")
+
+
 def test_a_saved_model_comes_back_whole(spark, tmp_path):
     model = Model.of([[1, 2], [3, 4.5]], Bounds(np.array([0.0, 2.0]), np.array([3.0, 2.0])))
     with pytest.raises(FileNotFoundError):
         load_model(spark, tmp_path)
     save_model(spark, tmp_path, Model.of([[9.0]]))
-    assert load_model(spark, tmp_path)[1:] == (None, {})
+    assert load_model(spark, tmp_path)[1:] == (None, {}, [0])
     save_model(spark, tmp_path, Classifier(model, ["it's", None], [0.5, None]), {"k": 2})
     saved = load_model(spark, tmp_path)
     assert saved.model.centroids.tolist() == [[1 / 3, 0], [1, 0]]

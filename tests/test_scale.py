@@ -7,9 +7,12 @@ import pytest
 from pyspark import StorageLevel
 
 from clustermill import session
-from clustermill.operators import skew
-from clustermill.plans import assigning, features, scoring
+from clustermill.operators import sampling, skew
+from clustermill.plans import assigning, features, files, scoring
 from clustermill.session import configured, persisted
+from clustermill.sources import lines as text
+from clustermill.sources import loader
+from clustermill.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
 # The JVM interprets methods with more bytes of code than this.
@@ -58,6 +61,37 @@ def test_pairwise_scores_need_no_cross_join(spark, data_dir, explain, job):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_a_load_shuffles_its_lines_once(spark, data_dir, explain, tmp_path):
+    lines = read_table(spark, data_dir, "bean_lines")
+    assert explain(text.parse_lines(text.ordered_lines(lines))).count("Exchange") == 1
+    numbered, _ = loader.load_records(spark, lines, f"{tmp_path}/quarantine")
+    assert not re.search(r"\bExchange", explain(numbered))
+
+
+def test_feature_distributions_neither_sort_nor_number_the_lines(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(text, "ordered_lines", lambda *_: pytest.fail("sorted the lines"))
+    monkeypatch.setattr(loader, "count_off", lambda *_: pytest.fail("numbered the lines"))
+    assert files.bean_feature_distributions(spark, data_dir).count() == 40
+
+
+@pytest.mark.parametrize("salt_size", [20, 10**9])
+def test_rescans_are_shuffled_only_to_be_joined(spark, data_dir, explain, monkeypatch, salt_size):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", salt_size)
+    with configured(spark, NO_ADAPTING):
+        distances = features.vector_distance(spark, data_dir)
+        plan = explain(distances)
+    assert "SortAggregate" not in plan and plan.count("Exchange") == 2
+    assert distances.columns == ["scan_id", "point_id", "sqeuclidean", "euclidean"]
+    assert distances.count() == distances.select("scan_id").distinct().count()
+
+
+@pytest.mark.parametrize("size", [1, 40, 3_000, 6_000])
+def test_the_first_draws_are_the_least_keys_of_all_tasks(spark, size):
+    keyed = spark.range(5_000, numPartitions=9).selectExpr("id", "double(hash(id) % 999) draw_key")
+    drawn = sorted(sampling.first_draws(keyed, "id", size).collect())
+    assert [row[1:] for row in drawn] == keyed.orderBy("draw_key", "id").collect()[:size]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_a_heavy_key_and_loses_nothing(spark, skewed, monkeypatch, how):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)

@@ -14,6 +14,7 @@ from clustermill.sources.tables import LINES_SCHEMA
 from clustermill.sources.versioned import VersionedFolder
 from clustermill.streaming import learning, monitors
 from clustermill.streaming.loading import LoadLines
+from clustermill.streaming.replay import replay
 from tests.helpers import points_table
 
 SCAN_SCHEMA = (
@@ -41,7 +42,7 @@ def run_with_a_crash(spark, make_job, inbox, schema, deliveries):
         small_table(spark, rows, schema).coalesce(1).write.mode("append").parquet(str(inbox))
         stream = stream or spark.readStream.schema(schema).parquet(str(inbox))
         job = make_job()
-        with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        with configured(spark, {"spark.sql.shuffle.partitions": "4"}):
             if delivery_no > 0:
                 job.start(stream).awaitTermination()
                 continue
@@ -130,7 +131,7 @@ def test_an_ordered_feed_forgets_old_scans_and_still_drops_their_copies(spark, t
     job = monitors.DailyCost(spark, f"{tmp_path}/job", MODEL, max_disorder="1 day")
     for rows in ([early, late], [early, late, (3, 1, "a", MARCH, [2.0], JUNE)]):
         small_table(spark, rows, schema).write.mode("append").parquet(inbox)
-        with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        with configured(spark, {"spark.sql.shuffle.partitions": "4"}):
             query = job.start(spark.readStream.schema(schema).parquet(inbox))
         query.awaitTermination()
     assert job.result().collect() == [(date(2025, 3, 1), "a", 3, pytest.approx(14 / 3), 9)]
@@ -138,6 +139,28 @@ def test_an_ordered_feed_forgets_old_scans_and_still_drops_their_copies(spark, t
     assert state["dedupe"] == 2
 
 
+def test_a_table_of_several_files_is_streamed_in_place_and_only_once(spark, tmp_path):
+    table, job = f"{tmp_path}/scans", monitors.AssignScans(spark, f"{tmp_path}/job", MODEL)
+    for rows in (FIRST, SECOND[:3], SECOND[3:]):
+        small_table(spark, rows, SCAN_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+    for _ in range(2):
+        result = replay(table, SCAN_SCHEMA, "scan_id", job)
+        assert sorted(row.scan_id for row in result.collect()) == list(range(5, 12))
+    assert len(job.table.current()) == 3
+    assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "table"}
+    state_partitions = list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))
+    assert len(state_partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_batch_neither_reads_nor_shuffles_the_labels_again(spark, tmp_path, capsys):
+    spark.range(50).selectExpr("id AS point_id", "'x' AS label").write.parquet(f"{tmp_path}/labels")
+    labels = spark.read.parquet(f"{tmp_path}/labels")
+    job = monitors.LabelCounts(spark, f"{tmp_path}/job", MODEL, labels)
+    spark.range(9).toDF("point_id").join(job.labels.hint("merge"), "point_id").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "parquet" not in plan
+
+
 def test_lines_are_stored_once_and_tallied(spark, tmp_path):
     # The damaged line is made up for the test.
     first = [("f", 1, "1,a"), ("f", 4, "oops"), ("g", 1, "")]
