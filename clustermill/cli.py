@@ -49,6 +49,13 @@ def _parser() -> argparse.ArgumentParser:
         study.add_argument("--metric", choices=METRICS, default=EUCLIDEAN)
         study.add_argument("--seed", type=int, default=DEFAULT_SEED)
     cluster.add_argument("--seeding", choices=(PLUSPLUS, RANDOM, PORTABLE), default=PLUSPLUS)
+    cluster.add_argument("--score-on", choices=workflows.SPACES, default=workflows.SCALED)
+    cluster.add_argument(
+        "--silhouette",
+        choices=workflows.SILHOUETTES,
+        default=workflows.ESTIMATED,
+        help="the exact one takes time quadratic in the points",
+    )
     compare.add_argument("--runs", type=int, default=20, help="fits per configuration")
 
     add_command("jobs", _list_jobs)
@@ -77,8 +84,9 @@ def _cluster(options: argparse.Namespace) -> None:
     save_model(spark, f"{options.output}/model", fit.model, fit_parameters(fit))
     results = _save(clustering.results(), f"{options.output}/results")
     cross_tabulate(results).orderBy("quantity", ascending=False).show(PREVIEW_ROWS)
-    print(f"Davies-Bouldin index: {clustering.davies_bouldin()}")
-    print(f"Estimated pooled silhouette: {clustering.silhouette()}")
+    scores = clustering.scores(options.score_on, options.silhouette)
+    print(f"Davies-Bouldin index: {scores.davies_bouldin}")
+    print(f"{options.silhouette.capitalize()} pooled silhouette: {scores.silhouette}")
 
 
 def _compare(options: argparse.Namespace) -> None:

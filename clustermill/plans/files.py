@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clustermill.operators.assignment import assign
 from clustermill.operators.numbering import number_rows
-from clustermill.operators.points import feature_column
 from clustermill.operators.profiling import histogram
 from clustermill.plans.inputs import Inputs
 from clustermill.session import scratch_folder
 from clustermill.sources import lines as text
-from clustermill.sources.loader import LoadedTables, export_clusters, load_files, read_exported
+from clustermill.sources.loader import (
+    LoadedTables,
+    export_clusters,
+    load_files,
+    read_exported,
+    validate_lines,
+)
 from clustermill.sources.tables import BEAN_DIM, FLOWER_DIM
-from clustermill.sources.versioned import write_table
-from clustermill.workflows import load_points
+from clustermill.sources.versioned import VersionedFolder, write_table
+from clustermill.workflows import assign_lines
 
 # The table of lines and the number of features of each dataset.
 DATASETS = {"beans": ("bean_lines", BEAN_DIM), "flowers": ("flower_lines", FLOWER_DIM)}
@@ -29,11 +34,7 @@ INSPECTED_FEATURES = {"perimeter": 1, "roundness": 10}
 
 def read_points(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Parse the valid bean lines into features and a label, without numbering or storing them."""
-    if files:
-        lines = text.read_lines(spark, files)
-    else:
-        lines = text.distinct_lines(Inputs(spark, data_dir).table("bean_lines"))
-    return text.accepted_lines(text.parse_lines(lines), BEAN_DIM)
+    return text.accepted_lines(text.parse_lines(_bean_lines(spark, data_dir, files)), BEAN_DIM)
 
 
 def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +88,12 @@ def bean_feature_distributions(
     spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Histogram perimeter and roundness from the bean files, and expose each as an SQL view."""
-    source = files or Inputs(spark, data_dir).table("bean_lines")
-    beans, _ = load_points(spark, source, output or scratch_folder(spark, "beans"), BEAN_DIM)
+    quarantine = VersionedFolder(spark, f"{output or scratch_folder(spark, 'beans')}/quarantine")
+    with quarantine.publish() as folder:
+        beans, _ = validate_lines(_bean_lines(spark, data_dir, files), folder, BEAN_DIM)
     for view, feature_no in INSPECTED_FEATURES.items():
-        feature_column(beans, feature_no).createOrReplaceTempView(view)
+        values = beans.selectExpr(*text.LINE_KEY, f"features[{feature_no}] AS value")
+        values.createOrReplaceTempView(view)
     return histogram(beans, list(INSPECTED_FEATURES.values()))
 
 
@@ -104,5 +107,24 @@ def export_cluster_files(
     return read_exported(spark, folder, BEAN_DIM)
 
 
+def assign_text_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Give each line of a folder of bean files its house cluster, or the reason why it has none.
+
+    Without ``files``, the shipped lines are first restored as text files in ``output``.
+    """
+    data = Inputs(spark, data_dir)
+    if files is None:
+        files = text.write_lines(data.table("bean_lines"), output or scratch_folder(spark, "files"))
+    return assign_lines(text.read_lines(spark, files), data.centroids())
+
+
+def _bean_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    if files:
+        return text.read_lines(spark, files)
+    return text.distinct_lines(Inputs(spark, data_dir).table("bean_lines"))
+
+
 def _as_stored(tables: LoadedTables) -> DataFrame:
     return tables.points.join(tables.labels, "point_id")

@@ -5,25 +5,32 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import product
+from numbers import Integral
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clustermill.functions.kernels import EUCLIDEAN
 from clustermill.functions.randomness import DEFAULT_SEED, derive_seed
 from clustermill.operators.agreement import publish_results
-from clustermill.operators.assignment import assign
+from clustermill.operators.assignment import Model, assign, assign_or_flag
 from clustermill.operators.batches import CachedPoints
-from clustermill.operators.kmeans import fit_assignments, fit_draws, kmeans
+from clustermill.operators.cells import whole_clusters
+from clustermill.operators.kmeans import fit_assignments, fit_draws, kmeans, kmeans_from
 from clustermill.operators.lloyd import Fit, StopRule
 from clustermill.operators.points import valid_points
-from clustermill.operators.scaling import out_of_bounds, scale_features
+from clustermill.operators.scaling import fit_bounds, out_of_bounds, scale_features
 from clustermill.operators.seeding import PLUSPLUS, RANDOM, Draw
 from clustermill.operators.separation import cluster_scatter, davies_bouldin, fit_scatter
-from clustermill.operators.silhouette import estimate_silhouette
-from clustermill.session import checkpoint, on_all_cores, small_table
+from clustermill.operators.silhouette import (
+    cluster_silhouettes,
+    estimate_silhouette,
+    silhouette_samples,
+)
+from clustermill.session import on_all_cores, persisted, small_table
+from clustermill.sources import lines as text
 from clustermill.sources.loader import Source, load_records
 from clustermill.sources.models import load_model
 from clustermill.sources.versioned import VersionedFolder, write_table
@@ -37,6 +44,21 @@ CONFIGS = {
     "plusplus_scaled": (PLUSPLUS, True),
 }
 
+# The units that a clustering can be scored in, and the ways to find its silhouette.
+SCALED, RAW = SPACES = ("scaled", "raw")
+ESTIMATED, EXACT = SILHOUETTES = ("estimated", "exact")
+
+
+class Scores(NamedTuple):
+    """The Euclidean scores of a clustering, which are None where they are undefined.
+
+    ``silhouette`` is the mean pooled one, and ``clusters`` gives its mean for each cluster.
+    """
+
+    davies_bouldin: float | None
+    silhouette: float | None = None
+    clusters: DataFrame | None = None
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -55,24 +77,28 @@ class Clustering:
             "bigint(cluster_no) AS prediction",
         )
 
-    def davies_bouldin(self, scaled: bool = True) -> float | None:
-        """The Euclidean index, on the fitted features or on the original ones."""
-        dim = self.fit.start.dim
-        scores = davies_bouldin(cluster_scatter(self._in_space(scaled), dim), dim)
-        return {row.metric: row.davies_bouldin for row in scores.collect()}.get(EUCLIDEAN)
-
-    def silhouette(self, scaled: bool = True) -> float | None:
-        """The estimated mean pooled Euclidean silhouette, on fitted or original features."""
-        clusters = estimate_silhouette(self._in_space(scaled), self.fit.start.dim)
-        return clusters.selectExpr("sum(n_points * s_pooled) / sum(n_points)").first()[0]
-
-    @cached_property
-    def _assigned(self) -> DataFrame:
-        # The scores take several passes, which need not assign the points again.
-        return checkpoint(self.members.select("point_id", "cluster_no", "features"))
-
-    def _in_space(self, scaled: bool) -> DataFrame:
-        return scale_features(self._assigned, self.fit.start.bounds if scaled else None)
+    def scores(self, score_on: str = SCALED, silhouette: str | None = ESTIMATED) -> Scores:
+        """Score the clusters on the ``scaled`` features that were fitted, or on the ``raw`` ones.
+
+        The ``silhouette`` is ``estimated`` in linear time, ``exact`` in quadratic time, or None.
+        """
+        if score_on not in SPACES or silhouette not in (*SILHOUETTES, None):
+            raise ValueError(f"score_on must be in {SPACES}, and silhouette in {SILHOUETTES}")
+        dim, bounds = self.fit.start.dim, self.fit.start.bounds if score_on == SCALED else None
+        placed = scale_features(self.members.select("point_id", "cluster_no", "features"), bounds)
+        with persisted(placed) as members:
+            moments = whole_clusters(members, dim)
+            means = moments.selectExpr("cluster_no", "weight AS n_points", "features AS centroid")
+            indices = davies_bouldin(cluster_scatter(members, dim, means=means), dim)
+            index = {row.metric: row.davies_bouldin for row in indices.collect()}.get(EUCLIDEAN)
+            if silhouette is None:
+                return Scores(index)
+            if silhouette == EXACT:
+                clusters = cluster_silhouettes(silhouette_samples(members, dim))
+            else:
+                clusters = estimate_silhouette(members, dim, clusters=moments)
+        (overall,) = clusters.selectExpr("sum(n_points * s_pooled) / sum(n_points)").first()
+        return Scores(index, overall, clusters)
 
 
 def load_points(
@@ -87,7 +113,7 @@ def cluster_files(
     spark: SparkSession,
     source: Source,
     output: str,
-    k: int,
+    k: int | Sequence[Sequence[float]],
     *,
     seed: int = DEFAULT_SEED,
     seeding: str = PLUSPLUS,
@@ -96,20 +122,17 @@ def cluster_files(
 ) -> Clustering:
     """Load a folder of measurement files, or a table of lines, then scale and fit ``k`` clusters.
 
-    The fit never sees the labels. The results are also published as the SQL view
-    ``clustering_results``. Uniform seeding needs ``k`` points; k-means++ makes do with fewer.
+    ``k`` may also be the starting centroids themselves, in original units. Uniform seeding needs
+    ``k`` points; k-means++ makes do with fewer. The fit never sees the labels. The results are also
+    published as the SQL view ``clustering_results``.
     """
     records, dim = load_points(spark, source, output, dim)
-    fit = kmeans(
-        records.select("point_id", "features"),
-        k,
-        dim=dim,
-        seeding=seeding,
-        metric=metric,
-        scale=True,
-        seed=seed,
-        allow_fewer=seeding == PLUSPLUS,
-    )
+    points = records.select("point_id", "features")
+    if isinstance(k, Integral):
+        drawing = {"seeding": seeding, "seed": seed, "allow_fewer": seeding == PLUSPLUS}
+        fit = kmeans(points, k, dim=dim, metric=metric, scale=True, **drawing)
+    else:
+        fit = kmeans_from(points, k, metric=metric, scale=True)
     clustering = Clustering(fit, fit_assignments(records, fit))
     publish_results(clustering.results())
     return clustering
@@ -165,15 +188,30 @@ def compare_configs(
     )
 
 
+def assign_lines(lines: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
+    """Give every line its ``status``: ``point``, ``blank`` or ``rejected``.
+
+    A point also gets the ``cluster_no`` of its nearest centroid, scaled by the points' bounds.
+    """
+    dim, parsed = Model.of(centroids).dim, text.parse_lines(lines)
+    model = Model.of(centroids, fit_bounds(text.accepted_lines(parsed, dim), dim))
+    status = f"IF({text.is_point(dim)}, 'point', IF({text.IS_BLANK}, 'blank', 'rejected'))"
+    keep = [*lines.columns, "status"]
+    assigned = assign_or_flag(parsed.withColumn("status", F.expr(status)), model, keep)
+    return assigned.selectExpr(*keep, "IF(status = 'point', cluster_no, NULL) AS cluster_no")
+
+
 def score_scans(scans: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Assign each valid scan once with a saved model, and make that the table at ``output``.
 
     ``out_of_bounds`` marks scans with a feature outside the range that the model was scaled by.
     """
-    model = load_model(scans.sparkSession, model_folder).model
+    model, _, _, numbers = load_model(scans.sparkSession, model_folder)
     outside = out_of_bounds(model.bounds) if model.bounds else "false"
     scored = assign(valid_points(scans, model.dim), model).selectExpr(
         "scan_id", "cluster_no", "distance", f"{outside} AS out_of_bounds"
     )
+    if numbers:
+        scored = scored.withColumn("cluster_no", F.get(F.lit(numbers), "cluster_no"))
     # Copies are removed after scoring, so that no vector has to be shuffled.
     return write_table(scored.dropDuplicates(["scan_id"]), output).read()
