@@ -52,6 +52,10 @@ class Batch:
             self._scaled[bounds] = bounds.scale(self.features)
         return self._scaled[bounds]
 
+    def take(self, rows: np.ndarray) -> Batch:
+        """The points at some positions, or where a mask is true."""
+        return Batch(self.point_ids[rows], self.weights[rows], self.features[rows])
+
 
 class PointBatches:
     """The valid vectors among some rows, read from their source on every pass.
@@ -165,8 +169,11 @@ def _records_from_rows(rows: pa.RecordBatch, dim: int) -> np.ndarray:
 
 def _records_from_packed(rows: pa.RecordBatch, dim: int) -> np.ndarray:
     packed, record_type = rows["packed"], _record_type(dim)
+    _, offsets, data = packed.buffers()
+    offset_type = np.int64 if pa.types.is_large_binary(packed.type) else np.int32
+    start = np.frombuffer(offsets, offset_type, packed.offset + 1)[-1]
     n_records = packed.total_values_length // record_type.itemsize
-    return np.frombuffer(packed.buffers()[2], record_type, n_records)
+    return np.frombuffer(data, record_type, n_records, start)
 
 
 def _split(records: np.ndarray, dim: int) -> Iterator[Batch]:

@@ -1,30 +1,45 @@
 """Bisecting k-means (Steinbach, Karypis and Kumar, 2000): a hierarchy made by repeated splits.
 
-Fitting each split to the points would take several passes per leaf. Instead a few passes divide
-the points into many small cells, and the splits are fitted to the weighted cells.
+Every split is a two-cluster fit to all points of its leaf, started along their main axis. The two
+leaves that a split makes share the passes that fit their own splits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clustermill.functions import vectors
-from clustermill.functions.kernels import nearest, squared_norms
-from clustermill.functions.randomness import DEFAULT_SEED
-from clustermill.operators.assignment import Model, assign
+from clustermill.functions.kernels import SQUARED, as_matrix, nearest, squared_norms
+from clustermill.operators.assignment import Model
 from clustermill.operators.batches import Batch, CachedPoints
-from clustermill.operators.lloyd import Fit, StopRule, converge_batch, measure
-from clustermill.operators.scaling import scale_features
-from clustermill.operators.seeding import Draw, draw_starts
-from clustermill.operators.skew import join_summary
-from clustermill.session import small_table
+from clustermill.operators.lloyd import Fit, Round, StopRule, converge_on_parts, measure
+from clustermill.operators.scaling import Bounds
+
+
+class _Leaf(NamedTuple):
+    """``route`` holds the two centroids of each split on ``path``. ``cost`` is around ``mean``."""
+
+    path: str
+    route: tuple[np.ndarray, ...]
+    size: int
+    mean: np.ndarray
+    cost: float
 
-CELLS_PER_LEAF = 24
+    def members(self, features: np.ndarray) -> np.ndarray:
+        """The positions of the vectors that lie in this leaf."""
+        rows = np.arange(len(features))
+        for centroids, side in zip(self.route, self.path, strict=True):
+            rows = rows[nearest(features[rows], centroids) == int(side)]
+        return rows
 
 
 def bisecting_kmeans(
-    points: DataFrame, dim: int, k: int, scale: bool = False, seed: int = DEFAULT_SEED
+    points: DataFrame, dim: int, k: int, scale: bool = False, stop: StopRule = StopRule()
 ) -> DataFrame:
     """Split the points into ``k`` leaves, or until no leaf holds different vectors.
 
@@ -35,55 +50,71 @@ def bisecting_kmeans(
         raise ValueError(f"k must be at least 1, not {k}")
     with CachedPoints(points, dim) as cached:
         bounds = cached.bounds if scale else None
-        draw = Draw(CELLS_PER_LEAF * k, seed=seed, bounds=bounds)
-        landmarks = draw_starts(cached, [draw])[0].model(dim)
-        step = measure(cached, [landmarks])[0]
-    used = np.flatnonzero(step.sizes)
-    leaves = _grow_tree(Batch(used, step.weights[used], step.means), k) if used.size else {}
-    routes = small_table(
-        points.sparkSession,
-        ((cell, path, _mean(leaf)) for path, leaf in leaves.items() for cell in leaf.point_ids),
-        "cluster_no int, path string, leaf_mean array<double>",
-    )
-    in_cells = assign(points.select("point_id", "features"), landmarks)
-    routed = join_summary(scale_features(in_cells, bounds), routes, ["cluster_no"], dim + 2)
-    return routed.selectExpr(
-        "point_id", "path", f"{vectors.distance('features', 'leaf_mean', dim)} AS distance"
-    )
-
-
-def _grow_tree(cells: Batch, k: int) -> dict[str, Batch]:
-    """The cells of each leaf, by path."""
-    leaves = {"": cells}
-    splits: dict[str, tuple[float, list[Batch]]] = {}
+        leaves = _grow_tree(cached, bounds, k, stop) if cached.n_points else []
+
+    @F.arrow_udf("path string, distance double")
+    def locate(features: pa.Array) -> pa.Array:
+        matrix = bounds.scale(as_matrix(features, dim)) if bounds else as_matrix(features, dim)
+        paths, squared = np.empty(len(matrix), object), np.empty(len(matrix))
+        for leaf in leaves:
+            rows = leaf.members(matrix)
+            paths[rows], squared[rows] = leaf.path, squared_norms(matrix[rows] - leaf.mean)
+        return pa.StructArray.from_arrays([paths, np.sqrt(squared)], ["path", "distance"])
+
+    return points.withColumn("leaf", locate("features")).select("point_id", "leaf.*")
+
+
+def _grow_tree(points: CachedPoints, bounds: Bounds | None, k: int, stop: StopRule) -> list[_Leaf]:
+    (everything,) = measure(points, [Model.of([points.bounds.low], bounds)])
+    untried = [_Leaf("", (), *_sizes_means_and_costs(everything)[0])]
+    leaves, splits = {"": untried[0]}, {}
     while len(leaves) < k:
-        for path, leaf in leaves.items():
-            if path not in splits and len(leaf.weights) > 1:
-                splits[path] = _bisect(leaf)
+        splits |= _fit_splits(points, bounds, untried, stop)
         if not splits:
             break
-        best = max(splits, key=lambda path: splits[path][0])
+        best = max(splits, key=lambda p: leaves[p].cost - sum(half.cost for half in splits[p]))
         del leaves[best]
-        leaves[best + "0"], leaves[best + "1"] = splits.pop(best)[1]
-    return leaves
-
-
-def _bisect(cells: Batch) -> tuple[float, list[Batch]]:
-    """The cost that splitting saves, and the halves. The starts lie along the main axis."""
-    centre = _mean(cells)
-    offsets = (cells.features - centre) * np.sqrt(cells.weights / cells.weights.sum())[:, None]
-    _, deviations, axes = np.linalg.svd(offsets, full_matrices=False)
-    start = Model(centre + np.outer([-1, 1], deviations[0] * axes[0]))
-    fit = converge_batch(cells, Fit(start, stop=StopRule(tolerance=0)))
-    second = nearest(cells.features, fit.model.centroids) == 1
-    if second.all() or not second.any():
-        second = np.arange(len(second)) > 0
-    halves = [
-        Batch(cells.point_ids[side], cells.weights[side], cells.features[side])
-        for side in (~second, second)
+        untried = splits.pop(best)
+        leaves |= {half.path: half for half in untried}
+    return list(leaves.values())
+
+
+def _fit_splits(
+    points: CachedPoints, bounds: Bounds | None, leaves: Sequence[_Leaf], stop: StopRule
+) -> dict[str, list[_Leaf]]:
+    """The two halves of each leaf that can be split, by its path."""
+    dim = points.dim
+
+    def parts(batch: Batch) -> list[Batch]:
+        return [batch.take(leaf.members(batch.scaled(bounds))) for leaf in leaves]
+
+    def covariances(batch: Batch) -> np.ndarray:
+        offsets = (p.scaled(bounds) - leaf.mean for p, leaf in zip(parts(batch), leaves))
+        return np.vstack([rows.T @ rows / leaf.size for rows, leaf in zip(offsets, leaves)])
+
+    matrices = points.sum(covariances, (len(leaves) * dim, dim)).reshape(-1, dim, dim)
+    fits = [
+        Fit(Model(leaf.mean + np.outer([-1, 1], _main_deviation(matrix)), bounds), stop=stop)
+        for leaf, matrix in zip(leaves, matrices, strict=True)
     ]
-    return cells.weights @ squared_norms(cells.features - centre) - fit.cost, halves
+    converge_on_parts(points, fits, parts)
+    return {
+        leaf.path: [
+            _Leaf(f"{leaf.path}{side}", (*leaf.route, fit.last.centroids), *half)
+            for side, half in enumerate(_sizes_means_and_costs(fit.last))
+        ]
+        for leaf, fit in zip(leaves, fits, strict=True)
+        if np.count_nonzero(fit.last.sizes) == 2
+    }
+
+
+def _main_deviation(covariance: np.ndarray) -> np.ndarray:
+    """One standard deviation along the main axis, signed so that its largest part is positive."""
+    variances, axes = np.linalg.eigh(covariance)
+    axis = axes[:, -1]
+    return np.sqrt(max(variances[-1], 0)) * axis * np.sign(axis[np.abs(axis).argmax()])
 
 
-def _mean(cells: Batch) -> np.ndarray:
-    return np.average(cells.features, axis=0, weights=cells.weights)
+def _sizes_means_and_costs(step: Round) -> list[tuple[int, np.ndarray, float]]:
+    costs = step.costs(SQUARED) - step.sizes * squared_norms(step.means - step.centroids)
+    return list(zip(step.sizes, step.means, costs, strict=True))

@@ -7,13 +7,12 @@ from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clustermill.functions.dates import utc_week
 from clustermill.functions.kernels import SQUARED
 from clustermill.operators.assignment import Model
 from clustermill.operators.batches import CachedPoints
-from clustermill.operators.kmeans import fit_centroids, kmeans_from
+from clustermill.operators.kmeans import kmeans_from
 from clustermill.operators.lloyd import Fit, Round, StopRule, advance
 from clustermill.operators.scaling import Bounds
 from clustermill.session import scratch_folder, small_table
@@ -23,7 +22,8 @@ _ROUND_SCHEMA = """round_no int, cluster_no int, centroid array<double>, n_point
     total_cost double, totals array<double>, low array<double>, high array<double>,
     metric string, max_rounds int, tolerance double"""
 
-_WEEK_SCHEMA = "week_start date, cluster_no int, centroid array<double>, n_scans bigint, rounds int"
+_WEEK_SCHEMA = """week_start date, starts array<array<double>>, centroids array<array<double>>,
+    sizes array<bigint>, rounds int"""
 
 
 class ResumableFit:
@@ -108,33 +108,36 @@ def refresh_weekly(
 ) -> DataFrame:
     """Fit each UTC week of distinct, valid scans from the centroids of the week before.
 
-    Every week is upserted into the model table at ``folder``, which is returned. If that table
-    already holds weeks, only later ones are fitted, and ``centroids`` is not used.
+    Every week is upserted whole into the model table at ``folder``, which is returned with a row
+    per centroid. A stored week is fitted again only if its number of scans has changed or the week
+    before it has. A rerun therefore takes in late scans, and refits nothing if there are none.
+    Stored weeks whose scans have all expired stay as they are.
     """
     spark = scans.sparkSession
-    models = VersionedTable(spark, folder, _WEEK_SCHEMA, key=["week_start", "cluster_no"])
+    models = VersionedTable(spark, folder, _WEEK_SCHEMA, key=["week_start"])
     weekly = scans.where("scanned_at IS NOT NULL").selectExpr(
         "scan_id AS point_id", "features", f"{utc_week('scanned_at')} AS week_start"
     )
-    if models.current():
-        last_week = models.read().agg(F.max("week_start")).first()[0]
-        stored = models.read().where(F.col("week_start") == last_week).orderBy("cluster_no")
-        centroids = [row.centroid for row in stored.collect()]
-        weekly = weekly.where(F.col("week_start") > last_week)
-
     # With a folder per week, each fit reads its own scans and no others.
     by_week = scratch_folder(spark, "scans-by-week")
     weekly.write.partitionBy("week_start").parquet(by_week)
     weekly = spark.read.schema(weekly.schema).parquet(by_week)
-    for (week,) in sorted(weekly.select("week_start").distinct().collect()):
-        fit = kmeans_from(weekly.where(f"week_start = DATE '{week}'"), centroids, stop=stop)
-        rows = fit_centroids(spark, fit).selectExpr(
-            f"DATE '{week}' AS week_start",
-            "cluster_no",
-            "centroid",
-            "n_points AS n_scans",
-            "rounds",
-        )
-        models.upsert(rows.coalesce(1))
-        centroids = fit.model.centroids
-    return models.read()
+
+    counts = dict(weekly.groupBy("week_start").count().collect())
+    stored = {row.week_start: row for row in models.read().collect()}
+    previous = None
+    for week in sorted(counts | stored):
+        saved = stored.get(week)
+        same_scans = saved and sum(saved.sizes) == counts.get(week)
+        if week not in counts or (same_scans and previous in (None, saved.starts)):
+            previous = saved.centroids
+            continue
+        rows = weekly.where(f"week_start = DATE '{week}'")
+        fit = kmeans_from(rows, previous or centroids, stop=stop)
+        previous = fit.model.centroids.tolist()
+        row = (week, fit.start.centroids.tolist(), previous, fit.last.sizes, fit.rounds)
+        models.upsert(small_table(spark, [row], _WEEK_SCHEMA).coalesce(1))
+    clusters = models.read().selectExpr("*", "posexplode(centroids) AS (cluster_no, centroid)")
+    return clusters.selectExpr(
+        "week_start", "cluster_no", "centroid", "sizes[cluster_no] AS n_scans", "rounds"
+    )

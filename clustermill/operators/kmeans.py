@@ -9,11 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from clustermill.functions import vectors
-from clustermill.functions.kernels import SQUARED
+from clustermill.functions.kernels import SQUARED, as_matrix
 from clustermill.functions.randomness import DEFAULT_SEED
 from clustermill.operators.assignment import Model, assign
-from clustermill.operators.batches import CachedPoints
-from clustermill.operators.lloyd import Fit, StopRule, converge
+from clustermill.operators.batches import Batch, CachedPoints
+from clustermill.operators.lloyd import Fit, StopRule, converge, converge_batch
 from clustermill.operators.points import infer_dim, valid_points
 from clustermill.operators.sampling import with_positive
 from clustermill.operators.seeding import (
@@ -24,7 +24,7 @@ from clustermill.operators.seeding import (
     draw_starts,
     portable_starts,
 )
-from clustermill.session import small_table
+from clustermill.session import collect_if_small, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -128,6 +128,33 @@ def weighted_kmeans(rows: DataFrame, weight: str, start: Model, stop: StopRule =
         return converge(points, [Fit(start, stop=stop, n_skipped=points.n_skipped)])[0]
 
 
+def refine_best_restart(
+    points: DataFrame, summary: DataFrame, centroid_sets: Mapping[str, Sequence[Sequence[float]]]
+) -> tuple[str, Fit]:
+    """Fit every set to a scaled ``coreset`` of the points, then only the cheapest to all of them.
+
+    Returns that set's name and the fit to all points. The restarts run where the coreset is
+    collected, so their cost does not depend on the number of points.
+    """
+    dim = Model.of(next(iter(centroid_sets.values()))).dim
+    rows = collect_if_small(summary.orderBy("point_id"), dim + 2)
+    if rows is None:
+        raise ValueError("the coreset is too large to be collected")
+    ids, weights = rows["point_id"].to_numpy(), rows["weight"].to_numpy()
+    batch = Batch(ids, weights, as_matrix(rows["features"], dim))
+    with CachedPoints(points, dim) as cached:
+        starts = {name: Model.of(given, cached.bounds) for name, given in centroid_sets.items()}
+        if not cached.n_points:
+            return min(starts), converge(cached, [Fit(starts[min(starts)])])[0]
+        trials = {
+            name: converge_batch(batch, Fit(Model(start.centroids)))
+            for name, start in starts.items()
+        }
+        winner = cheapest(trials)
+        start = Model(trials[winner].model.centroids, cached.bounds)
+        return winner, converge(cached, [Fit(start, n_skipped=cached.n_skipped)])[0]
+
+
 def cheapest(fits: Mapping[str, Fit]) -> str:
     """The name of the fit with the lowest final cost; the first in sort order wins a tie."""
     lowest = min(fit.cost for fit in fits.values())

@@ -7,7 +7,7 @@ them, and it advances every unfinished fit at once. Only per-cluster totals leav
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,6 +17,9 @@ from clustermill.functions.kernels import EUCLIDEAN, SQUARED
 from clustermill.operators.assignment import Model
 from clustermill.operators.batches import Batch, PointBatches
 
+# Picks from a batch the points that each of several fits is made on.
+Parts = Callable[[Batch], Sequence[Batch]]
+
 # Columns of a totals matrix, which has a row per cluster. The sum of each feature follows them.
 COUNT, WEIGHT, DISTANCE, SQ_DISTANCE, FIRST_SUM = range(5)
 
@@ -182,6 +185,27 @@ def converge(points: PointBatches, fits: Sequence[Fit]) -> Sequence[Fit]:
     return fits
 
 
+def measure_parts(
+    points: PointBatches, models: Mapping[int, Model], parts: Parts
+) -> dict[int, Round]:
+    """Like ``measure``, where the model under key i gets only the points of part i."""
+
+    def totals(batch: Batch) -> np.ndarray:
+        chosen = parts(batch)
+        return np.vstack([batch_totals(chosen[no], model) for no, model in models.items()])
+
+    ends = np.cumsum([model.k for model in models.values()])
+    sums = np.split(points.sum(totals, (ends[-1], FIRST_SUM + points.dim)), ends[:-1])
+    return {no: Round(models[no].centroids, part) for no, part in zip(models, sums, strict=True)}
+
+
+def converge_on_parts(points: PointBatches, fits: Sequence[Fit], parts: Parts) -> None:
+    """Like ``converge``, where the i-th fit is made on part i, which must not be empty."""
+    while models := {no: fit.next_model for no, fit in enumerate(fits) if not fit.done}:
+        for no, step in measure_parts(points, models, parts).items():
+            fits[no].history.append(step)
+
+
 def converge_batch(batch: Batch, fit: Fit) -> Fit:
     """Finish a fit whose points are known to be few enough for a single batch."""
     while not fit.done:

@@ -6,6 +6,7 @@ changes it by at most 1%, or after 40 rounds.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +24,19 @@ from clustermill.operators.kmeans import (
     fit_centroids,
     kmeans,
     kmeans_from_each,
+    refine_best_restart,
     weighted_kmeans,
 )
 from clustermill.operators.lloyd import Fit, advance, converge
+from clustermill.operators.renumbering import number_like
+from clustermill.operators.sampling import coreset
 from clustermill.operators.seeding import PLUSPLUS, PORTABLE, RANDOM
 from clustermill.operators.separation import davies_bouldin, fit_scatter
-from clustermill.plans.inputs import BEAN_VARIETIES, SWEEPS, TRIALS, Inputs
-from clustermill.session import scratch_folder, small_table
+from clustermill.operators.skew import join_summary
+from clustermill.operators.validation import cross_validate
+from clustermill.plans.inputs import BEAN_VARIETIES, HOUSE, SWEEPS, TRIALS, Inputs
+from clustermill.session import checkpoint, scratch_folder, small_table
+from clustermill.sources.models import fit_parameters, save_model
 from clustermill.sources.tables import BEAN_DIM, EMBEDDING_DIM
 
 _DRAWN_FIT_COLUMNS = ("point_id", "start_no", "cluster_no", "rounds", "total_cost")
@@ -118,12 +125,10 @@ def minibatch_kmeans(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return centroids.select("cluster_no", "centroid", "n_points", "cluster_cost", "total_points")
 
 
-def bisecting_kmeans(
-    spark: SparkSession, data_dir: str, k: int = BEAN_VARIETIES, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def bisecting_kmeans(spark: SparkSession, data_dir: str, k: int = BEAN_VARIETIES) -> DataFrame:
     """Build a hierarchy of clusters of the scaled beans by splitting one in two at a time."""
     beans = Inputs(spark, data_dir).beans()
-    return bisecting.bisecting_kmeans(beans, BEAN_DIM, k, scale=True, seed=seed)
+    return bisecting.bisecting_kmeans(beans, BEAN_DIM, k, scale=True)
 
 
 def choose_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +166,47 @@ def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coreset_kmeans(
+    spark: SparkSession, data_dir: str, size: int = 2_000, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Try the 20 starts on a small weighted summary, and refine only the cheapest on all beans."""
+    data = Inputs(spark, data_dir)
+    beans = data.beans().select("point_id", "features")
+    summary = checkpoint(coreset(beans, BEAN_DIM, size, scale=True, seed=seed))
+    winner, fit = refine_best_restart(beans, summary, data.centroid_sets(*TRIALS))
+    weights = summary.select("point_id", "weight")
+    return join_summary(fit_assignments(beans, fit), weights, ["point_id"], 2, "left").selectExpr(
+        "point_id", "weight", f"'{winner}' AS set_name", "cluster_no", "rounds", "total_cost"
+    )
+
+
+def cross_validate_clusters(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """Check how well fitted clusters, and their varieties, carry over to unseen beans."""
+    data = Inputs(spark, data_dir)
+    return cross_validate(data.beans(), data.bean_labels(), data.centroids(), n_folds)
+
+
+def refit_stable_numbers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save a fresh fit under the house numbers that most beans keep, and show which beans move."""
+    data = Inputs(spark, data_dir)
+    sets = data.centroid_sets(HOUSE, TRIALS[0])
+    with CachedPoints(data.table("bean_points"), BEAN_DIM) as beans:
+        house = Model.of(sets[HOUSE], beans.bounds)
+        (fit,) = converge(beans, [Fit(Model.of(sets[TRIALS[0]], beans.bounds))])
+        numbers = number_like(beans, fit.model, house)
+    renumbered = Model(fit.model.centroids[np.argsort(numbers)], beans.bounds)
+    folder = output or scratch_folder(spark, "model")
+    save_model(spark, folder, renumbered, fit_parameters(fit), sorted(numbers))
+    return (
+        assign_many(data.beans(), [house, fit.model])
+        .selectExpr("point_id", "clusters[0] AS old_cluster", "clusters[1] AS fitted_cluster")
+        .withColumn("cluster_no", F.get(F.lit(numbers).cast("array<int>"), "fitted_cluster"))
+        .withColumn("moved", F.expr("cluster_no != old_cluster"))
+    )
+
+
 def restart_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much clusters depend on their starts, by comparing every two of 20 fits."""
     data = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +16,20 @@ from clustermill.session import small_table
 from clustermill.sources.versioned import VersionedTable
 
 _SCHEMA = """dim int, centroids array<array<double>>, low array<double>, high array<double>,
-    classes array<string>, confidences array<double>, parameters map<string, string>"""
+    classes array<string>, confidences array<double>, parameters map<string, string>,
+    numbers array<int>"""
 
 
 class SavedModel(NamedTuple):
-    """A loaded model. ``classifier`` is None unless its clusters were saved with class names."""
+    """A loaded model. ``classifier`` is None unless its clusters were saved with class names.
+
+    ``numbers`` gives the cluster number that each centroid is published under.
+    """
 
     model: Model
     classifier: Classifier | None
     parameters: dict[str, str]
+    numbers: list[int]
 
 
 def save_model(
@@ -32,14 +37,19 @@ def save_model(
     folder: str,
     model: Model | Classifier,
     parameters: Mapping[str, object] | None = None,
+    numbers: Sequence[int] | None = None,
 ) -> None:
-    """Make this the model in ``folder``, as one Parquet row. Readers never see half a model."""
+    """Make this the model in ``folder``, as one Parquet row. Readers never see half a model.
+
+    Without ``numbers``, clusters are published under their positions.
+    """
     names = (None, None)
     if isinstance(model, Classifier):
         model, names = model.model, (model.classes, model.confidences)
     limits = (model.bounds.low, model.bounds.high) if model.bounds else (None, None)
     settings = [(name, str(value)) for name, value in (parameters or {}).items()]
-    row = (model.dim, model.centroids.tolist(), *limits, *names, settings)
+    numbers = list(numbers or range(model.k))
+    row = (model.dim, model.centroids.tolist(), *limits, *names, settings, numbers)
     VersionedTable(spark, folder, _SCHEMA).replace(small_table(spark, [row], _SCHEMA))
 
 
@@ -63,4 +73,4 @@ def load_model(spark: SparkSession, folder: str) -> SavedModel:
     bounds = Bounds(np.array(row.low), np.array(row.high)) if row.low else None
     model = Model(np.reshape(row.centroids, (-1, row.dim)), bounds)
     classifier = None if row.classes is None else Classifier(model, row.classes, row.confidences)
-    return SavedModel(model, classifier, row.parameters)
+    return SavedModel(model, classifier, row.parameters, row.numbers)

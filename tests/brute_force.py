@@ -23,13 +23,15 @@ def scale(values, points=None):
     return np.divide(values - points.min(axis=0), span, out=np.zeros_like(values), where=span > 0)
 
 
-def lloyd(points, starts, metric="sqeuclidean"):
+def lloyd(points, starts, metric="sqeuclidean", weights=None):
+    weights = np.ones(len(points)) if weights is None else weights
     table = distances(points, starts, metric)
     for rounds in range(1, 41):
-        clusters, before = table.argmin(axis=1), table.min(axis=1).sum()
-        centroids = np.array([points[clusters == no].mean(axis=0) for no in np.unique(clusters)])
+        clusters, before = table.argmin(axis=1), weights @ table.min(axis=1)
+        groups = (clusters == no for no in np.unique(clusters))
+        centroids = np.array([np.average(points[own], 0, weights[own]) for own in groups])
         table = distances(points, centroids, metric)
-        outcome = Outcome(centroids, table.argmin(axis=1), rounds, table.min(axis=1).sum())
+        outcome = Outcome(centroids, table.argmin(axis=1), rounds, weights @ table.min(axis=1))
         if outcome.cost == 0 or abs(outcome.cost - before) <= 0.01 * before:
             break
     return outcome
@@ -68,3 +70,13 @@ def silhouettes(points, clusters, metric="euclidean"):
         np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=(own_size > 1) & (a != b))
         for b in (pooled, nearest)
     ]
+
+
+def agreement(table):
+    """Purity, adjusted Rand index and normalised mutual information of a table of counts."""
+    n, rows, columns = table.sum(), table.sum(axis=1), table.sum(axis=0)
+    cells, by_row, by_column = ((c * (c - 1) / 2).sum() for c in (table, rows, columns))
+    chance = by_row * by_column / (n * (n - 1) / 2)
+    joint, *apart = (-(c[c > 0] / n * np.log(c[c > 0] / n)).sum() for c in (table, rows, columns))
+    rand = (cells - chance) / ((by_row + by_column) / 2 - chance)
+    return table.max(axis=1).sum() / n, rand, (sum(apart) - joint) / (sum(apart) / 2)

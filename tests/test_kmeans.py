@@ -1,8 +1,10 @@
 """Fits on small tables whose outcome can be worked out by hand or by brute force."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
@@ -14,6 +16,7 @@ from clustermill.operators.grouped import kmeans_per_group
 from clustermill.operators.kmeans import cheapest, kmeans_from_each, weighted_kmeans
 from clustermill.operators.lloyd import advance, converge
 from clustermill.operators.minibatch import minibatch_kmeans
+from clustermill.operators.renumbering import best_matching
 from clustermill.session import small_table
 from clustermill.sources.versioned import VersionedFolder
 from tests import brute_force as plain
@@ -116,6 +119,34 @@ def test_bisecting_splits_the_widest_gap_first_and_never_splits_copies(spark):
     assert list(map(len, paths)) == [2, 2, 2, 1, 1] and {row.distance for row in leaves} == {0}
 
 
+def test_every_split_is_a_converged_fit_to_all_points_of_its_leaf(spark):
+    rows = bisecting_kmeans(points_table(spark, SLOW_TO_SETTLE), 2, k=3, stop=StopRule(tolerance=0))
+    paths = np.array(column(rows, "path"))
+    for parent in {path[:depth] for path in paths for depth in range(len(path))}:
+        halves = [SLOW_TO_SETTLE[np.char.startswith(paths, parent + side)] for side in "01"]
+        means = [half.mean(axis=0) for half in halves]
+        for side, half in enumerate(halves):
+            assert (plain.distances(half, means).argmin(axis=1) == side).all()
+
+
+@pytest.mark.parametrize("binary", [pa.binary(), pa.large_binary()])
+def test_a_sliced_batch_of_packed_points_gives_its_own_points(binary):
+    records = np.array([(no, 1, [no, -no]) for no in range(6)], batches._record_type(2))
+    packed = pa.array([records[a:b].tobytes() for a, b in [(0, 1), (1, 4), (4, 6)]], binary)
+    sliced = pa.record_batch({"packed": packed}).slice(1, 1)
+    assert batches._records_from_packed(sliced, 2)["point_id"].tolist() == [1, 2, 3]
+
+
+def test_the_best_matching_is_the_first_of_the_best_permutations():
+    generator = np.random.default_rng(0)
+    for _ in range(300):
+        n_rows, n_columns = sorted(generator.integers(1, 6, size=2).tolist())
+        gains = generator.integers(generator.choice([2, 4, 50]), size=(n_rows, n_columns))
+        choices = permutations(range(n_columns), n_rows)
+        best = max(choices, key=lambda columns: gains[range(n_rows), columns].sum())
+        assert best_matching(gains.tolist()) == list(best)
+
+
 def test_a_resumed_fit_skips_saved_rounds_and_ignores_a_torn_one(spark, tmp_path):
     points, folder = points_table(spark, SLOW_TO_SETTLE), VersionedFolder(spark, tmp_path)
     settings = {"metric": "euclidean", "scale": True, "stop": StopRule(max_rounds=3)}
@@ -151,3 +182,21 @@ def test_weekly_refresh_continues_after_the_last_stored_week(spark, tmp_path):
     assert_same_rows(models.where("week_start < '2025-11-17'"), first)
     centroids = [row.centroid[0] for row in sorted(models.collect())]
     assert centroids == [0.5, 10.5, 4.5, 14.5, 8.5, 18.5]
+
+
+def test_weekly_refresh_takes_in_late_scans_as_a_fresh_run_would(spark, tmp_path):
+    monday, starts = datetime(2025, 11, 3, tzinfo=UTC), [[0], [10], [100]]
+    early = [(0, 0), (0, 10), (0, 100), (1, 1), (1, 11), (2, 2), (2, 12), (2, 90)]
+    timed = enumerate([*early, (1, 95), (3, 3)])
+    scans = small_table(
+        spark,
+        [(no, monday + timedelta(weeks=week), [float(value)]) for no, (week, value) in timed],
+        "scan_id bigint, scanned_at timestamp, features array<double>",
+    )
+    folder = VersionedFolder(spark, tmp_path / "rerun")
+    refresh_weekly(scans.where(f"scan_id < {len(early)}"), starts, folder.path)
+    rerun = refresh_weekly(scans, starts, folder.path)
+    assert_same_rows(rerun, refresh_weekly(scans, starts, tmp_path / "fresh"))
+    assert len(folder.current()) == 3 + 3
+    assert_same_rows(refresh_weekly(scans, starts, folder.path), rerun)
+    assert len(folder.current()) == 3 + 3
