@@ -93,9 +93,9 @@ def train_network(
 
 
 def to_windows(pieces: list[bytes]) -> np.ndarray:
-    """One padded row for each piece of at most ``WINDOW_BYTES``."""
+    """One padded row, with A-Z lower-cased, for each piece of at most ``WINDOW_BYTES``."""
     padded = b"".join(piece.ljust(WINDOW_BYTES, bytes([PADDING])) for piece in pieces)
-    return np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES)
+    return np.frombuffer(padded.lower(), np.uint8).reshape(-1, WINDOW_BYTES)
 
 
 def cut_windows(data: bytes) -> list[bytes]:
