@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clustermill.llm.documents import per_text, stored, unwrap, whole_text, with_computed, wrap
@@ -24,12 +24,13 @@ _MIN_EVIDENCE = 12.0
 # Repeats of a term within one text count up to this many.
 _MAX_REPEATS = 3
 
+_VOTES_PER_TEXT = 2
 _CALIBRATION_FOLDS = 4
 _ROWS_PER_TASK = 5_000
 
 
 class ToxicityModel(NamedTuple):
-    """The learned terms, trees and calibration. There are no trees unless both classes were seen."""
+    """The learned terms, trees and calibration. Trees need labels of both classes."""
 
     lexicon: list[str]
     toxic_share: float
@@ -110,7 +111,7 @@ def _mine_lexicon(sample: DataFrame) -> list[str]:
     """The words and stems that best explain why the toxic texts are toxic.
 
     A term's evidence is the log-likelihood ratio of its toxic share against that of all terms. Each
-    toxic text votes for its strongest term, which leaves out words that only keep bad company.
+    toxic text votes for its strongest terms, which leaves out words that just keep bad company.
     """
 
     def weighted_terms(text: str) -> tuple[list[str], list[int]]:
@@ -132,11 +133,16 @@ def _mine_lexicon(sample: DataFrame) -> list[str]:
     toxic, clean, share = F.col("toxic"), F.col("clean"), F.expr("toxic / (toxic + clean)")
     evidence = toxic * F.log(share / usual) + F.zeroifnull(clean * F.log((1 - share) / (1 - usual)))
     candidates = totals.where((share > (1 + usual) / 2) & (evidence >= _MIN_EVIDENCE))
+    strongest_first = Window.partitionBy("text_hash").orderBy(F.desc("best"))
     votes = (
         occurrences(sample.where("label = 1"))
         .join(candidates.select("term", evidence.alias("evidence")), "term")
-        .groupBy("text_hash")
-        .agg(F.expr("max(struct(evidence, term)).term AS term"))
+        # Terms that start alike are forms of one word, and get one vote between them.
+        .groupBy("text_hash", F.substring("term", 1, 4))
+        .agg(F.expr("max(struct(evidence, term)) AS best"))
+        .withColumn("place", F.row_number().over(strongest_first))
+        .where(F.col("place") <= _VOTES_PER_TEXT)
+        .select("best.term")
     )
     ranked = votes.groupBy("term").count().orderBy(F.desc("count"), "term")
     return [row.term for row in ranked.limit(LEXICON_SIZE).collect()]

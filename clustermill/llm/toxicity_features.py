@@ -15,7 +15,7 @@ import numpy as np
 INSULTS = """clown coward creep disgusting dumb fool freak garbage idiot imbecile jerk loser moron
     pathetic scum stupid trash ugly useless worthless""".split()
 SWEARING = "asshole bastard bitch bullshit crap damn fuck fucking shit".split()
-THREATS = "destroy die hate hurt kill punch shoot stab".split()
+THREATS = "destroy hate hurt kill murder punch shoot".split()
 
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = frozenset(
