@@ -8,6 +8,8 @@ stay. Blocks that lose nothing are left out, and so are documents that lose noth
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from clustermill.session import checkpoint
 
 MIN_DOCUMENTS = 10
 
-# A line is hot if it makes up this share of all lines, so there are at most 10,000 hot ones.
+# A line is hot if it makes up this share of all lines, so about 10,000 can be hot at most.
 HOT_SHARE = 1e-4
 
 # Hot lines are told from about this many lines. A miss costs balance, never a result.
@@ -126,9 +128,8 @@ def _with_totals(lines: DataFrame, hot_share: float) -> DataFrame:
 
 def _hot_totals(lines: DataFrame, hot_share: float) -> DataFrame:
     n_lines = lines.count()
-    stride = n_lines // _PROBED_LINES + 1
-    probe = lines.where(F.pmod(F.xxhash64("place"), stride) == 0)
-    least = max(2, hot_share * n_lines / stride)
+    fraction = min(1.0, _PROBED_LINES / max(n_lines, 1))
+    probe, least = lines.sample(fraction, seed=0), max(2, hot_share * n_lines * fraction)
     hot = probe.groupBy("line_hash").count().where(F.col("count") >= least).select("line_hash")
     per_document = (
         lines.join(F.broadcast(hot), "line_hash", "left_semi")
@@ -148,11 +149,12 @@ def _kept_text(lines: Column, bitmap: Column) -> Column:
 
     def kept_text(all_lines: Column) -> Column:
         blocks = F.sequence(F.lit(0), (F.size(all_lines) / _BLOCK_LINES).cast("int"))
-        return F.array_join(F.flatten(F.transform(blocks, lambda b: kept_lines(all_lines, b))), "\n")
+        kept = F.transform(blocks, lambda block: kept_lines(all_lines, block))
+        return F.array_join(F.flatten(kept), "\n")
 
     return _let(lines, kept_text)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even where ``body`` uses it in a loop."""
     return F.transform(F.array(value), body)[0]
