@@ -52,7 +52,7 @@ def compile_matcher(pattern: str) -> ByteAutomaton:
 
 
 def compile_start_finder(patterns: Sequence[str]) -> ByteAutomaton:
-    """The automaton that reads a text backwards, and accepts pattern i where a match of it starts."""
+    """The automaton that reads a text backwards, and accepts pattern i wherever a match starts."""
     graph = _Graph(backward=True)
     graph.moves[graph.start].append((_ALL_BYTES, graph.start))
     return graph.to_automaton([graph.add(syntax.parse(p), graph.start) for p in patterns])

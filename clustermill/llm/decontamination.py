@@ -73,7 +73,9 @@ def find_contamination(
     return scanned.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` marks no word."""
     marked = find_contamination(wrap(docs, "doc_id", "text"), benchmark, window)
     return unwrap(marked.where("NOT contaminated"))
@@ -121,8 +123,8 @@ class _BenchmarkIndex:
         words = _Words(items["text"].combine_chunks())
         self._vocabulary = words.values.unique()
         owners = np.repeat(np.arange(items.num_rows), np.diff(words.bounds))
-        positions, limits = np.arange(len(owners)), words.bounds[owners + 1]
-        firsts = np.flatnonzero((positions + window <= limits) | (positions == words.bounds[owners]))
+        places, limits = np.arange(len(owners)), words.bounds[owners + 1]
+        firsts = np.flatnonzero((places + window <= limits) | (places == words.bounds[owners]))
         numbers = np.append(words.numbers(self._vocabulary), UNKNOWN).astype(np.int32)
         columns = (firsts + offset for offset in range(window))
         windows = [numbers[np.where(column < limits[firsts], column, -1)] for column in columns]

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clustermill.functions.randomness import uniform
 from clustermill.llm.byte_network import (
     WINDOW_BYTES,
     ByteNetwork,
@@ -56,12 +57,13 @@ def fit_language_model(
     totals = texts.groupBy("lang").sum("n_windows").limit(MAX_LANGUAGES + 1).collect()
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    rates = ((lang, sample_windows / len(totals) / total) for lang, total in totals)
+    shares = ((lang, sample_windows / len(totals) / total) for lang, total in totals)
+    rates = small_table(texts.sparkSession, shares, "lang string, rate double")
     sample = (
-        texts.join(F.broadcast(small_table(texts.sparkSession, rates, "lang string, rate double")), "lang")
-        .withColumn("text_hash", F.xxhash64(F.lit(seed), "data"))
+        texts.join(F.broadcast(rates), "lang")
+        .withColumn("text_hash", F.xxhash64("data"))
         .withColumn("window_no", F.expr("explode(sequence(0, n_windows - 1))"))
-        .withColumn("draw", F.expr("shiftrightunsigned(xxhash64(text_hash, window_no), 11)") / 2**53)
+        .withColumn("draw", F.expr(uniform("text_hash, window_no", seed)))
         .where("draw < rate")
         .selectExpr(
             "draw / rate AS rank",
@@ -77,7 +79,8 @@ def fit_language_model(
         return LanguageModel([], None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     windows = to_windows(_some_shortened(sample["piece"].to_pylist(), seed))
-    return LanguageModel(list(languages), train_network(windows, classes, len(languages), steps, seed))
+    network = train_network(windows, classes, len(languages), steps, seed)
+    return LanguageModel(list(languages), network)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,7 +95,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(docs, whole_text(), lambda texts: _predict(model, texts), schema)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows of ``docs``, unchanged, whose best language scores at least ``min_score``.
 
     A model that knows no language cannot judge, and rejects only the texts without a letter.

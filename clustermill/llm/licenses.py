@@ -129,8 +129,9 @@ def _merged(votes: DataFrame) -> DataFrame:
 
 
 def _verified(bands: DataFrame) -> DataFrame:
+    longer = "greatest(template_words, end_word - first_word)"
     return (
         bands.withColumn("alignment", F.expr(_ALIGNMENT))
         .selectExpr("*", "grams[0].position first_word", "alignment.position + gram_words end_word")
-        .selectExpr("*", "alignment.matched / greatest(template_words, end_word - first_word) score")
+        .selectExpr("*", f"alignment.matched / {longer} AS score")
     )

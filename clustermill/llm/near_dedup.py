@@ -6,6 +6,9 @@
    *neighbourhoods* that no link crosses; most documents are in none.
 3. The full sets of the remaining nodes go to their neighbourhoods, in tiles of bounded size. There
    the sketch of the union filters each pair, and the exact Jaccard index decides it.
+
+Work is linear in the size of a group of duplicates. It is quadratic, and spread evenly, only among
+documents that have about half of their shingles in common and still miss the threshold.
 """
 
 from __future__ import annotations
@@ -104,8 +107,9 @@ def _seniority() -> Column:
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    shared = (F.first(name).alias(name) for name in ("n_shingles", "sketch", "overlap", "signature"))
-    sets = rows.where("n_shingles > 0").groupBy("digest").agg(F.min(_seniority()).alias("first"), *shared)
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "sketch", "overlap", "signature")]
+    copies = rows.where("n_shingles > 0").groupBy("digest")
+    sets = copies.agg(F.min(_seniority()).alias("first"), *alike)
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -140,7 +144,8 @@ def _postings(nodes: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(struct(frequency, value))) AS ranked")
     )
     rarest = "inline(slice(ranked, 1, greatest(size(ranked) - overlap + 1, 0)))"
-    return nodes.join(ranked, "node").selectExpr("node", "n_shingles", "overlap", "signature", rarest)
+    listed = nodes.join(ranked, "node")
+    return listed.selectExpr("node", "n_shingles", "overlap", "signature", rarest)
 
 
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -165,9 +170,11 @@ def _full_sets(
         "first.doc_key", "node", "root AS neighbourhood"
     )
     compute = per_text(lambda text: (sketcher.shingles(text),))
-    sets = with_computed(texts.join(wanted, "doc_key"), _text_bytes(), compute, "shingles array<bigint>")
+    chosen = texts.join(wanted, "doc_key")
+    sets = with_computed(chosen, _text_bytes(), compute, "shingles array<bigint>")
     load = F.greatest(F.size("shingles") / limits.block_shingles, F.lit(1 / limits.block_sets))
-    return sets.select("neighbourhood", "node", "shingles", load.alias("load")).dropDuplicates(["node"])
+    loaded = sets.select("neighbourhood", "node", "shingles", load.alias("load"))
+    return loaded.dropDuplicates(["node"])
 
 
 def _verified_components(sets: DataFrame, sketcher: Sketcher) -> DataFrame:

@@ -83,9 +83,9 @@ class Sketcher:
             overlap = -(-len(shingles) * self._shared // self._of)
         else:
             overlap = max(len(sketch) - self._slack, 1)
-        signature = np.packbits(np.bincount(sketch % _SIGNATURE_BITS, minlength=_SIGNATURE_BITS) % 2)
+        flips = np.bincount(sketch % _SIGNATURE_BITS, minlength=_SIGNATURE_BITS)
         digest = xxhash.xxh3_128_digest(shingles.tobytes())
-        return len(shingles), digest, sketch, overlap, signature.tobytes()
+        return len(shingles), digest, sketch, overlap, np.packbits(flips % 2).tobytes()
 
     def candidate_edges(self, lists: pa.Table) -> pa.Table:
         """Edges that connect every two members of an inverted list that might be linked.
@@ -102,7 +102,8 @@ class Sketcher:
         for distance in range(1, len(nodes)):
             smaller = smaller[smaller + distance < len(nodes)]
             larger = smaller + distance
-            close = (values[smaller] == values[larger]) & self._reaches(sizes[smaller], sizes[larger])
+            close = values[smaller] == values[larger]
+            close &= self._reaches(sizes[smaller], sizes[larger])
             smaller, larger = smaller[close], larger[close]
             if not len(smaller):
                 break
@@ -124,19 +125,22 @@ class Sketcher:
         tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
         blocks, before = tile["block"].to_numpy(), tile["component"].to_numpy()
         sets = _NumberedSets(tile["shingles"].combine_chunks(), self._k)
+
+        def similar(one: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+            return others[self._reaches(shared, sets.sizes[one] + sets.sizes[others] - shared)]
+
         labels = before.copy()
         n_first = np.searchsorted(blocks, blocks[0], side="right")
         for one in range(n_first):
             others = np.arange(one + 1 if n_first == len(blocks) else n_first, len(blocks))
             others = others[labels[others] != labels[one]]
             at_most = np.minimum(sets.n_common[one], sets.n_common[others])
-            others = others[self._reaches(at_most, sets.sizes[one] + sets.sizes[others] - at_most)]
+            others = similar(one, others, at_most)
             if len(others):
                 lacking = _lacking_in_union_sketch(sets.sketches[one], sets.sketches[others])
                 others = others[lacking <= self._slack]
             if len(others):
-                shared = sets.intersections(one, others)
-                linked = others[self._reaches(shared, sets.sizes[one] + sets.sizes[others] - shared)]
+                linked = similar(one, others, sets.intersections(one, others))
                 labels[np.isin(labels, labels[linked])] = labels[one]
         return star_edges(before, labels)
 
@@ -160,7 +164,7 @@ class _NumberedSets:
         self._marks = np.full(len(counts), -1, np.int32)
 
     def intersections(self, one: int, others: np.ndarray) -> np.ndarray:
-        """The exact size of one set's intersection with each of others that have common shingles."""
+        """The exact size of one set's intersection with others that have common shingles."""
         self._marks[self._common[one]] = one
         hits = self._marks[np.concatenate([self._common[other] for other in others])] == one
         return np.add.reduceat(hits, np.cumsum(self.n_common[others]) - self.n_common[others])

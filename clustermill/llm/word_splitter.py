@@ -30,7 +30,8 @@ class WordSplitter:
         self._normalizers = [_normalizer(s) for s in _steps(spec["normalizer"], "normalizers")]
         self._words = regex.compile(pattern)
         without_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self._any_script_normalizer = Tokenizer.from_str(json.dumps(spec | without_model)).normalizer
+        library = Tokenizer.from_str(json.dumps(spec | without_model))
+        self._any_script_normalizer = library.normalizer
         self._any_script_words = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
     def split(self, text: str) -> list[str]:

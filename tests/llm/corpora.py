@@ -25,9 +25,10 @@ ODD_ROWS = [
 ]
 
 # The names of result columns, and of columns that the operators use along the way.
-CLASHING = """row fields _fields results found doc_key position line words node root shard slot key_hash
-    tie number first label features probability score predicted raw_score fingerprint token_ids
-    n_tokens secrets hit_spans item_ids n_words n_lines n_dropped lang_pred data rate""".split()
+CLASHING = """row fields _fields results found doc_key position line words node root shard slot
+    key_hash tie number first label features probability score predicted raw_score fingerprint
+    token_ids n_tokens secrets hit_spans item_ids n_words n_lines n_dropped lang_pred
+    data rate""".split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

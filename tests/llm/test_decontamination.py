@@ -67,7 +67,8 @@ def test_overlapping_windows_of_few_words_are_all_found(spark, window, block_byt
         return "".join(word + rng.choice([" ", ", ", "\n", "_"]) for word in words)
 
     items = [(item_id, text(rng.choice([3, 3, 4, 6, 12, 25]))) for item_id in range(30)]
-    rows = [(i, text(rng.randrange(90)) + rng.choice(items)[1][2:] + text(i % 3)) for i in range(80)]
+    texts = (text(rng.randrange(90)) + rng.choice(items)[1][2:] + text(i % 3) for i in range(80))
+    rows = list(enumerate(texts))
     found = find_contamination(documents(spark, rows), benchmark(spark, items), window, block_bytes)
     assert bag(found.select(*RESULTS)) == bag(brute_force(rows, items, window))
 

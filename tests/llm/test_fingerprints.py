@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_ROWS, assert_only_replaced, bag, documents, wi
 
 
 def summed_lanes(text, lanes):
-    hashes = (hashlib.shake_128(p.encode()).digest(2 * lanes) for p in (text or "").split("\n") if p)
+    paragraphs = filter(None, (text or "").split("\n"))
+    hashes = (hashlib.shake_128(paragraph.encode()).digest(2 * lanes) for paragraph in paragraphs)
     vectors = [struct.unpack(f"<{lanes}h", data) for data in hashes]
     return [sum(vector[lane] for vector in vectors) for lane in range(lanes)]
 

@@ -53,7 +53,9 @@ def test_job_matches_its_sql(spark, corpus_dir, tables, job):
     assert_same_rows(job(spark, corpus_dir), tables.sql(STATEMENTS[job]).to_arrow_table())
 
 
-@pytest.mark.parametrize("job", [jobs.license_report, jobs.repeated_line_report, jobs.shard_manifest])
+@pytest.mark.parametrize(
+    "job", [jobs.license_report, jobs.repeated_line_report, jobs.shard_manifest]
+)
 def test_plan_has_no_python(spark, corpus_dir, job, capsys):
     job(spark, corpus_dir).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
@@ -86,7 +88,8 @@ def test_license_report(spark, corpus_dir, texts):
 def test_secret_report(spark, corpus_dir, texts):
     generic, expected = ("assign", "access", "hex"), []
     for doc_id, text in texts:
-        spans = [f"{kind}:{start}:{end}" for kind, start, _, end in test_secret_scan.brute_force(text)]
+        found = test_secret_scan.brute_force(text)
+        spans = [f"{kind}:{start}:{end}" for kind, start, _, end in found]
         counts = [sum(span.startswith(kind) for span in spans) for kind in generic]
         base = ",".join(span for span in spans if span.startswith(generic))
         expected.append((doc_id, *counts, sha256(base), ",".join(spans)))
@@ -104,7 +107,8 @@ def test_shard_manifest(spark, corpus_dir, texts):
 
 def test_language_report(spark, corpus_dir, tables):
     known = "SELECT doc_id, lang FROM documents WHERE lang IS NOT NULL AND text IS NOT NULL"
-    truth, rows = dict(tables.sql(known).fetchall()), jobs.language_report(spark, corpus_dir).collect()
+    truth = dict(tables.sql(known).fetchall())
+    rows = jobs.language_report(spark, corpus_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     right = [r.lang_pred == truth[r.doc_id] for r in rows if r.held_out and r.doc_id in truth]
     assert sum(right) >= 0.98 * len(right) > 0

@@ -24,7 +24,8 @@ def brute_force(rows):
 
 
 def matches_in(spark, texts, templates):
-    return [row.matches for row in sorted(scan_licenses(documents(spark, texts), templates).collect())]
+    rows = scan_licenses(documents(spark, texts), templates).collect()
+    return [row.matches for row in sorted(rows)]
 
 
 @pytest.mark.parametrize("gram_words", [2, 3])
@@ -41,7 +42,7 @@ def test_every_place_of_every_phrase_is_found(spark, gram_words):
 
 def test_a_reworded_notice_is_one_span_across_neighbouring_diagonals(spark):
     size = len(words_of(MIT.text))
-    reworded = MIT.text.replace("any person", "any natural or legal person").replace("associated", "")
+    reworded = MIT.text.replace("person", "natural or legal person").replace("associated", "")
     texts = [f"Intro words. {MIT.text}", f"Intro. {reworded} and so on", f"{MIT.text} {MIT.text}"]
     (exact,), (edited,), twice = matches_in(spark, texts, [MIT])
     assert (exact.first_word, exact.end_word, exact.score) == (2, 2 + size, 1)

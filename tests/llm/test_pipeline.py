@@ -14,6 +14,9 @@ from tests.llm.test_bpe import packed_ids
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose(random.Random(9), 25)
 
+# Four odd rows have no letter, and one repeats another.
+ODD_ROWS_KEPT = dict(language_id=6, line_dedup=10, near_dedup=9, decontamination=10, bpe=10)
+
 
 def table(spark, texts):
     rows = ((i, text, None if i == 7 else "ka", None, text and len(text) or 0) for i, text in texts)
@@ -46,10 +49,7 @@ def test_a_shortened_document_gets_its_new_length(spark, folder):
     assert [row.n_chars for row in rows] == [9] + [2] * 9
 
 
-@pytest.mark.parametrize(
-    "name, n_kept",
-    [("language_id", 6), ("line_dedup", 10), ("near_dedup", 9), ("decontamination", 10), ("bpe", 10)],
-)
+@pytest.mark.parametrize("name, n_kept", ODD_ROWS_KEPT.items())
 def test_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, n_kept):
     stage, docs = dict(corpus_pipeline.STAGES)[name], with_clashes(table(spark, ODD_ROWS))
     result = checkpoint(stage(spark, docs, folder))

@@ -68,8 +68,8 @@ def test_a_short_match_uses_up_its_text():
 
 
 def test_odd_rows(spark):
-    texts = ['😀é Token = "' + "0a" * 20 + '"', "secret:AKIA" + "X" * 16, "token=" + "f" * 300_000]
-    rows = [*ODD_ROWS, *enumerate(texts)]
+    texts = ['😀é Token = "' + "0a" * 20 + '"', "secret:AKIA" + "X" * 16]
+    rows = [*ODD_ROWS, *enumerate(texts), (5, "token=" + "f" * 300_000)]
     result = scan_secrets(with_clashes(documents(spark, rows)))
     assert bag(result.select("doc_id", "secrets")) == bag([(i, brute_force(t)) for i, t in rows])
     assert_only_replaced(result, "secrets")
