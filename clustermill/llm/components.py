@@ -22,19 +22,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     ``edges`` has the same two columns, in either direction; repeats and loops do no harm. In each
     pass, tasks contract their share of the edges to stars, and every edge then skips to its root's
-    root. That ends in a logarithmic number of passes. Edges are dealt by their larger end, so the
-    members of a large component never gather at its root.
+    root. That ends in a logarithmic number of passes, or as soon as the edges are within one task's
+    share. Edges are dealt by their larger end, so a large component never gathers at its root.
     """
     forest = checkpoint(edges.select("node", "root").mapInArrow(_contract, EDGES))
-    while True:
+    while (n_edges := forest.count()) > min(edges_per_task, EDGES_PER_TASK):
         parents = checkpoint(forest.groupBy("node").agg(F.expr("min(root) AS up")))
-        hops = forest.join(parents.selectExpr("node AS root", "up"), "root", "left")
-        hops = checkpoint(hops.selectExpr("node", "coalesce(up, root) root", "up IS NOT NULL moved"))
-        n_edges, n_moved = hops.selectExpr("count(*)", "count_if(moved)").first()
-        if not n_moved and n_edges == parents.count():
+        hops = checkpoint(forest.join(parents.selectExpr("node AS root", "up"), "root", "left"))
+        if n_edges == parents.count() and hops.where("up IS NOT NULL").isEmpty():
             return forest
-        dealt = hops.drop("moved").repartition(math.ceil(n_edges / edges_per_task), "node")
+        skipped = hops.selectExpr("node", "coalesce(up, root) AS root")
+        dealt = skipped.repartition(math.ceil(n_edges / edges_per_task), "node")
         forest = checkpoint(dealt.mapInArrow(_contract, EDGES))
+    return checkpoint(forest.coalesce(1).mapInArrow(_contract, EDGES))
 
 
 def star_edges(first: np.ndarray, second: np.ndarray) -> pa.Table:
