@@ -62,7 +62,7 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 
 
 def wrap(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns``, and the whole of each row as the struct ``row``, safe from any clash of names."""
+    """``columns``, and each whole row as the struct ``row``, safe from any clash of names."""
     return docs.select(*columns, F.struct("*").alias("row"))
 
 
@@ -90,8 +90,8 @@ def with_findings(
     return with_fields(joined, results(F.col(found))).drop(key, found)
 
 
-def computed(source: Column, compute: Compute, schema: str) -> Column:
-    """A struct with the fields of ``schema``, which ``compute`` gives for each value of ``source``.
+def with_computed(frame: DataFrame, source: Column, compute: Compute, schema: str) -> DataFrame:
+    """Add or replace the columns of ``schema``, which ``compute`` gives per value of ``source``.
 
     Only ``source`` is sent to Python, and ``compute`` gets about a megabyte of it at a time.
     """
@@ -103,12 +103,7 @@ def computed(source: Column, compute: Compute, schema: str) -> Column:
             for values in _slices(batch):
                 yield pa.array(list(compute(values)), arrow_type)
 
-    return F.arrow_udf(run, struct)(source)
-
-
-def with_computed(frame: DataFrame, source: Column, compute: Compute, schema: str) -> DataFrame:
-    """Add the fields of ``computed`` as columns, in place of any columns with their names."""
-    return with_fields(frame, computed(source, compute, schema))
+    return with_fields(frame, F.arrow_udf(run, struct)(source))
 
 
 def per_text(function: Callable[[Any], tuple]) -> Compute:

@@ -14,10 +14,11 @@ from collections import Counter
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.llm.documents import computed, per_text, whole_text
+from clustermill.llm.documents import whole_text
 
 LANES = 256
 
@@ -36,8 +37,13 @@ def add_fingerprints(docs: DataFrame, lanes: int = LANES) -> DataFrame:
 
 def fingerprint(text: Column, lanes: int = LANES) -> Column:
     """The fingerprint of any text column. Several in one ``select`` share a Python worker."""
-    compute = per_text(lambda value: (_fingerprint(value, lanes),))
-    return computed(whole_text(text), compute, "lanes array<int>")["lanes"]
+
+    @F.arrow_udf("array<int>")
+    def sum_paragraphs(texts: pa.Array) -> pa.Array:
+        sums = [_fingerprint(value.as_py(), lanes) for value in texts]
+        return pa.array(sums, pa.list_(pa.int32()))
+
+    return sum_paragraphs(whole_text(text))
 
 
 def insert(fingerprint: Column, paragraphs: Column) -> Column:
@@ -68,7 +74,8 @@ def likeness(first: Column, second: Column) -> Column:
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     cosine = F.try_divide(dot(first, second), F.sqrt(dot(first, first) * dot(second, second)))
-    return F.when(first == second, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))
+    clipped = F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
+    return F.when(first == second, 1.0).otherwise(clipped)
 
 
 def _fingerprint(text: str, lanes: int) -> np.ndarray:
