@@ -19,7 +19,8 @@ from clustermill.session import materialize, small_table
 
 GRAM_WORDS = 3
 
-_DOCUMENT = ("doc_id", "text_hash", "n_words")
+# The input split keeps a flood of one row from gathering in a single task.
+_DOCUMENT = ("split", "doc_id", "text_hash", "n_words")
 _TEMPLATE = ("template_no", "label", "min_score", "template_words", "gram_words")
 
 # Each input row also yields this position, which joins nothing and keeps the row in the result.
@@ -95,8 +96,9 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], longest:
 
 def _votes(docs: DataFrame, index: DataFrame, sizes: list[int]) -> DataFrame:
     """The hits on each diagonal whose words, and not just hashes, are the template's."""
+    identity = F.spark_partition_id().alias("split"), "doc_id", F.expr("xxhash64(text) text_hash")
     grams = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
+        docs.select(*identity, _words().alias("words"))
         .withColumn("position", F.expr(f"explode(sequence({_ROW_MARK}, size(words) - 1))"))
         .withColumn("gram_words", F.explode(F.lit(sizes)))
         .withColumn("gram_hash", _gram_hash("position", sizes[-1]))

@@ -100,18 +100,18 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
     place = "struct(doc_id IS NULL AS no_id, coalesce(doc_id, 0) AS id, doc_key, position) AS place"
     key = F.btrim("line", F.lit(WHITESPACE))
     return lines.where(F.col("line").rlike(f"[^{WHITESPACE}]")).select(
-        F.unhex(F.md5(key)).alias("line_hash"), F.expr(place)
+        F.unhex(F.md5(key)).alias("line_hash"), F.expr(place), F.spark_partition_id().alias("split")
     )
 
 
 def _with_totals(lines: DataFrame, hot_share: float) -> DataFrame:
     """Each ``place`` with the ``n_documents`` and the ``first_place`` of its line.
 
-    A hot line is sorted as one run per document, so that it spreads over many ranges. Its totals
-    come from a partial aggregation instead.
+    A hot line is sorted as one run per document and input split, so that it spreads over many
+    ranges. Its totals come from a partial aggregation instead.
     """
     runs = lines.join(F.broadcast(_hot_totals(lines, hot_share)), "line_hash", "left").withColumn(
-        "part", F.expr("IF(hot_documents IS NULL, 0, hash(place.doc_key))")
+        "part", F.expr("IF(hot_documents IS NULL, 0, hash(place.doc_key, split))")
     )
     ordered = runs.repartitionByRange("line_hash", "part").sortWithinPartitions(
         "line_hash", "part", "place"
