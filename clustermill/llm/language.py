@@ -46,7 +46,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on ``text`` and ``lang``. Rows with a null ``lang`` or without a letter are left out.
 
-    At most ``sample_windows`` windows of 128 bytes reach the Spark driver, which fits the network.
+    At most ``sample_windows`` windows of 128 bytes are collected to fit the network.
     They are drawn by hash from all parts of all texts, about equally many for each language, so the
     model does not depend on the order or partitioning of the rows.
     """

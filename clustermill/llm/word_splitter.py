@@ -15,7 +15,7 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Latin letters and general punctuation are the same in every Unicode version since 6.3.
-_BEYOND_LATIN = re.compile("[^\x00-ſ -⁯]")
+_BEYOND_LATIN = re.compile("[^\x00-\u017f\u2000-\u206f]")
 
 
 class WordSplitter:
