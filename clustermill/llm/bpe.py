@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,9 @@ TOKEN_ID = np.dtype("<u4")
 # The tables are broadcast. They take about 15 MB for 50,000 tokens, and under 200 MB for this many.
 MAX_TOKENS = 150_000
 
+_ENCODED = "token_ids binary, n_tokens bigint"
+_DECODED = "decoded_text string"
+
 _CACHED_WORDS = 400_000
 _LONGEST_CACHED_WORD = 32
 
@@ -63,7 +66,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         ids = encoder.value.encode(text)
         return ids, len(ids) // TOKEN_ID.itemsize
 
-    return with_computed(docs, whole_text(), per_text(tokens), "token_ids binary, n_tokens bigint")
+    return with_computed(docs, whole_text(), per_text(tokens), _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -76,7 +79,19 @@ def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     def texts(rows: pa.Array) -> list[tuple[str]]:
         return [(text,) for text in decoder.value.decode(rows.to_pylist())]
 
-    return with_computed(encoded, F.coalesce("token_ids", F.lit(b"")), texts, "decoded_text string")
+    return with_computed(encoded, F.coalesce("token_ids", F.lit(b"")), texts, _DECODED)
+
+
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """``decode(encode(docs))``, with one Python worker for each task instead of two."""
+    shared = share(docs.sparkSession, tokenizer)
+
+    def results(texts: pa.Array) -> Iterator[tuple[bytes, int, str]]:
+        rows = [shared.value.encoder.encode(text) for text in texts.to_pylist()]
+        counts = (len(ids) // TOKEN_ID.itemsize for ids in rows)
+        return zip(rows, counts, shared.value.decoder.decode(rows), strict=True)
+
+    return with_computed(docs, whole_text(), results, f"{_ENCODED}, {_DECODED}")
 
 
 class Encoder:
@@ -92,7 +107,7 @@ class Encoder:
         self._automaton = TokenAutomaton(letters, merges)
         self._word_end = _WORD_END if suffix else 0
         self._splitter = WordSplitter(spec)
-        self._special_ids = {token["content"]: _pack([token["id"]]) for token in spec["added_tokens"]}
+        self._special_ids = {t["content"]: _pack([t["id"]]) for t in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._word_ids = _WordCache(self._encode_word)

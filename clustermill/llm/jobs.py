@@ -40,9 +40,8 @@ def load_tokenizer(path: str | None = None) -> bpe.BpeTokenizer:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every text, and give its token count and the digests of both results."""
-    compiled = load_tokenizer(tokenizer)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), compiled)
-    return bpe.decode(encoded, compiled).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, load_tokenizer(tokenizer)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
