@@ -8,6 +8,8 @@ they are given, and an empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from clustermill.llm.jobs import load_tokenizer, read_table
 from clustermill.llm.language import drop_unidentified, fit_language_model
 from clustermill.llm.line_dedup import dedup_lines
 from clustermill.llm.near_dedup import drop_near_duplicates
+from clustermill.session import get_session
+from clustermill.sources.versioned import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +69,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    tokenizer = load_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, load_tokenizer()).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded_text", 256).alias("decoded_sha256")
     )
 
@@ -86,3 +89,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the token ids; a rerun adds a new version")
+    options = parser.parse_args()
+    print(f"Wrote {write_table(run(get_session(), options.tables), options.output).latest()}")
+
+
+if __name__ == "__main__":
+    main()
