@@ -8,7 +8,7 @@
    the sketch of the union filters each pair, and the exact Jaccard index decides it.
 
 Work is linear in the size of a group of duplicates. It is quadratic, and spread evenly, only among
-documents that have about half of their shingles in common and still miss the threshold.
+documents that consist almost wholly of one another's shingles and still miss the threshold.
 """
 
 from __future__ import annotations
@@ -205,11 +205,25 @@ def _verified_components(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
         left = members.where("n_blocks > 1")
         n_before, n_left = n_left, left.count()
     known = connected_components(edges)
-    tiles = _open_tiles(crowded.join(known, "node", "left"))
+    loners = _loners(sets.join(crowded, "node", "left_semi"), sketcher)
+    tiles = _open_tiles(crowded.join(loners, "node", "left_anti").join(known, "node", "left"))
     missing = verify(sets.join(tiles, "node").withColumn("tile", F.explode("tiles")).drop("tiles"))
     return connected_components(known.unionByName(missing))
 
 
+def _loners(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The nodes that too many shingles of their own keep from being linked with any of ``sets``.
+
+    Pages that share a long template but differ in their content are settled here, without tiles.
+    """
+    held = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(
+        F.expr("count(*) AS n_holders"), F.expr("min(node) AS node"), F.expr("min(size) AS size")
+    )
+    own = holders.where("n_holders = 1").groupBy("node", "size").count()
+    return own.where(~sketcher.reaches(F.expr("size - count"), F.col("size"))).select("node")
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal the members of each neighbourhood to ``n_blocks`` blocks with a load of about one."""
     members = members.select("neighbourhood", "node", "load")

@@ -103,7 +103,7 @@ class Sketcher:
             smaller = smaller[smaller + distance < len(nodes)]
             larger = smaller + distance
             close = values[smaller] == values[larger]
-            close &= self._reaches(sizes[smaller], sizes[larger])
+            close &= self.reaches(sizes[smaller], sizes[larger])
             smaller, larger = smaller[close], larger[close]
             if not len(smaller):
                 break
@@ -127,7 +127,7 @@ class Sketcher:
         sets = _NumberedSets(tile["shingles"].combine_chunks(), self._k)
 
         def similar(one: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
-            return others[self._reaches(shared, sets.sizes[one] + sets.sizes[others] - shared)]
+            return others[self.reaches(shared, sets.sizes[one] + sets.sizes[others] - shared)]
 
         labels = before.copy()
         n_first = np.searchsorted(blocks, blocks[0], side="right")
@@ -144,7 +144,8 @@ class Sketcher:
                 labels[np.isin(labels, labels[linked])] = labels[one]
         return star_edges(before, labels)
 
-    def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def reaches[Counts](self, part: Counts, whole: Counts) -> Counts:
+        """Whether ``part / whole`` reaches the threshold, for arrays or columns of counts."""
         return part * self._of >= whole * self._shared
 
 
