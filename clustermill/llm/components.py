@@ -25,16 +25,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     root. That ends in a logarithmic number of passes, or as soon as the edges are within one task's
     share. Edges are dealt by their larger end, so a large component never gathers at its root.
     """
-    forest = checkpoint(edges.select("node", "root").mapInArrow(_contract, EDGES))
-    while (n_edges := forest.count()) > min(edges_per_task, EDGES_PER_TASK):
+    edges = checkpoint(edges.select("node", "root"))
+    while edges.count() > min(edges_per_task, EDGES_PER_TASK):
+        forest = checkpoint(edges.mapInArrow(_contract, EDGES))
         parents = checkpoint(forest.groupBy("node").agg(F.expr("min(root) AS up")))
         hops = checkpoint(forest.join(parents.selectExpr("node AS root", "up"), "root", "left"))
-        if n_edges == parents.count() and hops.where("up IS NOT NULL").isEmpty():
+        n_edges, n_skips = hops.selectExpr("count(*)", "count(up)").first()
+        if not n_skips and n_edges == parents.count():
             return forest
         skipped = hops.selectExpr("node", "coalesce(up, root) AS root")
-        dealt = skipped.repartition(math.ceil(n_edges / edges_per_task), "node")
-        forest = checkpoint(dealt.mapInArrow(_contract, EDGES))
-    return checkpoint(forest.coalesce(1).mapInArrow(_contract, EDGES))
+        edges = checkpoint(skipped.repartition(math.ceil(n_edges / edges_per_task), "node"))
+    return checkpoint(edges.coalesce(1).mapInArrow(_contract, EDGES))
 
 
 def star_edges(first: np.ndarray, second: np.ndarray) -> pa.Table:
