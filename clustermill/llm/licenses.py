@@ -51,12 +51,12 @@ def scan_licenses(
     Punctuation, spacing and the case of A-Z are ignored. Matches of templates may overlap.
 
     A null or empty text has no words and no matches. Repeated rows stay repeated, ids may be null
-    or shared, and other columns are not read. Texts are scanned once and never shuffled.
+    or shared, and other columns are not read. Texts are scanned once. They are not shuffled unless
+    the templates prove too large to broadcast, at about 170,000 words; then their grams are.
     """
     index = _template_grams(docs.sparkSession, templates, gram_words)
     sizes = sorted(size for (size,) in index.select("gram_words").distinct().collect())
-    votes = _votes(docs, F.broadcast(index) if index.isLocal() else index, sizes or [gram_words])
-    spans = _verified(_merged(votes))
+    spans = _verified(_merged(_votes(_text_grams(docs, sizes or [gram_words]), index)))
     match = F.struct("first_word", "end_word", "template_no", "label", "score")
     per_document = spans.groupBy(*_DOCUMENT).agg(
         F.sort_array(F.collect_list(F.when(F.expr("score >= min_score"), match))).alias("matches"),
@@ -94,22 +94,33 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], longest:
     return materialize(grams, _VALUES_PER_GRAM)
 
 
-def _votes(docs: DataFrame, index: DataFrame, sizes: list[int]) -> DataFrame:
-    """The hits on each diagonal whose words, and not just hashes, are the template's."""
+def _text_grams(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """One row per ``position`` and ``length`` of a gram, with all the ``words`` of its text."""
     identity = F.spark_partition_id().alias("split"), "doc_id", F.expr("xxhash64(text) text_hash")
-    grams = (
+    return (
         docs.select(*identity, _words().alias("words"))
         .withColumn("position", F.expr(f"explode(sequence({_ROW_MARK}, size(words) - 1))"))
         .withColumn("gram_words", F.explode(F.lit(sizes)))
         .withColumn("gram_hash", _gram_hash("position", sizes[-1]))
         .withColumn("is_mark", F.expr(f"position = {_ROW_MARK} AND gram_words = {sizes[0]}"))
-        .drop("gram_words")
-    )
-    hits = grams.join(index, "gram_hash", "left").where(
-        "is_mark OR IF(gram IS NULL OR position < 0, false,"
-        " slice(words, position + 1, gram_words) = gram)"
+        .withColumnRenamed("gram_words", "length")
     )
-    hits = hits.selectExpr("*", "size(words) AS n_words", "position - offset AS diagonal")
+
+
+def _votes(grams: DataFrame, index: DataFrame) -> DataFrame:
+    """The hits on each diagonal whose words, and not just hashes, are the template's."""
+
+    def cut_out(rows: DataFrame) -> DataFrame:
+        seen = "IF(position < 0, NULL, slice(words, position + 1, length)) AS seen"
+        return rows.selectExpr("* EXCEPT (words)", "size(words) AS n_words", seen)
+
+    if index.isLocal():
+        joined = grams.join(F.broadcast(index), "gram_hash", "left")
+        hits = cut_out(joined.where("is_mark OR gram IS NOT NULL"))
+    else:
+        # Otherwise every gram would take its whole text through the shuffle.
+        hits = cut_out(grams).join(index, "gram_hash", "left")
+    hits = hits.where("is_mark OR seen = gram").selectExpr("*", "position - offset AS diagonal")
     # A diagonal has at most one gram for each word of its template.
     return hits.groupBy(*_DOCUMENT, *_TEMPLATE, "diagonal").agg(
         F.collect_set(F.struct("position", "offset")).alias("grams"),

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from clustermill import session
 from clustermill.llm.license_templates import KEY_PHRASES, LICENSE_NAMES, NOTICES, Template
 from clustermill.llm.licenses import scan_licenses
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, with_clashes, words_of
@@ -40,6 +41,13 @@ def test_every_place_of_every_phrase_is_found(spark, gram_words):
     assert bag(found) == bag(brute_force(rows))
 
 
+def test_templates_too_large_to_broadcast_find_the_same_in_a_very_long_text(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_SHARED_VALUES", 0)
+    rows = [*ODD_ROWS, (5, f"cc by {LONG_TEXT} MIT License")]
+    with session.configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(scan_licenses(documents(spark, rows), PHRASES)) == bag(brute_force(rows))
+
+
 def test_a_reworded_notice_is_one_span_across_neighbouring_diagonals(spark):
     size = len(words_of(MIT.text))
     reworded = MIT.text.replace("person", "natural or legal person").replace("associated", "")
