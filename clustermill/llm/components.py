@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     share. Edges are dealt by their larger end, so a large component never gathers at its root.
     """
     edges = checkpoint(edges.select("node", "root"))
-    while edges.count() > min(edges_per_task, EDGES_PER_TASK):
-        forest = checkpoint(edges.mapInArrow(_contract, EDGES))
+    while edges.count() > edges_per_task:
+        forest = _contract_in_tasks(edges, 2 * edges_per_task)
         parents = checkpoint(forest.groupBy("node").agg(F.expr("min(root) AS up")))
         hops = checkpoint(forest.join(parents.selectExpr("node AS root", "up"), "root", "left"))
         n_edges, n_skips = hops.selectExpr("count(*)", "count(up)").first()
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             return forest
         skipped = hops.selectExpr("node", "coalesce(up, root) AS root")
         edges = checkpoint(skipped.repartition(math.ceil(n_edges / edges_per_task), "node"))
-    return checkpoint(edges.coalesce(1).mapInArrow(_contract, EDGES))
+    return _contract_in_tasks(edges.coalesce(1), 2 * edges_per_task)
 
 
 def star_edges(first: np.ndarray, second: np.ndarray) -> pa.Table:
@@ -52,17 +52,21 @@ def star_edges(first: np.ndarray, second: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[members], "root": nodes[roots[members]]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def stars(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        columns = pa.Table.from_batches(held).columns
-        return star_edges(*(column.to_numpy() for column in columns)).to_batches()
-
-    held, n_held = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_held += batch.num_rows
-        if n_held >= 2 * EDGES_PER_TASK:
-            yield from stars(held)
-            held, n_held = [], 0
-    if held:
-        yield from stars(held)
+def contracted(edges: pa.Table) -> pa.Table:
+    """``star_edges`` of a table of edges."""
+    return star_edges(edges["node"].to_numpy(), edges["root"].to_numpy())
+
+
+def _contract_in_tasks(edges: DataFrame, most_held: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += batch.num_rows
+            if n_held >= most_held:
+                yield from contracted(pa.Table.from_batches(held)).to_batches()
+                held, n_held = [], 0
+        if held:
+            yield from contracted(pa.Table.from_batches(held)).to_batches()
+
+    return checkpoint(edges.mapInArrow(contract, EDGES))

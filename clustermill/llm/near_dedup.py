@@ -1,27 +1,28 @@
 """Grouping near-duplicate documents by bottom-k MinHash, without ever listing a group's pairs.
 
 1. Each text is sketched, and equal shingle sets become one *node*.
-2. Inverted lists of retained values bring overlapping sketches together. Only each sketch's rarest
-   values are listed, just enough for any linked pair to meet. The result is a set of
+2. Inverted lists of retained values bring overlapping sketches together. The result is a set of
    *neighbourhoods* that no link crosses; most documents are in none.
 3. The full sets of the remaining nodes go to their neighbourhoods, in tiles of bounded size. There
    the sketch of the union filters each pair, and the exact Jaccard index decides it.
 
-Work is linear in the size of a group of duplicates. It is quadratic, and spread evenly, only among
+Work is linear in the size of a group of duplicates. It is quadratic, and spread evenly, in the
+length of a list of unrelated documents, where a pair costs one comparison of 512 bits, and among
 documents that consist almost wholly of one another's shingles and still miss the threshold.
+
+A digest, a value or a component may hold a large share of the rows. Such keys are aggregated
+before they are shuffled, and their totals are checkpointed before they are joined back, because
+only then can adaptive execution split the hot partitions of the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.llm.components import EDGES, connected_components
+from clustermill.llm.components import connected_components
 from clustermill.llm.documents import (
     document_key,
     per_text,
@@ -31,11 +32,11 @@ from clustermill.llm.documents import (
     with_computed,
     wrap,
 )
-from clustermill.llm.sketches import Similarity, Sketcher
+from clustermill.llm.neighbourhoods import verified_components
+from clustermill.llm.sketch_lists import candidate_edges
+from clustermill.llm.sketches import SUMMARY, Similarity, Sketcher
 from clustermill.session import checkpoint
 
-_SUMMARY = "n_shingles bigint, digest binary, sketch array<bigint>, overlap int, signature binary"
-
 
 class TaskLimits(NamedTuple):
     """How much of one group a task takes. These shape the plan and never the result."""
@@ -80,12 +81,12 @@ def drop_near_duplicates(
 def _members(docs: DataFrame, sketcher: Sketcher, limits: TaskLimits) -> DataFrame:
     """Each row's id, key and set size, with the ``first`` document of its component."""
     texts = docs.select("doc_id", document_key().alias("doc_key"), "text")
-    sketched = with_computed(texts, _text_bytes(), per_text(sketcher.summary), _SUMMARY)
+    sketched = with_computed(texts, _text_bytes(), per_text(sketcher.summary), SUMMARY)
     rows = stored(sketched.drop("text"), "sketches")
     nodes = stored(_distinct_sets(rows), "sketch-nodes")
-    neighbourhoods = connected_components(_candidate_edges(nodes, sketcher, limits.list_length))
+    neighbourhoods = connected_components(candidate_edges(nodes, sketcher, limits.list_length))
     sets = stored(_full_sets(texts, nodes, neighbourhoods, sketcher, limits), "shingle-sets")
-    links = _verified_components(sets, sketcher)
+    links = verified_components(sets, sketcher)
 
     components = nodes.join(links, "node", "left").selectExpr(
         "digest", "first", "coalesce(root, node) AS component"
@@ -113,54 +114,6 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _candidate_edges(nodes: DataFrame, sketcher: Sketcher, list_length: int) -> DataFrame:
-    """Edges that connect all nodes that might be linked; fewer than there are list entries."""
-    postings = checkpoint(_postings(nodes))
-    short = postings.where(F.col("frequency") <= list_length).drop("frequency")
-
-    def filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in _whole_lists(batches):
-            yield from sketcher.candidate_edges(lists).to_batches()
-
-    ordered = short.repartition("value").sortWithinPartitions("value", "n_shingles")
-    # A list too long for a task is not filtered: all its members share a neighbourhood.
-    long = postings.where(F.col("frequency") > list_length).select("value", "node")
-    heads = checkpoint(long.groupBy("value").agg(F.min("node").alias("root")))
-    unfiltered = long.join(heads, "value").select("node", "root")
-    return ordered.mapInArrow(filter_lists, EDGES).unionByName(unfiltered)
-
-
-def _postings(nodes: DataFrame) -> DataFrame:
-    """The entries of the inverted lists, each with the number of sketches that hold its value.
-
-    Two sketches that share ``overlap`` values share one even without the ``overlap - 1`` commonest
-    of each. A value that only one sketch holds is the rarest of all, but needs no list.
-    """
-    values = nodes.select("node", F.explode("sketch").alias("value"))
-    frequencies = values.groupBy("value").agg(F.count("*").alias("frequency"))
-    repeated = values.join(stored(frequencies.where("frequency > 1"), "sketch-values"), "value")
-    # At most one sketch's worth of values per node.
-    ranked = repeated.groupBy("node").agg(
-        F.expr("sort_array(collect_list(struct(frequency, value))) AS ranked")
-    )
-    rarest = "inline(slice(ranked, 1, greatest(size(ranked) - overlap + 1, 0)))"
-    listed = nodes.join(ranked, "node")
-    return listed.selectExpr("node", "n_shingles", "overlap", "signature", rarest)
-
-
-def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by ``value`` so that no list is split."""
-    unfinished = []
-    for batch in batches:
-        table = pa.Table.from_batches([*unfinished, batch])
-        values = table["value"].to_numpy()
-        last_list = np.searchsorted(values, values[-1])
-        yield table[:last_list]
-        unfinished = table[last_list:].to_batches()
-    if unfinished:
-        yield pa.Table.from_batches(unfinished)
-
-
 def _full_sets(
     texts: DataFrame, nodes: DataFrame, stars: DataFrame, sketcher: Sketcher, limits: TaskLimits
 ) -> DataFrame:
@@ -175,85 +128,3 @@ def _full_sets(
     load = F.greatest(F.size("shingles") / limits.block_shingles, F.lit(1 / limits.block_sets))
     loaded = sets.select("neighbourhood", "node", "shingles", load.alias("load"))
     return loaded.dropDuplicates(["node"])
-
-
-def _verified_components(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The exact components within each neighbourhood, as ``connected_components`` gives them.
-
-    Each block is solved first, then one node for each component that is left, for as long as that
-    halves their number. A large group of copies shrinks to one component that way, in linear work.
-    A last pass compares every two blocks that still hold different components.
-    """
-
-    def verify(tiles: DataFrame) -> DataFrame:
-        grouped = tiles.groupBy("neighbourhood", "tile")
-        return checkpoint(grouped.applyInArrow(lambda tile: sketcher.verified_edges(tile), EDGES))
-
-    def within_blocks(members: DataFrame) -> DataFrame:
-        placed = sets.join(members.select("node", "block"), "node")
-        return verify(placed.selectExpr("*", "block AS tile", "node AS component"))
-
-    members = _in_blocks(sets.drop("shingles"))
-    edges = within_blocks(members)
-    crowded = left = members.where("n_blocks > 1")
-    n_before, n_left = None, left.count()
-    if not n_left:
-        return edges
-    while n_left and (n_before is None or 2 * n_left <= n_before):
-        members = _in_blocks(left.join(edges, "node", "left_anti"))
-        edges = edges.unionByName(within_blocks(members))
-        left = members.where("n_blocks > 1")
-        n_before, n_left = n_left, left.count()
-    known = connected_components(edges)
-    loners = _loners(sets.join(crowded, "node", "left_semi"), sketcher)
-    tiles = _open_tiles(crowded.join(loners, "node", "left_anti").join(known, "node", "left"))
-    missing = verify(sets.join(tiles, "node").withColumn("tile", F.explode("tiles")).drop("tiles"))
-    return connected_components(known.unionByName(missing))
-
-
-def _loners(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The nodes that too many shingles of their own keep from being linked with any of ``sets``.
-
-    Pages that share a long template but differ in their content are settled here, without tiles.
-    """
-    held = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    holders = held.groupBy("shingle").agg(
-        F.expr("count(*) AS n_holders"), F.expr("min(node) AS node"), F.expr("min(size) AS size")
-    )
-    own = holders.where("n_holders = 1").groupBy("node", "size").count()
-    return own.where(~sketcher.reaches(F.expr("size - count"), F.col("size"))).select("node")
-
-
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal the members of each neighbourhood to ``n_blocks`` blocks with a load of about one."""
-    members = members.select("neighbourhood", "node", "load")
-    sizes = checkpoint(members.groupBy("neighbourhood").agg(F.expr("ceil(sum(load)) AS n_blocks")))
-    dealt = members.join(sizes, "neighbourhood")
-    return checkpoint(dealt.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block"))
-
-
-def _open_tiles(members: DataFrame) -> DataFrame:
-    """Each node's ``component``, ``block``, and the pairs of blocks, or ``tiles``, that need it.
-
-    A component that fills more than a block gets blocks of its own, and those need not meet one
-    another. All smaller components of a neighbourhood share the other blocks.
-    """
-    members = members.selectExpr("neighbourhood", "node", "load", "coalesce(root, node) component")
-    members = checkpoint(members)
-    large = members.groupBy("component").agg(F.expr("sum(load) > 1 AS is_large"))
-    members = members.join(checkpoint(large), "component")
-    members = checkpoint(members.selectExpr("*", "IF(is_large, component, -1) AS share"))
-    shares = members.groupBy("neighbourhood", "share").agg(F.expr("ceil(sum(load)) AS n_own"))
-    shares = shares.selectExpr(
-        "*",
-        "sum(n_own) OVER (PARTITION BY neighbourhood ORDER BY share) - n_own AS first_own",
-        "sum(n_own) OVER (PARTITION BY neighbourhood) AS n_blocks",
-    )
-    is_settled = "is_large AND other BETWEEN first_own AND first_own + n_own - 1"
-    others = f"filter(sequence(0, n_blocks - 1), other -> NOT ({is_settled}))"
-    tiles = f"transform({others}, other -> least(block, other) * n_blocks + greatest(block, other))"
-    return (
-        members.join(checkpoint(shares), ["neighbourhood", "share"])
-        .selectExpr("*", "first_own + pmod(xxhash64(node), n_own) AS block")
-        .selectExpr("node", "component", "block", f"{tiles} AS tiles")
-    )

@@ -10,7 +10,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from clustermill.llm.components import star_edges
+from clustermill.llm.components import contracted, star_edges
+
+SUMMARY = """n_shingles bigint, digest binary, sketch array<bigint>, overlap int,
+    signature array<bigint>"""
 
 _SIGNATURE_BITS = 512
 _PADDING = np.iinfo(np.int64).max
@@ -56,7 +59,7 @@ class Sketcher:
     """Hashes texts and compares the results, for one ``Similarity``."""
 
     def __init__(self, similarity: Similarity):
-        self._words, self._k = similarity.shingle_words, similarity.sketch_size
+        self._words, self.sketch_size = similarity.shingle_words, similarity.sketch_size
         self._shared, self._of = similarity.ratio.as_integer_ratio()
         self._slack = similarity.slack
 
@@ -69,23 +72,23 @@ class Sketcher:
         hashes = np.sort(_mix(hashes).view(np.int64))
         return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
 
-    def summary(self, text: bytes) -> tuple[int, bytes, np.ndarray, int, bytes]:
-        """A text's set size, set digest, sketch, ``overlap`` and ``signature``.
+    def summary(self, text: bytes) -> tuple[int, bytes, np.ndarray, int, np.ndarray]:
+        """A text's ``SUMMARY``: its set size, set digest, sketch, ``overlap`` and ``signature``.
 
         ``overlap`` is the number of values that the sketch shares with any linked one, at least.
         Each value flips one bit of ``signature``, so two sketches differ in at least as many values
         as their signatures do in bits.
         """
         shingles = self.shingles(text)
-        sketch = shingles[: self._k]
-        if len(shingles) * self._of <= self._k * self._shared:
+        sketch = shingles[: self.sketch_size]
+        if len(shingles) * self._of <= self.sketch_size * self._shared:
             # Even the union with a linked set fits into a sketch, so nothing is left to chance.
             overlap = -(-len(shingles) * self._shared // self._of)
         else:
             overlap = max(len(sketch) - self._slack, 1)
         flips = np.bincount(sketch % _SIGNATURE_BITS, minlength=_SIGNATURE_BITS)
         digest = xxhash.xxh3_128_digest(shingles.tobytes())
-        return len(shingles), digest, sketch, overlap, np.packbits(flips % 2).tobytes()
+        return len(shingles), digest, sketch, overlap, np.packbits(flips % 2).view(np.int64)
 
     def candidate_edges(self, lists: pa.Table) -> pa.Table:
         """Edges that connect every two members of an inverted list that might be linked.
@@ -95,26 +98,27 @@ class Sketcher:
         values, nodes, sizes, overlaps = (
             lists[name].to_numpy() for name in ("value", "node", "n_shingles", "overlap")
         )
-        signatures = np.frombuffer(b"".join(lists["signature"].to_pylist()), np.uint64)
+        signatures = lists["signature"].combine_chunks().flatten().to_numpy().view(np.uint64)
         signatures = signatures.reshape(-1, _SIGNATURE_BITS // 64)
-        lengths = np.minimum(sizes, self._k)
+        lengths = np.minimum(sizes, self.sketch_size)
         edges, smaller = star_edges(nodes[:0], nodes[:0]), np.arange(len(nodes))
         for distance in range(1, len(nodes)):
             smaller = smaller[smaller + distance < len(nodes)]
-            larger = smaller + distance
-            close = values[smaller] == values[larger]
-            close &= self.reaches(sizes[smaller], sizes[larger])
-            smaller, larger = smaller[close], larger[close]
+            close = values[smaller] == values[smaller + distance]
+            smaller = smaller[close & self.reaches(sizes[smaller], sizes[smaller + distance])]
             if not len(smaller):
                 break
-            differing = np.bitwise_count(signatures[smaller] ^ signatures[larger]).sum(axis=1)
-            shared = np.maximum(overlaps[smaller], overlaps[larger])
-            passing = differing <= lengths[smaller] + lengths[larger] - 2 * shared
-            found = pa.table({"node": nodes[smaller[passing]], "root": nodes[larger[passing]]})
-            edges = pa.concat_tables([edges, found])
+            first = smaller[nodes[smaller] != nodes[smaller + distance]]
+            second = first + distance
+            differing = np.bitwise_count(signatures[first] ^ signatures[second]).sum(axis=1)
+            shared = np.maximum(overlaps[first], overlaps[second])
+            passing = differing <= lengths[first] + lengths[second] - 2 * shared
+            if passing.any():
+                found = pa.table({"node": nodes[first[passing]], "root": nodes[second[passing]]})
+                edges = pa.concat_tables([edges, found])
             if edges.num_rows > 4 * len(nodes):
-                edges = star_edges(*(column.to_numpy() for column in edges.columns))
-        return star_edges(*(column.to_numpy() for column in edges.columns))
+                edges = contracted(edges)
+        return contracted(edges)
 
     def verified_edges(self, tile: pa.Table) -> pa.Table:
         """Edges that connect the ``component`` of every two linked sets of a tile.
@@ -124,7 +128,7 @@ class Sketcher:
         """
         tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
         blocks, before = tile["block"].to_numpy(), tile["component"].to_numpy()
-        sets = _NumberedSets(tile["shingles"].combine_chunks(), self._k)
+        sets = _NumberedSets(tile["shingles"].combine_chunks(), self.sketch_size)
 
         def similar(one: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
             return others[self.reaches(shared, sets.sizes[one] + sets.sizes[others] - shared)]

@@ -9,7 +9,8 @@ import pytest
 from clustermill.llm.components import EDGES, connected_components
 from clustermill.llm.documents import WHITESPACE
 from clustermill.llm.near_dedup import TaskLimits, drop_near_duplicates, near_duplicate_groups
-from clustermill.llm.sketches import Similarity
+from clustermill.llm.sketch_lists import candidate_edges
+from clustermill.llm.sketches import SUMMARY, Similarity, Sketcher
 from clustermill.session import small_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, lower, prose, with_clashes
 
@@ -86,6 +87,17 @@ def test_pairs_exactly_at_the_threshold_are_linked(spark):
     assert bag(groups) == bag(brute_force(rows, 1))
 
 
+def test_long_lists_connect_near_copies_but_not_texts_that_just_share_a_vocabulary(spark):
+    rng, sketcher = random.Random(3), Sketcher(Similarity(shingle_words=1))
+    texts = [" ".join(map(str, rng.sample(range(400), 30))) for _ in range(300)]
+    originals = [7] * 40 + list(range(100, 160))
+    texts += [f"{texts[original]} extra{i}" for i, original in enumerate(originals)]
+    summaries = ((node, *sketcher.summary(text.encode())) for node, text in enumerate(texts))
+    nodes = small_table(spark, summaries, f"node bigint, {SUMMARY}")
+    stars = connected_components(candidate_edges(nodes, sketcher, list_length=4))
+    assert bag(stars) == bag(list(enumerate(originals, 300)))
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, "SAID twice, word for word."), (8, LONG_TEXT[20_000:]), (9, "")]
     docs = with_clashes(documents(spark, rows))
