@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustermill.functions.kernels import (
@@ -34,8 +34,10 @@ MAX_BLOCK = 65_536
 # Each cluster takes up room besides its members, so that a block holds at most this many.
 _CLUSTERS_PER_BLOCK = 512
 
-# Members are packed this many to a row before they are copied to their tiles.
+# Members are packed this many to a row before they are copied to their tiles. That takes a shuffle
+# of its own, which pays from about this many copies of each.
 _PACKED_MEMBERS = 1_024
+COPIES_WORTH_PACKING = 7
 
 CELLS_PER_BLOCK = 65_536
 
@@ -46,6 +48,7 @@ _STEP = 384
 _MATRIX_VALUES = 2**20
 
 _SUMS = ("own_sum", "own_size", "other_sum", "other_size", "least_mean")
+_SUMS_SCHEMA = ", ".join(f"{name} double" for name in _SUMS)
 
 
 class _Clusters:
@@ -73,11 +76,11 @@ def sums_to_cells(members: DataFrame, cells: DataFrame, dim: int, metric: str) -
     that are few enough travel to the members. Otherwise slices of the members meet blocks of whole
     clusters, and their sums are added up.
     """
-    keys, schema = ["point_id", "cluster_no", "weight"], ", ".join(f"{s} double" for s in _SUMS)
+    keys = ["point_id", "cluster_no", "weight"]
     if cells.isLocal():
         shared = cells.toArrow()
 
-        @F.arrow_udf(schema)
+        @F.arrow_udf(_SUMS_SCHEMA)
         def sums(cluster_nos: pa.Array, features: pa.Array) -> pa.Array:
             found = _sums_to_block(cluster_nos, features, shared, dim, metric)
             return pa.StructArray.from_arrays(found, _SUMS)
@@ -105,9 +108,9 @@ def sums_to_cells(members: DataFrame, cells: DataFrame, dim: int, metric: str) -
     return (
         sliced.groupBy("slice", "block")
         .cogroup(blocked.groupBy("slice", "block"))
-        .applyInArrow(reduce_tile, f"{members.select(*keys).schema.toDDL()}, {schema}")
+        .applyInArrow(reduce_tile, f"{members.select(*keys).schema.toDDL()}, {_SUMS_SCHEMA}")
         .groupBy(*keys)
-        .agg(*((F.min if name == "least_mean" else F.sum)(name).alias(name) for name in _SUMS))
+        .agg(*_added_up())
         .withColumn("n_clusters", F.lit(n_clusters))
     )
 
@@ -117,40 +120,54 @@ def sums_over_pairs(
 ) -> DataFrame:
     """Exact sums over all pairs within each group of non-null ``by``, which is returned too.
 
-    The pairs are cut into tiles of bounded size, and a task reduces a tile to one row per member
-    and cluster. The work is quadratic in the size of a group, and spread evenly over all tasks.
+    The pairs are cut into tiles of bounded size, and a task reduces a tile to at most three rows
+    per member. The work is quadratic in the size of a group, and spread evenly over all tasks.
     """
     keys = [*by, "point_id", "cluster_no", "weight"]
 
-    def reduce_tile(packed: pa.Table) -> pa.Table:
-        tile = _unpacked(packed.sort_by([("block", "ascending"), ("cluster_no", "ascending")]), dim)
+    def reduce_tile(rows: pa.Table) -> pa.Table:
+        tile = _unpacked(rows.sort_by([("block", "ascending"), ("cluster_no", "ascending")]), dim)
+        divided = tile["cluster_no"].filter(tile["is_divided"]).unique().to_numpy()
         blocks = tile["block"].to_numpy()
         cut = np.searchsorted(blocks, blocks[-1])
         low, high = (tile[:cut], tile[cut:]) if cut else (tile, tile)
         left, right = _Clusters(low, dim), _Clusters(high, dim)
         left_totals, right_totals = _both_ways(left, right, metric)
-        results = [_as_rows(low.select(keys), left_totals, right)]
+        results = list(_partial_sums(low.select(keys), left_totals, right, divided))
         if cut:
-            results.append(_as_rows(high.select(keys), right_totals, left))
+            results += _partial_sums(high.select(keys), right_totals, left, divided)
         return pa.concat_tables(results)
 
-    schema = members.select(*keys).schema.toDDL() + ", other bigint, total double, size double"
-    own, other = "FILTER (WHERE other = cluster_no)", "FILTER (WHERE other != cluster_no)"
+    schema = f"{members.select(*keys).schema.toDDL()}, {_SUMS_SCHEMA}, divided bigint, n_whole int"
     return (
         _tiles(checkpoint(members), by)
         .groupBy("task", *by, "tile")
         .applyInArrow(reduce_tile, schema)
-        .groupBy(*keys, "other")
-        .agg(F.expr("sum(total) AS total"), F.expr("sum(size) AS size"))
+        # One shuffle serves both aggregations.
+        .repartition("point_id")
+        .groupBy(*keys, "divided")
+        .agg(*_added_up(), F.expr("sum(n_whole) AS n_whole"))
+        .withColumn("least_mean", F.expr("coalesce(least_mean, try_divide(other_sum, other_size))"))
         .groupBy(*keys)
-        .agg(
-            F.expr("int(count(*)) AS n_clusters"),
-            F.expr(f"sum(total) {own} AS own_sum"),
-            F.expr(f"sum(size) {own} AS own_size"),
-            F.expr(f"sum(total) {other} AS other_sum"),
-            F.expr(f"sum(size) {other} AS other_size"),
-            F.expr(f"min(total / size) {other} AS least_mean"),
-        )
+        .agg(*_added_up(), F.expr("int(sum(n_whole) + count(divided)) AS n_clusters"))
+    )
+
+
+def _added_up() -> list[Column]:
+    return [(F.min if name == "least_mean" else F.sum)(name).alias(name) for name in _SUMS]
+
+
+def _summed(
+    cluster_nos: np.ndarray, totals: np.ndarray, numbers: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The columns ``_SUMS``, from members' summed distances to the clusters ``numbers``."""
+    own = cluster_nos[:, None] == numbers
+    return (
+        totals.sum(axis=1, where=own),
+        own @ sizes,
+        totals.sum(axis=1, where=~own),
+        ~own @ sizes,
+        (totals / sizes).min(axis=1, where=~own, initial=np.inf),
     )
 
 
@@ -168,22 +185,16 @@ def _sums_to_block(
             squared = squared_distances(targets.features[part], matrix[rows])
             squared += spreads[part, None]
             totals[:, clusters] += in_metric(squared, metric).T @ weights
-        own = cluster_nos[rows].to_numpy()[:, None] == targets.numbers
-        found[:, rows] = (
-            totals.sum(axis=1, where=own),
-            own @ sizes,
-            totals.sum(axis=1, where=~own),
-            ~own @ sizes,
-            (totals / sizes).min(axis=1, where=~own, initial=np.inf),
-        )
+        found[:, rows] = _summed(cluster_nos[rows].to_numpy(), totals, targets.numbers, sizes)
     return list(found)
 
 
 def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Send packed members to every ``tile`` of their ``block``; a tile is a pair of blocks.
+    """Send members to every ``tile`` of their ``block``; a tile is a pair of blocks.
 
     A group's clusters are laid end to end and cut into equal blocks, so a tile holds few clusters
-    and has the same size however large a cluster or a group is.
+    and has the same size however large a cluster or a group is. A cluster ``is_divided`` if such a
+    cut runs through it, which is so for at most two in a block.
     """
     keys, cores = [*by, "cluster_no"], members.sparkSession.sparkContext.defaultParallelism
     for_all_cores = f"least(ceil(n_group / {MIN_BLOCK}), {math.isqrt(8 * cores)})"
@@ -203,31 +214,26 @@ def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     width = len(layout.columns)
     layout = materialize(layout, width)
-    n_rows = layout.selectExpr("coalesce(sum(n_cluster * n_blocks), 0)").first()[0]
-    n_tasks = max(cores, n_rows // ROWS_PER_TASK)
-    place = "(n_through - 1 - pmod(xxhash64(point_id), n_cluster))"
+    n_rows, n_copies = layout.selectExpr("sum(n_cluster)", "sum(n_cluster * n_blocks)").first()
+    n_tasks = max(cores, (n_copies or 0) // ROWS_PER_TASK)
+    place = "n_through - 1 - pmod(xxhash64(point_id), n_cluster)"
+    block_at = "floor(({}) / n_group * n_blocks)".format
+    placed = join_summary(members, layout, keys, width).selectExpr(
+        "*",
+        f"{block_at(place)} AS block",
+        f"{block_at('n_through - n_cluster')} < {block_at('n_through - 1')} AS is_divided",
+        f"({place}) DIV {_PACKED_MEMBERS} AS pack",
+    )
+    if n_rows and n_copies >= COPIES_WORTH_PACKING * n_rows:
+        placed = _packed(placed, [*keys, "n_blocks", "first_task", "is_divided", "block", "pack"])
     low, high = "least(block, partner)", "greatest(block, partner)"
     tile = f"{high} * ({high} + 1) DIV 2 + {low}"
     return (
-        join_summary(members, layout, keys, width)
-        .groupBy(
-            *keys,
-            "n_blocks",
-            "first_task",
-            F.expr(f"floor({place} / n_group * n_blocks) AS block"),
-            F.expr(f"{place} DIV {_PACKED_MEMBERS} AS pack"),
-        )
-        .agg(F.expr("collect_list(struct(point_id, weight, features)) AS members"))
-        .selectExpr(
-            "* EXCEPT (members)",
-            "members.point_id",
-            "members.weight",
-            "flatten(members.features) AS features",
-        )
-        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS partner")
+        placed.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS partner")
         # Tiles are small but slow, so they are dealt out in turn and never merged by their size.
         .selectExpr(
             *members.columns,
+            "is_divided",
             "block",
             f"{tile} AS tile",
             f"int(pmod(first_task + {tile}, {n_tasks})) AS task",
@@ -236,8 +242,16 @@ def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _packed(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group of ``by``, with its members' ids, weights and features as arrays."""
+    packs = members.groupBy(*by).agg(F.expr("collect_list(struct(point_id, weight, features)) m"))
+    return packs.selectExpr(*by, "m.point_id", "m.weight", "flatten(m.features) AS features")
+
+
 def _unpacked(packed: pa.Table, dim: int) -> pa.Table:
-    """The packed rows of ``_tiles`` as one row per member."""
+    """The rows of ``_tiles``, packed or not, as one row per member."""
+    if not pa.types.is_list(packed["point_id"].type):
+        return packed
     flat = {name: pc.list_flatten(packed[name]) for name in ("point_id", "weight")}
     flat["features"] = as_vectors(as_matrix(packed["features"], dim))
     owners = np.repeat(np.arange(len(packed)), pc.list_value_length(packed["point_id"]))
@@ -259,12 +273,26 @@ def _both_ways(left: _Clusters, right: _Clusters, metric: str) -> tuple[np.ndarr
     return left_totals, right_totals
 
 
-def _as_rows(members: pa.Table, totals: np.ndarray, others: _Clusters) -> pa.Table:
-    """One row per member and cluster of the other side."""
-    rows, clusters = np.divmod(np.arange(totals.size), totals.shape[1])
-    return (
-        members.take(rows)
-        .append_column("other", pa.array(others.numbers[clusters], pa.int64()))
-        .append_column("total", pa.array(totals.ravel()))
-        .append_column("size", pa.array(others.sizes[clusters]))
-    )
+def _partial_sums(
+    members: pa.Table, totals: np.ndarray, others: _Clusters, divided: np.ndarray
+) -> Iterator[pa.Table]:
+    """Each member's ``_SUMS`` over all whole clusters of a block, and over each ``divided`` one.
+
+    The mean distance to a divided cluster stays null until all its parts are added up.
+    """
+    cluster_nos, n_rows = members["cluster_no"].to_numpy(), len(members)
+
+    def rows(chosen: np.ndarray, number: int | None) -> pa.Table:
+        sums = _summed(cluster_nos, totals[:, chosen], others.numbers[chosen], others.sizes[chosen])
+        columns = dict(zip([*members.column_names, *_SUMS], [*members.columns, *sums], strict=True))
+        if number is not None:
+            columns["least_mean"] = pa.nulls(n_rows, pa.float64())
+        columns["divided"] = pa.repeat(pa.scalar(number, pa.int64()), n_rows)
+        columns["n_whole"] = np.full(n_rows, chosen.sum() if number is None else 0, np.int32)
+        return pa.table(columns)
+
+    is_whole = ~np.isin(others.numbers, divided)
+    if is_whole.any():
+        yield rows(is_whole, None)
+    for number in others.numbers[~is_whole].tolist():
+        yield rows(others.numbers == number, number)

@@ -96,6 +96,18 @@ def test_scores_are_the_same_when_nothing_is_small_enough_to_share(spark, monkey
         assert_allclose(np.transpose(found), plain.silhouettes(points, clusters, metric))
 
 
+@pytest.mark.parametrize("copies_worth_packing", [1, 1_000])
+def test_tiles_add_up_whole_and_divided_clusters_alike(spark, monkeypatch, copies_worth_packing):
+    clusters = np.repeat(np.arange(24), [1, 9, 30, 1_400, 2, 1, *range(3, 21)])
+    points = np.random.default_rng(5).normal(size=(len(clusters), 3)) + clusters[:, None] / 9
+    monkeypatch.setattr(distance_sums, "MIN_BLOCK", 700)
+    monkeypatch.setattr(distance_sums, "COPIES_WORTH_PACKING", copies_worth_packing)
+    scores = sorted(silhouette_samples(points_table(spark, points, clusters), 3).collect())
+    found = [(row.s_pooled, row.s_nearest) for row in scores]
+    assert_allclose(np.transpose(found), plain.silhouettes(points, clusters))
+    assert {row.n_clusters for row in scores} == {24}
+
+
 def test_linear_silhouettes_never_fall_back_to_pairs(spark, monkeypatch):
     generator = np.random.default_rng(7)
     clusters = np.minimum(generator.integers(0, 9, 1_500), 5)
