@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.session import materialize
+from clustermill.session import checkpoint, materialize
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 50_000
@@ -23,17 +23,22 @@ MAX_SALTED_KEYS = 1_000
 MAX_PARTIAL_RESULTS = 16_384
 
 SALT = "_salt"
+_COUNT = "_n_rows"
 
 _RANKING_SALTS = 256
 
 
 def plan_salts(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """For the hash of each heavy key, the number of salts to spread it over. Reads keys only."""
-    counts = rows.groupBy(F.expr(f"{_key_hash(on)} AS key_hash")).count()
-    heavy = counts.where(f"count > {ROWS_PER_SALT}").orderBy("count", ascending=False)
+    return salts_from_counts(rows.groupBy(*on).agg(F.count("*").alias(_COUNT)), on, _COUNT)
+
+
+def salts_from_counts(groups: DataFrame, on: Sequence[str], count: str) -> dict[int, int]:
+    """``plan_salts`` without a shuffle, from a table that has each key once with its ``count``."""
+    heavy = groups.where(f"{count} > {ROWS_PER_SALT}").selectExpr(_key_hash(on), count)
     return {
-        key_hash: min(MAX_SALTS, count // ROWS_PER_SALT + 1)
-        for key_hash, count in heavy.limit(MAX_SALTED_KEYS).collect()
+        key_hash: min(MAX_SALTS, n_rows // ROWS_PER_SALT + 1)
+        for key_hash, n_rows in heavy.orderBy(F.desc(count)).limit(MAX_SALTED_KEYS).collect()
     }
 
 
@@ -84,6 +89,17 @@ def join_summary(
     return salted_join(rows, summary, on, row_id, how)
 
 
+def with_group_totals(rows: DataFrame, on: Sequence[str], row_id: str, *totals: str) -> DataFrame:
+    """Give each row with a non-null key the ``totals`` of its group, which are SQL aggregates.
+
+    A window would take a whole group into one task. Here the totals are aggregated before the
+    shuffle, and joined back with salts. ``rows`` is read twice, so it should be stored.
+    """
+    groups = checkpoint(rows.groupBy(*on).agg(F.count("*").alias(_COUNT), *map(F.expr, totals)))
+    salts = salts_from_counts(groups, on, _COUNT)
+    return salted_join(rows, groups.drop(_COUNT), on, row_id, salts=salts)
+
+
 def top_per_group(rows: DataFrame, by: str, order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows of each group in ascending ``order``, with their ``place`` from 1.
 

@@ -55,6 +55,16 @@ def test_filters_reach_the_scan_and_sums_are_taken_before_the_shuffle(spark, dat
     assert re.search(r"PushedFilters: .*IsNotNull\(lot_id\)", plan) and "partial_sum" in plan
 
 
+def test_group_totals_reach_the_rows_of_a_heavy_key_in_many_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)
+    with configured(spark, NO_ADAPTING):
+        totalled = skew.with_group_totals(skewed, ["key"], "point_id", "max(point_id) AS last")
+        loads = totalled.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(row["count"] for row in loads.collect()) < 5_000
+    last = "max(point_id) OVER (PARTITION BY key) AS last"
+    assert_same_rows(totalled, skewed.dropna().selectExpr("key", "point_id", last))
+
+
 @pytest.mark.parametrize("job", [scoring.silhouette_samples, scoring.cluster_similarity])
 def test_pairwise_scores_need_no_cross_join(spark, data_dir, explain, job):
     plan = explain(job(spark, data_dir))
