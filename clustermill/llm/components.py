@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clustermill.operators.skew import salted_join
 from clustermill.session import checkpoint
 
 EDGES = "node bigint, root bigint"
@@ -29,7 +30,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while edges.count() > edges_per_task:
         forest = _contract_in_tasks(edges, 2 * edges_per_task)
         parents = checkpoint(forest.groupBy("node").agg(F.expr("min(root) AS up")))
-        hops = checkpoint(forest.join(parents.selectExpr("node AS root", "up"), "root", "left"))
+        of_roots = parents.selectExpr("node AS root", "up")
+        hops = checkpoint(salted_join(forest, of_roots, ["root"], "node", "left"))
         n_edges, n_skips = hops.selectExpr("count(*)", "count(up)").first()
         if not n_skips and n_edges == parents.count():
             return forest

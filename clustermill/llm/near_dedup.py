@@ -11,8 +11,7 @@ length of a list of unrelated documents, where a pair costs one comparison of 51
 documents that consist almost wholly of one another's shingles and still miss the threshold.
 
 A digest, a value or a component may hold a large share of the rows. Such keys are aggregated
-before they are shuffled, and their totals are checkpointed before they are joined back, because
-only then can adaptive execution split the hot partitions of the join.
+before they are shuffled, and salted when their totals are joined back.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ from clustermill.llm.documents import (
 from clustermill.llm.neighbourhoods import verified_components
 from clustermill.llm.sketch_lists import candidate_edges
 from clustermill.llm.sketches import SUMMARY, Similarity, Sketcher
+from clustermill.operators.skew import salted_join, with_group_totals
 from clustermill.session import checkpoint
 
 
@@ -91,10 +91,9 @@ def _members(docs: DataFrame, sketcher: Sketcher, limits: TaskLimits) -> DataFra
     components = nodes.join(links, "node", "left").selectExpr(
         "digest", "first", "coalesce(root, node) AS component"
     )
-    components = checkpoint(components)
-    firsts = checkpoint(components.groupBy("component").agg(F.min("first").alias("first")))
-    labels = components.drop("first").join(firsts, "component").select("digest", "first")
-    return rows.join(labels, "digest", "left").select(
+    labels = with_group_totals(checkpoint(components), ["component"], "digest", "min(first) eldest")
+    labels = labels.selectExpr("digest", "eldest AS first")
+    return salted_join(rows, labels, ["digest"], "doc_key", "left").select(
         "doc_id", "doc_key", "n_shingles", F.coalesce("first", _seniority()).alias("first")
     )
 

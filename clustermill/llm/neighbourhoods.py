@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clustermill.llm.components import EDGES, connected_components
 from clustermill.llm.sketches import Sketcher
+from clustermill.operators.skew import salted_join, with_group_totals
 from clustermill.session import checkpoint
 
 
@@ -67,8 +68,7 @@ def _loners(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal the members of each neighbourhood to ``n_blocks`` blocks with a load of about one."""
     members = members.select("neighbourhood", "node", "load")
-    sizes = checkpoint(members.groupBy("neighbourhood").agg(F.expr("ceil(sum(load)) AS n_blocks")))
-    dealt = members.join(sizes, "neighbourhood")
+    dealt = with_group_totals(members, ["neighbourhood"], "node", "ceil(sum(load)) AS n_blocks")
     return checkpoint(dealt.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block"))
 
 
@@ -80,8 +80,7 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     """
     members = members.selectExpr("neighbourhood", "node", "load", "coalesce(root, node) component")
     members = checkpoint(members)
-    large = members.groupBy("component").agg(F.expr("sum(load) > 1 AS is_large"))
-    members = members.join(checkpoint(large), "component")
+    members = with_group_totals(members, ["component"], "node", "sum(load) > 1 AS is_large")
     members = checkpoint(members.selectExpr("*", "IF(is_large, component, -1) AS share"))
     shares = members.groupBy("neighbourhood", "share").agg(F.expr("ceil(sum(load)) AS n_own"))
     shares = shares.selectExpr(
@@ -93,7 +92,7 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     others = f"filter(sequence(0, n_blocks - 1), other -> NOT ({is_settled}))"
     tiles = f"transform({others}, other -> least(block, other) * n_blocks + greatest(block, other))"
     return (
-        members.join(checkpoint(shares), ["neighbourhood", "share"])
+        salted_join(members, checkpoint(shares), ["neighbourhood", "share"], "node")
         .selectExpr("*", "first_own + pmod(xxhash64(node), n_own) AS block")
         .selectExpr("node", "component", "block", f"{tiles} AS tiles")
     )

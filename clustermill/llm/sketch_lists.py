@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clustermill.llm.components import EDGES
 from clustermill.llm.documents import stored
 from clustermill.llm.sketches import Sketcher
-from clustermill.session import checkpoint
+from clustermill.operators.skew import salted_join, salts_from_counts, with_group_totals
 
 _BITS_FROM_HEAD = """aggregate(
     zip_with(signature, head.signature, (a, b) -> bit_count(a ^ b)), 0, (n, bits) -> n + bits)"""
@@ -51,7 +51,9 @@ def _postings(nodes: DataFrame) -> DataFrame:
     """
     values = nodes.select("node", F.explode("sketch").alias("value"))
     frequencies = values.groupBy("value").agg(F.count("*").alias("frequency"))
-    repeated = values.join(stored(frequencies.where("frequency > 1"), "sketch-values"), "value")
+    frequencies = stored(frequencies.where("frequency > 1"), "sketch-values")
+    salts = salts_from_counts(frequencies, ["value"], "frequency")
+    repeated = salted_join(values, frequencies, ["value"], "node", salts=salts)
     # At most one sketch's worth of values per node.
     ranked = repeated.groupBy("node").agg(
         F.expr("sort_array(collect_list(struct(frequency, value))) AS ranked")
@@ -66,11 +68,9 @@ def _follow_heads(entries: DataFrame, sketch_size: int) -> DataFrame:
 
     Those followers are connected through it, so a large group of near copies costs linear work.
     """
-    heads = entries.groupBy("value").agg(F.expr("min(struct(node, signature)) AS head"))
+    headed = with_group_totals(entries, ["value"], "node", "min(struct(node, signature)) AS head")
     resembles = f"{_BITS_FROM_HEAD} <= 2 * (least(n_shingles, {sketch_size}) - overlap)"
-    return entries.join(checkpoint(heads), "value").selectExpr(
-        "* EXCEPT (head)", f"IF({resembles}, head.node, NULL) AS root"
-    )
+    return headed.selectExpr("* EXCEPT (head)", f"IF({resembles}, head.node, NULL) AS root")
 
 
 def _as_tiles(entries: DataFrame, block_length: int) -> DataFrame:
@@ -79,13 +79,12 @@ def _as_tiles(entries: DataFrame, block_length: int) -> DataFrame:
     Followers stand for their root and have blocks of their own, which need not meet one another.
     A head follows itself, so every other block lies in at least one tile.
     """
-    sizes = entries.groupBy("value").agg(
-        F.expr(f"ceil(count_if(root IS NULL) / {block_length}) AS n_open"),
-        F.expr(f"ceil(count(root) / {block_length}) AS n_settled"),
-    )
+    n_open = f"ceil(count_if(root IS NULL) / {block_length}) AS n_open"
+    n_settled = f"ceil(count(root) / {block_length}) AS n_settled"
     draw = "xxhash64(node)"
     return (
-        entries.join(checkpoint(sizes.where("n_open > 0")), "value")
+        with_group_totals(entries, ["value"], "node", n_open, n_settled)
+        .where("n_open > 0")
         .selectExpr(
             "*",
             f"IF(root IS NULL, pmod({draw}, n_open), n_open + pmod({draw}, n_settled)) AS block",

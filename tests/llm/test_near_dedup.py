@@ -11,6 +11,7 @@ from clustermill.llm.documents import WHITESPACE
 from clustermill.llm.near_dedup import TaskLimits, drop_near_duplicates, near_duplicate_groups
 from clustermill.llm.sketch_lists import candidate_edges
 from clustermill.llm.sketches import SUMMARY, Similarity, Sketcher
+from clustermill.operators import skew
 from clustermill.session import small_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, lower, prose, with_clashes
 
@@ -71,7 +72,8 @@ def tangled_corpus(size):
 @pytest.mark.parametrize(
     "size, limits", [(2, TaskLimits()), (5, TaskLimits()), (2, TINY_TASKS), (5, TINY_TASKS)]
 )
-def test_groups_are_exact_however_the_work_is_cut(spark, size, limits):
+def test_groups_are_exact_however_the_work_is_cut(spark, monkeypatch, size, limits):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", limits.list_length)
     rows = tangled_corpus(size)
     groups = near_duplicate_groups(documents(spark, rows), Similarity(size), limits)
     assert bag(groups) == bag(brute_force(rows, size))
@@ -112,7 +114,8 @@ def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-def test_components_of_a_long_chain_a_star_and_loops_across_many_tasks(spark):
+def test_components_of_a_long_chain_a_star_and_loops_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     rng = random.Random(0)
     chain = rng.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(400, 600)), (700, 700)]
