@@ -14,8 +14,16 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 # The split that a byte-level pre-tokenizer makes when its ``use_regex`` is set.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The usual split of vocabularies with word ends. No word of it holds any white space.
+_SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+# A character class, as those two patterns write them.
+_CLASS = re.compile(r"\[[^]]+\]|\\p\{\w+\}|\\[sS]")
+
 # Latin letters and general punctuation are the same in every Unicode version since 6.3.
-_BEYOND_LATIN = re.compile("[^\x00-\u017f\u2000-\u206f]")
+_LATIN = "".join(map(chr, (*range(0x180), *range(0x2000, 0x2070))))
+_BEYOND_LATIN = re.compile(f"[^{re.escape(_LATIN)}]")
 
 
 class WordSplitter:
@@ -27,8 +35,9 @@ class WordSplitter:
 
     def __init__(self, spec: dict):
         pattern = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))
-        self._normalizers = [_normalizer(s) for s in _steps(spec["normalizer"], "normalizers")]
-        self._words = regex.compile(pattern)
+        steps = _steps_that_matter(_steps(spec["normalizer"], "normalizers"), pattern)
+        self._normalizers = [_normalizer(step) for step in steps]
+        self._words = _compile_for_latin(pattern)
         without_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         library = Tokenizer.from_str(json.dumps(spec | without_model))
         self._any_script_normalizer = library.normalizer
@@ -36,13 +45,20 @@ class WordSplitter:
 
     def split(self, text: str) -> list[str]:
         """The normalised words of ``text``."""
-        if _BEYOND_LATIN.search(text):
-            if self._any_script_normalizer is not None:
-                text = self._any_script_normalizer.normalize_str(text)
-            return [word for word, _ in self._any_script_words.pre_tokenize_str(text)]
-        for normalize in self._normalizers:
-            text = normalize(text)
-        return self._words.findall(text)
+        if _is_latin(text):
+            normalized = text
+            for normalize in self._normalizers:
+                normalized = normalize(normalized)
+            # Normalising can bring in combining marks, as the lower case of U+0130 does.
+            if _is_latin(normalized):
+                return self._words.findall(normalized)
+        if self._any_script_normalizer is not None:
+            text = self._any_script_normalizer.normalize_str(text)
+        return [word for word, _ in self._any_script_words.pre_tokenize_str(text)]
+
+
+def _is_latin(text: str) -> bool:
+    return text.isascii() or not _BEYOND_LATIN.search(text)
 
 
 def _steps(step: dict | None, children: str) -> list[dict]:
@@ -51,6 +67,24 @@ def _steps(step: dict | None, children: str) -> list[dict]:
     return step[children] if step["type"] == "Sequence" else [step]
 
 
+def _steps_that_matter(normalizers: list[dict], pattern: str) -> list[dict]:
+    """Leave out the squeezing of white space if neither a word nor another step can tell."""
+    others = [step for step in normalizers if step != _SQUEEZE_SPACES]
+    is_idle = pattern == _SPACELESS_WORDS and all(step["type"] != "Replace" for step in others)
+    return others if is_idle else normalizers
+
+
+def _compile_for_latin(pattern: str) -> re.Pattern | regex.Pattern:
+    """With their classes spelled out, the usual patterns run on Python's faster engine."""
+    if pattern not in (_BYTE_LEVEL_WORDS, _SPACELESS_WORDS):
+        return regex.compile(pattern)
+
+    def spelled_out(found: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(found[0], _LATIN)))}]"
+
+    return re.compile(_CLASS.sub(spelled_out, pattern))
+
+
 def _normalizer(step: dict) -> Callable[[str], str]:
     match step:
         case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:

@@ -81,6 +81,21 @@ def test_every_character_of_the_fast_path_is_split_alike(both):
         assert ours.encoder.encode(text) == packed_ids(library, text), hex(code)
 
 
+@pytest.mark.parametrize("change", ["split", "normalizer"])
+def test_white_space_is_squeezed_wherever_that_shows(tokenizer_dir, tmp_path, change):
+    spec = json.loads((tokenizer_dir / "word_bpe_49k.json").read_text())
+    if change == "split":
+        spec["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\p{L}+|\P{L}+"}
+    else:
+        underline = {"type": "Replace", "pattern": {"Regex": " "}, "content": "_"}
+        spec["normalizer"]["normalizers"].append(underline)
+    path = tmp_path / "changed.json"
+    path.write_text(json.dumps(spec))
+    ours, library = bpe.BpeTokenizer(path), Tokenizer.from_file(str(path))
+    text = "Far \t apart,\n\nand\xa0close"
+    assert ours.encoder.encode(text) == packed_ids(library, text)
+
+
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, both):
     ours, library = both
     rows = [*ODD_ROWS, *enumerate(TRICKY_TEXTS)]
