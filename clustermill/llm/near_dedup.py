@@ -6,9 +6,10 @@
 3. The full sets of the remaining nodes go to their neighbourhoods, in tiles of bounded size. There
    the sketch of the union filters each pair, and the exact Jaccard index decides it.
 
-Work is linear in the size of a group of duplicates. It is quadratic, and spread evenly, in the
-length of a list of unrelated documents, where a pair costs one comparison of 512 bits, and among
-documents that consist almost wholly of one another's shingles and still miss the threshold.
+Work is linear in the size of a group of duplicates. It is quadratic, and spread evenly, among
+documents that have little but frequent shingles and share two of the rarest, where a pair costs one
+comparison of 512 bits, and among those that consist almost wholly of one another's shingles and
+still miss the threshold.
 
 A digest, a value or a component may hold a large share of the rows. Such keys are aggregated
 before they are shuffled, and salted when their totals are joined back.

@@ -1,6 +1,7 @@
 """Finding the shingle sets that might be near duplicates, through inverted lists of sketch values.
 
 Only each sketch's rarest values are listed, just enough for any linked pair to meet in a list.
+Frequent values are listed two at a time, which keeps unrelated documents apart in a large corpus.
 Members of a list are compared by their signatures inside a task, and what leaves the task is a
 forest over the pairs that pass, never the pairs themselves.
 """
@@ -19,6 +20,13 @@ from clustermill.llm.documents import stored
 from clustermill.llm.sketches import Sketcher
 from clustermill.operators.skew import salted_join, salts_from_counts, with_group_totals
 
+# Frequent values are paired only within this many bins. Of one value more, two must share a bin.
+_BINS = 16
+
+_PAIRS_IN_BINS = f"""flatten(transform(paired, (second, n_before) -> transform(
+    filter(slice(paired, 1, n_before), one -> (one.value ^ second.value) % {_BINS} = 0),
+    one -> struct(one.frequency AS frequency, xxhash64(one.value, second.value) AS value))))"""
+
 _BITS_FROM_HEAD = """aggregate(
     zip_with(signature, head.signature, (a, b) -> bit_count(a ^ b)), 0, (n, bits) -> n + bits)"""
 
@@ -26,9 +34,10 @@ _BITS_FROM_HEAD = """aggregate(
 def candidate_edges(nodes: DataFrame, sketcher: Sketcher, list_length: int) -> DataFrame:
     """Edges that connect all ``nodes``, or numbered set summaries, that might be linked.
 
-    The list of a value that more than ``list_length`` sketches hold is cut into tiles.
+    A value is frequent if more than ``list_length`` sketches hold it. The lists that such values
+    make may be of any length, and are cut into tiles.
     """
-    postings = stored(_postings(nodes), "sketch-lists")
+    postings = stored(inverted_lists(nodes, list_length), "sketch-lists")
     short = postings.where(F.col("frequency") <= list_length).drop("frequency")
     long = postings.where(F.col("frequency") > list_length).drop("frequency")
     long = stored(_follow_heads(long, sketcher.sketch_size), "long-lists")
@@ -43,11 +52,33 @@ def candidate_edges(nodes: DataFrame, sketcher: Sketcher, list_length: int) -> D
     return ordered.mapInArrow(filter_lists, EDGES).unionByName(followers)
 
 
-def _postings(nodes: DataFrame) -> DataFrame:
-    """The entries of the inverted lists, each with the number of sketches that hold its value.
+def inverted_lists(nodes: DataFrame, list_length: int) -> DataFrame:
+    """Entries such that two sketches meet in a list if each shares its ``overlap`` with the other.
+
+    ``value`` names the list, and ``frequency`` bounds its length.
+
+    The rarest of the shared values is left even without the ``overlap - 1`` commonest of each
+    sketch. If it is frequent, all shared values are. With as many more values as there are bins,
+    both sketches then hold two shared ones of the same bin, and meet in the list of that pair.
+    Sketches whose overlap is too small for this also list their frequent values one by one.
+    """
+    rarest = "slice(ranked, 1, greatest(size(ranked) - overlap + 1, 0))"
+    singles = f"filter({rarest}, one -> one.frequency <= {list_length} OR overlap <= {_BINS})"
+    spare = f"size(frequent) - greatest(overlap, {_BINS + 1})"
+    paired = f"slice(frequent, 1, IF({spare} < 0, 0, {spare} + {_BINS + 1}))"
+    entries = f"inline(concat({singles}, {_PAIRS_IN_BINS}))"
+    return (
+        nodes.join(_ranked_values(nodes), "node")
+        .withColumn("frequent", F.expr(f"filter(ranked, one -> one.frequency > {list_length})"))
+        .withColumn("paired", F.expr(paired))
+        .selectExpr("node", "n_shingles", "overlap", "signature", entries)
+    )
+
+
+def _ranked_values(nodes: DataFrame) -> DataFrame:
+    """Each node's values with the number of sketches that hold them, ``ranked`` rarest first.
 
-    Two sketches that share ``overlap`` values share one even without the ``overlap - 1`` commonest
-    of each. A value that only one sketch holds is the rarest of all, but needs no list.
+    A value that only one sketch holds is the rarest of all, but needs no list and is left out.
     """
     values = nodes.select("node", F.explode("sketch").alias("value"))
     frequencies = values.groupBy("value").agg(F.count("*").alias("frequency"))
@@ -55,22 +86,21 @@ def _postings(nodes: DataFrame) -> DataFrame:
     salts = salts_from_counts(frequencies, ["value"], "frequency")
     repeated = salted_join(values, frequencies, ["value"], "node", salts=salts)
     # At most one sketch's worth of values per node.
-    ranked = repeated.groupBy("node").agg(
+    return repeated.groupBy("node").agg(
         F.expr("sort_array(collect_list(struct(frequency, value))) AS ranked")
     )
-    rarest = "inline(slice(ranked, 1, greatest(size(ranked) - overlap + 1, 0)))"
-    listed = nodes.join(ranked, "node")
-    return listed.selectExpr("node", "n_shingles", "overlap", "signature", rarest)
 
 
 def _follow_heads(entries: DataFrame, sketch_size: int) -> DataFrame:
     """Add ``root``: the first node of the list for members that resemble it, and else null.
 
     Those followers are connected through it, so a large group of near copies costs linear work.
+    A list of one member has nothing to compare, and ends here.
     """
-    headed = with_group_totals(entries, ["value"], "node", "min(struct(node, signature)) AS head")
+    totals = "min(struct(node, signature)) AS head", "count(*) AS length"
+    headed = with_group_totals(entries, ["value"], "node", *totals).where("length > 1")
     resembles = f"{_BITS_FROM_HEAD} <= 2 * (least(n_shingles, {sketch_size}) - overlap)"
-    return headed.selectExpr("* EXCEPT (head)", f"IF({resembles}, head.node, NULL) AS root")
+    return headed.selectExpr("* EXCEPT (head, length)", f"IF({resembles}, head.node, NULL) AS root")
 
 
 def _as_tiles(entries: DataFrame, block_length: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from clustermill.llm.components import EDGES, connected_components
 from clustermill.llm.documents import WHITESPACE
 from clustermill.llm.near_dedup import TaskLimits, drop_near_duplicates, near_duplicate_groups
-from clustermill.llm.sketch_lists import candidate_edges
+from clustermill.llm.sketch_lists import candidate_edges, inverted_lists
 from clustermill.llm.sketches import SUMMARY, Similarity, Sketcher
 from clustermill.operators import skew
 from clustermill.session import small_table
@@ -100,6 +100,39 @@ def test_long_lists_connect_near_copies_but_not_texts_that_just_share_a_vocabula
     assert bag(stars) == bag(list(enumerate(originals, 300)))
 
 
+def listed_pairs(spark, sketches, overlaps, list_length):
+    """The pairs of nodes that meet, once for each list that they share."""
+    rows = (
+        (node, len(sketch), b"", sketch, overlap, [0] * 8)
+        for node, (sketch, overlap) in enumerate(zip(sketches, overlaps, strict=True))
+    )
+    entries = inverted_lists(small_table(spark, rows, f"node bigint, {SUMMARY}"), list_length)
+    lists = entries.select("value", "node").toPandas().groupby("value")["node"].agg(sorted)
+    return [pair for members in lists for pair in combinations(members, 2)]
+
+
+@pytest.mark.parametrize("list_length", [1, 2])
+def test_sketches_meet_even_if_they_share_only_their_commonest_values(spark, list_length):
+    sketches, overlaps = [], []
+    for n_shared in range(1, 50):
+        # Consecutive values fill the bins evenly, so that as few as possible are paired.
+        first = 1_000 * (n_shared - 25)
+        shared = range(first, first + n_shared)
+        left, right = (range(first + gap, first + gap + 15) for gap in (100, 200))
+        # The third sketch gives the values that the first two do not share a list.
+        sketches += [[*shared, *left], [*shared, *right], [*shared, *left, *right]]
+        overlaps += [n_shared, max(n_shared - 1, 1), n_shared + 30]
+    met = set(listed_pairs(spark, sketches, overlaps, list_length))
+    assert met >= {(node, node + 1) for node in range(0, len(sketches), 3)}
+
+
+def test_pairing_frequent_values_keeps_unrelated_sketches_apart(spark):
+    rng = random.Random(8)
+    sketches = [rng.sample(range(-2_000, 2_000), 64) for _ in range(1_500)]
+    paired, single = (listed_pairs(spark, sketches, [32] * 1_500, limit) for limit in (1, 1_500))
+    assert 20 * len(paired) < len(single)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, "SAID twice, word for word."), (8, LONG_TEXT[20_000:]), (9, "")]
     docs = with_clashes(documents(spark, rows))
