@@ -20,6 +20,10 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._files.makeQualified(self._hadoop_path(self.path)).depth()
 
+    def location(self) -> str:
+        """Where the existing folder really lies, past the default file system and any mounts."""
+        return self._files.resolvePath(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._child(name))
