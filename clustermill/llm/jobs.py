@@ -1,6 +1,6 @@
-"""Ready-made jobs over a folder that holds ``documents``, ``benchmark`` and ``labels`` tables.
+"""Ready-made jobs over a folder of corpus tables, such as ``documents``, ``pages`` and ``labels``.
 
-Each applies one operator to all documents and reports one row per document. Bulky outputs are
+Each applies one operator to a whole table and reports on every row of it. Bulky outputs are
 reduced to SHA-256 digests, so that two runs or two systems can be compared row by row.
 """
 
@@ -21,9 +21,13 @@ from clustermill.llm.licenses import scan_licenses
 from clustermill.llm.line_dedup import dedup_lines
 from clustermill.llm.near_dedup import near_duplicate_groups
 from clustermill.llm.secret_scan import GENERIC_RULES, scan_secrets
+from clustermill.llm.sharded_lloyd import cluster_embeddings
 from clustermill.llm.sharding import assign_shards, shard_of
 from clustermill.llm.sketches import Similarity
 from clustermill.llm.toxicity import fit_toxicity_model, score_toxicity
+from clustermill.llm.warc import archive_pages, archived_pages
+from clustermill.operators.skew import join_summary
+from clustermill.session import materialize, scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -142,6 +146,32 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def archive_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages in the new folder ``output``, and list what reading it back finds."""
+    folder = output or scratch_folder(spark, "archives")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return archived_pages(spark, folder)
+
+
+def embedding_cluster_report(
+    spark: SparkSession, data_dir: str, k: int = 40, rounds: int = 5, seed: int = 2
+) -> DataFrame:
+    """Cluster the embeddings exactly, and give each its distance and its cluster's totals."""
+    fit = cluster_embeddings(read_table(spark, data_dir, "embeddings"), 64, k, rounds, seed)
+    digest = "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"
+    clusters = fit.clusters().selectExpr("cluster", "inertia AS cluster_inertia", digest)
+    clusters = materialize(clusters, values_per_row=10)
+    (inertia,) = fit.assignments.selectExpr("try_sum(distance)").first()
+    return join_summary(fit.assignments, clusters, ["cluster"], 10, row_id="vec_id").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        F.lit(inertia).cast("bigint").alias("inertia"),
+        "centroid_sha256",
+    )
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of a row's id puts it into this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

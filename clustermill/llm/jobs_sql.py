@@ -1,4 +1,4 @@
-"""The results of some corpus jobs, stated in DuckDB SQL for tables whose ``doc_id`` is unique."""
+"""The results of some corpus jobs, stated in DuckDB SQL for tables whose ids are unique."""
 
 _LOWERED = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -66,3 +66,49 @@ SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(reached) AS component
     doc_id = min(reached) AS kept
 FROM sets JOIN reachable USING (doc_id) GROUP BY doc_id
 """
+
+ARCHIVED_PAGES = """
+WITH hashed AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages)
+SELECT page_id, payload_bytes,
+    array_to_string(list_transform(range(1, 160, 5),
+        lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1]), '')
+        AS payload_digest,
+    IF(page_id = original, 'response', 'revisit') AS record_type,
+    nullif(original, page_id) AS refers_to
+FROM hashed
+"""
+
+_NEAREST = """
+assigned{0} AS MATERIALIZED (
+    SELECT vec_id, v, cluster,
+        list_sum(list_transform(v, lambda x, i: (x - c[i]) * (x - c[i])))::BIGINT AS distance
+    FROM kept, centroids{0}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)""".format
+
+_MOVED = """
+centroids{1} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean, c) AS c FROM centroids{0} LEFT JOIN (
+        SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY i) AS mean
+        FROM (
+            SELECT cluster, i, sum(v[i]) AS total, count(*) AS n
+            FROM assigned{0}, range(1, 65) AS positions(i) GROUP BY cluster, i)
+        GROUP BY cluster) USING (cluster))""".format
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS MATERIALIZED (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS v
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+centroids0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster, v AS c
+    FROM kept QUALIFY cluster < 40),
+{",".join(f"{_NEAREST(no)},{_MOVED(no, no + 1)}" for no in range(5))},{_NEAREST(5)}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(c, ',')) AS centroid_sha256
+FROM assigned5 JOIN centroids5 USING (cluster)
+"""
