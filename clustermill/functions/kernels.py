@@ -56,6 +56,16 @@ def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
+def paired_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared distance of each row from the same row of ``others``, summed as in SQL."""
+    return sum(np.square(vectors - others).T)
+
+
+def rounding(dim: int) -> float:
+    """A bound on the error of a distance from a matrix product, as a share of the squared norms."""
+    return 8 * (dim + 2) * _EPSILON
+
+
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared distances from each vector (rows) to each of ``others`` (columns).
 
@@ -84,13 +94,12 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     k, dim = centroids.shape
     numbers = np.arange(k, dtype=np.min_scalar_type(k))[:, None]
     half_norms = squared_norms(centroids)[:, None] / 2
-    rounding = 8 * (dim + 2) * _EPSILON
     positions = np.empty(len(vectors), dtype=np.int32)
     for rows in slices(len(vectors), max(1, _MATRIX_VALUES // k)):
         part = vectors[rows]
         closeness = centroids @ part.T
         closeness -= half_norms
-        cutoff = closeness.max(axis=0) - rounding * (squared_norms(part) + half_norms.max())
+        cutoff = closeness.max(axis=0) - rounding(dim) * (squared_norms(part) + half_norms.max())
         contends = (closeness >= cutoff).view(np.uint8)
         winners = (contends * numbers).max(axis=0)
         unclear = np.flatnonzero(contends.sum(axis=0, dtype=numbers.dtype) != 1)

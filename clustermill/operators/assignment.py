@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustermill.functions import kernels, vectors
+from clustermill.functions.pruning import ZonedVectors
 from clustermill.operators.scaling import Bounds, scaled_value
 
 UNASSIGNED = -1
@@ -18,6 +20,9 @@ UNASSIGNED = -1
 # Centroids times features up to which spelled-out SQL beats sending the vectors to Python.
 MAX_UNROLLED_TERMS = 144
 
+# From about this many centroids, searching them by zones beats one product with all of them.
+MIN_ZONED_CENTROIDS = 1_024
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -56,12 +61,28 @@ class Model:
         """Convert vectors from original units to the model's."""
         return self.bounds.scale(matrix) if self.bounds else matrix
 
+    def nearest(self, scaled: np.ndarray) -> np.ndarray:
+        """The nearest centroid of each vector in the model's units; the lowest wins a tie."""
+        if self._zoned is None:
+            return kernels.nearest(scaled, self.centroids)
+        return self._zoned.nearest(scaled)
+
+    @cached_property
+    def _zoned(self) -> ZonedVectors | None:
+        return ZonedVectors(self.centroids) if self.k >= MIN_ZONED_CENTROIDS else None
+
+    def __getstate__(self) -> dict:
+        # The zones are made once, before the model is sent, and not again in every task.
+        return vars(self) | {"_zoned": self._zoned}
+
 
 def assign(points: DataFrame, model: Model) -> DataFrame:
     """Add the nearest centroid's ``cluster_no`` (ties: lowest), ``sq_distance`` and ``distance``.
 
-    Small models run as generated JVM code, and large ones as matrix products over Arrow batches.
-    Both pick the same centroid. The columns of an earlier assignment are replaced.
+    Small models run as generated JVM code, larger ones as matrix products over Arrow batches, and
+    the largest skip most centroids by the triangle inequality. All pick the same centroid. The
+    columns of an earlier assignment are replaced. For centroids that may not fit in memory, see
+    ``search.assign_to_table``.
     """
     points = points.drop("cluster_no", "sq_distance", "distance")
     if model.k == 0:
@@ -111,7 +132,7 @@ def assign_many(points: DataFrame, models: Sequence[Model]) -> DataFrame:
     @F.arrow_udf("array<int>")
     def clusters(features: pa.Array) -> pa.Array:
         matrix = kernels.as_matrix(features, models[0].dim)
-        found = [kernels.nearest(model.scale(matrix), model.centroids) for model in models]
+        found = [model.nearest(model.scale(matrix)) for model in models]
         return kernels.as_vectors(np.column_stack(found))
 
     return points.withColumn("clusters", clusters("features"))
@@ -208,7 +229,7 @@ def _assign_in_batches(points: DataFrame, model: Model) -> DataFrame:
     @F.arrow_udf("cluster_no int, sq_distance double")
     def nearest(features: pa.Array) -> pa.Array:
         matrix = model.scale(kernels.as_matrix(features, model.dim))
-        positions = kernels.nearest(matrix, model.centroids)
+        positions = model.nearest(matrix)
         squared = kernels.squared_norms(matrix - model.centroids[positions])
         return pa.StructArray.from_arrays([positions, squared], ["cluster_no", "sq_distance"])
 

@@ -101,8 +101,11 @@ class PointBatches:
 
     def sum(self, measure: Callable[[Batch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
         """The sum over all batches of a matrix of the given shape."""
+        return self.add_up(self.partial_sums(measure), shape)
+
+    def add_up(self, partials: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+        """The matrix of the given shape that some ``partial_sums`` add up to."""
         n_rows, width = shape
-        partials = self.partial_sums(measure)
         if not self.can_collect(n_rows * width):
             merged = F.expr(vectors.aggregate_each("sum", "sums", width) + " AS sums")
             partials = partials.groupBy("row_no").agg(merged)
@@ -168,7 +171,19 @@ def _records_from_rows(rows: pa.RecordBatch, dim: int) -> np.ndarray:
 
 
 def _records_from_packed(rows: pa.RecordBatch, dim: int) -> np.ndarray:
-    packed, record_type = rows["packed"], _record_type(dim)
+    return unpack_records(rows["packed"], _record_type(dim))
+
+
+def pack_records(records: np.ndarray) -> pa.Array:
+    """A structured array as binary values of a few records each, which are cheap to cache."""
+    step = max(1, _PACKED_BYTES // records.itemsize) * records.itemsize
+    offsets = np.append(np.arange(0, records.nbytes, step), records.nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpack_records(packed: pa.Array, record_type: np.dtype) -> np.ndarray:
+    """View some values of ``pack_records`` as one structured array."""
     _, offsets, data = packed.buffers()
     offset_type = np.int64 if pa.types.is_large_binary(packed.type) else np.int32
     start = np.frombuffer(offsets, offset_type, packed.offset + 1)[-1]

@@ -15,6 +15,7 @@ from clustermill.operators.assignment import Model, assign
 from clustermill.operators.batches import Batch, CachedPoints
 from clustermill.operators.lloyd import Fit, StopRule, converge, converge_batch
 from clustermill.operators.points import infer_dim, valid_points
+from clustermill.operators.pruned_lloyd import converge_pruned
 from clustermill.operators.sampling import with_positive
 from clustermill.operators.seeding import (
     PLUSPLUS,
@@ -31,6 +32,9 @@ logger = logging.getLogger(__name__)
 # Costs that agree this closely differ only by the order in which they were summed.
 COST_TIE = 1e-9
 
+# From about this many centroids, bounds spare a round more than it costs to keep them.
+MIN_PRUNED_CENTROIDS = 512
+
 
 def kmeans(
     rows: DataFrame,
@@ -74,7 +78,7 @@ def kmeans(
         starts = portable_starts(valid_points(rows, dim), k, seed).collect()
         start = Model.of([row.features for row in starts], bounds)
         fit = Fit(start, metric, stop, [row.point_id for row in starts], points.n_skipped)
-        return converge(points, [fit])[0]
+        return _converge(points, [fit])[0]
 
 
 def fit_draws(
@@ -85,7 +89,7 @@ def fit_draws(
     for draw in draw_starts(points, draws):
         start = draw.model(points.dim)
         fits.append(Fit(start, draw.metric, stop, draw.point_ids, points.n_skipped, draw.seconds))
-    return converge(points, fits)
+    return _converge(points, fits)
 
 
 def kmeans_from(
@@ -118,14 +122,14 @@ def kmeans_from_each(
             name: Fit(Model.of(centroids, bounds), metric, stop, n_skipped=points.n_skipped)
             for name, centroids in centroid_sets.items()
         }
-        converge(points, list(fits.values()))
+        _converge(points, list(fits.values()))
     return fits
 
 
 def weighted_kmeans(rows: DataFrame, weight: str, start: Model, stop: StopRule = StopRule()) -> Fit:
     """Fit with weighted means and cost. Rows without a finite, positive weight are left out."""
     with CachedPoints(with_positive(rows, weight), start.dim, weight) as points:
-        return converge(points, [Fit(start, stop=stop, n_skipped=points.n_skipped)])[0]
+        return _converge(points, [Fit(start, stop=stop, n_skipped=points.n_skipped)])[0]
 
 
 def refine_best_restart(
@@ -161,15 +165,20 @@ def cheapest(fits: Mapping[str, Fit]) -> str:
     return min(name for name, fit in fits.items() if fit.cost <= lowest * (1 + COST_TIE))
 
 
+def start_number(start_ids: Sequence[int]) -> str:
+    """SQL for the position of a row's ``point_id`` among the starts, or null if it is none."""
+    starts = f"CAST({vectors.array(f'{id_}L' for id_ in start_ids)} AS array<bigint>)"
+    return f"int(nullif(array_position({starts}, point_id), 0)) - 1"
+
+
 def fit_assignments(points: DataFrame, fit: Fit) -> DataFrame:
     """``assign`` for a fit, plus its ``rounds`` and ``total_cost``.
 
     ``start_no`` is the cluster that a point was drawn to start, and null for all other points.
     """
-    start_ids = f"CAST({vectors.array(f'{id_}L' for id_ in fit.start_ids)} AS array<bigint>)"
     return assign(points, fit.model).selectExpr(
         "*",
-        f"int(nullif(array_position({start_ids}, point_id), 0)) - 1 AS start_no",
+        f"{start_number(fit.start_ids)} AS start_no",
         f"{fit.rounds} AS rounds",
         f"{vectors.number(fit.cost)} AS total_cost",
     )
@@ -187,3 +196,11 @@ def fit_centroids(spark: SparkSession, fit: Fit, original_units: bool = False) -
         """cluster_no int, centroid array<double>, n_points bigint, total_weight double,
         cluster_cost double, rounds int, total_cost double, total_points bigint""",
     )
+
+
+def _converge(points: CachedPoints, fits: Sequence[Fit]) -> Sequence[Fit]:
+    """Fits of many centroids run one by one with bounds, and all others in shared passes."""
+    for fit in fits:
+        if fit.start.k >= MIN_PRUNED_CENTROIDS:
+            converge_pruned(points, fit)
+    return converge(points, fits)

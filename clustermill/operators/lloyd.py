@@ -17,7 +17,7 @@ from clustermill.functions.kernels import EUCLIDEAN, SQUARED
 from clustermill.operators.assignment import Model
 from clustermill.operators.batches import Batch, PointBatches
 
-# Picks from a batch the points that each of several fits is made on.
+# Picks from a batch the points, or the features, that each of several fits is made on.
 Parts = Callable[[Batch], Sequence[Batch]]
 
 # Columns of a totals matrix, which has a row per cluster. The sum of each feature follows them.
@@ -52,10 +52,14 @@ class StopRule:
 
 @dataclass(frozen=True, eq=False)
 class Round:
-    """Some centroids, and the totals of the points that were assigned to each."""
+    """Some centroids, and the totals of the points that were assigned to each.
+
+    ``n_distances`` is how many distances that took, in passes that count them.
+    """
 
     centroids: np.ndarray
     totals: np.ndarray
+    n_distances: int | None = None
 
     @property
     def sizes(self) -> np.ndarray:
@@ -140,13 +144,20 @@ class Fit:
 def batch_totals(batch: Batch, model: Model, anchors: np.ndarray | None = None) -> np.ndarray:
     """The totals matrix of one batch. Distances are to ``anchors``, by default the centroids."""
     features = batch.scaled(model.bounds)
-    clusters = kernels.nearest(features, model.centroids)
-    offsets = (model.centroids if anchors is None else anchors).T.take(clusters, axis=1).T
+    anchors = model.centroids if anchors is None else anchors
+    return cluster_totals(features, batch.weights, model.nearest(features), anchors)
+
+
+def cluster_totals(
+    features: np.ndarray, weights: np.ndarray, clusters: np.ndarray, anchors: np.ndarray
+) -> np.ndarray:
+    """The totals matrix of points whose ``clusters`` are known."""
+    offsets = anchors.T.take(clusters, axis=1).T
     offsets -= features
     squared = kernels.squared_norms(offsets)
     measures = np.array([np.ones(len(squared)), np.sqrt(squared), squared]).T
-    sums = kernels.weighted_sums(clusters, model.k, batch.weights, measures, features)
-    return np.column_stack([np.bincount(clusters, minlength=model.k), sums])
+    sums = kernels.weighted_sums(clusters, len(anchors), weights, measures, features)
+    return np.column_stack([np.bincount(clusters, minlength=len(anchors)), sums])
 
 
 def measure(
@@ -195,7 +206,8 @@ def measure_parts(
         return np.vstack([batch_totals(chosen[no], model) for no, model in models.items()])
 
     ends = np.cumsum([model.k for model in models.values()])
-    sums = np.split(points.sum(totals, (ends[-1], FIRST_SUM + points.dim)), ends[:-1])
+    (dim,) = {model.dim for model in models.values()}
+    sums = np.split(points.sum(totals, (ends[-1], FIRST_SUM + dim)), ends[:-1])
     return {no: Round(models[no].centroids, part) for no, part in zip(models, sums, strict=True)}
 
 

@@ -17,6 +17,33 @@ def distances(points, others, metric="sqeuclidean"):
     return np.sqrt(squared) if metric == "euclidean" else squared
 
 
+def distances_in_order(points, others):
+    """Squared distances that are added up feature by feature, which decides exact ties."""
+    return sum((points[:, no, None] - others[:, no]) ** 2 for no in range(points.shape[1]))
+
+
+def clumps(n_points, dim, seed):
+    generator = np.random.default_rng(seed)
+    centres = generator.normal(0, 8, (40, dim))
+    return generator.choice(centres, n_points) + generator.normal(size=(n_points, dim))
+
+
+def greedy_tree_hits(points, clusters, depth):
+    """How many points the tree that always takes the split of least Gini impurity sorts rightly."""
+    member, best = np.eye(clusters.max() + 1)[clusters], (0, None)
+    for values in points.T if depth else ():
+        order = values.argsort()
+        below = member[order].cumsum(axis=0)[:-1]
+        merit = sum((n**2).sum(axis=1) / n.sum(axis=1) for n in (below, member.sum(axis=0) - below))
+        merit = merit * (np.diff(values[order]) > 0)
+        if merit.max(initial=0) > best[0]:
+            best = merit.max(), values <= values[order[merit.argmax()]]
+    if best[1] is None:
+        return member.sum(axis=0).max()
+    sides = best[1], ~best[1]
+    return sum(greedy_tree_hits(points[side], clusters[side], depth - 1) for side in sides)
+
+
 def scale(values, points=None):
     points = values if points is None else points
     span = np.ptp(points, axis=0)
