@@ -22,6 +22,8 @@ from clustermill.session import materialize
 # More than the number of binary exponents that a double can have.
 _RINGS_PER_LANDMARK = 4096
 
+_SITES_AT_ONCE = 128
+
 
 def whole_clusters(members: DataFrame, dim: int) -> DataFrame:
     """Each cluster as a single cell, computed at once in one pass."""
@@ -106,9 +108,15 @@ def _cell_numbers(cluster_nos: pa.Array, features: pa.Array, drawn: pa.Table, di
     for cluster_no in np.intersect1d(owners, clusters):
         rows, sites = clusters == cluster_no, all_sites[owners == cluster_no]
         # Rings begin at the next landmark; anything closer than that is one cell.
-        inner = np.sort(kernels.squared_distances(sites, sites))[:, :2].max(axis=1)
+        inner = _to_next_site(sites)
         site = kernels.nearest(matrix[rows], sites)
         squared = kernels.squared_norms(matrix[rows] - sites[site])
         _, exponent = np.frexp(np.fmax(squared, inner[site]) + np.finfo(float).tiny)
         cells[rows] = site * _RINGS_PER_LANDMARK + exponent // 2
     return pa.array(cells)
+
+
+def _to_next_site(sites: np.ndarray) -> np.ndarray:
+    second, runs = min(1, len(sites) - 1), kernels.slices(len(sites), _SITES_AT_ONCE)
+    squared = (kernels.squared_distances(sites[some], sites) for some in runs)
+    return np.concatenate([np.partition(part, second)[:, second] for part in squared])

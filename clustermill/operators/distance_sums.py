@@ -69,28 +69,35 @@ class _Clusters:
             yield rows, slice(first, end), weights
 
 
-def sums_to_cells(members: DataFrame, cells: DataFrame, dim: int, metric: str) -> DataFrame:
+def sums_to_cells(
+    members: DataFrame, cells: DataFrame, dim: int, metric: str, with_lows: bool = False
+) -> DataFrame:
     """Sums against ``cells``. They are exact for the squared metric.
 
-    A Euclidean mean distance to a cell is taken as the root of the mean squared distance. Cells
-    that are few enough travel to the members. Otherwise slices of the members meet blocks of whole
-    clusters, and their sums are added up.
+    A Euclidean mean distance to a cell is taken as the root of the mean squared distance, which it
+    never exceeds. ``with_lows`` adds every sum once more as ``low_<name>``, from the distance to
+    the cell's mean, which it never undercuts.
+
+    Cells that are few enough travel to the members. Otherwise slices of the members meet blocks of
+    whole clusters, and their sums are added up.
     """
     keys = ["point_id", "cluster_no", "weight"]
+    names = [*_SUMS, *(f"low_{name}" for name in _SUMS if with_lows)]
+    schema = ", ".join(f"{name} double" for name in names)
     if cells.isLocal():
         shared = cells.toArrow()
 
-        @F.arrow_udf(_SUMS_SCHEMA)
+        @F.arrow_udf(schema)
         def sums(cluster_nos: pa.Array, features: pa.Array) -> pa.Array:
-            found = _sums_to_block(cluster_nos, features, shared, dim, metric)
-            return pa.StructArray.from_arrays(found, _SUMS)
+            found = _sums_to_block(cluster_nos, features, shared, dim, metric, with_lows)
+            return pa.StructArray.from_arrays(found, names)
 
         totals = members.withColumn("sums", sums("cluster_no", "features")).select(*keys, "sums.*")
         return totals.withColumn("n_clusters", F.lit(len(shared["cluster_no"].unique())))
 
     def reduce_tile(rows: pa.Table, block: pa.Table) -> pa.Table:
-        found = _sums_to_block(rows["cluster_no"], rows["features"], block, dim, metric)
-        return pa.table([*rows.select(keys).columns, *found], [*keys, *_SUMS])
+        found = _sums_to_block(rows["cluster_no"], rows["features"], block, dim, metric, with_lows)
+        return pa.table([*rows.select(keys).columns, *found], [*keys, *names])
 
     n_cells, n_clusters = cells.selectExpr("count(*)", "count(DISTINCT cluster_no)").first()
     n_blocks, n_slices = n_cells // CELLS_PER_BLOCK + 1, members.count() // MAX_BLOCK + 1
@@ -108,9 +115,9 @@ def sums_to_cells(members: DataFrame, cells: DataFrame, dim: int, metric: str) -
     return (
         sliced.groupBy("slice", "block")
         .cogroup(blocked.groupBy("slice", "block"))
-        .applyInArrow(reduce_tile, f"{members.select(*keys).schema.toDDL()}, {_SUMS_SCHEMA}")
+        .applyInArrow(reduce_tile, f"{members.select(*keys).schema.toDDL()}, {schema}")
         .groupBy(*keys)
-        .agg(*_added_up())
+        .agg(*_added_up(names))
         .withColumn("n_clusters", F.lit(n_clusters))
     )
 
@@ -153,8 +160,8 @@ def sums_over_pairs(
     )
 
 
-def _added_up() -> list[Column]:
-    return [(F.min if name == "least_mean" else F.sum)(name).alias(name) for name in _SUMS]
+def _added_up(names: Sequence[str] = _SUMS) -> list[Column]:
+    return [(F.min if "least_mean" in name else F.sum)(name).alias(name) for name in names]
 
 
 def _summed(
@@ -172,21 +179,24 @@ def _summed(
 
 
 def _sums_to_block(
-    cluster_nos: pa.Array, features: pa.Array, cells: pa.Table, dim: int, metric: str
+    cluster_nos: pa.Array, features: pa.Array, cells: pa.Table, dim: int, metric: str, lows: bool
 ) -> list[np.ndarray]:
-    """The columns ``_SUMS`` for some members, over all cells of some clusters."""
+    """The columns ``_SUMS``, and then any lows, for some members over whole clusters' cells."""
     cells = cells.sort_by("cluster_no")
     targets, spreads = _Clusters(cells, dim), cells["spread"].to_numpy()
     matrix, sizes, steps = as_matrix(features, dim), targets.sizes, list(targets.steps())
-    found = np.empty((len(_SUMS), len(matrix)))
+    found = np.empty((1 + lows, len(_SUMS), len(matrix)))
     for rows in slices(len(matrix), min(_STEP, _MATRIX_VALUES // (len(sizes) + 1) + 1)):
-        totals = np.zeros((len(matrix[rows]), len(sizes)))
+        totals = np.zeros((1 + lows, len(matrix[rows]), len(sizes)))
         for part, clusters, weights in steps:
             squared = squared_distances(targets.features[part], matrix[rows])
+            if lows:
+                totals[1, :, clusters] += in_metric(squared.copy(), metric).T @ weights
             squared += spreads[part, None]
-            totals[:, clusters] += in_metric(squared, metric).T @ weights
-        found[:, rows] = _summed(cluster_nos[rows].to_numpy(), totals, targets.numbers, sizes)
-    return list(found)
+            totals[0, :, clusters] += in_metric(squared, metric).T @ weights
+        own = cluster_nos[rows].to_numpy()
+        found[:, :, rows] = [_summed(own, sums, targets.numbers, sizes) for sums in totals]
+    return list(np.concatenate(found))
 
 
 def _tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:

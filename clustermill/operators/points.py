@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from clustermill.functions import vectors
 from clustermill.operators.skew import salted_join
+from clustermill.session import materialize
 
 VECTOR_VERDICTS = ("null_vector", "wrong_length", "null_element", "not_finite", "valid")
 
+# Up to this many wanted values are listed in a filter, by which Parquet skips pages and row groups.
+MAX_LISTED_VALUES = 1_000
+
 
 def valid_points(rows: DataFrame, dim: int) -> DataFrame:
     """The rows whose ``features`` are exactly ``dim`` finite numbers."""
@@ -51,11 +55,31 @@ def members_of(points: DataFrame, assignments: DataFrame) -> DataFrame:
     return points.join(clusters, "point_id")
 
 
-def lookup_points(requests: DataFrame, stored: DataFrame, dim: int) -> DataFrame:
+def among(column: str, values: Sequence[int]) -> str:
+    """SQL for a filter that a scan can use, and that passes at least the given whole numbers."""
+    if len(values) > MAX_LISTED_VALUES:
+        return f"{column} BETWEEN {min(values)} AND {max(values)}"
+    return f"{column} IN ({', '.join(map(str, values))})" if len(values) else "false"
+
+
+def requested_ids(requests: DataFrame) -> DataFrame:
+    """Each non-null ``point_id`` of some requests once; a local table if they prove few."""
+    return materialize(requests.select("point_id").dropna().distinct(), values_per_row=1)
+
+
+def lookup_points(
+    requests: DataFrame, stored: DataFrame, dim: int, ids: DataFrame | None = None
+) -> DataFrame:
     """Answer each (``request_id``, ``point_id``) with a ``status`` and the stored ``features``.
 
-    The status is ``found``, ``invalid`` (the stored vector is unusable) or ``unknown``.
+    The status is ``found``, ``invalid`` (the stored vector is unusable) or ``unknown``. If the
+    ``requested_ids``, which may be given, are few, they pick their vectors out of the scan, so that
+    no other vector is shuffled.
     """
+    ids = requested_ids(requests) if ids is None else ids
+    if ids.isLocal():
+        nearby = stored.where(among("point_id", ids.toArrow()["point_id"].to_numpy()))
+        stored = nearby.join(F.broadcast(ids), "point_id", "left_semi")
     valid = vectors.is_valid("features", dim)
     answers = stored.selectExpr(
         "point_id",

@@ -14,11 +14,12 @@ from clustermill.functions import vectors
 from clustermill.functions.kernels import EUCLIDEAN, SQUARED
 from clustermill.operators.batches import PointBatches
 from clustermill.operators.lloyd import Fit, measure
+from clustermill.operators.overlaps import worst_overlaps
 from clustermill.operators.profiling import feature_stats
 from clustermill.operators.skew import join_summary
 from clustermill.session import materialize, small_table
 
-# Each cluster meets the others as arrays of this many, and never as one row per pair.
+# Up to this many, each cluster meets all others of its grouping as one array.
 CLUSTERS_PER_BLOCK = 512
 
 # A centre's blur, relative to its length and scatter. Closer centres differ only by rounding.
@@ -78,33 +79,22 @@ def cluster_similarity(scatter: DataFrame, dim: int, by: Sequence[str] = ()) ->
     ``scatter`` comes from ``cluster_scatter``. The ratio is the sum of two scatters over the
     distance between their centres; the lowest cluster wins a tie. A coinciding centre ranks
     highest and makes the ratio null. A cluster that is alone gets two nulls.
+
+    A large grouping is searched by branch and bound, which gives the same rows from few pairs.
     """
-    n_blocks = scatter.count() // CLUSTERS_PER_BLOCK + 1
     length = vectors.distance("centroid", [0.0] * dim, dim)
-    clusters = scatter.selectExpr(
+    blur = f"{COINCIDENCE} * ({length} + scatter) AS blur"
+    clusters = scatter.selectExpr(*by, "cluster_no", "centroid", "scatter", "sq_scatter", blur)
+    if _has_large_grouping(scatter, by):
+        offers = worst_overlaps(clusters, dim, by)
+    else:
+        offers = _worst_in_grouping(clusters, dim, by)
+    return offers.selectExpr(
         *by,
+        "metric",
         "cluster_no",
-        "centroid",
-        f"{COINCIDENCE} * ({length} + scatter) AS blur",
-        f"stack(2, '{EUCLIDEAN}', scatter, '{SQUARED}', sq_scatter) AS (metric, spread)",
-    )
-    blocks = (
-        clusters.selectExpr("*", f"pmod(hash(cluster_no), {n_blocks}) AS block")
-        .groupBy(*by, "metric", "block")
-        .agg(F.expr("collect_list(struct(cluster_no, centroid, blur, spread)) AS others"))
-    )
-    return (
-        clusters.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        .join(blocks, [*by, "metric", "block"])
-        .groupBy(*by, "metric", "cluster_no")
-        .agg(F.expr(f"max({_worst_of_others(dim)}) AS worst"))
-        .selectExpr(
-            *by,
-            "metric",
-            "cluster_no",
-            "int(-worst.lowness) AS other_cluster",
-            "nullif(worst.ratio, double('inf')) AS ratio",
-        )
+        "int(-worst.lowness) AS other_cluster",
+        "nullif(worst.ratio, double('inf')) AS ratio",
     )
 
 
@@ -143,6 +133,21 @@ def variance_explained(members: DataFrame) -> DataFrame:
     )
 
 
+def _has_large_grouping(scatter: DataFrame, by: Sequence[str]) -> bool:
+    # Of a local table, the first rows are fetched without a job.
+    if len(scatter.select("cluster_no").head(CLUSTERS_PER_BLOCK + 1)) <= CLUSTERS_PER_BLOCK:
+        return False
+    return not scatter.groupBy(*by).count().where(F.col("count") > CLUSTERS_PER_BLOCK).isEmpty()
+
+
+def _worst_in_grouping(clusters: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
+    spreads = f"stack(2, '{EUCLIDEAN}', scatter, '{SQUARED}', sq_scatter) AS (metric, spread)"
+    grouping = f"OVER (PARTITION BY {', '.join([*by, 'metric'])})"
+    others = f"collect_list(struct(cluster_no, centroid, blur, spread)) {grouping} AS others"
+    together = clusters.selectExpr("*", spreads).selectExpr("*", others)
+    return together.selectExpr(*by, "metric", "cluster_no", f"{_worst_of_others(dim)} AS worst")
+
+
 def _worst_of_others(dim: int) -> str:
     """SQL for a cluster's highest ``ratio`` with the clusters in ``others``.
 

@@ -7,11 +7,14 @@ or both are zero. With a single cluster, both b and both s are null.
 
 Squared distances to a cluster follow from its size, mean and variance, so the exact squared
 silhouette takes linear work. The exact Euclidean one has no such shortcut and takes quadratic
-work; ``estimate_silhouette`` is its linear counterpart for large tables.
+work. For large tables, ``estimate_silhouette`` is its linear counterpart, ``silhouette_intervals``
+proves how close that comes, and ``nearest_silhouettes`` is exact from few pairs if the clusters are
+many.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,8 +24,19 @@ from clustermill.functions.kernels import EUCLIDEAN, SQUARED, check_metric
 from clustermill.functions.randomness import DEFAULT_SEED
 from clustermill.operators.cells import fine_cells, whole_clusters
 from clustermill.operators.distance_sums import sums_over_pairs, sums_to_cells
+from clustermill.operators.nearby_sums import sums_to_nearby_clusters
 from clustermill.session import materialize
 
+FORMS = ("pooled", "nearest")
+
+# Intervals are widened by this on both sides, for the rounding of their sums.
+ROUNDING = 1e-9
+
+# A task holds all landmarks of a cluster. Where more would be needed, all pairs are compared.
+MAX_LANDMARKS = 65_536
+
+_FIRST_LANDMARKS = 64
+
 
 def silhouette_samples(
     members: DataFrame, dim: int, metric: str = EUCLIDEAN, by: Sequence[str] = ()
@@ -79,6 +93,54 @@ def estimate_silhouette(
     return cluster_silhouettes(_scores(weighted, cells, dim, EUCLIDEAN, ()))
 
 
+def silhouette_intervals(
+    members: DataFrame, dim: int, tolerance: float = 0.05, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Intervals, no wider than ``tolerance``, that hold each cluster's exact mean silhouettes.
+
+    Gives ``n_points``, ``pooled_low``, ``pooled_high``, ``nearest_low`` and ``nearest_high``. Their
+    means, weighted by ``n_points``, bound the whole grouping's Euclidean silhouette as closely.
+
+    The mean distance to a cell of ``estimate_silhouette`` lies between two values that its mean and
+    spread give, so the intervals are certain for any ``seed``. Cells are made finer until all are
+    narrow enough. Their number depends on the tolerance and the clusters' shape but not on their
+    size, so the work is linear in the members. Cache those if they are costly to make.
+    """
+    if not tolerance > 4 * ROUNDING:
+        raise ValueError(f"the tolerance must be above {4 * ROUNDING}, not {tolerance}")
+    weighted, clusters = _each_once(members, ()), whole_clusters(members, dim)
+    (largest,) = clusters.selectExpr("coalesce(max(weight), 0)").first()
+    widths = ", ".join(f"{form}_high - {form}_low" for form in FORMS)
+    landmarks = _FIRST_LANDMARKS
+    while landmarks <= min(largest, MAX_LANDMARKS):
+        cells = fine_cells(weighted, clusters, dim, landmarks, seed)
+        sums = sums_to_cells(weighted, cells, dim, EUCLIDEAN, with_lows=True)
+        intervals = _intervals(sums, "low_")
+        (widest,) = intervals.selectExpr(f"coalesce(max(greatest({widths})), 0D)").first()
+        if widest <= tolerance:
+            return intervals
+        # Halving the width typically takes four times the cells.
+        landmarks *= min(math.ceil((1.2 * widest / tolerance) ** 2), 32)
+    return _intervals(sums_over_pairs(weighted, dim, EUCLIDEAN), "")
+
+
+def nearest_silhouettes(members: DataFrame, dim: int) -> DataFrame:
+    """The exact Euclidean ``a``, ``b_nearest`` and ``s_nearest`` of every member.
+
+    A member is compared with its own cluster and with the few whose centres are close enough for
+    them to be the nearest. With k even clusters that takes about a k-th of all pairs, times those
+    few. If the centres are too many to broadcast, all pairs are compared.
+    """
+    weighted, clusters = _each_once(members, ()), whole_clusters(members, dim)
+    if clusters.isLocal():
+        sums = sums_to_nearby_clusters(weighted, clusters.toArrow(), dim)
+    else:
+        sums = sums_over_pairs(weighted, dim, EUCLIDEAN)
+    a, b = _means()["a"], _means()["nearest"]
+    scores = f"{a} AS a", f"{b} AS b_nearest", f"{_score(a, b)} AS s_nearest"
+    return sums.selectExpr("point_id", "cluster_no", *scores)
+
+
 def cluster_silhouettes(samples: DataFrame) -> DataFrame:
     """Each cluster's ``n_points`` and mean of both scores of ``silhouette_samples``, at once."""
     clusters = samples.groupBy("cluster_no").agg(
@@ -106,17 +168,34 @@ def _scores(
         sums = sums_over_pairs(weighted, dim, metric, by)
     else:
         sums = sums_to_cells(weighted, cells, dim, metric)
-    score = """CASE
-        WHEN b_{0} IS NULL THEN NULL
-        WHEN a IS NULL OR a = b_{0} THEN 0D
-        ELSE (b_{0} - a) / greatest(a, b_{0}) END AS s_{0}""".format
-    return sums.selectExpr(
-        *by,
-        "point_id",
-        "cluster_no",
-        "weight",
-        "n_clusters",
-        "try_divide(own_sum, own_size - 1) AS a",
-        "try_divide(other_sum, other_size) AS b_pooled",
-        "IF(n_clusters > 1, least_mean, NULL) AS b_nearest",
-    ).selectExpr("*", score("pooled"), score("nearest"))
+    means = _means()
+    distances = f"{means['a']} AS a", *(f"{means[form]} AS b_{form}" for form in FORMS)
+    keys = *by, "point_id", "cluster_no", "weight", "n_clusters"
+    scores = (f"{_score('a', f'b_{form}')} AS s_{form}" for form in FORMS)
+    return sums.selectExpr(*keys, *distances).selectExpr("*", *scores)
+
+
+def _intervals(sums: DataFrame, low_prefix: str) -> DataFrame:
+    """A score rises with b and falls with a, so their opposite bounds give its own."""
+    low, high, ends = _means(low_prefix), _means(), []
+    for form in FORMS:
+        ends.append(f"avg({_score(high['a'], low[form])}) - {ROUNDING} AS {form}_low")
+        ends.append(f"avg({_score(low['a'], high[form])}) + {ROUNDING} AS {form}_high")
+    clusters = sums.groupBy("cluster_no").agg(F.expr("count(*) AS n_points"), *map(F.expr, ends))
+    return materialize(clusters, len(clusters.columns))
+
+
+def _means(prefix: str = "") -> dict[str, str]:
+    """SQL for a and for both forms of b, from the sums whose names have a prefix."""
+    return {
+        "a": f"try_divide({prefix}own_sum, own_size - 1)",
+        "pooled": f"try_divide({prefix}other_sum, other_size)",
+        "nearest": f"IF(n_clusters > 1, {prefix}least_mean, NULL)",
+    }
+
+
+def _score(a: str, b: str) -> str:
+    return f"""CASE
+        WHEN {b} IS NULL THEN NULL
+        WHEN {a} IS NULL OR {a} = {b} THEN 0D
+        ELSE ({b} - {a}) / greatest({a}, {b}) END"""
