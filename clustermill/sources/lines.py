@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustermill.operators.skew import drop_nearby_copies, join_summary
-from clustermill.session import checkpoint
-from clustermill.sources.folders import Folder
+from clustermill.operators.skew import drop_nearby_copies
+from clustermill.sources.splits import NAMES_TABLE, ScannedFolder
 from clustermill.sources.versioned import VersionedFolder
 
 LINE_KEY = ("file_name", "line_no")
@@ -25,48 +24,14 @@ NUMBER = r"[ \t]*+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?
 IS_BLANK = r"(btrim(line_text, ' \t') = '')"
 LAST_FIELD = "substring_index(line_text, ',', -1)"
 
-# Where ``write_lines`` keeps the original file names. Readers of the text files pass over it.
-_NAMES = "_names"
-
-# The size of a split's row, which holds its path twice, in 8-byte values.
-_VALUES_PER_SPLIT = 64
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files under a folder. ``file_name`` is the path within that folder.
 
     Of a versioned output, such as an export, only the version that was committed last is read.
     Files that ``write_lines`` wrote get back the names that it was given.
-
-    A large file is read in many splits. A line's number is its position within its split plus
-    the lines of the splits before it, so the lines themselves are never sorted or shuffled. Another
-    scan could be split differently, so the files are scanned just once, into a checkpoint.
     """
-    root = Folder(spark, VersionedFolder(spark, folder).contents())
-    split = ["file_path", "split_start"]
-    raw = checkpoint(
-        spark.read.text(root.path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
-    )
-    through_split = "sum(count(*)) OVER (PARTITION BY file_path ORDER BY split_start)"
-    # file_path is a URI: drop its scheme, host and the folder's own names, and undo its escapes.
-    relative = f"regexp_replace(file_path, '^[^/]*(//[^/]*)?(/[^/]+){{0,{root.depth()}}}/', '')"
-    splits = raw.groupBy(*split).agg(
-        F.expr(f"url_decode(replace({relative}, '+', '%2B')) AS file_name"),
-        F.expr(f"{through_split} - max(serial) AS shift"),
-    )
-    if root.exists(_NAMES):
-        names = spark.read.parquet(f"{root.path}/{_NAMES}/table")
-        sources = splits.selectExpr("*", "regexp_extract(file_name, '^source=([^/]+)/') AS source")
-        splits = sources.join(names, "source", "left").selectExpr(
-            *split, "coalesce(name, file_name) AS file_name", "shift"
-        )
-    numbered = join_summary(raw, splits, split, width=_VALUES_PER_SPLIT, row_id="serial")
-    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
+    return ScannedFolder(spark, folder).lines()
 
 
 def write_lines(lines: DataFrame, output: str) -> str:
@@ -81,7 +46,7 @@ def write_lines(lines: DataFrame, output: str) -> str:
     with VersionedFolder(lines.sparkSession, output).publish() as folder:
         writer = ordered.select("source", "line_text").write.option("maxRecordsPerFile", 0)
         writer.partitionBy("source").text(folder)
-        names.write.parquet(f"{folder}/{_NAMES}/table")
+        names.write.parquet(f"{folder}/{NAMES_TABLE}")
     return folder
 
 
