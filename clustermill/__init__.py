@@ -9,43 +9,64 @@ from clustermill.operators.assignment import Model, assign
 from clustermill.operators.kmeans import kmeans, kmeans_from
 from clustermill.operators.lloyd import Fit, StopRule
 from clustermill.operators.points import assemble_points, members_of, valid_points
+from clustermill.operators.quantizing import fit_codebook
 from clustermill.operators.scaling import Bounds, fit_bounds, normalize
+from clustermill.operators.search import assign_to_table, build_index, nearest_neighbours
 from clustermill.operators.separation import cluster_scatter, davies_bouldin
 from clustermill.operators.silhouette import (
     estimate_silhouette,
     mean_silhouette,
+    nearest_silhouettes,
+    silhouette_intervals,
     silhouette_samples,
 )
+from clustermill.sources.buckets import BucketedTables
+from clustermill.sources.compressed import read_compressed, write_compressed
+from clustermill.sources.id_ranges import fetch_points, write_ranged
+from clustermill.sources.indexes import load_index, save_index
 from clustermill.sources.loader import load_files
 from clustermill.sources.models import load_model, save_model
 from clustermill.workflows import cluster_files, compare_configs
 
 __all__ = [
     "Bounds",
+    "BucketedTables",
     "Fit",
     "Model",
     "StopRule",
     "agreement",
     "assemble_points",
     "assign",
+    "assign_to_table",
+    "build_index",
     "cluster_files",
     "cluster_scatter",
     "compare_configs",
     "cross_tabulate",
     "davies_bouldin",
     "estimate_silhouette",
+    "fetch_points",
     "fit_bounds",
+    "fit_codebook",
     "kmeans",
     "kmeans_from",
     "label_rows",
     "load_files",
+    "load_index",
     "load_model",
     "mean_silhouette",
     "members_of",
+    "nearest_neighbours",
+    "nearest_silhouettes",
     "normalize",
+    "read_compressed",
+    "save_index",
     "save_model",
+    "silhouette_intervals",
     "silhouette_samples",
     "valid_points",
+    "write_compressed",
+    "write_ranged",
 ]
 
 # The few functions that run in tasks travel with them, so executors need not have this package.

@@ -9,17 +9,31 @@ from pyspark.sql import DataFrame
 
 from clustermill.plans import (
     assigning,
+    customers,
     describing,
     features,
     files,
     fitting,
     scoring,
+    searching,
     seeding,
     streams,
     studies,
 )
 
-_MODULES = (files, features, seeding, assigning, fitting, describing, scoring, studies, streams)
+_MODULES = (
+    files,
+    features,
+    seeding,
+    assigning,
+    fitting,
+    describing,
+    scoring,
+    searching,
+    customers,
+    studies,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from clustermill.functions.randomness import DEFAULT_SEED
 from clustermill.operators.agreement import agreement, cross_tabulate, label_rows
-from clustermill.operators.assignment import assign
+from clustermill.operators.assignment import Model, assign
+from clustermill.operators.batches import CachedPoints
 from clustermill.operators.classify import class_means, classify, known_classes, name_by_vote
 from clustermill.operators.insight import exemplars, outliers
 from clustermill.operators.kmeans import kmeans
+from clustermill.operators.lloyd import Fit, converge
 from clustermill.operators.points import valid_points
 from clustermill.operators.profiling import feature_stats
+from clustermill.operators.rules import learn_rules, rules_table
 from clustermill.operators.scaling import fit_bounds
 from clustermill.plans.inputs import BEAN_VARIETIES, Inputs
 from clustermill.session import checkpoint, configured, materialize, scratch_folder
+from clustermill.sources.buckets import BucketedTables
 from clustermill.sources.models import fit_parameters, save_model
 from clustermill.sources.tables import BEAN_DIM
 from clustermill.workflows import score_scans
@@ -56,6 +60,30 @@ def cluster_class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement(cross_tabulate(rows)).withColumnRenamed("n_points", "n_labelled")
 
 
+def cluster_sorting_rules(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
+    """Fit clusters and explain them by a few threshold tests that a sorting machine can follow."""
+    data = Inputs(spark, data_dir)
+    with CachedPoints(data.table("bean_points"), BEAN_DIM) as beans:
+        (fit,) = converge(beans, [Fit(Model.of(data.centroids(), beans.bounds))])
+        return rules_table(spark, learn_rules(beans, fit.model, max_depth))
+
+
+def cluster_labels_stored(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store beans, varieties and bins in common buckets, and count them by fitted cluster.
+
+    The three tables are joined without a shuffle, here and by any later job that reads them.
+    """
+    data = Inputs(spark, data_dir)
+    beans = data.beans().select("point_id", "features")
+    tables = BucketedTables.create(beans, output or scratch_folder(spark, "beans"), BEAN_DIM)
+    clusters = assign(tables.write("points", beans), data.scaled_fit().model)
+    rows = label_rows(clusters, tables.write("labels", data.bean_labels()))
+    bins = tables.write("bins", data.table("sorter_bins").toDF("point_id", "bin_no"))
+    return cross_tabulate(rows.join(bins, "point_id", "left"), ["bin_no"])
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a model, then load it and write the assignments of the new scans."""
     data = Inputs(spark, data_dir)

@@ -58,3 +58,9 @@ NEAREST_CLASS_MEAN = f"""
         FROM labelled GROUP BY class HAVING 100 * count(*) >= (SELECT count(*) FROM labelled))
     SELECT scan_id, cluster_no AS predicted_class, sqrt(sq) AS distance
     FROM scans LEFT JOIN ({nearest("scaled_scans", "scan_id", "means")}) USING (scan_id)"""
+
+CLUSTER_LABELS_BY_BIN = f"""{_HOUSE_FIT}
+    SELECT bins.cluster_no AS bin_no, fitted.cluster_no::BIGINT AS prediction,
+        variety AS classification, count(*) AS quantity
+    FROM fitted JOIN bean_labels USING (point_id) LEFT JOIN sorter_bins bins USING (point_id)
+    WHERE variety IS NOT NULL GROUP BY ALL"""

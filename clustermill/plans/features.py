@@ -12,18 +12,24 @@ from clustermill.operators.rescans import MergedPoints, compare_with_stored
 from clustermill.operators.scaling import fit_bounds, normalize
 from clustermill.plans.inputs import ARRIVAL_ORDER, Inputs
 from clustermill.session import scratch_folder
-from clustermill.sources.tables import BEAN_DIM
+from clustermill.sources.buckets import BucketedTables
+from clustermill.sources.tables import BEAN_DIM, FLOWER_DIM
 
 PERIMETER = 1
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the wide flower table into the views ``flower_points`` and ``flower_labels``.
+def split_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the wide flower table as bucketed tables of points and of labels that share an id.
 
-    Returns the two matched by id. Specimens with a missing measurement are in neither.
+    They are also the views ``flower_points`` and ``flower_labels``. Returns the two matched by id,
+    which takes no shuffle. Specimens with a missing measurement are in neither.
     """
-    vectors_only, labels = points.split_labels(Inputs(spark, data_dir).flowers(), "species")
+    flowers = Inputs(spark, data_dir).flowers().selectExpr("point_id", "features", "species label")
+    tables = BucketedTables.create(flowers, output or scratch_folder(spark, "flowers"), FLOWER_DIM)
+    columns = {"points": ["point_id", "features"], "labels": ["point_id", "label"]}
+    tables.write_parts(flowers, columns)
+    vectors_only, labels = map(tables.read, columns)
     vectors_only.createOrReplaceTempView("flower_points")
     labels.createOrReplaceTempView("flower_labels")
     return vectors_only.join(labels, "point_id").withColumnRenamed("point_id", "specimen_id")

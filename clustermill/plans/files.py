@@ -23,7 +23,7 @@ from clustermill.sources.loader import (
 )
 from clustermill.sources.tables import BEAN_DIM, FLOWER_DIM
 from clustermill.sources.versioned import VersionedFolder, write_table
-from clustermill.workflows import assign_lines
+from clustermill.workflows import assign_lines, load_points
 
 # The table of lines and the number of features of each dataset.
 DATASETS = {"beans": ("bean_lines", BEAN_DIM), "flowers": ("flower_lines", FLOWER_DIM)}
@@ -73,7 +73,8 @@ def load_bean_files(
 ) -> DataFrame:
     """Load the bean files into numbered points and labels tables, setting bad lines aside."""
     source = files or Inputs(spark, data_dir).table("bean_lines")
-    return _as_stored(load_files(spark, source, output or scratch_folder(spark, "beans"), BEAN_DIM))
+    folder = output or scratch_folder(spark, "beans")
+    return _as_stored(load_files(spark, source, folder, BEAN_DIM, bucketed=True))
 
 
 def load_flower_files(
@@ -81,7 +82,21 @@ def load_flower_files(
 ) -> DataFrame:
     """Load the flower files likewise, finding the number of features from the data."""
     source = files or Inputs(spark, data_dir).table("flower_lines")
-    return _as_stored(load_files(spark, source, output or scratch_folder(spark, "flowers")))
+    folder = output or scratch_folder(spark, "flowers")
+    return _as_stored(load_files(spark, source, folder, bucketed=True))
+
+
+def load_text_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Number the valid lines of a folder of bean files where they lie, without shuffling any.
+
+    Without ``files``, the shipped lines are first restored as text files in ``output``.
+    """
+    folder = output or scratch_folder(spark, "files")
+    if files is None:
+        files = text.write_lines(Inputs(spark, data_dir).table("bean_lines"), f"{folder}/files")
+    return load_points(spark, files, folder, BEAN_DIM)[0]
 
 
 def bean_feature_distributions(

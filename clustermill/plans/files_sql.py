@@ -31,6 +31,14 @@ REJECTED_LINES = f"""{_BOTH_DATASETS}
 
 LOAD_BEAN_FILES = f"SELECT {_POSITION} AS point_id, * FROM ({READ_POINTS})"
 
+# A restored file has no gaps, so its lines are numbered anew.
+LOAD_TEXT_FOLDER = f"""
+    SELECT {_POSITION} AS point_id, file_name, line_no, features, label
+    FROM (
+        SELECT * REPLACE (row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS line_no)
+        FROM ({parsed_lines("bean_lines")}))
+    WHERE n_fields = 17 AND bad_field IS NULL"""
+
 LOAD_FLOWER_FILES = f"""
     WITH readable AS (
         FROM ({parsed_lines("flower_lines")}) WHERE n_fields > 1 AND bad_field IS NULL)

@@ -28,6 +28,7 @@ from clustermill.operators.kmeans import (
     weighted_kmeans,
 )
 from clustermill.operators.lloyd import Fit, advance, converge
+from clustermill.operators.pruned_lloyd import converge_pruned
 from clustermill.operators.renumbering import number_like
 from clustermill.operators.sampling import coreset
 from clustermill.operators.seeding import PLUSPLUS, PORTABLE, RANDOM
@@ -101,6 +102,22 @@ def kmeans_many_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return centroids.select("cluster_no", "centroid", "n_points", "rounds", "total_cost")
 
 
+def kmeans_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the fit of the fine centroids, with the share of all distances that each round took."""
+    data = Inputs(spark, data_dir)
+    with CachedPoints(data.table("bean_points"), BEAN_DIM) as beans:
+        fit = converge_pruned(beans, Fit(Model.of(data.centroids("fine"), beans.bounds)))
+    rounds = small_table(
+        spark,
+        (
+            (round_no, len(step.centroids), cost, step.n_distances)
+            for round_no, (step, cost) in enumerate(zip(fit.history, fit.costs, strict=True))
+        ),
+        "round_no int, n_centroids int, total_cost double, n_distances bigint",
+    )
+    return rounds.selectExpr("*", f"try_divide(n_distances, n_centroids * {beans.n_points}D) share")
+
+
 def kmeans_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaled beans with their mass as weight, as weighted samples and summaries need."""
     data = Inputs(spark, data_dir)

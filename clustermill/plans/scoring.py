@@ -14,7 +14,8 @@ from clustermill.operators.agreement import (
     label_rows,
     publish_results,
 )
-from clustermill.operators.scaling import normalize
+from clustermill.operators.assignment import assign
+from clustermill.operators.scaling import normalize, scale_features
 from clustermill.plans.inputs import Inputs
 from clustermill.session import checkpoint, persisted, small_table
 from clustermill.sources.tables import BEAN_DIM, EMBEDDING_DIM, FLOWER_DIM
@@ -84,6 +85,21 @@ def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.join(scores, cases.columns, "left").fillna({"n_clusters": 0})
 
 
+def fine_cluster_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every bin by the fine centroids, and find the part that each part overlaps most.
+
+    A part is numbered 1,000 times its bin plus its centroid. There are thousands of them.
+    """
+    data = Inputs(spark, data_dir)
+    binned = data.sorted_beans().withColumnRenamed("cluster_no", "bin_no")
+    parts = _by_fine_centroids(data, binned).selectExpr(
+        "point_id", "features", "bin_no * 1000 + cluster_no AS cluster_no"
+    )
+    with persisted(parts) as members:
+        scatter = separation.cluster_scatter(members, BEAN_DIM)
+    return separation.cluster_similarity(scatter, BEAN_DIM)
+
+
 def silhouette_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every flower its exact Euclidean cohesion, separation and silhouette in its tray."""
     flowers = Inputs(spark, data_dir).flowers().where("tray_no IS NOT NULL")
@@ -137,6 +153,24 @@ def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         return silhouette.estimate_silhouette(normalize(members, BEAN_DIM), BEAN_DIM)
 
 
+def silhouette_interval(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Bound each bin's exact Euclidean silhouette to within a tolerance, in linear time."""
+    with persisted(Inputs(spark, data_dir).sorted_beans()) as members:
+        return silhouette.silhouette_intervals(normalize(members, BEAN_DIM), BEAN_DIM, tolerance)
+
+
+def silhouette_nearest_fine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every bean its exact silhouette among the hundreds of fine clusters, from few pairs."""
+    data = Inputs(spark, data_dir)
+    members = _by_fine_centroids(data, data.beans()).select("point_id", "cluster_no", "features")
+    return silhouette.nearest_silhouettes(checkpoint(members), BEAN_DIM)
+
+
+def _by_fine_centroids(data: Inputs, beans: DataFrame) -> DataFrame:
+    model = data.scaled_model("fine")
+    return scale_features(assign(beans, model), model.bounds)
+
+
 def _scaled_scatter(data: Inputs) -> DataFrame:
     with persisted(data.sorted_beans()) as members:
         return separation.cluster_scatter(normalize(members, BEAN_DIM), BEAN_DIM)

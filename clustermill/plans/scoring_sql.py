@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clustermill.plans.common_sql import MEMBERS, each, feature_values, valid
+from clustermill.plans.common_sql import MEMBERS, each, feature_values, scaled_space, valid
 from clustermill.plans.features_sql import FLOWERS
 
 _METRICS = "(VALUES ('euclidean', 1), ('sqeuclidean', 2)) metrics(metric, power)"
@@ -56,6 +56,12 @@ _RATIOS = f"""WITH {MEMBERS}, spaces AS (
 
 _SQUARED_EMBEDDING_SCORES = f"""WITH {_EMBEDDINGS}, {silhouettes("FROM classed WHERE power = 2")}"""
 
+_FINE_CLUSTERS = f"""WITH {scaled_space("fine")},
+    fine AS MATERIALIZED (
+        SELECT point_id, any_value(x) AS x,
+            min(struct_pack(gap := list_distance(x, centroid), no := cluster_no)).no AS cluster_no
+        FROM points, starts GROUP BY point_id)"""
+
 UPDATE_CENTROIDS = f"""WITH {MEMBERS}
     SELECT cluster_no, count(*) AS n_points, {each("avg(features[{i}])")} AS centroid
     FROM members GROUP BY cluster_no"""
@@ -126,3 +132,14 @@ SILHOUETTE_BY_LOT = f"""
     SELECT part AS lot_id, count(*) AS n_points, count(DISTINCT cluster_no)::INT AS n_clusters,
         avg(s_pooled) AS silhouette
     FROM scores GROUP BY part"""
+
+FINE_CLUSTER_SIMILARITY = f"""{_FINE_CLUSTERS},
+    parts AS (
+        SELECT 'scaled' AS space, bins.cluster_no * 1000 + fine.cluster_no AS cluster_no, x
+        FROM fine JOIN sorter_bins bins USING (point_id) WHERE bins.cluster_no IS NOT NULL),
+    {cluster_ratios("parts")}
+    SELECT metric, cluster_no, other_cluster, ratio FROM worst"""
+
+SILHOUETTE_NEAREST_FINE = f"""{_FINE_CLUSTERS},
+    {silhouettes("SELECT point_id AS id, cluster_no, x, 0 AS part, 1 AS power FROM fine")}
+    SELECT id AS point_id, cluster_no, a, b_nearest, s_nearest FROM scores"""

@@ -30,6 +30,8 @@ SCHEMAS = {
     "point_requests": "request_id bigint, point_id bigint",
     "start_centroids": "set_name string, cluster_no int, centroid array<double>",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "customer": "c_custkey bigint",
+    "orders": "o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
 }
 
 

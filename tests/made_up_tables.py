@@ -86,6 +86,8 @@ class _Tables:
                 "label": self.sometimes([None], self.kinds[:120]),
             },
             "start_centroids": self.centroid_sets(),
+            "customer": {"c_custkey": self.ids[:150]},
+            "orders": self.orders(900),
         }
 
     def any_of(self, values, n):
@@ -130,6 +132,16 @@ class _Tables:
         }
         return self.delivered(scans, n)
 
+    def orders(self, n):
+        """A third are one customer's, and the latest of all is of a customer who is not known."""
+        hours = self.random.integers(0, 9_000, n).tolist()
+        dates = [datetime(1969, 9, 1) + timedelta(hours=hour) for hour in hours]
+        return {
+            "o_custkey": [1, *self.any_of([*self.ids[:120], *[self.ids[5]] * 60, 1, None], n)],
+            "o_totalprice": [1, *self.sometimes([None, nan, -inf], self.random.normal(50, 99, n))],
+            "o_orderdate": [datetime(2001, 1, 1), *self.sometimes([None], dates)],
+        }
+
     def lines(self, vectors):
         labels = self.any_of(VARIETIES[:-1], len(vectors))
         rows = zip(self.with_copies(vectors.copy()).tolist(), labels, strict=True)

@@ -28,6 +28,13 @@ def empty_dir(tmp_path_factory):
         "kmeans_from_centroids",
         "bisecting_kmeans",
         "silhouette_estimate",
+        "split_labels",
+        "load_text_folder",
+        "kmeans_many_clusters",
+        "cluster_sorting_rules",
+        "similar_beans_search",
+        "compress_embeddings",
+        "customer_segments",
         "stream_daily_cost",
     ],
 )

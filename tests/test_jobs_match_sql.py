@@ -5,6 +5,8 @@ import pytest
 from clustermill.plans import (
     assigning,
     assigning_sql,
+    customers,
+    customers_sql,
     describing,
     describing_sql,
     features,
@@ -15,6 +17,8 @@ from clustermill.plans import (
     fitting_sql,
     scoring,
     scoring_sql,
+    searching,
+    searching_sql,
     seeding,
     seeding_sql,
     streams,
@@ -84,6 +88,14 @@ STATEMENTS = {
     scoring.silhouette_separation: scoring_sql.SILHOUETTE_SEPARATION,
     scoring.silhouette_coefficient: scoring_sql.SILHOUETTE_COEFFICIENT,
     scoring.silhouette_by_lot: scoring_sql.SILHOUETTE_BY_LOT,
+    files.load_text_folder: files_sql.LOAD_TEXT_FOLDER,
+    describing.cluster_labels_stored: describing_sql.CLUSTER_LABELS_BY_BIN,
+    scoring.fine_cluster_similarity: scoring_sql.FINE_CLUSTER_SIMILARITY,
+    scoring.silhouette_nearest_fine: scoring_sql.SILHOUETTE_NEAREST_FINE,
+    searching.similar_beans_search: searching_sql.MOST_SIMILAR_BEANS,
+    searching.assign_scans_to_lots: searching_sql.NEAREST_LOT,
+    searching.lookup_point_ranged: features_sql.LOOKUP_POINT,
+    customers.customer_activity: customers_sql.CUSTOMER_ACTIVITY,
     streams.stream_load_lines: streams_sql.LINE_TALLY,
     streams.stream_assign_scans: streams_sql.SCAN_ASSIGNMENTS,
     streams.stream_feature_bounds: streams_sql.STATION_BOUNDS,
