@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustermill.llm.documents import (
-    document_key,
+    WORD,
+    ascii_lower,
+    in_slices,
     share,
-    stored,
     unwrap,
     whole_text,
     with_computed,
-    with_findings,
     wrap,
 )
 from clustermill.llm.phrase_automaton import UNKNOWN, PhraseAutomaton
 
 WINDOW_WORDS = 10
 
-# The most benchmark text behind one broadcast automaton, which is about 30 times as large.
-BYTES_PER_AUTOMATON = 4 << 20
+# The memory that each Python worker may give to the automaton: about 140 MiB of prose.
+MAX_INDEX_BYTES = 1 << 30
 
-_SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+# The most that a word takes in the automaton and the vocabulary, or an item, beside their text.
+_BYTES_PER_WORD = 40
+_BYTES_PER_ITEM = 48
+
+_SCHEMA = """n_words bigint,
+    hit_spans array<struct<first_word: int, end_word: int, start: int, end: int>>,
+    item_ids array<string>"""
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    bytes_per_automaton: int = BYTES_PER_AUTOMATON,
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """Mark every run of ``window`` words that a document shares with a benchmark item.
 
@@ -54,30 +60,26 @@ def find_contamination(
     words but is not listed. Repeated items count once, and an empty benchmark marks nothing.
     Repeated documents, null ids and other columns pass through.
 
-    A benchmark of up to ``bytes_per_automaton`` takes one pass over the texts and no shuffle. A
-    larger one is split into blocks of about that size with a pass each, for the same result.
+    Every text is read once, by one automaton, and nothing is shuffled. That automaton takes about
+    four times the benchmark's size. If it could exceed ``max_index_bytes``, a ``ValueError`` says
+    so before anything is collected.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
-    blocks = _blocks(benchmark, bytes_per_automaton)
-    scanned = _scan(docs, next(blocks), window)
-    keyed = docs.select(document_key().alias("doc_key"), "text")
-    more_hits = None
-    for block in blocks:
-        hits = _scan(keyed, block, window).where(F.size("hit_spans") > 0).drop("text", "n_words")
-        hits = stored(hits.distinct(), "benchmark-hits")
-        more_hits = hits if more_hits is None else more_hits.unionByName(hits)
-    if more_hits is not None:
-        scanned = _add_hits(scanned, more_hits)
+    index = share(docs.sparkSession, _BenchmarkIndex(_items(benchmark, max_index_bytes), window))
+    scanned = with_computed(docs, whole_text(), lambda texts: index.value.scan(texts), _SCHEMA)
     n_hit = F.expr("aggregate(hit_spans, 0L, (n, span) -> n + span.end_word - span.first_word)")
     return scanned.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` marks no word."""
-    marked = find_contamination(wrap(docs, "doc_id", "text"), benchmark, window)
+    marked = find_contamination(wrap(docs, "text"), benchmark, window, max_index_bytes)
     return unwrap(marked.where("NOT contaminated"))
 
 
@@ -98,10 +100,9 @@ class _Words:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes[in_word])]
         self.values = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
 
-    def numbers(self, vocabulary: pa.Array) -> np.ndarray:
-        """Each word's position in ``vocabulary``, from 1."""
-        positions = pc.add(pc.index_in(self.values, vocabulary), 1)
-        return positions.fill_null(UNKNOWN).to_numpy()
+    def separated(self, vocabulary: _Vocabulary) -> np.ndarray:
+        """The words' numbers, with ``UNKNOWN`` after each text."""
+        return np.insert(vocabulary.numbers(self.values), self.bounds[1:], UNKNOWN)
 
     def spans(self, text: int, firsts: np.ndarray, ends: np.ndarray) -> list[tuple]:
         """The union of some ranges of one text's words, by word and by code point."""
@@ -116,84 +117,70 @@ class _Words:
         return spans
 
 
+class _Vocabulary:
+    """Distinct words in the order of their hashes, so that a lookup builds no table of its own."""
+
+    def __init__(self, words: pa.Array):
+        for seed in count():
+            self._seed = seed
+            self._hashes, order = np.unique(self._hashed(words), return_index=True)
+            if len(order) == len(words):
+                break
+        self._words = words.take(order)
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Each word's number from 1, or ``UNKNOWN``."""
+        if not len(self._words):
+            return np.full(len(words), UNKNOWN, np.int32)
+        encoded = words.dictionary_encode()
+        closest = self._hashes.searchsorted(self._hashed(encoded.dictionary)) % len(self._words)
+        is_known = pc.equal(self._words.take(closest), encoded.dictionary)
+        return np.where(is_known, closest + 1, UNKNOWN).astype(np.int32)[encoded.indices]
+
+    def _hashed(self, words: pa.Array) -> np.ndarray:
+        each = (word for some in in_slices(words) for word in some.to_numpy(zero_copy_only=False))
+        return np.fromiter((xxhash.xxh3_64_intdigest(word, self._seed) for word in each), np.uint64)
+
+
 class _BenchmarkIndex:
-    """One automaton over all windows of some items, and the items behind each of its matches."""
+    """One automaton over all windows of the items, and the items behind each of its matches."""
 
     def __init__(self, items: pa.Table, window: int):
-        words = _Words(items["text"].combine_chunks())
-        self._vocabulary = words.values.unique()
-        owners = np.repeat(np.arange(items.num_rows), np.diff(words.bounds))
-        places, limits = np.arange(len(owners)), words.bounds[owners + 1]
-        firsts = np.flatnonzero((places + window <= limits) | (places == words.bounds[owners]))
-        numbers = np.append(words.numbers(self._vocabulary), UNKNOWN).astype(np.int32)
-        columns = (firsts + offset for offset in range(window))
-        windows = [numbers[np.where(column < limits[firsts], column, -1)] for column in columns]
-        self._automaton = PhraseAutomaton(np.column_stack(windows))
-        pairs = np.unique(np.stack([self._automaton.final_states, owners[firsts]]), axis=1)
-        self._states, self._owners = pairs
-        self._item_ids = items["item_id"].to_pylist()
+        texts = list(in_slices(items["text"].combine_chunks()))
+        distinct = pa.chunked_array([_Words(t).values.unique() for t in texts], pa.large_binary())
+        self._vocabulary = _Vocabulary(distinct.unique())
+        numbers = (_Words(some).separated(self._vocabulary) for some in texts)
+        words = np.concatenate([np.full(1, UNKNOWN, np.int32), *numbers])
+        self._automaton = PhraseAutomaton(words, window)
+        self._item_ends = np.flatnonzero(words == UNKNOWN)[1:]
+        self._item_ids = items["item_id"].combine_chunks()
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, list[tuple], list[str]]]:
         """The number of words, the hit spans and the item ids of each text."""
         words = _Words(texts)
-        separated = np.insert(words.numbers(self._vocabulary), words.bounds[1:], UNKNOWN)
         text_starts = words.bounds + np.arange(len(words.bounds))
-        lasts, states = self._automaton.scan(separated)
-        order = np.argsort(lasts)
-        lasts, states = lasts[order], states[order]
+        matches = self._automaton.scan(words.separated(self._vocabulary))
+        order = np.argsort(matches.lasts)
+        lasts, lengths, states = (column[order] for column in matches)
         n_words = np.diff(words.bounds).tolist()
         for text, (low, high) in enumerate(pairwise(np.searchsorted(lasts, text_starts).tolist())):
             if low == high:
                 yield n_words[text], [], []
                 continue
-            ends, found = lasts[low:high] - text_starts[text] + 1, states[low:high]
-            spans = words.spans(text, ends - self._automaton.depth[found], ends)
-            yield n_words[text], spans, self._items(np.unique(found))
+            ends = lasts[low:high] - text_starts[text] + 1
+            spans = words.spans(text, ends - lengths[low:high], ends)
+            yield n_words[text], spans, self._owners(np.unique(states[low:high]))
 
-    def _items(self, states: np.ndarray) -> list[str]:
-        lows, highs = (np.searchsorted(self._states, states, side) for side in ("left", "right"))
-        owners = np.concatenate([self._owners[a:b] for a, b in zip(lows, highs, strict=True)])
-        return sorted({self._item_ids[owner] for owner in np.unique(owners)} - {None})
+    def _owners(self, states: np.ndarray) -> list[str]:
+        items = np.unique(self._item_ends.searchsorted(self._automaton.places_of(states)))
+        return sorted(set(self._item_ids.take(items).drop_null().to_pylist()))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _items(benchmark: DataFrame, max_index_bytes: int) -> pa.Table:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    size = F.octet_length("text") + F.octet_length(F.coalesce("item_id", F.lit("")))
-    n_blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / block_bytes)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
-
-
-def _scan(docs: DataFrame, items: pa.Table, window: int) -> DataFrame:
-    index = share(docs.sparkSession, _BenchmarkIndex(items, window))
-    schema = f"n_words bigint, hit_spans {_SPANS}, item_ids array<string>"
-    return with_computed(docs, whole_text(), lambda texts: index.value.scan(texts), schema)
-
-
-def _add_hits(scanned: DataFrame, hits: DataFrame) -> DataFrame:
-    # A document has at most one row per block.
-    gathered = hits.groupBy("doc_key").agg(
-        *(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
-    )
-
-    def combined(found: Column) -> Column:
-        spans, item_ids = (
-            F.array_sort(F.array_union(name, F.coalesce(found[name], F.array())))
-            for name in ("hit_spans", "item_ids")
-        )
-        spans = F.aggregate(spans, F.array().cast(_SPANS), _extend)
-        return F.struct(spans.alias("hit_spans"), item_ids.alias("item_ids"))
-
-    return with_findings(scanned, gathered, combined)
-
-
-def _extend(spans: Column, span: Column) -> Column:
-    """Disjoint ``spans`` with one more, which starts no earlier than the last of them."""
-    last = F.try_element_at(spans, F.lit(-1))
-    widened = last.withField("end_word", F.greatest(last.end_word, span.end_word)).withField(
-        "end", F.greatest(last.end, span.end)
-    )
-    earlier = F.slice(spans, 1, F.size(spans) - 1)
-    return F.when(span.first_word <= last.end_word, F.array_append(earlier, widened)).otherwise(
-        F.array_append(spans, span)
-    )
+    n_words = F.regexp_count(ascii_lower(F.col("text")), F.lit(WORD)).cast("bigint")
+    n_bytes = F.octet_length(F.concat_ws("", "item_id", "text"))
+    (size,) = items.agg(F.sum(_BYTES_PER_WORD * n_words + _BYTES_PER_ITEM + n_bytes)).first()
+    if (size or 0) > max_index_bytes:
+        raise ValueError(f"the benchmark's automaton may take {size} bytes; raise max_index_bytes")
+    return items.toArrow()

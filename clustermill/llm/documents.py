@@ -100,12 +100,21 @@ def with_computed(frame: DataFrame, source: Column, compute: Compute, schema: st
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for values in _slices(batch):
+            for values in in_slices(batch):
                 yield pa.array(list(compute(values)), arrow_type)
 
     return with_fields(frame, F.arrow_udf(run, struct)(source))
 
 
+def in_slices(values: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive parts of at most a megabyte, or of a single value."""
+    if len(values) > 1 and values.nbytes > _SLICE_BYTES:
+        yield from in_slices(values[: len(values) // 2])
+        yield from in_slices(values[len(values) // 2 :])
+    elif len(values):
+        yield values
+
+
 def per_text(function: Callable[[Any], tuple]) -> Compute:
     """A function of one text as a function of a batch of them."""
     return lambda texts: map(function, texts.to_pylist())
@@ -134,11 +143,3 @@ class _Packed:
 
     def __reduce__(self):
         return pickle.loads, (self.payload,)
-
-
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
-    if len(values) > 1 and values.nbytes > _SLICE_BYTES:
-        yield from _slices(values[: len(values) // 2])
-        yield from _slices(values[len(values) // 2 :])
-    elif len(values):
-        yield values

@@ -1,79 +1,143 @@
-"""An Aho-Corasick automaton over word numbers, held in arrays and stepped many lanes at a time.
+"""An Aho-Corasick automaton over all windows of some items, held in about 22 bytes per word.
 
-Reading words rather than characters needs a sixth of the states, at about 17 bytes each.
+Windows overlap, so their trie has several states for every word. None of them is stored. A state is
+a ``place`` in the items' words and a ``depth``: the first occurrence of that many words. Most edges
+just read the next word from there, and only those that branch off need a table. A failure link
+drops the first word, and leads to the first occurrence of the rest.
+
+Many lanes of a text are stepped at a time.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# The number of a word that no phrase holds. It also pads short phrases and separates texts.
+# The number of a word that no item holds. It also separates items, and texts.
 UNKNOWN = 0
 
-_ROOT = 0
 _LANE_WORDS = 64
 
 
+class Matches(NamedTuple):
+    """Occurrences of windows: the position of the last word, the number of words, and the state."""
+
+    lasts: np.ndarray
+    lengths: np.ndarray
+    states: np.ndarray
+
+
 class PhraseAutomaton:
-    """The automaton for ``phrases``: one row of word numbers each, padded with ``UNKNOWN``.
+    """The automaton for every ``width`` words in a row of an item, and for every shorter item.
 
-    ``final_states`` gives each phrase's state, which equal phrases share, and ``depth`` each
-    state's number of words.
+    ``words`` holds the items' word numbers, with ``UNKNOWN`` before, between and after them.
     """
 
-    def __init__(self, phrases: np.ndarray):
-        self._width = phrases.shape[1]
-        self._base = int(phrases.max(initial=UNKNOWN)) + 1
-        # The edge into each state, as parent * base + word. States are numbered to keep it sorted.
-        self._edges = np.array([-1], np.int64)
-        self._failure = np.array([_ROOT], np.int32)
-        # The longest suffix of each state's words that is a phrase; the root if there is none.
-        self._output = np.array([_ROOT], np.int32)
-        self.depth = np.array([0], np.int16)
-        self.final_states = np.full(len(phrases), _ROOT, np.int64)
-        lengths = np.count_nonzero(phrases != UNKNOWN, axis=1)
-        for depth in range(1, self._width + 1):
-            growing = lengths >= depth
-            self.final_states[growing] = self._add_level(
-                self.final_states[growing], phrases[growing, depth - 1], lengths[growing] == depth
-            )
-
-    def scan(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of a phrase in ``words``: its last word's position, and its state."""
-        found = self._output[self._states_along(words)]
-        positions = np.flatnonzero(found)
-        occurrences = [(positions, found[positions])]
-        while len(occurrences[-1][0]):
-            positions, states = occurrences[-1]
-            shorter = self._output[self._failure[states]]
-            occurrences.append((positions[shorter != _ROOT], shorter[shorter != _ROOT]))
-        positions, states = map(np.concatenate, zip(*occurrences, strict=True))
-        return positions, states
-
-    def _add_level(self, parents: np.ndarray, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        edges, children = np.unique(parents * self._base + words, return_inverse=True)
-        sources, labels = np.divmod(edges, self._base)
-        failure = np.where(sources == _ROOT, _ROOT, self._step(self._failure[sources], labels))
-        output, first = self._output[failure], len(self._edges)
-        output[children[ends]] = first + children[ends]
-        self._edges = np.append(self._edges, edges)
-        self._failure = np.append(self._failure, failure.astype(np.int32))
-        self._output = np.append(self._output, output)
-        self.depth = np.append(self.depth, self.depth[sources] + 1)
-        return first + children
-
-    def _step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        following = np.full(len(states), _ROOT, np.int64)
-        lanes = np.flatnonzero(words != UNKNOWN)
-        states = states[lanes]
-        while len(lanes):
-            wanted = states.astype(np.int64) * self._base + words[lanes]
-            children = np.searchsorted(self._edges, wanted, side="right") - 1
-            has_edge = self._edges[children] == wanted
-            following[lanes[has_edge]] = children[has_edge]
-            falls_back = ~has_edge & (states != _ROOT)
-            lanes, states = lanes[falls_back], self._failure[states[falls_back]]
+    def __init__(self, words: np.ndarray, width: int):
+        self._words, self._width, self._base = words.astype(np.int32), width, int(words.max()) + 1
+        # For each place, how many words from there have occurred before, and where they first did.
+        self._n_repeated = np.zeros(len(words), np.min_scalar_type(width + 1))
+        self._earlier = np.zeros(len(words), np.int32)
+        # For each place, the length of the shortest short item that ends there.
+        self._shortest = np.full_like(self._n_repeated, width + 1)
+        gaps = np.flatnonzero(words == UNKNOWN)
+        starts, lengths = gaps[:-1] + 1, np.diff(gaps) - 1
+        is_short = (lengths > 0) & (lengths < width)
+        starts, lengths = starts[is_short], lengths[is_short]
+        self._shortest[starts + lengths - 1] = lengths
+        self._grow_trie()
+
+        self._short_items = self._state(self._first_place(starts, lengths), lengths)
+        repeats = np.flatnonzero(self._n_repeated == width)
+        states = np.append(self._short_items, self._state(self._earlier[repeats], width))
+        order = np.argsort(states)
+        self._final_states = states[order]
+        self._final_places = np.append(starts, repeats)[order].astype(np.int32)
+        self._short_items.sort()
+
+    def scan(self, words: np.ndarray) -> Matches:
+        """Every occurrence of a window in ``words``, in no particular order."""
+        places, depths = self._states_along(words)
+        lasts = np.flatnonzero(depths == self._width)
+        found = [(lasts, depths[lasts], self._state(places[lasts], self._width))]
+        lasts = np.arange(len(words))
+        while (kept := np.flatnonzero(self._shortest[places + depths - 1] <= depths)).size:
+            lasts, places, depths = lasts[kept], places[kept], depths[kept]
+            states = self._state(places, depths)
+            closest = self._short_items.take(self._short_items.searchsorted(states), mode="clip")
+            found.append(tuple(column[closest == states] for column in (lasts, depths, states)))
+            places, depths = self._failure(places, depths)
+        return Matches(*map(np.concatenate, zip(*found, strict=True)))
+
+    def places_of(self, states: np.ndarray) -> np.ndarray:
+        """Everywhere in the items' words that the windows of some matched states start."""
+        lows, highs = (self._final_states.searchsorted(states, side) for side in ("left", "right"))
+        depths, firsts = np.divmod(states, len(self._words))
+        listed = (self._final_places[low:high] for low, high in zip(lows, highs, strict=True))
+        return np.concatenate([firsts[depths == self._width], *listed])
+
+    def _grow_trie(self) -> None:
+        """Extend all places by one word at a time, for as long as another has the same words."""
+        places = np.flatnonzero(self._words).astype(np.int32)
+        firsts, edges, targets = np.zeros_like(places), [], []
+        for depth in range(self._width):
+            keys = self._edge(firsts, depth, self._words[places + depth])
+            order = np.argsort(keys, kind="stable")
+            keys, places, firsts = keys[order], places[order], firsts[order]
+            is_new = np.append(keys[:1] >= 0, keys[1:] != keys[:-1])
+            branches = is_new & (places != firsts)
+            edges.append(keys[branches])
+            targets.append(places[branches])
+            del keys, order
+
+            groups = np.cumsum(is_new, dtype=np.int32) - 1
+            firsts = places[is_new][groups]
+            self._n_repeated[places[~is_new]] = depth + 1
+            self._earlier[places[~is_new]] = firsts[~is_new]
+            goes_on = self._words[places + depth + 1] != UNKNOWN
+            if depth + 1 < self._width:
+                items = groups[~goes_on & (self._words[places - 1] == UNKNOWN)]
+                ends = places[np.isin(groups, items)] + depth
+                self._shortest[ends] = np.minimum(self._shortest[ends], depth + 1)
+            goes_on &= ~(is_new & np.roll(is_new, -1))
+            places, firsts = places[goes_on], firsts[goes_on]
+        self._from_root = np.zeros(self._base, np.int32)
+        self._from_root[edges[0]] = targets[0]
+        self._edges = np.concatenate([[-1], *edges[1:]])
+        self._targets = np.concatenate([np.zeros(1, np.int32), *targets[1:]])
+
+    def _state(self, places: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
+        return np.int64(len(self._words)) * depths + places
+
+    def _edge(self, places: np.ndarray, depths: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+        return self._state(places, depths) * self._base + words
+
+    def _first_place(self, places: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        places, lanes = np.where(depths > 0, places, 0), np.flatnonzero(depths)
+        while (lanes := lanes[self._n_repeated[places[lanes]] >= depths[lanes]]).size:
+            places[lanes] = self._earlier[places[lanes]]
+        return places
+
+    def _failure(self, places: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._first_place(places + 1, depths - 1), depths - 1
+
+    def _step(self, state: np.ndarray, words: np.ndarray) -> np.ndarray:
+        # Whatever falls back as far as the root starts again with this word.
+        following = np.array([self._from_root[words], words != UNKNOWN], np.int32)
+        lanes = np.flatnonzero((words != UNKNOWN) & (state[1] > 0))
+        places, depths = state[:, lanes]
+        while lanes.size:
+            wanted = self._edge(places, depths, words[lanes])
+            listed = self._edges.searchsorted(wanted, side="right") - 1
+            straight = (self._words[places + depths] == words[lanes]) & (depths < self._width)
+            moves = straight | (self._edges[listed] == wanted)
+            children = np.where(straight, places, self._targets[listed])
+            following[:, lanes[moves]] = children[moves], depths[moves] + 1
+            falls_back = ~moves & (depths > 1)
+            lanes = lanes[falls_back]
+            places, depths = self._failure(places[falls_back], depths[falls_back])
         return following
 
     def _states_along(self, words: np.ndarray) -> np.ndarray:
@@ -81,7 +145,7 @@ class PhraseAutomaton:
         run_in = self._width - 1
         padded = np.pad(words, (run_in, _LANE_WORDS), constant_values=UNKNOWN)
         lanes = sliding_window_view(padded, run_in + _LANE_WORDS)[::_LANE_WORDS]
-        steps = [np.full(len(lanes), _ROOT, np.int64)]
+        steps = [np.zeros((2, len(lanes)), np.int32)]
         for column in lanes.T:
             steps.append(self._step(steps[-1], column))
-        return np.column_stack(steps[-_LANE_WORDS:]).ravel()[: len(words)]
+        return np.stack(steps[-_LANE_WORDS:], axis=-1).reshape(2, -1)[:, : len(words)]

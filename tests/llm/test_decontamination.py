@@ -1,13 +1,17 @@
 """Benchmark decontamination against a search for every window at every word."""
 
+import pickle
 import random
 import re
 from itertools import groupby
 
+import numpy as np
 import pytest
 
+from clustermill.llm import decontamination
 from clustermill.llm.decontamination import drop_contaminated, find_contamination
 from clustermill.llm.documents import WORD
+from clustermill.llm.phrase_automaton import PhraseAutomaton
 from clustermill.session import small_table
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -58,8 +62,8 @@ def brute_force(rows, items, window):
         yield doc_id, len(words), len(hit), spans, sorted(map(str, found - {None})), bool(hit)
 
 
-@pytest.mark.parametrize("window, block_bytes", [(10, 10**6), (4, 10**6), (4, 300)])
-def test_overlapping_windows_of_few_words_are_all_found(spark, window, block_bytes):
+@pytest.mark.parametrize("window", [1, 2, 4, 10, 30])
+def test_overlapping_windows_of_few_words_are_all_found(spark, window):
     rng = random.Random(window)
 
     def text(n_words):
@@ -69,18 +73,64 @@ def test_overlapping_windows_of_few_words_are_all_found(spark, window, block_byt
     items = [(item_id, text(rng.choice([3, 3, 4, 6, 12, 25]))) for item_id in range(30)]
     texts = (text(rng.randrange(90)) + rng.choice(items)[1][2:] + text(i % 3) for i in range(80))
     rows = list(enumerate(texts))
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), window, block_bytes)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), window)
     assert bag(found.select(*RESULTS)) == bag(brute_force(rows, items, window))
 
 
-@pytest.mark.parametrize("block_bytes", [10**6, 70])
-def test_odd_rows_and_odd_items(spark, block_bytes):
+def test_odd_rows_and_odd_items(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
-    found = find_contamination(docs, benchmark(spark, ODD_ITEMS), bytes_per_automaton=block_bytes)
+    found = find_contamination(docs, benchmark(spark, ODD_ITEMS))
     assert bag(found.select(*RESULTS)) == bag(brute_force(ODD_ROWS, ODD_ITEMS, 10))
     assert_only_replaced(found, *RESULTS)
 
 
+def test_the_automaton_finds_every_window_and_all_its_places():
+    rng = random.Random(0)
+    for _ in range(300):
+        width, words, windows = rng.randint(1, 6), [0], []
+        for length in rng.choices(range(12), k=rng.randint(0, 6)):
+            size = min(length, width)
+            windows += [(len(words) + at, size) for at in range(length - size + 1) if length]
+            words += [*rng.choices([1, 1, 2, 3], k=length), 0]
+        text, automaton = rng.choices(words, k=150), PhraseAutomaton(np.array(words), width)
+        found = [
+            (last, size, place)
+            for last, size, state in zip(*automaton.scan(np.array(text)), strict=True)
+            for place in automaton.places_of(np.array([state]))
+        ]
+        assert sorted(found) == sorted(
+            (end - 1, size, place)
+            for place, size in windows
+            for end in range(size, len(text) + 1)
+            if text[end - size : end] == words[place : place + size]
+        )
+
+
+def test_a_benchmark_of_32_mib_takes_one_compact_automaton_and_one_pass(spark, monkeypatch, capsys):
+    word = "conv(string(pmod(hash(id, n), 1 + pmod(hash(n, id), 200000)) * 7919), 10, 36)"
+    text = f"array_join(transform(sequence(1, 60), n -> {word}), ' ') AS text"
+    items = spark.range(84_000).selectExpr("id AS item_id", text)
+    assert items.selectExpr("sum(length(text))").first()[0] > 32 << 20
+    quoted = items.where("item_id % 1000 = 999").collect()
+    rows = [(no, f"So {text[no : 4 * no]} and {text[:30]}") for no, (_, text) in enumerate(quoted)]
+
+    sizes, share = [], decontamination.share
+    monkeypatch.setattr(
+        decontamination, "share", lambda *a: sizes.append(len(pickle.dumps(a[1]))) or share(*a)
+    )
+    found = find_contamination(documents(spark, rows).coalesce(1), items)
+    assert bag(found.select(*RESULTS)) == bag(brute_force(rows, quoted, 10))
+    assert len(sizes) == 1 and sizes[0] < 4 * (32 << 20)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), plan.count("Scan"), plan.count("Exchange")) == (1, 1, 0)
+
+
+def test_a_benchmark_beyond_the_memory_budget_is_refused(spark):
+    with pytest.raises(ValueError, match="max_index_bytes"):
+        drop_contaminated(documents(spark, []), benchmark(spark, ODD_ITEMS), max_index_bytes=500)
+
+
 def test_a_window_never_spans_two_documents(spark):
     docs = documents(spark, ["ends with alpha", "beta starts this"]).coalesce(1)
     assert drop_contaminated(docs, benchmark(spark, [(1, "alpha beta")])).count() == 2
