@@ -7,7 +7,7 @@ groups, alternatives, greedy repeats and ``(?i:...)``.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from re import _parser as syntax
 from typing import NamedTuple
 
@@ -32,30 +32,31 @@ class ByteAutomaton(NamedTuple):
     first_accepting: int
     dead: int | None
 
-    def match_ends(self, data: bytes, position: int) -> list[int]:
+    def match_ends(self, data: bytes, position: int) -> Iterator[int]:
         """The ends, in ascending order, of all matches that start at ``position``."""
-        state = self.start
-        ends = [position] if self.accepted[state] else []
+        transitions, accepted, state, first_accepting, dead = self
+        if accepted[state]:
+            yield position
         for end, byte in enumerate(memoryview(data)[position:], position + 1):
-            state = self.transitions[state][byte]
-            if state == self.dead:
+            state = transitions[state][byte]
+            if state == dead:
                 break
-            if state >= self.first_accepting:
-                ends.append(end)
-        return ends
+            if state >= first_accepting:
+                yield end
 
 
-def compile_matcher(pattern: str) -> ByteAutomaton:
+def compile_matcher(pattern: str, max_states: int = MAX_STATES) -> ByteAutomaton:
     """The automaton that accepts exactly what ``pattern`` matches."""
     graph = _Graph(backward=False)
-    return graph.to_automaton([graph.add(syntax.parse(pattern), graph.start)])
+    return graph.to_automaton([graph.add(syntax.parse(pattern), graph.start)], max_states)
 
 
-def compile_start_finder(patterns: Sequence[str]) -> ByteAutomaton:
+def compile_start_finder(patterns: Sequence[str], max_states: int = MAX_STATES) -> ByteAutomaton:
     """The automaton that reads a text backwards, and accepts pattern i wherever a match starts."""
     graph = _Graph(backward=True)
     graph.moves[graph.start].append((_ALL_BYTES, graph.start))
-    return graph.to_automaton([graph.add(syntax.parse(p), graph.start) for p in patterns])
+    finals = [graph.add(syntax.parse(pattern), graph.start) for pattern in patterns]
+    return graph.to_automaton(finals, max_states)
 
 
 class _Graph:
@@ -75,7 +76,7 @@ class _Graph:
             node = self._add_item(kind, value, node, fold)
         return node
 
-    def to_automaton(self, finals: Sequence[int]) -> ByteAutomaton:
+    def to_automaton(self, finals: Sequence[int], max_states: int) -> ByteAutomaton:
         """Determinise by subset construction, and minimise. Pattern i ends at ``finals[i]``."""
         sets = {allowed for moves in self.moves for allowed, _ in moves} | {_ALL_BYTES}
         membership = [[byte in allowed for allowed in sets] for byte in range(256)]
@@ -93,8 +94,8 @@ class _Graph:
                     subsets.append(following)
                 row.append(numbers[following])
             table.append(row)
-            if len(subsets) > MAX_STATES:
-                raise ValueError(f"the patterns need more than {MAX_STATES} states")
+            if len(subsets) > max_states:
+                raise ValueError(f"the patterns need more than {max_states} states")
         accepted = [tuple(i for i, node in enumerate(finals) if node in s) for s in subsets]
         return _minimised(np.array(table), accepted, columns)
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from clustermill.llm.byte_automaton import compile_matcher, compile_start_finder
+from clustermill.llm.byte_automaton import MAX_STATES, compile_matcher, compile_start_finder
 from clustermill.llm.documents import per_text, share, whole_text, with_computed
 
 
@@ -51,8 +52,13 @@ RULES = (*GENERIC_RULES, *FORMAT_RULES)
 
 _SCHEMA = "secrets array<struct<kind: string, start: int, secret_start: int, end: int>>"
 
+# The bytes of UTF-8 that do not start a character.
+_CONTINUING = bytes(range(0x80, 0xC0))
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+
+def scan_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, max_states: int = MAX_STATES
+) -> DataFrame:
     """Add or replace ``secrets``: each match's ``kind``, ``start``, ``secret_start`` and ``end``.
 
     Offsets count code points, and ends are exclusive. Each rule takes its leftmost, longest matches
@@ -61,19 +67,22 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A null or empty text has no secrets. Repeated rows, null ids and other columns pass through.
     Every byte of a text takes one transition, however many rules there are. Nothing is shuffled.
+    A match of any length takes constant memory. Rules that need more than ``max_states`` states
+    raise a ``ValueError``.
     """
-    scanner = share(docs.sparkSession, SecretScanner(rules))
+    scanner = share(docs.sparkSession, SecretScanner(rules, max_states))
     return with_computed(docs, whole_text(), per_text(lambda t: (scanner.value.scan(t),)), _SCHEMA)
 
 
 class SecretScanner:
     """One pass from right to left marks where matches start. Only those places are read again."""
 
-    def __init__(self, rules: Sequence[Rule]):
+    def __init__(self, rules: Sequence[Rule], max_states: int = MAX_STATES):
         self._rules = list(rules)
-        self._finder = compile_start_finder([f"(?:{r.lead})(?:{r.secret})" for r in rules])
-        self._leads = [compile_matcher(rule.lead) for rule in rules]
-        self._secrets = [compile_matcher(rule.secret) for rule in rules]
+        whole = [f"(?:{rule.lead})(?:{rule.secret})" for rule in rules]
+        self._finder = compile_start_finder(whole, max_states)
+        self._leads = [compile_matcher(rule.lead, max_states) for rule in rules]
+        self._secrets = [compile_matcher(rule.secret, max_states) for rule in rules]
         if any(secret.accepted[secret.start] for secret in self._secrets):
             raise ValueError("a rule's secret must not match the empty text")
 
@@ -81,30 +90,39 @@ class SecretScanner:
         """The kind, start, start of the secret, and end of each match in ``text``."""
         data, matches = text.encode(), []
         used_up_to = [0] * len(self._rules)
-        for start, state in self._starts(data):
+        for first, last, state in self._runs_of_starts(data):
             for number in self._finder.accepted[state]:
-                if start >= used_up_to[number]:
+                while (start := max(first, used_up_to[number])) <= last:
                     secret_start, used_up_to[number] = self._longest(number, data, start)
-                    rule = self._rules[number]
-                    if used_up_to[number] - secret_start >= rule.min_length:
-                        matches.append((rule.kind, start, secret_start, used_up_to[number]))
-        if not matches or len(data) == len(text):
-            return matches
-        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-        return [(kind, *first_bytes.searchsorted(offsets).tolist()) for kind, *offsets in matches]
-
-    def _starts(self, data: bytes) -> list[tuple[int, int]]:
+                    if used_up_to[number] - secret_start >= self._rules[number].min_length:
+                        matches.append((start, number, secret_start, used_up_to[number]))
+        offsets = sorted({offset for start, _, *rest in matches for offset in (start, *rest)})
+        lengths = (len(data[a:b].translate(None, _CONTINUING)) for a, b in pairwise([0, *offsets]))
+        chars = dict(zip(offsets, accumulate(lengths), strict=True))
+        return [
+            (self._rules[number].kind, chars[start], chars[secret_start], chars[end])
+            for start, number, secret_start, end in sorted(matches)
+        ]
+
+    def _runs_of_starts(self, data: bytes) -> Iterator[tuple[int, int, int]]:
+        """The first and the last of consecutive starts in the same state, and that state."""
         transitions, _, state, first_accepting, _ = self._finder
-        starts = []
+        firsts, lasts, states = array("I"), array("I"), array("I")
         for n_read, byte in enumerate(data[::-1], 1):
             state = transitions[state][byte]
             if state >= first_accepting:
-                starts.append((len(data) - n_read, state))
-        return starts[::-1]
+                start = len(data) - n_read
+                if states and states[-1] == state and firsts[-1] == start + 1:
+                    firsts[-1] = start
+                else:
+                    firsts.append(start)
+                    lasts.append(start)
+                    states.append(state)
+        return zip(reversed(firsts), reversed(lasts), reversed(states), strict=True)
 
     def _longest(self, number: int, data: bytes, start: int) -> tuple[int, int]:
         return next(
-            (secret_start, ends[-1])
-            for secret_start in reversed(self._leads[number].match_ends(data, start))
-            if (ends := self._secrets[number].match_ends(data, secret_start))
+            (secret_start, end)
+            for secret_start in reversed(array("I", self._leads[number].match_ends(data, start)))
+            if (end := max(self._secrets[number].match_ends(data, secret_start), default=None))
         )

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -40,7 +41,7 @@ def brute_force(text):
 @given(PATTERNS, st.text("abA\n", max_size=6))
 def test_compiled_patterns_match_what_python_matches(pattern, text):
     ends = [end for end in range(len(text) + 1) if re.fullmatch(pattern, text[:end])]
-    assert compile_matcher(pattern).match_ends(text.encode(), 0) == ends
+    assert list(compile_matcher(pattern).match_ends(text.encode(), 0)) == ends
 
 
 def test_equivalent_patterns_compile_to_the_same_fewest_states():
@@ -63,6 +64,21 @@ def test_jumbled_pieces_give_the_matches_of_each_rule_alone():
     assert kinds == {rule.kind for rule in RULES}
 
 
+@pytest.mark.parametrize("start, filler", [("é", "0"), ("token=", " ")])
+def test_a_long_match_takes_a_few_bytes_of_memory_per_byte(start, filler):
+    text, scanner = start + filler * 100_000 + "f" * 100_000, SecretScanner(RULES)
+    tracemalloc.start()
+    found = scanner.scan(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == brute_force(text) and peak < 4 * len(text)
+
+
+def test_the_number_of_states_can_be_limited():
+    with pytest.raises(ValueError, match="more than 50 states"):
+        SecretScanner(RULES, max_states=50)
+
+
 def test_a_short_match_uses_up_its_text():
     assert SecretScanner(RULES).scan("token=token: madeupvalue") == []
 
