@@ -21,15 +21,21 @@ from clustermill.llm.documents import (
     whole_text,
     with_findings,
 )
-from clustermill.session import checkpoint
+from clustermill.operators.skew import salted_join
+from clustermill.session import MAX_SHARED_VALUES, checkpoint
 
 MIN_DOCUMENTS = 10
 
-# A line is hot if it makes up this share of all lines, so about 10,000 can be hot at most.
+# A line is hot if it makes up this share of all lines, or has this many places. No other line's
+# run can therefore grow with the corpus.
 HOT_SHARE = 1e-4
+HOT_PLACES = 100_000
 
-# Hot lines are told from about this many lines. A miss costs balance, never a result.
-_PROBED_LINES = 1_000_000
+# A line that is just hot shows up this often in the probe. A miss costs balance, never a result.
+_PROBED_PLACES = 100
+
+# The most hot lines that are broadcast, at eight values each.
+MAX_SHARED_LINES = MAX_SHARED_VALUES // 8
 
 _BLOCK_LINES = 64
 
@@ -110,7 +116,7 @@ def _with_totals(lines: DataFrame, hot_share: float) -> DataFrame:
     A hot line is sorted as one run per document and input split, so that it spreads over many
     ranges. Its totals come from a partial aggregation instead.
     """
-    runs = lines.join(F.broadcast(_hot_totals(lines, hot_share)), "line_hash", "left").withColumn(
+    runs = _join_hot(lines, _hot_totals(lines, hot_share), "left").withColumn(
         "part", F.expr("IF(hot_documents IS NULL, 0, hash(place.doc_key, split))")
     )
     ordered = runs.repartitionByRange("line_hash", "part").sortWithinPartitions(
@@ -127,12 +133,12 @@ def _with_totals(lines: DataFrame, hot_share: float) -> DataFrame:
 
 
 def _hot_totals(lines: DataFrame, hot_share: float) -> DataFrame:
-    n_lines = lines.count()
-    fraction = min(1.0, _PROBED_LINES / max(n_lines, 1))
-    probe, least = lines.sample(fraction, seed=0), max(2, hot_share * n_lines * fraction)
-    hot = probe.groupBy("line_hash").count().where(F.col("count") >= least).select("line_hash")
+    least = max(2, min(hot_share * lines.count(), HOT_PLACES))
+    fraction = min(1.0, _PROBED_PLACES / least)
+    probed = lines.sample(fraction, seed=0).groupBy("line_hash").count()
+    hot = probed.where(F.col("count") >= least * fraction).select("line_hash")
     per_document = (
-        lines.join(F.broadcast(hot), "line_hash", "left_semi")
+        _join_hot(lines, hot, "inner")
         .groupBy("line_hash", "place.doc_key")
         .agg(F.min("place").alias("place"))
     )
@@ -141,6 +147,13 @@ def _hot_totals(lines: DataFrame, hot_share: float) -> DataFrame:
     )
 
 
+def _join_hot(lines: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    hot = checkpoint(hot)
+    if hot.count() <= MAX_SHARED_LINES:
+        return lines.join(F.broadcast(hot), "line_hash", how)
+    return salted_join(lines, hot, ["line_hash"], "place, split", how)
+
+
 def _kept_text(lines: Column, bitmap: Column) -> Column:
     def kept_lines(all_lines: Column, block: Column) -> Column:
         in_block = F.slice(all_lines, block * _BLOCK_LINES + 1, _BLOCK_LINES)

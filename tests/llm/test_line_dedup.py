@@ -5,8 +5,10 @@ from collections import defaultdict
 
 import pytest
 
+from clustermill.llm import line_dedup
 from clustermill.llm.documents import WHITESPACE
 from clustermill.llm.line_dedup import apply_bitmaps, dedup_lines, keep_bitmaps
+from clustermill.operators import skew
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_ROWS,
@@ -58,6 +60,18 @@ def test_result_does_not_depend_on_which_lines_are_hot(spark, keep_first, hot_sh
     assert bag(result.select(*RESULTS)) == bag(brute_force(rows, 7, keep_first))
 
 
+def test_a_line_with_many_places_is_hot_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HOT_PLACES", 20)
+    monkeypatch.setattr(line_dedup, "MAX_SHARED_LINES", 1)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 30)
+    rows = [(no, f"own {no}\nfooter\nmenu {no % 3}\nrare {no % 9}") for no in range(99)]
+    docs = documents(spark, rows)
+    hot = line_dedup._hot_totals(line_dedup._line_hashes(docs), hot_share=1.0)
+    assert sorted(row.hot_documents for row in hot.collect()) == [33, 33, 33, 99]
+    result = apply_bitmaps(docs, keep_bitmaps(docs, keep_first=True, hot_share=1.0))
+    assert bag(result.select(*RESULTS)) == bag(brute_force(rows, 10, keep_first=True))
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (7, LONG_TEXT[1_000:250_000]), (None, "THE SAME ID with another text ")]
     result = dedup_lines(with_clashes(documents(spark, rows)), min_documents=2)
