@@ -2,14 +2,14 @@
 
 1. Each text is sketched, and equal shingle sets become one *node*.
 2. Inverted lists of retained values bring overlapping sketches together. The result is a set of
-   *neighbourhoods* that no link crosses; most documents are in none.
+   *neighbourhoods*; most documents are in none.
 3. The full sets of the remaining nodes go to their neighbourhoods, in tiles of bounded size. There
    the sketch of the union filters each pair, and the exact Jaccard index decides it.
 
-Work is linear in the size of a group of duplicates. It is quadratic, and spread evenly, among
-documents that have little but frequent shingles and share two of the rarest, where a pair costs one
-comparison of 512 bits, and among those that consist almost wholly of one another's shingles and
-still miss the threshold.
+Work is linear in the size of groups of duplicates, also if they share text with one another. It is
+quadratic, and spread evenly, among documents that have little but frequent shingles and share two
+of the rarest, where a pair costs one comparison of 512 bits, and among those that consist almost
+wholly of one another's shingles and still miss the threshold.
 
 A digest, a value or a component may hold a large share of the rows. Such keys are aggregated
 before they are shuffled, and salted when their totals are joined back.
@@ -85,7 +85,8 @@ def _members(docs: DataFrame, sketcher: Sketcher, limits: TaskLimits) -> DataFra
     sketched = with_computed(texts, _text_bytes(), per_text(sketcher.summary), SUMMARY)
     rows = stored(sketched.drop("text"), "sketches")
     nodes = stored(_distinct_sets(rows), "sketch-nodes")
-    neighbourhoods = connected_components(candidate_edges(nodes, sketcher, limits.list_length))
+    candidates = candidate_edges(nodes, sketcher, limits.list_length, limits.block_sets)
+    neighbourhoods = connected_components(candidates)
     sets = stored(_full_sets(texts, nodes, neighbourhoods, sketcher, limits), "shingle-sets")
     links = verified_components(sets, sketcher)
 

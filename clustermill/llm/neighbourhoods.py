@@ -1,7 +1,7 @@
 """Deciding by their full shingle sets which candidate near duplicates are linked.
 
-Candidates come in *neighbourhoods* that no link crosses. A neighbourhood may be of any size, so it
-is cut into blocks, and a task holds one or two of them.
+Candidates come in *neighbourhoods*. One may be of any size, so it is cut into blocks, and a task
+holds one or two of them. No link leaves a neighbourhood of a single block.
 """
 
 from __future__ import annotations
@@ -10,29 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustermill.llm.components import EDGES, connected_components
+from clustermill.llm.documents import stored
 from clustermill.llm.sketches import Sketcher
 from clustermill.operators.skew import salted_join, with_group_totals
 from clustermill.session import checkpoint
 
 
 def verified_components(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The exact components within each neighbourhood, as ``connected_components`` gives them.
+    """The exact components of the sets, as ``connected_components`` gives them.
 
     ``sets`` has each ``node`` once, with its ``neighbourhood``, its ``shingles`` and its ``load``
     as a share of a block.
 
     Each block is solved first, then one node for each component that is left, for as long as that
     halves their number. A large group of copies shrinks to one component that way, in linear work.
-    A last pass compares every two blocks that still hold different components.
+    A last pass compares those components of all large neighbourhoods that share enough shingles.
     """
 
     def verify(tiles: DataFrame) -> DataFrame:
-        grouped = tiles.groupBy("neighbourhood", "tile")
+        grouped = tiles.groupBy("tile")
         return checkpoint(grouped.applyInArrow(lambda tile: sketcher.verified_edges(tile), EDGES))
 
     def within_blocks(members: DataFrame) -> DataFrame:
         placed = sets.join(members.select("node", "block"), "node")
-        return verify(placed.selectExpr("*", "block AS tile", "node AS component"))
+        tile = "array(neighbourhood, block) AS tile"
+        return verify(placed.selectExpr("*", tile, "node AS component"))
 
     members = _in_blocks(sets.drop("shingles"))
     edges = within_blocks(members)
@@ -46,25 +48,16 @@ def verified_components(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
         left = members.where("n_blocks > 1")
         n_before, n_left = n_left, left.count()
     known = connected_components(edges)
-    loners = _loners(sets.join(crowded, "node", "left_semi"), sketcher)
-    tiles = _open_tiles(crowded.join(loners, "node", "left_anti").join(known, "node", "left"))
+    members = _in_shares(sets.join(crowded, "node", "left_semi").join(known, "node", "left"))
+    held = _shared_shingles(sets.select("node", "shingles").join(members, "node"))
+    cutoffs = checkpoint(_cutoffs(held, sketcher))
+    if cutoffs.isEmpty():
+        return known
+    tiles = _open_tiles(members, checkpoint(_partners(held, cutoffs, sketcher)))
     missing = verify(sets.join(tiles, "node").withColumn("tile", F.explode("tiles")).drop("tiles"))
     return connected_components(known.unionByName(missing))
 
 
-def _loners(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The nodes that too many shingles of their own keep from being linked with any of ``sets``.
-
-    Pages that share a long template but differ in their content are settled here, without tiles.
-    """
-    held = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    holders = held.groupBy("shingle").agg(
-        F.expr("count(*) AS n_holders"), F.expr("min(node) AS node"), F.expr("min(size) AS size")
-    )
-    own = holders.where("n_holders = 1").groupBy("node", "size").count()
-    return own.where(~sketcher.reaches(F.expr("size - count"), F.col("size"))).select("node")
-
-
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal the members of each neighbourhood to ``n_blocks`` blocks with a load of about one."""
     members = members.select("neighbourhood", "node", "load")
@@ -72,27 +65,68 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return checkpoint(dealt.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block"))
 
 
-def _open_tiles(members: DataFrame) -> DataFrame:
-    """Each node's ``component``, ``block``, and the pairs of blocks, or ``tiles``, that need it.
+def _in_shares(sets: DataFrame) -> DataFrame:
+    """Each node's ``component``, the ``least_size`` of that component's sets, and its ``share``.
+
+    A component that fills more than a block is a share of its own, whose blocks need not meet one
+    another. All smaller components of a neighbourhood make one share.
+    """
+    columns = "neighbourhood", "node", "load", "coalesce(root, node) AS component"
+    members = checkpoint(sets.selectExpr(*columns, "bigint(size(shingles)) AS size"))
+    totals = "sum(load) > 1 AS is_large", "min(size) AS least_size"
+    members = with_group_totals(members, ["component"], "node", *totals)
+    share = "IF(is_large, component, -1 - neighbourhood) AS share"
+    return checkpoint(members.selectExpr("node", "load", "component", "least_size", share))
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """Each component's distinct shingles that others hold too, with their ``n_holders``."""
+    held = sets.selectExpr("component", "least_size", "share", "explode(shingles) AS shingle")
+    held = stored(held.distinct(), "component-shingles")
+    counted = with_group_totals(held, ["shingle"], "component", "count(*) AS n_holders")
+    return stored(counted.where("n_holders > 1"), "shared-shingles")
 
-    A component that fills more than a block gets blocks of its own, and those need not meet one
-    another. All smaller components of a neighbourhood share the other blocks.
+
+def _cutoffs(held: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The components that share enough shingles for a link. Pages with a common template do not.
+
+    The ``n_skipped`` shingles that have more than ``cutoff`` holders are not enough on their own.
     """
-    members = members.selectExpr("neighbourhood", "node", "load", "coalesce(root, node) component")
-    members = checkpoint(members)
-    members = with_group_totals(members, ["component"], "node", "sum(load) > 1 AS is_large")
-    members = checkpoint(members.selectExpr("*", "IF(is_large, component, -1) AS share"))
-    shares = members.groupBy("neighbourhood", "share").agg(F.expr("ceil(sum(load)) AS n_own"))
-    shares = shares.selectExpr(
-        "*",
-        "sum(n_own) OVER (PARTITION BY neighbourhood ORDER BY share) - n_own AS first_own",
-        "sum(n_own) OVER (PARTITION BY neighbourhood) AS n_blocks",
+    levels = held.groupBy("component", "least_size", "n_holders").count()
+    through = "sum(count) OVER (PARTITION BY component ORDER BY n_holders DESC) AS through"
+    enough = sketcher.reaches(F.col("through"), F.col("least_size"))
+    return (
+        levels.selectExpr("*", through)
+        .where(enough)
+        .groupBy("component")
+        .agg(F.expr("max(n_holders) AS cutoff"), F.expr("min(through - count) AS n_skipped"))
     )
-    is_settled = "is_large AND other BETWEEN first_own AND first_own + n_own - 1"
-    others = f"filter(sequence(0, n_blocks - 1), other -> NOT ({is_settled}))"
-    tiles = f"transform({others}, other -> least(block, other) * n_blocks + greatest(block, other))"
+
+
+def _partners(held: DataFrame, cutoffs: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Each ``component`` with every share, or ``partner``, that could hold a set linked to it."""
+    probes = salted_join(held, cutoffs, ["component"], "shingle").where("n_holders <= cutoff")
+    holders = held.groupBy("shingle", F.col("share").alias("partner")).count()
+    return (
+        salted_join(checkpoint(probes), holders, ["shingle"], "component")
+        .where("partner != share OR count > 1")
+        .groupBy("component", "partner", "n_skipped", "least_size")
+        .agg(F.expr("count(*) AS n_met"))
+        .where(sketcher.reaches(F.expr("n_met + n_skipped"), F.col("least_size")))
+        .select("component", "partner")
+    )
+
+
+def _open_tiles(members: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each node's ``component`` and ``block``, and for each partner the ``tiles`` that need it."""
+    paired = checkpoint(salted_join(members, partners, ["component"], "node"))
+    loads = paired.select("node", "share", "load").distinct()
+    shares = checkpoint(loads.groupBy("share").agg(F.expr("ceil(sum(load)) AS n_own")))
+    paired = salted_join(paired, shares, ["share"], "node")
+    others = "transform(sequence(0, n_other - 1), number -> xxhash64(partner, number))"
+    tiles = f"transform({others}, other -> sort_array(array(block, other)))"
     return (
-        salted_join(members, checkpoint(shares), ["neighbourhood", "share"], "node")
-        .selectExpr("*", "first_own + pmod(xxhash64(node), n_own) AS block")
+        salted_join(paired, shares.toDF("partner", "n_other"), ["partner"], "node")
+        .selectExpr("*", "xxhash64(share, pmod(xxhash64(node), n_own)) AS block")
         .selectExpr("node", "component", "block", f"{tiles} AS tiles")
     )

@@ -31,16 +31,28 @@ _BITS_FROM_HEAD = """aggregate(
     zip_with(signature, head.signature, (a, b) -> bit_count(a ^ b)), 0, (n, bits) -> n + bits)"""
 
 
-def candidate_edges(nodes: DataFrame, sketcher: Sketcher, list_length: int) -> DataFrame:
+def candidate_edges(
+    nodes: DataFrame, sketcher: Sketcher, list_length: int, crowd_size: int = 1_000
+) -> DataFrame:
     """Edges that connect all ``nodes``, or numbered set summaries, that might be linked.
 
     A value is frequent if more than ``list_length`` sketches hold it. The lists that such values
     make may be of any length, and are cut into tiles.
+
+    More than ``crowd_size`` nodes that all resemble one node are a *crowd*. They are connected, and
+    compared with all nodes outside crowds, but not with other crowds. ``verified_components`` finds
+    the links between any large neighbourhoods itself.
     """
     postings = stored(inverted_lists(nodes, list_length), "sketch-lists")
     short = postings.where(F.col("frequency") <= list_length).drop("frequency")
     long = postings.where(F.col("frequency") > list_length).drop("frequency")
-    long = stored(_follow_heads(long, sketcher.sketch_size), "long-lists")
+    totals = "min(struct(node, signature)) AS head", "count(*) AS length"
+    long = with_group_totals(long, ["value"], "node", *totals).where("length > 1")
+    resembles = f"{_BITS_FROM_HEAD} <= 2 * (least(n_shingles, {sketcher.sketch_size}) - overlap)"
+    long = long.selectExpr("* EXCEPT (head, length)", f"IF({resembles}, head.node, NULL) AS root")
+    long = stored(long, "long-lists")
+    crowds = stored(_crowds(long, crowd_size), "crowds")
+    long = stored(long.drop("root").join(crowds, "node", "left"), "crowded-lists")
 
     def filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in _whole_lists(batches):
@@ -48,8 +60,7 @@ def candidate_edges(nodes: DataFrame, sketcher: Sketcher, list_length: int) -> D
 
     entries = short.unionByName(_as_tiles(long, list_length))
     ordered = entries.repartition("value").sortWithinPartitions("value", "n_shingles")
-    followers = long.where("node != root").select("node", "root")
-    return ordered.mapInArrow(filter_lists, EDGES).unionByName(followers)
+    return ordered.mapInArrow(filter_lists, EDGES).unionByName(crowds)
 
 
 def inverted_lists(nodes: DataFrame, list_length: int) -> DataFrame:
@@ -91,23 +102,22 @@ def _ranked_values(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _follow_heads(entries: DataFrame, sketch_size: int) -> DataFrame:
-    """Add ``root``: the first node of the list for members that resemble it, and else null.
+def _crowds(entries: DataFrame, crowd_size: int) -> DataFrame:
+    """Each ``node`` of a crowd with its ``root``, from the heads that it follows in any list.
 
-    Those followers are connected through it, so a large group of near copies costs linear work.
-    A list of one member has nothing to compare, and ends here.
+    A group of near copies follows a head of its own in the lists of its own content. It is thereby
+    also settled in the lists of any text that it shares with other groups.
     """
-    totals = "min(struct(node, signature)) AS head", "count(*) AS length"
-    headed = with_group_totals(entries, ["value"], "node", *totals).where("length > 1")
-    resembles = f"{_BITS_FROM_HEAD} <= 2 * (least(n_shingles, {sketch_size}) - overlap)"
-    return headed.selectExpr("* EXCEPT (head, length)", f"IF({resembles}, head.node, NULL) AS root")
+    follows = stored(entries.select("node", "root").dropna().distinct(), "followers")
+    counted = with_group_totals(follows, ["root"], "node", "count(*) AS n_followers")
+    crowded = counted.where(F.col("n_followers") > crowd_size)
+    return crowded.groupBy("node").agg(F.min("root").alias("root"))
 
 
 def _as_tiles(entries: DataFrame, block_length: int) -> DataFrame:
     """Long lists as short ones of two blocks each, with a ``value`` of their own.
 
-    Followers stand for their root and have blocks of their own, which need not meet one another.
-    A head follows itself, so every other block lies in at least one tile.
+    Members of crowds stand for their root and have blocks of their own, which need not meet.
     """
     n_open = f"ceil(count_if(root IS NULL) / {block_length}) AS n_open"
     n_settled = f"ceil(count(root) / {block_length}) AS n_settled"
@@ -120,7 +130,7 @@ def _as_tiles(entries: DataFrame, block_length: int) -> DataFrame:
             f"IF(root IS NULL, pmod({draw}, n_open), n_open + pmod({draw}, n_settled)) AS block",
             "explode(sequence(0, n_open + IF(root IS NULL, n_settled, 0) - 1)) AS other",
         )
-        .where("block != other")
+        .where("block != other OR n_open + n_settled = 1")
         .selectExpr(
             "xxhash64(value, least(block, other), greatest(block, other)) AS value",
             "coalesce(root, node) AS node",

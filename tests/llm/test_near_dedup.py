@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from clustermill.llm import neighbourhoods, sketch_lists
 from clustermill.llm.components import EDGES, connected_components
 from clustermill.llm.documents import WHITESPACE
 from clustermill.llm.near_dedup import TaskLimits, drop_near_duplicates, near_duplicate_groups
@@ -79,6 +80,46 @@ def test_groups_are_exact_however_the_work_is_cut(spark, monkeypatch, size, limi
     assert bag(groups) == bag(brute_force(rows, size))
 
 
+def templated_groups(n_groups, n_shared, n_copies):
+    """Groups that share the first of their 200 words. Each has one near miss beside its copies."""
+    rng = random.Random(n_groups)
+    template, bodies = prose(rng, n_shared), [prose(rng, 200 - n_shared) for _ in range(n_groups)]
+    texts = [f"{template} {body} own{copy}" for body in bodies for copy in range(n_copies)]
+    return texts + [f"{template} {body} {prose(rng, 70)}" for body in bodies]
+
+
+@pytest.mark.parametrize("n_groups, n_shared", [(2, 90), (5, 130)])
+def test_groups_that_share_a_template_take_linear_work(spark, monkeypatch, n_groups, n_shared):
+    n_rows, as_tiles, open_tiles = [], sketch_lists._as_tiles, neighbourhoods._open_tiles
+
+    def counted(tiles, each):
+        n_rows[-1] += tiles.selectExpr(f"coalesce(sum({each}), 0)").first()[0]
+        return tiles
+
+    monkeypatch.setattr(sketch_lists, "_as_tiles", lambda *a: counted(as_tiles(*a), "1"))
+    monkeypatch.setattr(
+        neighbourhoods, "_open_tiles", lambda *a: counted(open_tiles(*a), "size(tiles)")
+    )
+    for n_copies in (200, 400):
+        n_rows.append(0)
+        texts = templated_groups(n_groups, n_shared, n_copies)
+        found = near_duplicate_groups(documents(spark, texts), Similarity(2), TaskLimits(40, 40))
+        firsts = [no - no % n_copies * (no < n_groups * n_copies) for no in range(len(texts))]
+        assert bag(found.select("doc_id", "component_id")) == bag(list(enumerate(firsts)))
+    assert n_rows[1] <= 2.2 * n_rows[0]
+
+
+def test_a_single_link_between_two_large_groups_is_found(spark):
+    rng = random.Random(5)
+    words = prose(rng, 240).split()
+    left, right = " ".join(words[:200]), " ".join(words[40:])
+    texts = [f"{text} own{copy}" for text in (left, right) for copy in range(60)]
+    rows = list(enumerate([*texts, " ".join(words[10:210]), " ".join(words[30:230])]))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(2), TINY_TASKS)
+    assert bag(groups) == bag(brute_force(rows, 2))
+    assert {row.component_id for row in groups.collect()} == {0}
+
+
 def test_pairs_exactly_at_the_threshold_are_linked(spark):
     rows = []
     for pair in range(150):
