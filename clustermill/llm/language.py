@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ from clustermill.llm.byte_network import (
     train_network,
 )
 from clustermill.llm.documents import unwrap, whole_text, with_computed, wrap
+from clustermill.llm.language_noise import noise_windows
 from clustermill.session import small_table
 
 UNDETERMINED = "und"
@@ -32,7 +33,7 @@ _LETTER = r"\p{L}"
 
 
 class LanguageModel(NamedTuple):
-    """A network and the names of its classes. Without any language there is no network."""
+    """A network with a class for each language and one for none. It is None without languages."""
 
     languages: list[str]
     network: ByteNetwork | None
@@ -43,70 +44,87 @@ def fit_language_model(
     sample_windows: int = SAMPLE_WINDOWS,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Train on ``text`` and ``lang``. Rows with a null ``lang`` or without a letter are left out.
 
-    At most ``sample_windows`` windows of 128 bytes are collected to fit the network.
-    They are drawn by hash from all parts of all texts, about equally many for each language, so the
-    model does not depend on the order or partitioning of the rows.
+    At most ``sample_windows`` distinct windows of 128 bytes are collected to fit the network: for
+    each language an equal share, of those with the lowest hashes in any part of any text. The model
+    therefore depends neither on the order of the rows nor on how often a text is repeated, and
+    every language is in it. More than ``max_languages``, or than windows, raise a ``ValueError``.
     """
-    texts = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(_LETTER)).select(
-        F.col("lang").cast("string"), whole_text().cast("binary").alias("data")
-    )
-    texts = texts.withColumn("n_windows", F.ceil(F.length("data") / WINDOW_BYTES))
-    totals = texts.groupBy("lang").sum("n_windows").limit(MAX_LANGUAGES + 1).collect()
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    shares = ((lang, sample_windows / len(totals) / total) for lang, total in totals)
-    rates = small_table(texts.sparkSession, shares, "lang string, rate double")
-    sample = (
-        texts.join(F.broadcast(rates), "lang")
-        .withColumn("text_hash", F.xxhash64("data"))
-        .withColumn("window_no", F.expr("explode(sequence(0, n_windows - 1))"))
-        .withColumn("draw", F.expr(uniform("text_hash, window_no", seed)))
-        .where("draw < rate")
-        .selectExpr(
-            "draw / rate AS rank",
-            "lang",
-            f"substring(data, int(window_no * {WINDOW_BYTES} + 1), {WINDOW_BYTES}) AS piece",
-        )
-        .distinct()
-        .orderBy("rank", "lang", "piece")
-        .limit(sample_windows)
-        .toArrow()
-    )
+    sample = _sample(labelled, sample_windows, min(max_languages, sample_windows), seed)
     if not sample.num_rows:
         return LanguageModel([], None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows = to_windows(_some_shortened(sample["piece"].to_pylist(), seed))
-    network = train_network(windows, classes, len(languages), steps, seed)
+    # A language with few windows shows each of them more often.
+    members = [np.flatnonzero(classes == no) for no in range(len(languages))]
+    shown = np.concatenate([np.resize(own, max(map(len, members))) for own in members])
+    pieces = sample["piece"].take(shown).to_pylist()
+    noise = noise_windows(pieces, max(len(pieces) // 3, 1), seed)
+    windows = to_windows(_some_shortened(pieces, seed) + noise)
+    classes = np.append(classes[shown], [len(languages)] * len(noise))
+    network = train_network(windows, classes, len(languages) + 1, steps, seed)
     return LanguageModel(list(languages), network)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace ``lang_pred`` and its ``score`` from 0 to 1, from the text alone. No shuffle.
 
-    The score is the language's chance, averaged over all windows of the text by their length. The
-    first language in sorted order wins a tie. A text that is null or has no letter gets ``und`` and
-    0, as does every text if the model knows no language. Repeated rows, null ids and other columns
-    pass through.
+    The score is the language's chance, averaged over all windows of the text by their length. Text
+    that is like none of the languages still gets the likeliest, with a score near 0. The first
+    language in sorted order wins a tie. A text that is null or has no letter gets ``und`` and 0, as
+    does every text if the model knows no language. Repeated rows, null ids and other columns pass
+    through.
     """
     schema = "lang_pred string, score double"
     return with_computed(docs, whole_text(), lambda texts: _predict(model, texts), schema)
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose best language scores at least ``min_score``.
+    """The rows of ``docs``, unchanged, that score at least ``min_score`` in one of ``languages``.
 
-    A model that knows no language cannot judge, and rejects only the texts without a letter.
+    By default those are all that the model knows; naming any other raises a ``ValueError``. A model
+    that knows no language cannot judge, and rejects only the texts without a letter.
     """
+    wanted = model.languages if languages is None else list(languages)
+    if unknown := set(wanted) - set(model.languages):
+        raise ValueError(f"the model does not know {', '.join(sorted(unknown))}")
     if model.network is None:
         return docs.where(whole_text().rlike(_LETTER))
     judged = identify_language(wrap(docs, "text"), model)
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return unwrap(judged.where(accepted))
+    return unwrap(judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)))
+
+
+def _sample(labelled: DataFrame, n_windows: int, max_languages: int, seed: int) -> pa.Table:
+    texts = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(_LETTER)).select(
+        F.col("lang").cast("string"), whole_text().cast("binary").alias("data")
+    )
+    pieces = texts.selectExpr("*", f"explode(sequence(1, length(data), {WINDOW_BYTES})) AS start")
+    pieces = pieces.selectExpr("lang", f"substring(data, start, {WINDOW_BYTES}) AS piece")
+    counts = pieces.groupBy("lang").agg(F.approx_count_distinct("piece"))
+    counts = counts.limit(max_languages + 1).collect()
+    if len(counts) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
+    share = n_windows // max(len(counts), 1)
+    # Thinning to well over each share first keeps nearly all windows out of the shuffle.
+    rates = ((lang, (1.5 * share + 100) / n_distinct) for lang, n_distinct in counts)
+    rates = small_table(texts.sparkSession, rates, "lang string, rate double")
+    draw = uniform("piece", seed)
+    return (
+        pieces.join(F.broadcast(rates), "lang")
+        .where(f"{draw} < rate")
+        .distinct()
+        .selectExpr("*", f"row_number() OVER (PARTITION BY lang ORDER BY {draw}, piece) AS place")
+        .where(f"place <= {share}")
+        .toArrow()
+        .sort_by([("lang", "ascending"), ("place", "ascending")])
+    )
 
 
 def _some_shortened(pieces: list[bytes], seed: int) -> list[bytes]:
@@ -130,6 +148,6 @@ def _predict(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[str, float
     totals = np.add.reduceat(weighted, np.cumsum([0, *map(len, pieces_by_text[:-1])]))
     for text, total in zip(texts, totals, strict=True):
         if any(map(str.isalpha, text)):
-            yield model.languages[total.argmax()], total.max() / total.sum()
+            yield model.languages[total[:-1].argmax()], total[:-1].max() / total.sum()
         else:
             yield UNDETERMINED, 0.0

@@ -1,6 +1,8 @@
 """Language identification: the network's gradient, and accuracy on held-out texts."""
 
+import math
 import random
+import string
 
 import numpy as np
 import pytest
@@ -62,6 +64,33 @@ def test_windows_hold_every_run_of_bytes_that_a_filter_spans(length):
     assert all(any(data[i : i + widest] in piece for piece in pieces) for i in range(length))
 
 
+def plain_chances(network, piece):
+    """One window through the network, a number at a time."""
+    embedding, filters, filter_bias, weights, bias = (part.tolist() for part in network)
+    window = [embedding[byte] for byte in piece.lower().ljust(byte_network.WINDOW_BYTES, b"\xff")]
+    logits = list(bias)
+    for no, offset in enumerate(filter_bias):
+        responses = (
+            sum(x * w[no] for at, row in enumerate(filters) for x, w in zip(window[i + at], row))
+            for i in range(len(window) - len(filters) + 1)
+        )
+        hidden = max(max(responses) + offset, 0)
+        logits = [logit + hidden * weight for logit, weight in zip(logits, weights[no])]
+    odds = [math.exp(logit - max(logits)) for logit in logits]
+    return [value / sum(odds) for value in odds]
+
+
+def test_scores_are_those_of_a_plain_forward_pass(spark, model):
+    rng = random.Random(4)
+    texts = ["Ka", "MIOLL ß", " ".join(prose(rng, 12, kind) for kind in SYLLABLES.values())]
+    for row in identify_language(documents(spark, texts), model).collect():
+        pieces = byte_network.cut_windows(row.text.encode())
+        chances = [plain_chances(model.network, piece) for piece in pieces]
+        *by_language, _ = np.average(chances, axis=0, weights=list(map(len, pieces)))
+        assert row.lang_pred == model.languages[np.argmax(by_language)]
+        assert row.score == pytest.approx(max(by_language), rel=1e-3)
+
+
 def test_held_out_texts_are_identified(spark, model):
     assert model.languages == sorted(SYLLABLES)
     rows = identify_language(labelled(spark, corpus(1, 300)), model).collect()
@@ -80,6 +109,30 @@ def test_the_model_does_not_depend_on_the_layout(training, model):
     assert all(map(np.array_equal, again.network, model.network))
 
 
+def test_one_copy_and_two_million_of_a_text_give_the_same_model(spark, training):
+    def fit_with(n_copies):
+        copies = spark.range(n_copies).selectExpr("'rare' AS lang", "'ένα μόνο κείμενο' AS text")
+        return fit_language_model(training.select("lang", "text").union(copies), 600, steps=20)
+
+    once, flooded = fit_with(1), fit_with(2_000_000)
+    assert "rare" in flooded.languages and all(map(np.array_equal, once.network, flooded.network))
+    with pytest.raises(ValueError, match="more than 2 values"):
+        fit_language_model(training, max_languages=2)
+
+
+def test_unseen_scripts_and_codes_go_while_clean_texts_stay(spark, model):
+    rng = random.Random(5)
+    alphabets = ["ابتثجحخدذرسشصع ", "कखगचजटडतदनपबमयरल ", "αβγδεζηθικλμ ", "q", "0123456789abcdef"]
+    alphabets += [string.ascii_lowercase + "    ", string.ascii_letters + string.digits]
+    strangers = documents(spark, ["".join(rng.choices(letters, k=500)) for letters in alphabets])
+    assert {row.lang_pred for row in identify_language(strangers, model).collect()} <= {*SYLLABLES}
+    assert drop_unidentified(strangers, model).isEmpty()
+    clean = labelled(spark, corpus(6, 300))
+    assert drop_unidentified(clean, model).count() >= 297
+    chosen = drop_unidentified(clean, model, languages=["back", "wide"])
+    assert {row.lang for row in chosen.collect()} == {"back", "wide"}
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, [*ODD_ROWS, (5, "12 + 3 = 15 ½ 😀")]))
     result = identify_language(docs, model)
