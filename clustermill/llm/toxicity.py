@@ -16,7 +16,6 @@ from clustermill.session import checkpoint, materialize, small_table
 
 SAMPLE_SIZE = 20_000
 N_TREES = 20
-LEXICON_SIZE = 5_000
 
 # A term joins the lexicon only if chance would load it so onto toxic texts about once in e**12.
 _MIN_EVIDENCE = 12.0
@@ -48,7 +47,8 @@ def fit_toxicity_model(
     """Train on the documents that ``labels`` marks, by ``doc_id``, with a ``toxic`` of 0 or 1.
 
     At most ``sample_size`` labelled documents, drawn by a hash of the id, are used. Spark mines the
-    lexicon from them, fits the trees to three quarters and calibrates on the rest.
+    lexicon from three quarters of them and fits the trees to those. The rest serve only to
+    calibrate. The lexicon has at most two terms for each toxic document, and no other limit.
 
     Labels with a null in either column, or without a document, are ignored. An id that is marked
     both ways counts as toxic, and equal texts count once.
@@ -57,12 +57,12 @@ def fit_toxicity_model(
     n_rows, toxic_share = sample.agg(F.count("*"), F.avg("label")).first()
     if toxic_share in (None, 0, 1):
         return ToxicityModel([], toxic_share or 0.0)
-    lexicon = _mine_lexicon(sample)
+    is_held_back = F.pmod("text_hash", F.lit(_CALIBRATION_FOLDS)) == 0
+    lexicon = _mine_lexicon(sample.where(~is_held_back))
     rows = _with_features(sample, lexicon).select("text_hash", "label", "features")
     # A fixed order makes the fit repeatable.
     rows = rows.repartition(n_rows // _ROWS_PER_TASK + 1, "text_hash")
     rows = checkpoint(rows.sortWithinPartitions("text_hash"))
-    is_held_back = F.pmod("text_hash", F.lit(_CALIBRATION_FOLDS)) == 0
     training = rows.where(~is_held_back)
     if training.isEmpty():
         return ToxicityModel(lexicon, toxic_share)
@@ -144,8 +144,7 @@ def _mine_lexicon(sample: DataFrame) -> list[str]:
         .where(F.col("place") <= _VOTES_PER_TEXT)
         .select("best.term")
     )
-    ranked = votes.groupBy("term").count().orderBy(F.desc("count"), "term")
-    return [row.term for row in ranked.limit(LEXICON_SIZE).collect()]
+    return sorted(row.term for row in votes.distinct().collect())
 
 
 def _with_features(docs: DataFrame, lexicon: list[str]) -> DataFrame:

@@ -1,11 +1,20 @@
 """Toxicity scores on held-out texts. The insults and the texts are made up for the test."""
 
+import math
 import random
+import re
 
+import numpy as np
 import pytest
 
 from clustermill.llm.toxicity import fit_toxicity_model, score_toxicity
-from clustermill.llm.toxicity_features import FeatureExtractor
+from clustermill.llm.toxicity_features import (
+    INSULTS,
+    SECOND_PERSON,
+    SWEARING,
+    THREATS,
+    FeatureExtractor,
+)
 from clustermill.session import small_table
 from tests.llm.corpora import ODD_ROWS, assert_only_replaced, bag, documents, prose, with_clashes
 
@@ -45,6 +54,73 @@ def test_features_see_through_disguises_and_count_shouting():
     assert set(FeatureExtractor([]).measure("")) == {0}
 
 
+def plain_features(text, lexicon):
+    spelled = text.lower().translate(str.maketrans("013457@$", "oieastas"))
+    words = re.sub(r"[!-/:-@\[-`{-~]", " ", spelled).split()
+    n_words, n_bytes = max(len(words), 1), max(len(text.encode()), 1)
+    fixed = (INSULTS, SWEARING, THREATS)
+    lists = [[f"{word}{end} " for word in listed for end in ("", "s")] for listed in fixed]
+    found = [
+        [i for i, word in enumerate(words) if f"{word} ".startswith(tuple(terms))]
+        for terms in (*lists, lexicon)
+    ]
+    hits = set().union(*found)
+    addresses = [i for i, word in enumerate(words) if word in SECOND_PERSON]
+
+    def rate(pattern, per=n_words):
+        return len(re.findall(pattern, text)) / per
+
+    return [
+        math.log(n_words),
+        *(len(places) / n_words for places in (*found, hits)),
+        len(hits),
+        max((sum(abs(i - other) <= 50 for other in hits) for i in hits), default=0),
+        len(addresses) / n_words,
+        sum(any(abs(i - address) <= 5 for address in addresses) for i in hits),
+        rate("[A-Z]", n_bytes),
+        rate("[A-Z]{3}"),
+        rate(r"(?![!?@$*#])[!-/:-@\[-`{-~]", n_bytes),
+        rate("[!?]"),
+        rate("[a-z][0-9@$*#][a-z]") + rate("[a-z][0-9@$*#]{2}[a-z]"),
+        rate("(?:[.,-][a-z]){2}"),
+        rate(r"(?i)(?=([a-z])\1\1)"),
+    ]
+
+
+def tree_value(lines, values):
+    """Walk a tree as MLlib prints it."""
+    if leaf := re.search("Predict: (.*)", lines[0]):
+        return float(leaf[1])
+    indent, feature, threshold = re.match(r"( *)If \(feature (\d+) <= (.*)\)", lines[0]).groups()
+    otherwise = next(i for i, line in enumerate(lines) if line.startswith(f"{indent}Else"))
+    start = 1 if values[int(feature)] <= float(threshold) else otherwise + 1
+    return tree_value(lines[start:], values)
+
+
+def test_scores_are_those_of_plain_features_trees_and_interpolation(spark, model):
+    rng = random.Random(2)
+    pieces = "YOU your 1d10t fools HATE damn sooo gruxa zorky trash f.o.o.l st*pid ?! é".split()
+    texts = [" ".join(rng.choices(pieces, k=k)) + f" {prose(rng, k % 30)}" for k in range(120)]
+    texts += [row[1] for row in corpus(3, 60)]
+    trees = [tree.toDebugString.splitlines()[1:] for tree in model.trees.trees]
+    steps = model.calibration.boundaries.toArray(), model.calibration.predictions.toArray()
+    weights = model.trees.treeWeights
+    for row in score_toxicity(documents(spark, texts), model).collect():
+        values = plain_features(row.text, model.lexicon)
+        assert FeatureExtractor(model.lexicon).measure(row.text) == pytest.approx(values)
+        margin = np.dot(weights, [tree_value(lines, values) for lines in trees])
+        assert row.score == pytest.approx(np.interp(1 / (1 + math.exp(-2 * margin)), *steps))
+
+
+def test_the_calibration_rows_play_no_part_in_the_lexicon(spark):
+    rows = [(i, ["kalo ", "grux ", "zork "][i % 3] * 3 + str(i)) for i in range(900)]
+    # Each of two slurs is left only on its own side of the split.
+    held_back = "pmod(xxhash64(text), 4) = 0"
+    docs = documents(spark, rows).where(f"doc_id % 3 = 0 OR (doc_id % 3 = 2) = ({held_back})")
+    model = fit_toxicity_model(docs, marks(spark, [(i, min(i % 3, 1)) for i, _ in rows]), n_trees=1)
+    assert {term.strip() for term in model.lexicon} == {"grux"}
+
+
 def test_the_lexicon_learns_the_stems_of_unseen_words(model):
     assert {"grux", "zork"} <= set(model.lexicon)
 
