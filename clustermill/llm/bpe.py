@@ -43,12 +43,13 @@ class BpeTokenizer:
     """A byte-level BPE tokenizer, compiled from a JSON file of the tokenizers library.
 
     Only the Spark driver reads the file. Truncation, padding and post-processing are not applied,
-    and a file with other settings that would change the ids is refused.
+    and a file with other settings that would change the ids is refused. So is one of more than
+    ``max_tokens`` tokens, which bounds the tables that are broadcast.
     """
 
-    def __init__(self, path: str | Path):
+    def __init__(self, path: str | Path, max_tokens: int = MAX_TOKENS):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        _check_supported(spec)
+        _check_supported(spec, max_tokens)
         self.encoder = Encoder(spec)
         self.decoder = Decoder(spec)
 
@@ -178,12 +179,12 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in _PRINTABLE_BYTES} | stand_ins
 
 
-def _check_supported(spec: dict) -> None:
+def _check_supported(spec: dict, max_tokens: int) -> None:
     model, decoder = spec["model"], spec["decoder"]
     if model["type"] != "BPE" or (decoder and decoder["type"] != "ByteLevel"):
         raise ValueError("the tokenizer is not byte-level BPE")
-    if len(model["vocab"]) > MAX_TOKENS:
-        raise ValueError(f"the tokenizer has more than {MAX_TOKENS} tokens")
+    if len(model["vocab"]) > max_tokens:
+        raise ValueError(f"the tokenizer has more than {max_tokens} tokens")
     settings = {name: model.get(name) for name in ("dropout", "continuing_subword_prefix")}
     settings["ignore_merges"] = model.get("ignore_merges")
     for name in ("single_word", "lstrip", "rstrip", "normalized"):

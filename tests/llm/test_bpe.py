@@ -126,3 +126,8 @@ def test_settings_that_would_change_the_ids_are_refused(tokenizer_dir, tmp_path)
     (tmp_path / "dropout.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="dropout"):
         bpe.BpeTokenizer(tmp_path / "dropout.json")
+
+
+def test_the_size_of_the_vocabulary_can_be_limited(tokenizer_dir):
+    with pytest.raises(ValueError, match="more than 1000 tokens"):
+        bpe.BpeTokenizer(tokenizer_dir / "byte_bpe_50k.json", max_tokens=1_000)
