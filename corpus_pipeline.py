@@ -2,42 +2,52 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its
 result is written as Parquet to the shared folder and read back as the next stage's ``docs``, so the
-loss of an executor never repeats an earlier stage. All stages but the last keep the columns that
-they are given, and an empty table passes through all of them.
+loss of an executor never repeats an earlier stage.
+
+Every stage reads whole texts, however long, and an empty table passes through all of them. All but
+the last keep the columns that they are given, nulls included, even those that have the name of one
+of an operator's results.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustermill.llm import bpe
-from clustermill.llm.decontamination import drop_contaminated
+from clustermill.llm.decontamination import MAX_INDEX_BYTES, drop_contaminated
 from clustermill.llm.documents import WHITESPACE, stored, unwrap, wrap
 from clustermill.llm.jobs import load_tokenizer, read_table
 from clustermill.llm.language import drop_unidentified, fit_language_model
 from clustermill.llm.line_dedup import dedup_lines
 from clustermill.llm.near_dedup import drop_near_duplicates
+from clustermill.llm.sketches import Similarity
 from clustermill.session import get_session
 from clustermill.sources.versioned import write_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that are in none.
 
-    Those are the null and empty texts, those without a letter, and those that no language fills at
-    least half of. A row without a ``lang`` is judged like any other.
+    Those are the null and empty texts, those without a letter, and those that no one language fills
+    at least half of: other scripts and languages, dumps of codes, and mixtures. With ``languages``,
+    texts in all other learned ones go too. A row without a ``lang`` is judged like any other.
+    Repeated rows weigh as one in learning, and all stay or all go.
     """
-    return drop_unidentified(docs, fit_language_model(docs))
+    return drop_unidentified(docs, fit_language_model(docs), languages=languages)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each line that ten or more documents hold.
 
     A document that loses lines gets a new ``n_chars``, or goes if only white space is left of it.
-    All other rows stay as they are, also those with a null or empty text.
+    All other rows stay as they are, also those with a null or empty text. The lowest id has the
+    first occurrence. Repeated rows count as one document, and all get its result.
     """
     deduped = dedup_lines(wrap(docs, "doc_id", "text"), keep_first=True)
     edited = F.col("row").withField("text", F.col("text"))
@@ -48,26 +58,33 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return unwrap(kept.withColumn("row", F.when(untouched, F.col("row")).otherwise(edited)))
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Keep one row of each group of documents that share 80% of their five-word shingles.
 
     It is the one with the lowest id. Repeats of a row go, and texts without words join no group.
+    A ``similarity`` of shorter shingles also catches copies with more edits.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, similarity)
 
 
-def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_benchmark_leaks(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, max_index_bytes: int = MAX_INDEX_BYTES
+) -> DataFrame:
     """Drop every document that shares ten words in a row with an item of ``benchmark``.
 
-    Null and empty texts stay, and an empty benchmark drops nothing.
+    Null and empty texts stay, and an empty benchmark drops nothing. The repeats of a row all stay
+    or all go.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, max_index_bytes=max_index_bytes)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids`` and their number, and the digest of the text they decode to.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens. Repeated rows stay repeated, and other columns are dropped.
     """
     return bpe.round_trip(docs, load_tokenizer()).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded_text", 256).alias("decoded_sha256")
@@ -83,11 +100,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` through all stages, and return what the last one wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(
+    spark: SparkSession, sf_dir: str, settings: Mapping[str, Mapping[str, object]] | None = None
+) -> DataFrame:
+    """Take the table ``documents`` through all stages, and return what the last one wrote.
+
+    ``settings`` gives further arguments by stage, as in ``{"language_id": {"languages": ["en"]}}``.
+    """
+    docs, settings = read_table(spark, sf_dir, "documents"), settings or {}
+    if unknown := settings.keys() - dict(STAGES).keys():
+        raise ValueError(f"there is no stage {', '.join(sorted(unknown))}")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, docs, sf_dir, **settings.get(name, {})), name)
     return docs
 
 
@@ -96,8 +120,17 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the token ids; a rerun adds a new version")
+    parser.add_argument("--languages", nargs="+", help="the languages to keep (default: all known)")
+    parser.add_argument("--shingle-words", type=int, default=Similarity.shingle_words)
+    parser.add_argument("--max-index-bytes", type=int, default=MAX_INDEX_BYTES)
     options = parser.parse_args()
-    print(f"Wrote {write_table(run(get_session(), options.tables), options.output).latest()}")
+    settings = {
+        "language_id": {"languages": options.languages},
+        "near_dedup": {"similarity": Similarity(options.shingle_words)},
+        "decontamination": {"max_index_bytes": options.max_index_bytes},
+    }
+    tokens = run(get_session(), options.tables, settings)
+    print(f"Wrote {write_table(tokens, options.output).latest()}")
 
 
 if __name__ == "__main__":
