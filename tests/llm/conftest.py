@@ -4,6 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
+
+from clustermill.llm.jobs import TOKENIZER_FILE
 
 
 @pytest.fixture(scope="session")
@@ -11,3 +14,17 @@ def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR does not name a folder of tokenizer files")
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def job_tokenizer(tmp_path, monkeypatch):
+    """The tokenizer that the jobs load. Without ``TOKENIZER_DIR``, a few merges stand in for it."""
+    if "TOKENIZER_DIR" not in os.environ:
+        merges = [("k", "a"), ("l", "o"), ("m", "i"), ("ka", "lo"), ("Ġ", "ka"), ("n", "e")]
+        tokens = [*sorted(pre_tokenizers.ByteLevel.alphabet()), *map("".join, merges)]
+        small = Tokenizer(models.BPE({token: no for no, token in enumerate(tokens)}, merges))
+        small.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        small.decoder = decoders.ByteLevel()
+        small.save(str(tmp_path / TOKENIZER_FILE))
+        monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))

@@ -1,4 +1,4 @@
-"""The ready-made corpus jobs on the sample tables, against SQL and plain Python."""
+"""The ready-made corpus jobs on sample or made-up tables, against SQL and plain Python."""
 
 import hashlib
 import os
@@ -8,12 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from tokenizers import Tokenizer
 
 from clustermill.llm import jobs, jobs_sql
 from tests.helpers import assert_same_rows
 from tests.llm import test_licenses, test_secret_scan
 from tests.llm.corpora import bag
+from tests.llm.made_up_tables import write_tables
 from tests.llm.test_bpe import packed_ids
 from tests.llm.test_sharding import assert_gapless
 
@@ -21,20 +21,23 @@ STATEMENTS = {
     jobs.benchmark_overlap: jobs_sql.BENCHMARK_OVERLAP,
     jobs.repeated_line_report: jobs_sql.REPEATED_LINES,
     jobs.near_duplicate_report: jobs_sql.NEAR_DUPLICATE_GROUPS,
+    jobs.archive_report: jobs_sql.ARCHIVED_PAGES,
+    jobs.embedding_cluster_report: jobs_sql.EMBEDDING_CLUSTERS,
 }
 
 
 @pytest.fixture(scope="module")
-def corpus_dir():
+def corpus_dir(tmp_path_factory):
     if "TEST_DATA_DIR" not in os.environ or os.environ.get("TEST_TABLES") == "made-up":
-        pytest.skip("needs the sample tables in TEST_DATA_DIR")
+        write_tables(folder := tmp_path_factory.mktemp("corpus"))
+        return str(folder)
     return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01")))
 
 
 @pytest.fixture(scope="module")
 def tables(corpus_dir):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark", "labels"):
+    for name in ("documents", "benchmark", "labels", "pages", "embeddings"):
         connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
     return connection
 
@@ -61,9 +64,8 @@ def test_plan_has_no_python(spark, corpus_dir, job, capsys):
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
-def test_token_digests(spark, corpus_dir, texts, tokenizer_dir):
-    library = Tokenizer.from_file(str(tokenizer_dir / jobs.TOKENIZER_FILE))
-    expected = []
+def test_token_digests(spark, corpus_dir, texts, job_tokenizer):
+    library, expected = job_tokenizer, []
     for doc_id, text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
@@ -105,18 +107,32 @@ def test_shard_manifest(spark, corpus_dir, texts):
     assert_gapless(rows)
 
 
-def test_language_report(spark, corpus_dir, tables):
+def with_changes(tables, folder, **columns):
+    """A copy of the tables ``documents`` and ``labels``, with a column of one of them replaced."""
+    for name in ("documents", "labels"):
+        replaced = f"REPLACE ({columns[name]})" if name in columns else ""
+        tables.sql(f"SELECT * {replaced} FROM {name}").write_parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_language_report(spark, corpus_dir, tables, tmp_path):
     known = "SELECT doc_id, lang FROM documents WHERE lang IS NOT NULL AND text IS NOT NULL"
     truth = dict(tables.sql(known).fetchall())
     rows = jobs.language_report(spark, corpus_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     right = [r.lang_pred == truth[r.doc_id] for r in rows if r.held_out and r.doc_id in truth]
     assert sum(right) >= 0.98 * len(right) > 0
+    held_out = f"doc_id IN {[row.doc_id for row in rows if row.held_out]}"
+    mislabelled = with_changes(tables, tmp_path, documents=f"IF({held_out}, 'xx', lang) AS lang")
+    assert_same_rows(jobs.language_report(spark, mislabelled), spark.createDataFrame(rows))
 
 
-def test_toxicity_report(spark, corpus_dir, tables):
+def test_toxicity_report(spark, corpus_dir, tables, tmp_path):
     truth = dict(tables.sql("SELECT doc_id, toxic FROM labels WHERE toxic IS NOT NULL").fetchall())
     rows = jobs.toxicity_report(spark, corpus_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     right = [r.predicted == truth[r.doc_id] for r in rows if r.held_out and r.doc_id in truth]
     assert sum(right) >= 0.96 * len(right) > 0
+    held_out = f"doc_id IN {[row.doc_id for row in rows if row.held_out]}"
+    flipped = with_changes(tables, tmp_path, labels=f"IF({held_out}, 1 - toxic, toxic) AS toxic")
+    assert_same_rows(jobs.toxicity_report(spark, flipped), spark.createDataFrame(rows))

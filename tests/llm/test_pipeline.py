@@ -3,10 +3,8 @@
 import random
 
 import pytest
-from tokenizers import Tokenizer
 
 import corpus_pipeline
-from clustermill.llm.jobs import TOKENIZER_FILE
 from clustermill.session import checkpoint, small_table
 from tests.llm.corpora import ODD_ROWS, assert_only_replaced, bag, prose, with_clashes
 from tests.llm.test_bpe import packed_ids
@@ -19,30 +17,39 @@ ODD_ROWS_KEPT = dict(language_id=6, line_dedup=10, near_dedup=9, decontamination
 
 
 def table(spark, texts):
-    rows = ((i, text, None if i == 7 else "ka", None, text and len(text) or 0) for i, text in texts)
+    rows = ((i, t, None if i in (7, 46, 47) else "ka", None, len(t or "")) for i, t in texts)
     return small_table(spark, rows, SCHEMA)
 
 
 @pytest.fixture
-def folder(spark, tmp_path, tokenizer_dir):
+def folder(spark, tmp_path, job_tokenizer):
     items = small_table(spark, [(1, QUESTION)], "item_id bigint, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
-def test_each_stage_removes_its_own_kind_of_waste(spark, folder, tokenizer_dir):
+def test_each_stage_removes_its_own_kind_of_waste(spark, folder, job_tokenizer):
     rng = random.Random(0)
     clean = {i: f"{prose(rng, 80)}\n{prose(rng, 80)}" for i in range(30)}
     texts = clean | {i: f"{clean[i]}\nkalo mine suta" for i in range(10, 22)}
     texts |= {40: "1234 5678", 41: None, 42: "KALO mine suta\n"}
     texts |= {43: clean[1], 44: f"{clean[2]} kaka", 45: f"{prose(rng, 40)} {QUESTION[20:]}"}
+    texts |= {46: rng.randbytes(200).hex(), 47: prose(rng, 50, "жа ро ми ны".split())}
     table(spark, [*texts.items(), (3, clean[3])]).write.parquet(f"{folder}/documents.parquet")
 
-    library = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
-    expected = [(i, packed_ids(library, text)) for i, text in (clean | {10: texts[10]}).items()]
+    kept = clean | {10: texts[10]}
+    expected = [(i, packed_ids(job_tokenizer, text)) for i, text in kept.items()]
     assert bag(corpus_pipeline.run(spark, folder).select("doc_id", "token_ids")) == bag(expected)
 
 
+def test_settings_reach_their_stage(spark, folder):
+    table(spark, [(0, "kalo mine")]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="does not know fi"):
+        corpus_pipeline.run(spark, folder, {"language_id": {"languages": ["ka", "fi"]}})
+    with pytest.raises(ValueError, match="no stage language"):
+        corpus_pipeline.run(spark, folder, {"language": {}})
+
+
 def test_a_shortened_document_gets_its_new_length(spark, folder):
     docs = table(spark, [(i, f"é{i}\nfooter") for i in range(10)])
     rows = sorted(corpus_pipeline.remove_repeated_lines(spark, docs, folder).collect())
