@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from clustermill.functions import vectors
 from clustermill.operators.scaling import Bounds, fit_bounds
-from clustermill.operators.skew import MAX_PARTIAL_RESULTS
 
 DEFAULT_BINS = 20
 
+# One task merges the quantile sketches of this many.
+TASKS_PER_SKETCH = 1_024
+
 
 def feature_values(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per point and feature: the ``by`` columns, ``feature_no`` and ``value``."""
@@ -94,18 +97,23 @@ def approximate_percentiles(
     """An ``estimate`` of each ``pct`` percentile of ``value`` per group, and exact ``n_points``.
 
     Each estimate is a value whose rank is off by at most ``rank_error`` times the group's size.
-    Tasks shuffle fixed-size sketches and never the values.
+    Tasks shuffle fixed-size sketches and never the values. Sketches are merged in two levels: those
+    of a run of tasks become evenly spaced marks, and the estimates are read off all runs' marks.
     """
-    shares = vectors.array(percent / 100 for percent in percents)
+    # The sketches and the gaps between marks each take half of the error.
+    n_marks = math.ceil(2 / rank_error)
+    shares = ",".join(repr(no / n_marks) for no in range(1, n_marks + 1))
+    marks = f"percentile_approx({value}, CAST(split('{shares}', ',') AS array<double>), {n_marks})"
+    runs = rows.withColumn("run", F.expr(f"spark_partition_id() DIV {TASKS_PER_SKETCH}"))
+    # Each mark stands for an equal part of its run.
     return (
-        rows.coalesce(MAX_PARTIAL_RESULTS)
-        .groupBy(by)
-        .agg(
-            F.expr("count(*) AS n_points"),
-            F.expr(f"percentile_approx({value}, {shares}, {round(1 / rank_error)}) AS estimates"),
-        )
-        .selectExpr(by, "n_points", "posexplode(estimates) AS (place, estimate)")
-        .selectExpr(
-            by, f"{vectors.array(map(str, percents))}[place] AS pct", "n_points", "estimate"
-        )
+        runs.groupBy(by, "run")
+        .agg(F.expr("count(*) AS n_run"), F.expr(f"{marks} AS marks"))
+        .selectExpr("*", f"sum(n_run) OVER (PARTITION BY {by}) AS n_points")
+        .selectExpr(by, "n_run", "n_points", "explode(marks) AS mark")
+        .selectExpr("*", f"sum(double(n_run)) OVER (PARTITION BY {by} ORDER BY mark) AS through")
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(f"100 * through >= double(pct) * n_points * {n_marks}")
+        .groupBy(by, "pct", "n_points")
+        .agg(F.min("mark").alias("estimate"))
     )

@@ -19,9 +19,6 @@ MAX_SALTS = 10_000
 # and adaptive execution splits their partitions if they still stand out.
 MAX_SALTED_KEYS = 1_000
 
-# A quantile sketch is merged in one task, so no more than this many tasks build one.
-MAX_PARTIAL_RESULTS = 16_384
-
 SALT = "_salt"
 _COUNT = "_n_rows"
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark import StorageLevel
 
 from clustermill import session
-from clustermill.operators import sampling, skew
+from clustermill.operators import profiling, sampling, skew
 from clustermill.plans import assigning, features, files, scoring
 from clustermill.session import configured, persisted
 from clustermill.sources import lines as text
@@ -123,6 +123,15 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, skewed, explain, m
     assert_same_rows(shuffled, shared)
 
 
+def test_percentiles_keep_their_rank_error_across_uneven_runs_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "TASKS_PER_SKETCH", 2)
+    ranks = spark.range(150_000, numPartitions=2).union(spark.range(150_000, 200_000, 1, 5))
+    rows = ranks.selectExpr("id % 2 AS key", "double(id DIV 2) AS value")
+    estimates = profiling.approximate_percentiles(rows, "key", "value", [1, 50, 90, 100]).collect()
+    assert len(estimates) == 8 and {row.n_points for row in estimates} == {100_000}
+    assert all(abs(row.estimate - 1_000 * row.pct) <= 51 for row in estimates)
+
+
 def test_top_rows_of_a_heavy_group(skewed):
     top = skew.top_per_group(skewed.where("key <= 7"), "key", ["point_id"], 2)
     assert sorted(top.collect()) == [(0, 7, 1), (2, 7, 2), (3, 3, 1), (5, 5, 1)]
