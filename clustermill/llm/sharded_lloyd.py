@@ -37,6 +37,8 @@ _BLOCK_VALUES = 1 << 20
 # Sums are merged in two levels, so that no task reads those of all the others.
 _SUMS_PER_TASK = 256
 
+_SPARE_DRAWS = 50
+
 
 class Clustering(NamedTuple):
     """The final centroids in whole numbers, and each ``vec_id``'s ``cluster`` and ``distance``."""
@@ -91,7 +93,7 @@ def cluster_embeddings(
     rows = embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
     rows = rows.toDF("vec_id", "vector").where(vectors.is_valid("vector", dim))
     blocks = checkpoint(_blocks(rows, dim, max(1, _BLOCK_VALUES // max(dim, k)), resolution))
-    (largest,) = blocks.selectExpr("max(largest)").first()
+    largest, n_vectors = blocks.selectExpr("max(largest)", "sum(size(ids))").first()
     if largest is None:
         nothing = rows.selectExpr("vec_id", "0 AS cluster", "0L AS distance").limit(0)
         return Clustering(np.zeros((0, dim), np.int64), nothing)
@@ -99,7 +101,7 @@ def cluster_embeddings(
         raise ValueError(f"a component of {largest:g} is too large; lower the resolution")
 
     shards = list(slices(dim, shard_width))
-    starts = _starts(rows, dim, k, seed, resolution)
+    starts = np.floor(resolution * _starts(rows, n_vectors, k, seed)).astype(np.int64)
     centroids = [starts[:, shard] for shard in shards]
     numbered = blocks.rdd.zipWithUniqueId()
     tiles = _tiles(numbered, dim, shards).persist(StorageLevel.MEMORY_AND_DISK)
@@ -116,11 +118,18 @@ def _largest_component(dim: int) -> int:
     return math.isqrt(np.iinfo(np.int64).max // dim) // 2
 
 
-def _starts(rows: DataFrame, dim: int, k: int, seed: int, resolution: int) -> np.ndarray:
-    draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = rows.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "vector").limit(k)
-    matrix = np.array([row.vector for row in drawn.collect()]).reshape(-1, dim)
-    return np.floor(resolution * matrix).astype(np.int64)
+def _starts(rows: DataFrame, n_vectors: int, k: int, seed: int) -> np.ndarray:
+    """Only the lowest digests are merged, and not ``k`` vectors of every task."""
+    drawn = rows.withColumn("draw", F.expr(f"sha2('{seed:d}:' || vec_id, 256)"))
+    fraction = F.expr(f"double(conv(left(draw, 13), 16, 10)) / {16**13}")
+    share = (2 * k + _SPARE_DRAWS) / n_vectors
+    while True:
+        lowest = drawn if share >= 1 else drawn.where(fraction < share)
+        starts = lowest.orderBy(F.asc_nulls_last("draw"), "vector").limit(k).collect()
+        if len(starts) == k or share >= 1:
+            return np.array([row.vector for row in starts])
+        # Rows that share an id, or have none, can leave too few.
+        share *= 64
 
 
 def _blocks(rows: DataFrame, dim: int, block_rows: int, resolution: int) -> DataFrame:

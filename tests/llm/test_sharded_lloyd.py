@@ -93,6 +93,11 @@ def test_odd_rows_and_fewer_vectors_than_clusters(spark):
     assert len(assert_right(spark, rows, 2, k=40, rounds=1, shard_width=1).centroids) == 6
 
 
+def test_starts_are_found_among_very_few_distinct_ids(spark):
+    rows = [([None, 1, 2][no % 3], [no / 7]) for no in range(600)]
+    assert_right(spark, rows, 1, k=3, rounds=0)
+
+
 def test_no_usable_vectors(spark):
     for rows in ([], [(1, None)]):
         assert assert_right(spark, rows, 2, k=3, rounds=2).clusters().isEmpty()
