@@ -10,6 +10,7 @@ Options for reading:
 - ``max_decoded_bytes``: a payload that would inflate to more than this stays compressed;
 - ``partition_bytes``: files are packed into partitions of about this size. A file is never split,
   since a payload may hold anything, even another archive;
+- ``min_partitions``: the least number of partitions to aim for;
 - ``on_damage``: ``fail`` (default), or ``report`` to end a damaged file with a row of the type
   ``damaged``, whose header ``error`` says why.
 
@@ -91,7 +92,11 @@ _OPENING_BYTES = 1 << 20
 
 
 class WarcSource(api.DataSource):
-    """Register this with ``spark.dataSource.register``, or use the functions of ``warc``."""
+    """The source behind ``warc.read_warc`` and ``warc.write_warc``, which should be preferred.
+
+    Spark 4.1 keeps the filters of one query for the next on the same loaded Python source. Whoever
+    uses ``spark.read.format("warc")`` directly must therefore load it anew for every query.
+    """
 
     @classmethod
     def name(cls) -> str:
