@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,16 +120,17 @@ class _Vocabulary:
     """Distinct words in the order of their hashes, so that a lookup builds no table of its own."""
 
     def __init__(self, words: pa.Array):
-        for seed in count():
-            self._seed = seed
-            self._hashes, order = np.unique(self._hashed(words), return_index=True)
-            if len(order) == len(words):
-                break
+        random, longest = np.random.default_rng(0), pc.max(pc.binary_length(words)).as_py()
+        order = np.empty(0, int)
+        while len(order) < len(words):
+            self._multipliers = random.integers(2**64, size=longest, dtype=np.uint64)
+            hashes = np.concatenate([self._hashed(some) for some in in_slices(words)])
+            self._hashes, order = np.unique(hashes, return_index=True)
         self._words = words.take(order)
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """Each word's number from 1, or ``UNKNOWN``."""
-        if not len(self._words):
+        if not len(self._words) or not len(words):
             return np.full(len(words), UNKNOWN, np.int32)
         encoded = words.dictionary_encode()
         closest = self._hashes.searchsorted(self._hashed(encoded.dictionary)) % len(self._words)
@@ -138,8 +138,13 @@ class _Vocabulary:
         return np.where(is_known, closest + 1, UNKNOWN).astype(np.int32)[encoded.indices]
 
     def _hashed(self, words: pa.Array) -> np.ndarray:
-        each = (word for some in in_slices(words) for word in some.to_numpy(zero_copy_only=False))
-        return np.fromiter((xxhash.xxh3_64_intdigest(word, self._seed) for word in each), np.uint64)
+        """Each word's bytes times a random multiplier for their position, summed."""
+        heads = pc.binary_slice(words, 0, len(self._multipliers))
+        lengths = pc.binary_length(heads).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        terms = self._multipliers[np.arange(lengths.sum()) - np.repeat(starts, lengths)]
+        terms *= np.frombuffer(heads.buffers()[2], np.uint8, len(terms))
+        return np.add.reduceat(terms, starts)
 
 
 class _BenchmarkIndex:
