@@ -48,12 +48,15 @@ def verified_components(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
         left = members.where("n_blocks > 1")
         n_before, n_left = n_left, left.count()
     known = connected_components(edges)
-    members = _in_shares(sets.join(crowded, "node", "left_semi").join(known, "node", "left"))
+    members = _with_sizes(sets.join(crowded, "node", "left_semi").join(known, "node", "left"))
     held = _shared_shingles(sets.select("node", "shingles").join(members, "node"))
     cutoffs = checkpoint(_cutoffs(held, sketcher))
     if cutoffs.isEmpty():
         return known
-    tiles = _open_tiles(members, checkpoint(_partners(held, cutoffs, sketcher)))
+    probes = salted_join(held, cutoffs, ["component"], "shingle").where("n_holders <= cutoff")
+    probes = stored(probes, "rare-shingles")
+    meetings = _among_small(probes).unionByName(_with_large(probes, held, sketcher))
+    tiles = _open_tiles(members, checkpoint(meetings))
     missing = verify(sets.join(tiles, "node").withColumn("tile", F.explode("tiles")).drop("tiles"))
     return connected_components(known.unionByName(missing))
 
@@ -65,23 +68,17 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return checkpoint(dealt.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block"))
 
 
-def _in_shares(sets: DataFrame) -> DataFrame:
-    """Each node's ``component``, the ``least_size`` of that component's sets, and its ``share``.
-
-    A component that fills more than a block is a share of its own, whose blocks need not meet one
-    another. All smaller components of a neighbourhood make one share.
-    """
+def _with_sizes(sets: DataFrame) -> DataFrame:
+    """Each node's ``component``, its sets' ``least_size``, and whether it fills over a block."""
     columns = "neighbourhood", "node", "load", "coalesce(root, node) AS component"
     members = checkpoint(sets.selectExpr(*columns, "bigint(size(shingles)) AS size"))
     totals = "sum(load) > 1 AS is_large", "min(size) AS least_size"
-    members = with_group_totals(members, ["component"], "node", *totals)
-    share = "IF(is_large, component, -1 - neighbourhood) AS share"
-    return checkpoint(members.selectExpr("node", "load", "component", "least_size", share))
+    return checkpoint(with_group_totals(members, ["component"], "node", *totals))
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
     """Each component's distinct shingles that others hold too, with their ``n_holders``."""
-    held = sets.selectExpr("component", "least_size", "share", "explode(shingles) AS shingle")
+    held = sets.selectExpr("component", "least_size", "is_large", "explode(shingles) AS shingle")
     held = stored(held.distinct(), "component-shingles")
     counted = with_group_totals(held, ["shingle"], "component", "count(*) AS n_holders")
     return stored(counted.where("n_holders > 1"), "shared-shingles")
@@ -91,6 +88,7 @@ def _cutoffs(held: DataFrame, sketcher: Sketcher) -> DataFrame:
     """The components that share enough shingles for a link. Pages with a common template do not.
 
     The ``n_skipped`` shingles that have more than ``cutoff`` holders are not enough on their own.
+    The rarest shingle that two linked sets share is thus among the others, or *probes*, of both.
     """
     levels = held.groupBy("component", "least_size", "n_holders").count()
     through = "sum(count) OVER (PARTITION BY component ORDER BY n_holders DESC) AS through"
@@ -103,23 +101,36 @@ def _cutoffs(held: DataFrame, sketcher: Sketcher) -> DataFrame:
     )
 
 
-def _partners(held: DataFrame, cutoffs: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Each ``component`` with every share, or ``partner``, that could hold a set linked to it."""
-    probes = salted_join(held, cutoffs, ["component"], "shingle").where("n_holders <= cutoff")
-    holders = held.groupBy("shingle", F.col("share").alias("partner")).count()
-    return (
-        salted_join(checkpoint(probes), holders, ["shingle"], "component")
-        .where("partner != share OR count > 1")
-        .groupBy("component", "partner", "n_skipped", "least_size")
-        .agg(F.expr("count(*) AS n_met"))
-        .where(sketcher.reaches(F.expr("n_met + n_skipped"), F.col("least_size")))
-        .select("component", "partner")
+def _among_small(probes: DataFrame) -> DataFrame:
+    """Small components whose probes connect them are one ``share``, and its own ``partner``."""
+    small = probes.where("NOT is_large").selectExpr("component AS node", "shingle")
+    stars = connected_components(with_group_totals(small, ["shingle"], "node", "min(node) AS root"))
+    pools = stars.union(stars.select("root", "root").distinct())
+    return pools.selectExpr("node AS component", "xxhash64(root) share", "xxhash64(root) partner")
+
+
+def _with_large(probes: DataFrame, held: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Each ``component`` with its ``share`` and ``partner``, for links that involve a large one.
+
+    A large component is a share, whose blocks need not meet one another. All small ones that it
+    holds enough shingles of are another.
+    """
+    hosts = held.where("is_large").selectExpr("shingle", "component AS host")
+    visits = checkpoint(
+        salted_join(probes, hosts, ["shingle"], "component")
+        .where("host != component")
+        .groupBy("component", "host", "is_large", "n_skipped", "least_size")
+        .count()
+        .where(sketcher.reaches(F.expr("count + n_skipped"), F.col("least_size")))
+        .withColumn("share", F.expr("IF(is_large, xxhash64(component), xxhash64(host, 'guests'))"))
     )
+    guests = visits.selectExpr("component", "share", "xxhash64(host) AS partner")
+    return guests.union(visits.selectExpr("host", "xxhash64(host)", "share")).distinct()
 
 
-def _open_tiles(members: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each node's ``component`` and ``block``, and for each partner the ``tiles`` that need it."""
-    paired = checkpoint(salted_join(members, partners, ["component"], "node"))
+def _open_tiles(members: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each node's ``component``, and for each of its meetings its ``block`` and ``tiles``."""
+    paired = checkpoint(salted_join(members, meetings, ["component"], "node"))
     loads = paired.select("node", "share", "load").distinct()
     shares = checkpoint(loads.groupBy("share").agg(F.expr("ceil(sum(load)) AS n_own")))
     paired = salted_join(paired, shares, ["share"], "node")

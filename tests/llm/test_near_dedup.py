@@ -88,25 +88,42 @@ def templated_groups(n_groups, n_shared, n_copies):
     return texts + [f"{template} {body} {prose(rng, 70)}" for body in bodies]
 
 
-@pytest.mark.parametrize("n_groups, n_shared", [(2, 90), (5, 130)])
-def test_groups_that_share_a_template_take_linear_work(spark, monkeypatch, n_groups, n_shared):
+@pytest.fixture
+def tile_rows(spark, monkeypatch):
+    """A function that checks the groups of some texts, and gives the rows sent to all tiles."""
     n_rows, as_tiles, open_tiles = [], sketch_lists._as_tiles, neighbourhoods._open_tiles
 
     def counted(tiles, each):
-        n_rows[-1] += tiles.selectExpr(f"coalesce(sum({each}), 0)").first()[0]
+        n_rows.append(tiles.selectExpr(f"coalesce(sum({each}), 0)").first()[0])
         return tiles
 
+    def run(texts, firsts):
+        n_rows.clear()
+        found = near_duplicate_groups(documents(spark, texts), Similarity(2), TaskLimits(40, 40))
+        assert bag(found.select("doc_id", "component_id")) == bag(list(enumerate(firsts)))
+        return sum(n_rows)
+
     monkeypatch.setattr(sketch_lists, "_as_tiles", lambda *a: counted(as_tiles(*a), "1"))
     monkeypatch.setattr(
         neighbourhoods, "_open_tiles", lambda *a: counted(open_tiles(*a), "size(tiles)")
     )
-    for n_copies in (200, 400):
-        n_rows.append(0)
+    return run
+
+
+@pytest.mark.parametrize("n_groups, n_shared", [(2, 90), (5, 130)])
+def test_groups_that_share_a_template_take_linear_work(tile_rows, n_groups, n_shared):
+    def work(n_copies):
         texts = templated_groups(n_groups, n_shared, n_copies)
-        found = near_duplicate_groups(documents(spark, texts), Similarity(2), TaskLimits(40, 40))
         firsts = [no - no % n_copies * (no < n_groups * n_copies) for no in range(len(texts))]
-        assert bag(found.select("doc_id", "component_id")) == bag(list(enumerate(firsts)))
-    assert n_rows[1] <= 2.2 * n_rows[0]
+        return tile_rows(texts, firsts)
+
+    assert work(400) <= 2.2 * work(200)
+
+
+def test_many_pairs_that_share_a_template_meet_only_their_own_copy(tile_rows):
+    # A template of 80% would make all pages near misses of one another, which is quadratic.
+    texts = templated_groups(600, 140, 2)[:1_200]
+    assert tile_rows(texts, [no - no % 2 for no in range(1_200)]) <= 2 * 1_200
 
 
 def test_a_single_link_between_two_large_groups_is_found(spark):
