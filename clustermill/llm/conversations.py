@@ -17,7 +17,7 @@ import io
 from collections import Counter, deque, namedtuple
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, chain, groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -47,7 +47,10 @@ _CROSSINGS = "segment bigint, ways array<array<array<bigint>>>"
 _CUTS = "segment bigint, entry int, exit int"
 
 _ORDER = ("conv_id", "turn", "role", "text")
-_ROWS_PER_BATCH = 512
+
+# A batch of results ends at about this size, however long its texts are.
+_BATCH_CHARS = 1 << 20
+_CHARS_PER_ROW = 100
 
 
 class _EditRow(NamedTuple):
@@ -255,7 +258,19 @@ def _streamed(frame: DataFrame, convert: Callable[[Iterator], Iterator], columns
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_type = namedtuple("Row", names)
         rows = chain.from_iterable(map(row_type, *b.to_pydict().values()) for b in batches)
-        for results in batched(convert(rows), _ROWS_PER_BATCH):
+        for results in _in_batches(convert(rows)):
             yield pa.RecordBatch.from_struct_array(pa.array(results, arrow_type))
 
     return frame.mapInArrow(run, schema)
+
+
+def _in_batches(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += _CHARS_PER_ROW + len(getattr(row, "text", ""))
+        if size >= _BATCH_CHARS:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
