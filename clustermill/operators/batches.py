@@ -63,6 +63,8 @@ class PointBatches:
     ``weight`` names a column of point weights. ``n_partitions`` may be given where it is known.
     """
 
+    n_points: int | None = None
+
     def __init__(
         self, rows: DataFrame, dim: int, weight: str | None = None, n_partitions: int | None = None
     ):

@@ -11,6 +11,7 @@ The draws are exactly those of one pass per start; the size of that pool only af
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -83,6 +84,14 @@ class Draw:
             return self.k if self.seeding == RANDOM else 1
         return min(POOL_PER_START * self.k, MAX_POOL)
 
+    def latest_due(self, n_points: int | None) -> float:
+        """A time by which the next pass's whole pool is due, so that tasks send few other points.
+
+        The chance that too few are due by then is below 1e-18.
+        """
+        share = (2 * self.pool_size + 50) / n_points if n_points and self.is_uniform else 1
+        return -math.log1p(-share) if share < 1 else math.inf
+
     def rates(self, batch: Batch) -> np.ndarray:
         """Row j holds each point's distance to the nearest of the first j + 1 starts."""
         starts = self.model(batch.features.shape[1]).centroids
@@ -175,10 +184,11 @@ def _time_left(budgets: np.ndarray, rates: np.ndarray) -> np.ndarray:
 
 def _fetch_pools(points: PointBatches, draws: Sequence[Draw]) -> pa.Table:
     """The points that are due first in each draw, ordered by draw and due time."""
+    latest = [draw.latest_due(points.n_points) for draw in draws]
 
     def earliest(batches: Iterator[Batch]) -> Iterator[pa.RecordBatch]:
         pools: dict[int, list[np.ndarray]] = {}
-        cutoffs = np.full(len(draws), np.inf)
+        cutoffs = np.array(latest)
         for batch in batches:
             for draw_no, draw in enumerate(draws):
                 due, rates = draw.schedule(batch)
