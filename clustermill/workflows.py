@@ -26,8 +26,10 @@ from clustermill.operators.scaling import fit_bounds, out_of_bounds, scale_featu
 from clustermill.operators.seeding import PLUSPLUS, RANDOM, Draw
 from clustermill.operators.separation import cluster_scatter, davies_bouldin, fit_scatter
 from clustermill.operators.silhouette import (
+    FORMS,
     cluster_silhouettes,
     estimate_silhouette,
+    silhouette_intervals,
     silhouette_samples,
 )
 from clustermill.session import on_all_cores, persisted, small_table
@@ -47,7 +49,7 @@ CONFIGS = {
 
 # The units that a clustering can be scored in, and the ways to find its silhouette.
 SCALED, RAW = SPACES = ("scaled", "raw")
-ESTIMATED, EXACT = SILHOUETTES = ("estimated", "exact")
+ESTIMATED, BOUNDED, EXACT = SILHOUETTES = ("estimated", "bounded", "exact")
 
 
 class Scores(NamedTuple):
@@ -81,7 +83,8 @@ class Clustering:
     def scores(self, score_on: str = SCALED, silhouette: str | None = ESTIMATED) -> Scores:
         """Score the clusters on the ``scaled`` features that were fitted, or on the ``raw`` ones.
 
-        The ``silhouette`` is ``estimated`` in linear time, ``exact`` in quadratic time, or None.
+        The ``silhouette`` is ``estimated`` in linear time, ``exact`` in quadratic time, or None. A
+        ``bounded`` one also takes linear time, and is certain to lie within 0.025 of the exact one.
         """
         if score_on not in SPACES or silhouette not in (*SILHOUETTES, None):
             raise ValueError(f"score_on must be in {SPACES}, and silhouette in {SILHOUETTES}")
@@ -96,6 +99,9 @@ class Clustering:
                 return Scores(index)
             if silhouette == EXACT:
                 clusters = cluster_silhouettes(silhouette_samples(members, dim))
+            elif silhouette == BOUNDED:
+                middles = (f"({form}_low + {form}_high) / 2 AS s_{form}" for form in FORMS)
+                clusters = silhouette_intervals(members, dim).selectExpr("*", *middles)
             else:
                 clusters = estimate_silhouette(members, dim, clusters=moments)
         (overall,) = clusters.selectExpr("sum(n_points * s_pooled) / sum(n_points)").first()

@@ -28,6 +28,11 @@ def test_cluster_saves_model_results_and_quarantine(spark, files, tmp_path, caps
     assert load_model(spark, tmp_path / "model").model.bounds.high.tolist() == [10, 10]
 
 
+def test_a_bounded_silhouette_of_few_points_is_the_exact_one(spark, files, tmp_path, capsys):
+    main(["cluster", files, str(tmp_path), "-k", "2", "--silhouette", "bounded"])
+    assert "Bounded pooled silhouette: 0.88854" in capsys.readouterr().out
+
+
 def test_compare_saves_every_run(spark, files, tmp_path):
     main(["compare", files, str(tmp_path), "-k", "2", "--runs", "2", "--dim", "2"])
     assert saved(spark, tmp_path / "runs").count() == 3 * 2
