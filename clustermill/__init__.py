@@ -20,6 +20,7 @@ from clustermill.operators.silhouette import (
     silhouette_intervals,
     silhouette_samples,
 )
+from clustermill.operators.table_lloyd import kmeans_from_table
 from clustermill.sources.buckets import BucketedTables
 from clustermill.sources.compressed import read_compressed, write_compressed
 from clustermill.sources.id_ranges import fetch_points, write_ranged
@@ -50,6 +51,7 @@ __all__ = [
     "fit_codebook",
     "kmeans",
     "kmeans_from",
+    "kmeans_from_table",
     "label_rows",
     "load_files",
     "load_index",

@@ -145,23 +145,25 @@ def nearest_neighbours(queries: DataFrame, index: PointIndex, n: int | None = No
 def assign_to_table(
     points: DataFrame, centroids: DataFrame, dim: int, bounds: Bounds | None = None
 ) -> DataFrame:
-    """Each ``point_id``'s nearest row of ``centroids``, as ``cluster_no`` and ``distance``.
+    """Add or replace the ``cluster_no`` and ``distance`` of each point's nearest centroid.
 
     ``centroids`` has a unique whole ``cluster_no``, of which the lowest wins a tie, and a
     ``centroid`` in original units. A table that proves small is broadcast, and nothing is shuffled.
     Any other is indexed and searched, so no machine ever holds it. One without a valid centroid is
     rejected.
     """
+    points = points.drop("cluster_no", "distance")
     targets = centroids.selectExpr("bigint(cluster_no) AS point_id", "centroid AS features")
     with persisted(valid_points(targets, dim)) as targets:
         collected = collect_if_small(targets, dim + 2)
         if collected is None:
             found = nearest_neighbours(points, build_index(targets, dim, 1, bounds))
-            return found.selectExpr("point_id", "neighbour_id AS cluster_no", "distance")
+            nearest = found.selectExpr("point_id", "neighbour_id AS cluster_no", "distance")
+            return points.join(nearest, "point_id")
     collected = collected.sort_by("point_id")
     model = Model.of(as_matrix(collected["features"], dim), bounds)
     numbers = enumerate(collected["point_id"].to_pylist())
-    names = small_table(points.sparkSession, numbers, "cluster_no int, name bigint")
-    assigned = assign(points.select("point_id", "features"), model)
-    named = assigned.join(F.broadcast(names), "cluster_no")
-    return named.selectExpr("point_id", "name AS cluster_no", "distance")
+    names = small_table(points.sparkSession, numbers, "cluster_no int, _number bigint")
+    named = assign(points, model).join(F.broadcast(names), "cluster_no")
+    kept = "* EXCEPT (cluster_no, _number, sq_distance, distance)"
+    return named.selectExpr(kept, "_number AS cluster_no", "distance")

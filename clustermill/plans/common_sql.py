@@ -54,6 +54,12 @@ MEMBERS = f"""{BEANS},
     {bounds("sorted")},
     members AS (SELECT sorted.*, {scaled("features")} AS x FROM sorted, bounds)"""
 
+LOT_MEANS = f"""lots AS MATERIALIZED (
+    SELECT lot_id, {scaled("mean")} AS x
+    FROM bounds, (
+        SELECT lot_id, {each("avg(features[{i}])")} AS mean
+        FROM beans WHERE lot_id IS NOT NULL GROUP BY lot_id))"""
+
 
 def raw_starts(pattern: str) -> str:
     """``starts``: the centroid sets whose name matches a regular expression."""

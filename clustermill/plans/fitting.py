@@ -28,15 +28,18 @@ from clustermill.operators.kmeans import (
     weighted_kmeans,
 )
 from clustermill.operators.lloyd import Fit, advance, converge
+from clustermill.operators.numbering import number_rows
 from clustermill.operators.pruned_lloyd import converge_pruned
 from clustermill.operators.renumbering import number_like
 from clustermill.operators.sampling import coreset
+from clustermill.operators.scaling import fit_bounds, scale_features
 from clustermill.operators.seeding import PLUSPLUS, PORTABLE, RANDOM
 from clustermill.operators.separation import davies_bouldin, fit_scatter
 from clustermill.operators.skew import join_summary
+from clustermill.operators.table_lloyd import kmeans_from_table
 from clustermill.operators.validation import cross_validate
 from clustermill.plans.inputs import BEAN_VARIETIES, HOUSE, SWEEPS, TRIALS, Inputs
-from clustermill.session import checkpoint, scratch_folder, small_table
+from clustermill.session import checkpoint, persisted, scratch_folder, small_table
 from clustermill.sources.models import fit_parameters, save_model
 from clustermill.sources.tables import BEAN_DIM, EMBEDDING_DIM
 
@@ -118,6 +121,23 @@ def kmeans_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounds.selectExpr("*", f"try_divide(n_distances, n_centroids * {beans.n_points}D) share")
 
 
+def kmeans_from_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regroup the scaled beans into as many like groups as there are lots, from the lots' means."""
+    data = Inputs(spark, data_dir)
+    bounds = fit_bounds(data.beans(), BEAN_DIM)
+    means = scale_features(data.lot_means().withColumnRenamed("centroid", "features"), bounds)
+    with persisted(scale_features(data.beans().select("point_id", "features"), bounds)) as beans:
+        fit = kmeans_from_table(beans, means.withColumnRenamed("features", "centroid"), BEAN_DIM)
+    by_lot = fit.clusters.withColumnRenamed("cluster_no", "lot_id")
+    return number_rows(by_lot, ["lot_id"], "cluster_no").select(
+        "cluster_no",
+        "centroid",
+        "n_points",
+        F.lit(fit.rounds).alias("rounds"),
+        F.lit(float(fit.costs[-1])).alias("total_cost"),
+    )
+
+
 def kmeans_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaled beans with their mass as weight, as weighted samples and summaries need."""
     data = Inputs(spark, data_dir)

@@ -1,6 +1,14 @@
 """DuckDB statements of the jobs in ``fitting`` that start from given centroids."""
 
-from clustermill.plans.common_sql import adjusted_rand, each, lloyd, raw_space, scaled_space, valid
+from clustermill.plans.common_sql import (
+    LOT_MEANS,
+    adjusted_rand,
+    each,
+    lloyd,
+    raw_space,
+    scaled_space,
+    valid,
+)
 from clustermill.plans.scoring_sql import cluster_ratios
 
 KMEANS_EMBEDDINGS = f"""
@@ -31,6 +39,12 @@ KMEANS_MANY_CLUSTERS = f"""WITH RECURSIVE {scaled_space("fine")}, {lloyd()}
         n_points, rounds, total_cost
     FROM model, bounds"""
 
+KMEANS_FROM_LOTS = f"""
+    WITH RECURSIVE {scaled_space()}, {LOT_MEANS},
+    lot_starts AS (SELECT 'house' AS set_name, lot_id AS cluster_no, x AS centroid FROM lots),
+    {lloyd(starts="lot_starts")}
+    SELECT cluster_no, centroid, n_points, rounds, total_cost FROM model"""
+
 KMEANS_WEIGHTED = f"""
     WITH RECURSIVE {scaled_space()}, weighted AS (
         SELECT 'house' AS set_name, point_id, x, mass_g AS w, 1.0 AS power

@@ -12,6 +12,7 @@ from clustermill.operators.lloyd import Fit
 from clustermill.operators.points import assemble_points, members_of, valid_points
 from clustermill.operators.rescans import distinct_scans
 from clustermill.operators.scaling import fit_bounds
+from clustermill.operators.separation import cluster_means
 from clustermill.sources.tables import BEAN_DIM, EMBEDDING_DIM, read_centroid_sets, read_table
 
 BEAN_VARIETIES = 7
@@ -50,6 +51,11 @@ class Inputs:
         beans = self.beans().select("point_id", "features", *columns)
         return members_of(beans, self.table("sorter_bins"))
 
+    def lot_means(self) -> DataFrame:
+        """The mean bean of each lot as a ``centroid``, with the lot's id as ``cluster_no``."""
+        in_lots = self.beans().where("lot_id IS NOT NULL").withColumnRenamed("lot_id", "cluster_no")
+        return cluster_means(in_lots, BEAN_DIM)
+
     def scans(self) -> DataFrame:
         """The valid camera scans, each once."""
         return distinct_scans(self.table("bean_scans"), BEAN_DIM)

@@ -11,7 +11,6 @@ from clustermill.operators.points import valid_points
 from clustermill.operators.quantizing import code_numbers, fit_codebook
 from clustermill.operators.scaling import fit_bounds
 from clustermill.operators.search import assign_to_table, build_index, nearest_neighbours
-from clustermill.operators.separation import cluster_means
 from clustermill.plans.inputs import Inputs
 from clustermill.session import scratch_folder
 from clustermill.sources.compressed import read_compressed, write_compressed
@@ -35,11 +34,9 @@ def similar_beans_search(
 def assign_scans_to_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each scan to the lot whose mean bean it is most like, however many lots there are."""
     data = Inputs(spark, data_dir)
-    beans = data.beans()
-    in_lots = beans.where("lot_id IS NOT NULL").withColumnRenamed("lot_id", "cluster_no")
-    means, bounds = cluster_means(in_lots, BEAN_DIM), fit_bounds(beans, BEAN_DIM)
-    traced = assign_to_table(_scans_as_points(data), means, BEAN_DIM, bounds)
-    return traced.toDF("scan_id", "lot_id", "distance")
+    bounds = fit_bounds(data.beans(), BEAN_DIM)
+    traced = assign_to_table(_scans_as_points(data), data.lot_means(), BEAN_DIM, bounds)
+    return traced.selectExpr("point_id AS scan_id", "cluster_no AS lot_id", "distance")
 
 
 def lookup_point_ranged(

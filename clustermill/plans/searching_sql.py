@@ -1,6 +1,6 @@
 """DuckDB statements of the jobs in ``searching``. They compare all pairs."""
 
-from clustermill.plans.common_sql import SCANS, each, scaled, scaled_space
+from clustermill.plans.common_sql import LOT_MEANS, SCANS, scaled, scaled_space
 
 _SCALED = f"""WITH {scaled_space()}, {SCANS},
     asked AS MATERIALIZED (SELECT scan_id, {scaled("features")} AS x FROM scans, bounds)"""
@@ -18,12 +18,7 @@ MOST_SIMILAR_BEANS = f"""{_SCALED},
         FROM found)
     LEFT JOIN bean_labels ON point_id = neighbour_id"""
 
-NEAREST_LOT = f"""{_SCALED},
-    lots AS MATERIALIZED (
-        SELECT lot_id, {scaled("mean")} AS x
-        FROM bounds, (
-            SELECT lot_id, {each("avg(features[{i}])")} AS mean
-            FROM beans WHERE lot_id IS NOT NULL GROUP BY lot_id))
+NEAREST_LOT = f"""{_SCALED}, {LOT_MEANS}
     SELECT scan_id, lot_id, list_distance(asked.x, lots.x) AS distance
     FROM asked, lots
     QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY distance, lot_id) = 1"""

@@ -89,6 +89,7 @@ STATEMENTS = {
     scoring.silhouette_coefficient: scoring_sql.SILHOUETTE_COEFFICIENT,
     scoring.silhouette_by_lot: scoring_sql.SILHOUETTE_BY_LOT,
     files.load_text_folder: files_sql.LOAD_TEXT_FOLDER,
+    fitting.kmeans_from_lots: fitting_sql.KMEANS_FROM_LOTS,
     describing.cluster_labels_stored: describing_sql.CLUSTER_LABELS_BY_BIN,
     scoring.fine_cluster_similarity: scoring_sql.FINE_CLUSTER_SIMILARITY,
     scoring.silhouette_nearest_fine: scoring_sql.SILHOUETTE_NEAREST_FINE,

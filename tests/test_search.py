@@ -86,6 +86,19 @@ def test_a_table_of_centroids_gives_the_same_clusters_whether_or_not_it_fits(spa
     assert_same_rows(cm.assign_to_table(queries, table, 3), broadcast)
 
 
+def test_a_fit_whose_centroids_never_fit_in_memory_is_the_plain_one(spark, monkeypatch):
+    points = plain.clumps(400, 2, seed=8)
+    starts = np.vstack([plain.lloyd(points, points[:40]).centroids, [1e3, 1e3]])
+    table = points_table(spark, starts).selectExpr("3 * point_id cluster_no", "features centroid")
+    monkeypatch.setattr(session, "MAX_SHARED_VALUES", 100)
+    fit = cm.kmeans_from_table(points_table(spark, points), table, 2)
+    expected = plain.lloyd(points, starts)
+    assert (fit.rounds, fit.costs[-1]) == (expected.rounds, pytest.approx(expected.cost))
+    assert_allclose(column(fit.clusters, "centroid", "cluster_no"), expected.centroids)
+    numbers = column(fit.clusters, "cluster_no", "cluster_no")
+    assert numbers == [3 * no for no in range(len(starts) - 1)]
+
+
 def test_fifty_thousand_clusters_get_their_exact_ratios_from_few_pairs(spark, pairs_met):
     centres = plain.clumps(50_000, 4, seed=4)
     spreads = np.random.default_rng(4).lognormal(-2, 0.4, 50_000)
