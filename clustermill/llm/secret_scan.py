@@ -67,8 +67,8 @@ def scan_secrets(
 
     A null or empty text has no secrets. Repeated rows, null ids and other columns pass through.
     Every byte of a text takes one transition, however many rules there are. Nothing is shuffled.
-    A match of any length takes constant memory. Rules that need more than ``max_states`` states
-    raise a ``ValueError``.
+    A long match takes no more memory than a short one. Rules that need more than ``max_states``
+    states raise a ``ValueError``.
     """
     scanner = share(docs.sparkSession, SecretScanner(rules, max_states))
     return with_computed(docs, whole_text(), per_text(lambda t: (scanner.value.scan(t),)), _SCHEMA)
@@ -105,14 +105,14 @@ class SecretScanner:
         ]
 
     def _runs_of_starts(self, data: bytes) -> Iterator[tuple[int, int, int]]:
-        """The first and the last of consecutive starts in the same state, and that state."""
-        transitions, _, state, first_accepting, _ = self._finder
+        """The first and the last of consecutive starts of the same rules, and a state of theirs."""
+        transitions, accepted, state, first_accepting, _ = self._finder
         firsts, lasts, states = array("I"), array("I"), array("I")
         for n_read, byte in enumerate(data[::-1], 1):
             state = transitions[state][byte]
             if state >= first_accepting:
                 start = len(data) - n_read
-                if states and states[-1] == state and firsts[-1] == start + 1:
+                if states and firsts[-1] == start + 1 and accepted[states[-1]] == accepted[state]:
                     firsts[-1] = start
                 else:
                     firsts.append(start)

@@ -66,7 +66,8 @@ def test_jumbled_pieces_give_the_matches_of_each_rule_alone():
 
 @pytest.mark.parametrize("start, filler", [("é", "0"), ("token=", " ")])
 def test_a_long_match_takes_a_few_bytes_of_memory_per_byte(start, filler):
-    text, scanner = start + filler * 100_000 + "f" * 100_000, SecretScanner(RULES)
+    text = start + filler * 50_000 + random.Random(0).randbytes(75_000).hex()
+    scanner = SecretScanner(RULES)
     tracemalloc.start()
     found = scanner.scan(text)
     _, peak = tracemalloc.get_traced_memory()
