@@ -1,6 +1,6 @@
 """Exact nearest-vector searches within a task, which compute few of the distances.
 
-The vectors to be searched are divided into *zones*: each belongs to its nearest *pivot*. A query's
+The vectors to be searched are divided into compact *zones*, each around a *pivot*. A query's
 distances to the pivots then give a *floor* for every zone, which none of its vectors can undercut.
 Only zones whose floor is within the best distance so far are visited.
 
@@ -25,19 +25,24 @@ SLACK = 1e-6
 # Entries in one matrix of queries by zones or by vectors.
 _MATRIX_VALUES = 1 << 21
 
-_PIVOT_ROUNDS = 3
+_PIVOT_ROUNDS = 4
 
 
 class Zones(NamedTuple):
-    """Each zone's pivot, and the distance from it to the zone's farthest vector."""
+    """Each zone's pivot, and the distance from it to the zone's farthest vector.
+
+    In squared distance, the vectors of zone i are all at least ``margins[i, j]`` farther from pivot
+    j than from their own. Without margins, each vector must belong to its nearest pivot.
+    """
 
     pivots: np.ndarray
     radii: np.ndarray
+    margins: np.ndarray | None = None
 
     def floors(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each query's nearest pivot, and the floors with a row per zone and a column per query.
 
-        A zone lies within its radius, and beyond the plane halfway to any other pivot.
+        A zone lies within its radius, and beyond a plane between its pivot and any other.
         """
         squared = kernels.squared_distances(self.pivots, queries)
         homes = squared.argmin(axis=0)
@@ -46,7 +51,9 @@ class Zones(NamedTuple):
         gaps = np.sqrt(kernels.squared_distances(self.pivots, self.pivots[used]))
         squared *= 1 - SLACK
         by_plane = squared - least
-        by_plane *= np.divide(0.5, gaps, out=np.zeros_like(gaps), where=gaps > 0)[:, places]
+        if self.margins is not None:
+            by_plane += self.margins.take(homes, axis=1)
+        by_plane *= np.divide(0.5, gaps, out=np.zeros_like(gaps), where=gaps > 0).take(places, 1)
         by_ball = np.sqrt(squared, out=squared)
         by_ball -= self.radii[:, None]
         return homes, np.fmax(np.fmax(by_ball, by_plane, out=by_ball), 0, out=by_ball)
@@ -59,15 +66,19 @@ class Zones(NamedTuple):
 class ZonedVectors:
     """Vectors in about as many zones as each zone has vectors, unless their ``owners`` are given.
 
-    Given owners need not be the nearest pivots. There are then no ``zones`` to take floors from.
+    ``owners`` numbers each vector's zone, from 0 and without gaps.
     """
 
     def __init__(self, vectors: np.ndarray, owners: np.ndarray | None = None):
-        self.vectors, self.zones = vectors, None
-        if owners is None:
-            self.zones, owners = _divide(vectors, math.isqrt(len(vectors)))
-        self.owners = owners
-        self.members = positions_by_key(owners)
+        self.vectors, self.owners = vectors, _divide(vectors) if owners is None else owners
+        self.members = positions_by_key(self.owners)
+        pivots = np.array([vectors[members].mean(axis=0) for members in self.members.values()])
+        self.zones = Zones(pivots, np.empty(len(pivots)), np.empty((len(pivots), len(pivots))))
+        for zone, members in self.members.items():
+            squared = kernels.squared_distances(vectors[members], pivots)
+            own = squared[:, [zone]] * (1 + SLACK)
+            self.zones.radii[zone] = np.sqrt(own.max())
+            self.zones.margins[zone] = (squared * (1 - SLACK) - own).min(axis=0)
 
     def estimates(self, zone: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Squared distances from a zone's vectors (rows) to queries, and each column's error."""
@@ -149,6 +160,7 @@ class Search:
 
     A visit raises a zone's floor to the true distance. The floors therefore stay useful when the
     vectors move a little, which is what keeps later rounds of k-means cheap (Ding et al., 2015).
+    ``n_distances`` counts those to the pivots too.
     """
 
     def __init__(
@@ -168,9 +180,19 @@ class Search:
         search.n_distances += floors.size
         for zone, rows in positions_by_key(homes).items():
             search._visit(zone, rows)
-        return search.finish()
-
-    def finish(self) -> Search:
+        return search._finish()
+
+    def resume(self) -> Search:
+        """Finish a search that starts from the winners and the lowered floors of an earlier one."""
+        # The pivots cost as much as one zone, so they are asked only where they may save several.
+        n_open = np.count_nonzero(~(self.floors > np.sqrt(self.squared)), axis=0)
+        if (loose := np.flatnonzero(n_open > 2)).size:
+            _, fresh = self._among.zones.floors(self._queries[loose])
+            self.floors[:, loose] = np.fmax(fresh, self.floors[:, loose])
+            self.n_distances += fresh.size
+        return self._finish()
+
+    def _finish(self) -> Search:
         """Visit every zone that could hold a nearer vector."""
         for zone in self._among.members:
             self._visit(zone, np.flatnonzero(~(self.floors[zone] ** 2 > self.squared)))
@@ -213,14 +235,11 @@ def positions_by_key(keys: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=False))
 
 
-def _divide(vectors: np.ndarray, n_zones: int) -> tuple[Zones, np.ndarray]:
-    """Zones, none of them empty, from a few rounds of k-means; and each vector's zone."""
-    pivots, ones = np.random.default_rng(0).permutation(vectors)[:n_zones], np.ones(len(vectors))
+def _divide(vectors: np.ndarray) -> np.ndarray:
+    """Each vector's zone, from a few rounds of k-means."""
+    pivots = np.random.default_rng(0).choice(vectors, math.isqrt(len(vectors)), replace=False)
     for _ in range(_PIVOT_ROUNDS):
         used, owners = np.unique(kernels.nearest(vectors, pivots), return_inverse=True)
-        sums = kernels.weighted_sums(owners, len(used), ones, vectors)
+        sums = kernels.weighted_sums(owners, len(used), np.ones(len(vectors)), vectors)
         pivots = sums / np.bincount(owners)[:, None]
-    used, owners = np.unique(kernels.nearest(vectors, pivots), return_inverse=True)
-    radii = np.zeros(len(used))
-    np.maximum.at(radii, owners, np.sqrt(squared_norms(vectors - pivots[used][owners])))
-    return Zones(pivots[used], radii), owners
+    return owners

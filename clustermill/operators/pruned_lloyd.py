@@ -3,7 +3,8 @@
 The centroids are divided into zones. Each point is cached with its cluster and with a floor for its
 distance to every zone. When the centroids move, a floor drops by the longest move in its zone, and
 a point visits only the zones whose floor has dropped to the distance of its own centroid (Yinyang
-k-means; Ding et al., 2015). The rounds and centroids are those of ``lloyd.converge``.
+k-means; Ding et al., 2015). After long moves, the zones' pivots first raise the floors again. The
+rounds and centroids are those of ``lloyd.converge``.
 
 Each round's cache is derived from the one before, so a lost executor's share is computed again
 from its lineage. To keep that lineage short, the bounds are made anew every few rounds.
@@ -12,7 +13,8 @@ from its lineage. To keep that lineage short, the bounds are made anew every few
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,16 +29,18 @@ from clustermill.operators.lloyd import FIRST_SUM, Fit, Round, cluster_totals, c
 
 ROUNDS_PER_LINEAGE = 6
 
+# A search loops over the zones, so it needs more points at a time than a single product does.
+_BATCHES_PER_SEARCH = 8
+
 # Rows of packed points, then the partition's totals. Their last row counts its distances.
 _SCHEMA = "packed binary, row_no bigint, sums array<double>"
 
 
 class _Bounds(NamedTuple):
-    """One round's rows, the zone of each of its centroids, and the number of floors per point."""
+    """One round's rows, and the zone of each of its centroids."""
 
     rows: DataFrame
     owners: np.ndarray
-    n_zones: int
 
 
 class _Assigned(NamedTuple):
@@ -73,37 +77,39 @@ def converge_pruned(points: PointBatches, fit: Fit) -> Fit:
 def _from_pivots(points: PointBatches, model: Model) -> _Bounds:
     zoned, bounds = ZonedVectors(model.centroids), model.bounds
 
-    def search(batch: Batch) -> Iterator[_Assigned]:
-        features = batch.scaled(bounds)
+    def search(batches: Sequence[Batch]) -> Iterator[_Assigned]:
+        features = np.concatenate([batch.scaled(bounds) for batch in batches])
+        weights = np.concatenate([batch.weights for batch in batches])
         for some in zoned.zones.steps(len(features)):
-            yield _Assigned(features[some], batch.weights[some], Search.of(zoned, features[some]))
+            yield _Assigned(features[some], weights[some], Search.of(zoned, features[some]))
 
     def first_round(batches: Iterator[Batch]) -> Iterator[pa.RecordBatch]:
-        return _as_rows((part for batch in batches for part in search(batch)), zoned.vectors)
+        searches = map(search, batched(batches, _BATCHES_PER_SEARCH))
+        return _as_rows(chain.from_iterable(searches), zoned.vectors)
 
-    return _Bounds(points.map(first_round, _SCHEMA), zoned.owners, len(zoned.members))
+    return _Bounds(points.map(first_round, _SCHEMA), zoned.owners)
 
 
 def _after_move(before: _Bounds, last: Round) -> _Bounds:
     survives = last.sizes > 0
-    zoned, renumbered = ZonedVectors(last.means, before.owners[survives]), np.cumsum(survives) - 1
-    moves = np.sqrt(squared_norms(zoned.vectors - last.centroids[survives]))
-    drops = np.zeros(before.n_zones)
-    np.maximum.at(drops, zoned.owners, moves * (1 + SLACK))
-    record_type = _record_type(zoned.vectors.shape[1], before.n_zones)
+    kept_zones, owners = np.unique(before.owners[survives], return_inverse=True)
+    zoned, renumbered = ZonedVectors(last.means, owners), np.cumsum(survives) - 1
+    moves = np.sqrt(squared_norms(zoned.vectors - last.centroids[survives])) * (1 + SLACK)
+    drops = np.array([[moves[members].max()] for members in zoned.members.values()])
+    record_type = _record_type(zoned.vectors.shape[1], before.owners.max() + 1)
 
     def search(rows: pa.RecordBatch) -> _Assigned:
         records = unpack_records(rows["packed"], record_type)
         features = np.ascontiguousarray(records["features"])
-        floors = np.subtract(records["floors"].T, drops[:, None], order="C")
-        resumed = Search(zoned, features, renumbered[records["cluster"]], np.fmax(floors, 0))
-        return _Assigned(features, records["weight"], resumed.finish())
+        floors = np.fmax(records["floors"].T[kept_zones] - drops, 0, order="C")
+        lowered = Search(zoned, features, renumbered[records["cluster"]], floors)
+        return _Assigned(features, records["weight"], lowered.resume())
 
     def next_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_rows(map(search, batches), zoned.vectors)
 
     packed = before.rows.where("row_no IS NULL").select("packed")
-    return _Bounds(packed.mapInArrow(next_round, _SCHEMA), zoned.owners, before.n_zones)
+    return _Bounds(packed.mapInArrow(next_round, _SCHEMA), owners)
 
 
 def _as_rows(parts: Iterable[_Assigned], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from clustermill.functions.kernels import as_matrix
 from clustermill.functions.pruning import Neighbours, ZonedVectors
 from clustermill.functions.randomness import DEFAULT_SEED
 from clustermill.operators import zones
-from clustermill.operators.assignment import Model, assign
+from clustermill.operators.assignment import MIN_ZONED_CENTROIDS, Model, assign
 from clustermill.operators.points import valid_points
 from clustermill.operators.scaling import Bounds, scale_features
 from clustermill.session import checkpoint, collect_if_small, persisted, small_table
@@ -85,7 +85,9 @@ def nearest_neighbours(queries: DataFrame, index: PointIndex, n: int | None = No
     def search(visitors: pa.Table, residents: pa.Table, limits: np.ndarray) -> Neighbours:
         if not residents.num_rows:
             return Neighbours.none()
-        zoned = ZonedVectors(as_matrix(residents["features"], dim))
+        is_large = min(visitors.num_rows, residents.num_rows) >= MIN_ZONED_CENTROIDS
+        one_zone = np.zeros(residents.num_rows, int)
+        zoned = ZonedVectors(as_matrix(residents["features"], dim), None if is_large else one_zone)
         return zoned.nearest_few(as_matrix(visitors["features"], dim), n, limits)
 
     @F.arrow_udf("array<int>")
