@@ -52,7 +52,8 @@ def candidate_edges(
     long = long.selectExpr("* EXCEPT (head, length)", f"IF({resembles}, head.node, NULL) AS root")
     long = stored(long, "long-lists")
     crowds = stored(_crowds(long, crowd_size), "crowds")
-    long = stored(long.drop("root").join(crowds, "node", "left"), "crowded-lists")
+    settled = crowds.groupBy("node").agg(F.min("root").alias("root"))
+    long = stored(long.drop("root").join(settled, "node", "left"), "crowded-lists")
 
     def filter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in _whole_lists(batches):
@@ -103,15 +104,14 @@ def _ranked_values(nodes: DataFrame) -> DataFrame:
 
 
 def _crowds(entries: DataFrame, crowd_size: int) -> DataFrame:
-    """Each ``node`` of a crowd with its ``root``, from the heads that it follows in any list.
+    """Each ``node`` with the ``root`` of each of its crowds: a head that it resembles, of any list.
 
     A group of near copies follows a head of its own in the lists of its own content. It is thereby
     also settled in the lists of any text that it shares with other groups.
     """
     follows = stored(entries.select("node", "root").dropna().distinct(), "followers")
     counted = with_group_totals(follows, ["root"], "node", "count(*) AS n_followers")
-    crowded = counted.where(F.col("n_followers") > crowd_size)
-    return crowded.groupBy("node").agg(F.min("root").alias("root"))
+    return counted.where(F.col("n_followers") > crowd_size).select("node", "root")
 
 
 def _as_tiles(entries: DataFrame, block_length: int) -> DataFrame:

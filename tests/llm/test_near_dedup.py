@@ -158,6 +158,18 @@ def test_long_lists_connect_near_copies_but_not_texts_that_just_share_a_vocabula
     assert bag(stars) == bag(list(enumerate(originals, 300)))
 
 
+def test_a_crowd_stays_connected_to_each_of_two_heads_that_differ(spark):
+    # Nodes 0 and 1 each head one list. All others are in both, and halfway between the two.
+    heads = [([1], [0, 0]), ([2], [-1, -1])]
+    rows = (
+        (node, 41, b"", sketch, 1, [*bits, *[0] * 6])
+        for node, (sketch, bits) in enumerate([*heads, *[([1, 2], [-1, 0])] * 20])
+    )
+    nodes = small_table(spark, rows, f"node bigint, {SUMMARY}")
+    edges = candidate_edges(nodes, Sketcher(Similarity()), list_length=4, crowd_size=10)
+    assert bag(connected_components(edges)) == bag([(node, 0) for node in range(1, 22)])
+
+
 def listed_pairs(spark, sketches, overlaps, list_length):
     """The pairs of nodes that meet, once for each list that they share."""
     rows = (
