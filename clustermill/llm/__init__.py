@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models.
 
-The operators take a table of *documents*: ``doc_id bigint``, ``text string`` and any other columns.
-Unless its docstring says more, each of them follows these rules:
+Web pages, embeddings and chat turns are described in ``warc``, ``sharded_lloyd`` and
+``conversations``. All other operators take a table of *documents*: ``doc_id bigint``, ``text
+string`` and any other columns. Unless its docstring says more, each of those follows these rules:
 
 - It reads whole texts, however long, and treats a null text as an empty one.
 - It returns one row for each input row, so repeated rows stay repeated and an empty table gives an

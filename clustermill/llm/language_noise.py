@@ -54,6 +54,9 @@ def noise_windows(pieces: Sequence[bytes], n_windows: int, seed: int) -> list[by
         return respelled(text, rng.choice(rng.choices(scripts, (4, 1))[0] or [_CODES[0]]))
 
     def other_language(text: str) -> str:
+        # A cipher of a-z would leave a text in another script as it is.
+        if 2 * sum(char in string.ascii_lowercase for char in text) < len(text):
+            return other_script(text)
         shuffled = (rng.sample(kind, len(kind)) for kind in (_VOWELS, _CONSONANTS))
         return text.translate(str.maketrans(_VOWELS + _CONSONANTS, "".join(map("".join, shuffled))))
 
@@ -69,7 +72,8 @@ def noise_windows(pieces: Sequence[bytes], n_windows: int, seed: int) -> list[by
     longest = max(map(len, pieces))
     # A few words could be in any language, so only the fuller windows serve as patterns.
     patterns = [text for text, piece in zip(texts, pieces, strict=True) if 2 * len(piece) > longest]
-    return [make(rng.choice(patterns)).encode()[:longest] for make in makers]
+    made = (make(rng.choice(patterns)) for make in makers)
+    return [noise.encode()[:longest] for noise in made]
 
 
 def _letters_of(page: int) -> list[str]:

@@ -9,6 +9,7 @@ import pytest
 
 from clustermill.llm import byte_network
 from clustermill.llm.language import drop_unidentified, fit_language_model, identify_language
+from clustermill.llm.language_noise import noise_windows
 from clustermill.session import small_table
 from tests.llm.corpora import ODD_ROWS, assert_only_replaced, bag, documents, prose, with_clashes
 
@@ -133,6 +134,11 @@ def test_unseen_scripts_and_codes_go_while_clean_texts_stay(spark, model):
     assert {row.lang for row in chosen.collect()} == {"back", "wide"}
 
 
+def test_no_real_window_of_another_script_is_passed_off_as_noise():
+    pieces = [prose(random.Random(no), 5, SYLLABLES["wide"]).encode() for no in range(50)]
+    assert not set(noise_windows(pieces, 500, seed=0)) & set(pieces)
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, [*ODD_ROWS, (5, "12 + 3 = 15 ½ 😀")]))
     result = identify_language(docs, model)
