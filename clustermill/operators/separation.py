@@ -93,7 +93,7 @@ def cluster_similarity(scatter: DataFrame, dim: int, by: Sequence[str] = ()) ->
         *by,
         "metric",
         "cluster_no",
-        "int(-worst.lowness) AS other_cluster",
+        f"CAST(~worst.lowness AS {dict(scatter.dtypes)['cluster_no']}) AS other_cluster",
         "nullif(worst.ratio, double('inf')) AS ratio",
     )
 
@@ -151,7 +151,7 @@ def _worst_in_grouping(clusters: DataFrame, dim: int, by: Sequence[str]) -> Data
 def _worst_of_others(dim: int) -> str:
     """SQL for a cluster's highest ``ratio`` with the clusters in ``others``.
 
-    A coinciding centre counts as infinity. ``lowness``, the negated number of the other cluster,
+    A coinciding centre counts as infinity. ``lowness``, the inverted number of the other cluster,
     makes the lowest one win a tie.
     """
     gap = vectors.distance("centroid", "other.centroid", dim)
@@ -162,5 +162,5 @@ def _worst_of_others(dim: int) -> str:
         WHEN pair.gap <= blur + pair.other.blur THEN double('inf')
         WHEN metric = '{SQUARED}' THEN (spread + pair.other.spread) / pair.gap / pair.gap
         ELSE (spread + pair.other.spread) / pair.gap END"""
-    ranked = f"named_struct('ratio', {ratio}, 'lowness', -bigint(pair.other.cluster_no))"
+    ranked = f"named_struct('ratio', {ratio}, 'lowness', ~bigint(pair.other.cluster_no))"
     return f"array_max(transform({pairs}, pair -> {ranked}))"

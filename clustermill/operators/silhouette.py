@@ -105,6 +105,9 @@ def silhouette_intervals(
     spread give, so the intervals are certain for any ``seed``. Cells are made finer until all are
     narrow enough. Their number depends on the tolerance and the clusters' shape but not on their
     size, so the work is linear in the members. Cache those if they are costly to make.
+
+    A tolerance that takes more cells than a cluster has members, or than ``MAX_LANDMARKS``, is met
+    by comparing all pairs.
     """
     if not tolerance > 4 * ROUNDING:
         raise ValueError(f"the tolerance must be above {4 * ROUNDING}, not {tolerance}")
@@ -120,7 +123,8 @@ def silhouette_intervals(
         if widest <= tolerance:
             return intervals
         # Halving the width typically takes four times the cells.
-        landmarks *= min(math.ceil((1.2 * widest / tolerance) ** 2), 32)
+        wanted = landmarks * min(math.ceil((1.2 * widest / tolerance) ** 2), 32)
+        landmarks = min(wanted, MAX_LANDMARKS) if landmarks < MAX_LANDMARKS else wanted
     return _intervals(sums_over_pairs(weighted, dim, EUCLIDEAN), "")
 
 

@@ -93,7 +93,7 @@ def fine_cluster_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     binned = data.sorted_beans().withColumnRenamed("cluster_no", "bin_no")
     parts = _by_fine_centroids(data, binned).selectExpr(
-        "point_id", "features", "bin_no * 1000 + cluster_no AS cluster_no"
+        "point_id", "features", "bin_no * 1000L + cluster_no AS cluster_no"
     )
     with persisted(parts) as members:
         scatter = separation.cluster_scatter(members, BEAN_DIM)

@@ -135,7 +135,7 @@ SILHOUETTE_BY_LOT = f"""
 
 FINE_CLUSTER_SIMILARITY = f"""{_FINE_CLUSTERS},
     parts AS (
-        SELECT 'scaled' AS space, bins.cluster_no * 1000 + fine.cluster_no AS cluster_no, x
+        SELECT 'scaled' AS space, bins.cluster_no::BIGINT * 1000 + fine.cluster_no AS cluster_no, x
         FROM fine JOIN sorter_bins bins USING (point_id) WHERE bins.cluster_no IS NOT NULL),
     {cluster_ratios("parts")}
     SELECT metric, cluster_no, other_cluster, ratio FROM worst"""
