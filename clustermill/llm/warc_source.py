@@ -5,6 +5,8 @@ are tested before a record's block is touched, and those on HTTP headers before
 
 Options for reading:
 
+- ``fields``: more WARC header fields, separated by commas, that get a column and so can be tested
+  like the usual ones. ``WARC-IP-Address`` becomes ``warc_ip_address``;
 - ``payloads``: ``decoded`` (default) undoes HTTP chunks and compression, ``raw`` gives the stored
   bytes, and ``none`` reads no payload at all;
 - ``max_decoded_bytes``: a payload that would inflate to more than this stays compressed;
@@ -23,7 +25,7 @@ import io
 import operator
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import responses
@@ -103,7 +105,8 @@ class WarcSource(api.DataSource):
         return "warc"
 
     def schema(self) -> StructType:
-        return SCHEMA
+        extras = (StructField(column, StringType()) for column in _extra_fields(self.options))
+        return StructType([*SCHEMA, *extras])
 
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(self.options, schema)
@@ -125,10 +128,12 @@ class WarcReader(api.DataSourceReader):
         self._max_decoded = int(options.get("max_decoded_bytes", _FILE_BYTES))
         self._partition_bytes = int(options.get("partition_bytes", _FILE_BYTES))
         self._min_partitions = int(options.get("min_partitions", 1))
+        self._extras = _extra_fields(options)
         self._filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self._filters = [f for f in filters if _column(f) in _COLUMNS.keys() - {"payload"}]
+        testable = (_COLUMNS | self._extras).keys() - {"payload"}
+        self._filters = [f for f in filters if _column(f) in testable]
         return [f for f in filters if f not in self._filters]
 
     def partitions(self) -> list[api.InputPartition]:
@@ -167,15 +172,16 @@ class WarcReader(api.DataSourceReader):
             if self._on_damage == "fail":
                 raise records.DamagedArchive(f"{path}: {error}") from error
             row = {"file": path, "record_type": "damaged", "headers": {"error": str(error)}}
-            if self._test_of(_COLUMNS)(row):
+            if self._test_of(_COLUMNS | self._extras)(row):
                 yield row
 
     def _rows(self, file: io.BufferedReader, path: str) -> Iterator[dict]:
-        wanted, wanted_http = self._test_of(_WARC_COLUMNS), self._test_of(_HTTP_COLUMNS)
+        wanted, wanted_http = map(self._test_of, (_WARC_COLUMNS | self._extras, _HTTP_COLUMNS))
         for record_no, record in enumerate(records.read_records(file)):
             others = record.headers
             row = {column: others.pop(name.lower(), None) for column, name in FIELDS.items()}
             row |= {"file": path, "record_no": record_no, "headers": others}
+            row |= {column: others.get(name) for column, name in self._extras.items()}
             row["content_length"] = int(others.pop("content-length"))
             if not wanted(row):
                 continue
@@ -188,7 +194,7 @@ class WarcReader(api.DataSourceReader):
                 row["payload"] = records.decode_body(record.read_rest(), codings, self._max_decoded)
             yield row
 
-    def _test_of(self, columns: dict):
+    def _test_of(self, columns: dict) -> Callable[[dict], bool]:
         filters = [f for f in self._filters if _column(f) in columns]
         return lambda row: all(_holds(f, row) for f in filters)
 
@@ -248,6 +254,14 @@ def _choice(options: dict[str, str], name: str, *allowed: str) -> str:
     return value
 
 
+def _extra_fields(options: dict[str, str]) -> dict[str, str]:
+    names = options.get("fields", "").lower().replace(",", " ").split()
+    columns = {name.replace("-", "_"): name for name in names}
+    if taken := columns.keys() & _COLUMNS.keys():
+        raise ValueError(f"fields would replace the columns {', '.join(sorted(taken))}")
+    return columns
+
+
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop spells it."""
     if uri.startswith("file:") or "://" not in uri:

@@ -147,14 +147,15 @@ def test_files_are_packed_into_partitions_and_pruned_by_name(archives):
         "http_status != 200 AND target_uri LIKE 'http://c%' AND file LIKE '%.gz'",
         "NOT media_type <=> 'text/html' AND refers_to IS NULL AND record_no <= 3",
         "target_uri NOT LIKE '%b.example%' AND (http_status = 200 OR length(payload) = 0)",
+        "note LIKE '%and two%' AND warc_ip_address IS NULL",
     ],
 )
 def test_pushed_predicates_select_what_spark_would(spark, archives, condition, capsys):
-    pushed = read_warc(spark, archives, condition)
+    pushed = read_warc(spark, archives, condition, fields="Note,WARC-IP-Address")
     pushed.explain("formatted")
     assert re.search(r"PushedFilters: \[\w", capsys.readouterr().out)
-    expected = checkpoint(read_warc(spark, archives)).where(condition)
-    columns = "file", "record_no", "payload"
+    everything = checkpoint(read_warc(spark, archives, fields="Note,WARC-IP-Address"))
+    expected, columns = everything.where(condition), ("file", "record_no", "payload")
     assert bag(pushed.select(*columns)) == bag(expected.select(*columns)) != bag([])
 
 
