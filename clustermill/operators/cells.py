@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clustermill.functions import kernels, vectors
 from clustermill.functions.randomness import uniform
+from clustermill.operators.profiling import feature_stats
 from clustermill.operators.skew import ROWS_PER_SALT, join_summary
 from clustermill.session import materialize
 
@@ -30,6 +31,11 @@ def whole_clusters(members: DataFrame, dim: int) -> DataFrame:
     return _moments(members, ["cluster_no"], dim)
 
 
+def as_means(clusters: DataFrame) -> DataFrame:
+    """``whole_clusters`` in the form of ``separation.cluster_means``."""
+    return clusters.selectExpr("cluster_no", "weight AS n_points", "features AS centroid")
+
+
 def fine_cells(
     members: DataFrame, clusters: DataFrame, dim: int, landmarks: int, seed: int
 ) -> DataFrame:
@@ -57,13 +63,22 @@ def fine_cells(
 
 
 def _moments(members: DataFrame, by: Sequence[str], dim: int) -> DataFrame:
-    # Rounding must not move the mean of equal values away from that value.
-    mean = "least(greatest(sum({0}) / count(*), min({0})), max({0}))".format
-    moments = members.groupBy(*by).agg(
-        F.expr("count(*) AS weight"),
-        F.expr(f"{vectors.array(vectors.unrolled(mean, dim, 'features'))} AS mean"),
-        F.expr(f"{' + '.join(vectors.unrolled('var_pop({})'.format, dim, 'features'))} AS spread"),
-    )
+    if dim > vectors.MAX_UNROLLED_DIM:
+        # Hundreds of aggregates side by side are slow to plan, and too many to compile.
+        moments = feature_stats(members, by).groupBy(*by).agg(
+            F.expr("max(n_points) AS weight"),
+            F.expr("sort_array(collect_list(struct(feature_no, mean_value))).mean_value AS mean"),
+            F.expr("sum(variance) AS spread"),
+        )
+    else:
+        # Rounding must not move the mean of equal values away from that value.
+        mean = "least(greatest(sum({0}) / count(*), min({0})), max({0}))".format
+        variances = vectors.unrolled("var_pop({})".format, dim, "features")
+        moments = members.groupBy(*by).agg(
+            F.expr("count(*) AS weight"),
+            F.expr(f"{vectors.array(vectors.unrolled(mean, dim, 'features'))} AS mean"),
+            F.expr(f"{' + '.join(variances)} AS spread"),
+        )
     return materialize(moments.withColumnRenamed("mean", "features"), dim + len(by) + 2)
 
 

@@ -15,6 +15,7 @@ from clustermill.operators.agreement import (
     publish_results,
 )
 from clustermill.operators.assignment import assign
+from clustermill.operators.cells import as_means, whole_clusters
 from clustermill.operators.scaling import normalize, scale_features
 from clustermill.plans.inputs import Inputs
 from clustermill.session import checkpoint, persisted, small_table
@@ -96,7 +97,9 @@ def fine_cluster_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
         "point_id", "features", "bin_no * 1000L + cluster_no AS cluster_no"
     )
     with persisted(parts) as members:
-        scatter = separation.cluster_scatter(members, BEAN_DIM)
+        # Parts that hold only copies of one vector must get exactly that centre, so that they tie.
+        means = as_means(whole_clusters(members, BEAN_DIM))
+        scatter = separation.cluster_scatter(members, BEAN_DIM, means=means)
     return separation.cluster_similarity(scatter, BEAN_DIM)
 
 

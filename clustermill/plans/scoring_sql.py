@@ -14,9 +14,11 @@ _EMBEDDINGS = f"""classed AS (
 
 def cluster_ratios(members: str) -> str:
     """``scatters`` and each cluster's ``worst`` ratio, per ``space`` of the members and metric."""
+    # Rounding must not move the mean of equal values away from that value.
+    mean = each("least(greatest(avg(x[{i}]), min(x[{i}])), max(x[{i}]))")
     return f"""
     centres AS (
-        SELECT space, cluster_no, {each("avg(x[{i}])")} AS centre FROM {members} GROUP BY ALL),
+        SELECT space, cluster_no, {mean} AS centre FROM {members} GROUP BY ALL),
     scatters AS (
         SELECT space, metric, power, cluster_no, centre, count(*) AS n_points,
             avg(list_distance(x, centre) ** power) AS scatter

@@ -18,7 +18,7 @@ from clustermill.functions.randomness import DEFAULT_SEED, derive_seed
 from clustermill.operators.agreement import publish_results
 from clustermill.operators.assignment import Model, assign, assign_or_flag
 from clustermill.operators.batches import CachedPoints
-from clustermill.operators.cells import whole_clusters
+from clustermill.operators.cells import as_means, whole_clusters
 from clustermill.operators.kmeans import fit_assignments, fit_draws, kmeans, kmeans_from
 from clustermill.operators.lloyd import Fit, StopRule
 from clustermill.operators.points import valid_points
@@ -92,8 +92,7 @@ class Clustering:
         placed = scale_features(self.members.select("point_id", "cluster_no", "features"), bounds)
         with persisted(placed) as members:
             moments = whole_clusters(members, dim)
-            means = moments.selectExpr("cluster_no", "weight AS n_points", "features AS centroid")
-            indices = davies_bouldin(cluster_scatter(members, dim, means=means), dim)
+            indices = davies_bouldin(cluster_scatter(members, dim, means=as_means(moments)), dim)
             index = {row.metric: row.davies_bouldin for row in indices.collect()}.get(EUCLIDEAN)
             if silhouette is None:
                 return Scores(index)
