@@ -204,14 +204,14 @@ def _pack(arrow_batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[pa.Reco
     count, vector = pa.int64(), pa.list_(pa.float64())
     summary_types = {"n_points": count, "n_skipped": count, "low": vector, "high": vector}
     schema = pa.schema({"packed": pa.binary()} | summary_types)
-    per_row = max(1, _PACKED_BYTES // _record_type(dim).itemsize)
     n_points, n_skipped, low, high = 0, 0, np.full(dim, np.inf), np.full(dim, -np.inf)
     for rows in arrow_batches:
         records = _records_from_rows(rows, dim)
         n_points, n_skipped = n_points + len(records), n_skipped + len(rows) - len(records)
         low = np.minimum(low, records["features"].min(axis=0, initial=np.inf))
         high = np.maximum(high, records["features"].max(axis=0, initial=-np.inf))
-        packed = [{"packed": records[part].tobytes()} for part in slices(len(records), per_row)]
-        yield pa.RecordBatch.from_pylist(packed, schema)
+        packed = pack_records(records)
+        no_summary = (pa.nulls(len(packed), kind) for kind in summary_types.values())
+        yield pa.record_batch([packed, *no_summary], schema=schema)
     summary = {"n_points": n_points, "n_skipped": n_skipped, "low": low, "high": high}
     yield pa.RecordBatch.from_pylist([summary], schema)
