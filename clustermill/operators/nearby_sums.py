@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clustermill.functions.kernels import as_matrix, slices, squared_distances, squared_norms
 from clustermill.functions.pruning import SLACK
 from clustermill.operators import zones
+from clustermill.session import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -58,10 +59,14 @@ def sums_to_nearby_clusters(members: DataFrame, clusters: pa.Table, dim: int) ->
         return pa.table([*visitors.select(keys).columns, totals, sizes], [*keys, "total", "size"])
 
     keys = ["point_id", "cluster_no", "weight", "zone"]
+    # Equal vectors are met once, with a weight.
+    equals = members.groupBy(F.col("cluster_no").alias("zone"), "features")
+    merged = F.expr("min(point_id) AS point_id"), F.expr("sum(weight) AS weight")
+    distinct = checkpoint(equals.agg(*merged))
     meeting = zones.meet(
         members.withColumn("zones", to_visit("cluster_no", "features")),
-        members.withColumnRenamed("cluster_no", "zone"),
-        dict(zip(numbers.tolist(), clusters["weight"].to_pylist(), strict=True)),
+        distinct,
+        dict(distinct.groupBy("zone").count().collect()),
         add_up,
         f"{members.select(keys[:-1]).schema.toDDL()}, zone int, total double, size double",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustermill.functions.kernels import as_matrix
-from clustermill.functions.pruning import Neighbours, ZonedVectors
+from clustermill.functions.pruning import Neighbours, ZonedVectors, Zones
 from clustermill.functions.randomness import DEFAULT_SEED
 from clustermill.operators import zones
 from clustermill.operators.assignment import MIN_ZONED_CENTROIDS, Model, assign
@@ -75,73 +75,15 @@ def nearest_neighbours(queries: DataFrame, index: PointIndex, n: int | None = No
     n = index.max_neighbours if n is None else n
     if not 1 <= n <= index.max_neighbours:
         raise ValueError(f"this index finds 1 to {index.max_neighbours} neighbours, not {n}")
-    dim, extras = index.model.dim, index.points.drop("point_id", "features", "zone", "reach")
-    extra_names = extras.columns
     clusters, totals = zones.collect_zones(index.clusters, index.model.centroids)
-    sizes = dict(enumerate(totals["n_points"]))
-    roomy = np.flatnonzero(totals["n_points"] >= min(n, totals["n_points"].max(initial=0)))
-    first_stops = Model(clusters.pivots[roomy])
-
-    def search(visitors: pa.Table, residents: pa.Table, limits: np.ndarray) -> Neighbours:
-        if not residents.num_rows:
-            return Neighbours.none()
-        is_large = min(visitors.num_rows, residents.num_rows) >= MIN_ZONED_CENTROIDS
-        one_zone = np.zeros(residents.num_rows, int)
-        zoned = ZonedVectors(as_matrix(residents["features"], dim), None if is_large else one_zone)
-        return zoned.nearest_few(as_matrix(visitors["features"], dim), n, limits)
-
-    @F.arrow_udf("array<int>")
-    def first_stop(features: pa.Array) -> pa.Array:
-        stops = roomy[first_stops.nearest(as_matrix(features, dim))].astype(np.int32)
-        return pa.ListArray.from_arrays(np.arange(len(stops) + 1), stops)
-
-    def set_limits(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        limits = np.full(visitors.num_rows, np.inf)
-        rows, _, squared = search(visitors, residents, limits)
-        is_last = np.arange(len(rows)) - np.searchsorted(rows, rows) == n - 1
-        limits[rows[is_last]] = squared[is_last]
-        return visitors.select(["point_id", "features"]).append_column("limit", pa.array(limits))
-
-    @F.arrow_udf("array<int>")
-    def within_reach(features: pa.Array, limits: pa.Array) -> pa.Array:
-        matrix, limits = as_matrix(features, dim), limits.to_numpy()
-        return zones.zone_lists(
-            clusters.floors(matrix[some])[1] ** 2 <= limits[some]
-            for some in clusters.steps(len(matrix))
-        )
-
-    def find(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("point_id")
-        rows, positions, squared = search(visitors, residents, visitors["limit"].to_numpy())
-        found = residents.select(["point_id", *extra_names]).take(positions).columns
-        names = ["point_id", "squared", "neighbour_id", *extra_names]
-        return pa.table([visitors["point_id"].take(rows), squared, *found], names)
-
     asking = scale_features(queries.select("point_id", "features"), index.model.bounds)
-    asking = asking.where(F.lit(index.model.k > 0))
-    limited = zones.meet(
-        asking.withColumn("zones", first_stop("features")),
-        index.points.select("zone", "point_id", "features"),
-        sizes,
-        set_limits,
-        "point_id bigint, features array<double>, limit double",
-        one_tile=True,
-    )
-    columns = ["point_id bigint, squared double, neighbour_id bigint", extras.schema.toDDL()]
-    candidates = zones.meet(
-        limited.results.withColumn("zones", within_reach("features", "limit")),
-        index.points.drop("reach"),
-        sizes,
-        find,
-        ", ".join(filter(None, columns)),
-    )
+    limited = _with_limits(asking.where(F.lit(index.model.k > 0)), index, totals["n_points"], n)
+    candidates = _within_limits(limited.results, index, clusters, totals["n_points"], n)
     logger.info("the search meets %d pairs", limited.n_pairs + candidates.n_pairs)
     place = "row_number() OVER (PARTITION BY point_id ORDER BY squared, neighbour_id) AS place"
-    return (
-        candidates.results.selectExpr("*", place)
-        .where(f"place <= {n}")
-        .selectExpr("point_id", "place", "neighbour_id", "sqrt(squared) AS distance", *extra_names)
-    )
+    others = "* EXCEPT (point_id, neighbour_id, squared)"
+    columns = "point_id", place, "neighbour_id", "sqrt(squared) AS distance", others
+    return candidates.results.selectExpr(*columns).where(f"place <= {n}")
 
 
 def assign_to_table(
@@ -169,3 +111,72 @@ def assign_to_table(
     named = assign(points, model).join(F.broadcast(names), "cluster_no")
     kept = "* EXCEPT (cluster_no, _number, sq_distance, distance)"
     return named.selectExpr(kept, "_number AS cluster_no", "distance")
+
+
+def _with_limits(queries: DataFrame, index: PointIndex, sizes: np.ndarray, n: int) -> zones.Meeting:
+    """Add the squared distance of each query's n-th neighbour in one tile, or else infinity."""
+    dim, roomy = index.model.dim, np.flatnonzero(sizes >= min(n, sizes.max(initial=0)))
+    first_stops = Model(index.model.centroids[roomy])
+
+    @F.arrow_udf("int")
+    def first_stop(features: pa.Array) -> pa.Array:
+        return pa.array(roomy[first_stops.nearest(as_matrix(features, dim))], pa.int32())
+
+    def set_limits(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        limits = np.full(visitors.num_rows, np.inf)
+        rows, _, squared = _search_tile(visitors, residents, dim, n, limits)
+        is_last = np.arange(len(rows)) - np.searchsorted(rows, rows) == n - 1
+        limits[rows[is_last]] = squared[is_last]
+        return visitors.select(["point_id", "features"]).append_column("limit", pa.array(limits))
+
+    return zones.meet(
+        queries.withColumn("zones", F.array(first_stop("features"))),
+        index.points.select("zone", "point_id", "features"),
+        dict(enumerate(sizes)),
+        set_limits,
+        "point_id bigint, features array<double>, limit double",
+        one_tile=True,
+    )
+
+
+def _within_limits(
+    queries: DataFrame, index: PointIndex, clusters: Zones, sizes: np.ndarray, n: int
+) -> zones.Meeting:
+    """Each query's ``n`` nearest points in every tile that reaches to within its ``limit``."""
+    extras = index.points.drop("point_id", "features", "zone", "reach").schema
+    dim = index.model.dim
+
+    @F.arrow_udf("array<int>")
+    def within_reach(features: pa.Array, limits: pa.Array) -> pa.Array:
+        matrix, limits = as_matrix(features, dim), limits.to_numpy()
+        return zones.zone_lists(
+            clusters.floors(matrix[some])[1] ** 2 <= limits[some]
+            for some in clusters.steps(len(matrix))
+        )
+
+    def find(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        residents, limits = residents.sort_by("point_id"), visitors["limit"].to_numpy()
+        rows, positions, squared = _search_tile(visitors, residents, dim, n, limits)
+        found = residents.select(["point_id", *extras.names]).take(positions).columns
+        names = ["point_id", "squared", "neighbour_id", *extras.names]
+        return pa.table([visitors["point_id"].take(rows), squared, *found], names)
+
+    columns = "point_id bigint, squared double, neighbour_id bigint", extras.toDDL()
+    return zones.meet(
+        queries.withColumn("zones", within_reach("features", "limit")),
+        index.points.drop("reach"),
+        dict(enumerate(sizes)),
+        find,
+        ", ".join(filter(None, columns)),
+    )
+
+
+def _search_tile(
+    visitors: pa.Table, residents: pa.Table, dim: int, n: int, limits: np.ndarray
+) -> Neighbours:
+    if not residents.num_rows:
+        return Neighbours.none()
+    is_large = min(visitors.num_rows, residents.num_rows) >= MIN_ZONED_CENTROIDS
+    one_zone = np.zeros(residents.num_rows, int)
+    zoned = ZonedVectors(as_matrix(residents["features"], dim), None if is_large else one_zone)
+    return zoned.nearest_few(as_matrix(visitors["features"], dim), n, limits)

@@ -26,7 +26,10 @@ def neighbours(found, n):
     return np.reshape([row.neighbour_id for row in sorted(found.collect())], (-1, n))
 
 
-def test_a_saved_index_finds_the_exact_neighbours_from_few_pairs(spark, tmp_path, pairs_met):
+def test_a_saved_index_finds_the_exact_neighbours_from_few_pairs(
+    spark, tmp_path, monkeypatch, pairs_met
+):
+    monkeypatch.setattr(search, "MIN_ZONED_CENTROIDS", 8)
     points, queries = np.split(plain.clumps(15_600, 4, seed=1).round(1), [15_000])
     points[::3], queries[:200], queries[-1] = points[7], points[7], 1e6
     stored = points_table(spark, points).selectExpr("*", "string(-point_id) AS cluster_no")
@@ -102,11 +105,13 @@ def test_a_fit_whose_centroids_never_fit_in_memory_is_the_plain_one(spark, monke
 def test_fifty_thousand_clusters_get_their_exact_ratios_from_few_pairs(spark, pairs_met):
     centres = plain.clumps(50_000, 4, seed=4)
     spreads = np.random.default_rng(4).lognormal(-2, 0.4, 50_000)
+    checked = np.arange(0, 50_000, 123)
+    # A third of the clusters, none of them among the checked ones, are copies of one.
+    centres[1::3], spreads[1::3] = centres[0] + 0.1, 0.2
     rows = (("", no, centres[no], spread, spread**2) for no, spread in enumerate(spreads))
     worst = separation.cluster_similarity(small_table(spark, rows, SCATTER), 4).toPandas()
     assert len(worst) == 100_000 and pairs_met() < 0.1 * 50_000**2
 
-    checked = np.arange(0, 50_000, 125)
     gaps = np.sqrt(plain.distances_in_order(centres[checked], centres))
     gaps[np.arange(len(checked)), checked] = np.inf
     for metric, power in [("euclidean", 1), ("sqeuclidean", 2)]:
@@ -114,6 +119,9 @@ def test_fifty_thousand_clusters_get_their_exact_ratios_from_few_pairs(spark, pa
         found = worst[worst.metric == metric].set_index("cluster_no").loc[checked]
         assert_array_equal(found.other_cluster, ratios.argmax(axis=1))
         assert_allclose(found.ratio, ratios.max(axis=1))
+    copies = worst[worst.cluster_no % 3 == 1]
+    assert copies.ratio.isna().all()
+    assert_array_equal(copies.other_cluster, np.where(copies.cluster_no == 1, 4, 1))
 
 
 def test_branch_and_bound_agrees_with_all_pairs_on_ties_and_odd_groupings(spark, monkeypatch):
@@ -131,6 +139,7 @@ def test_branch_and_bound_agrees_with_all_pairs_on_ties_and_odd_groupings(spark,
 
 def test_nearest_silhouettes_are_exact_and_never_meet_far_clusters(spark, monkeypatch, pairs_met):
     points = plain.clumps(2_500, 3, seed=6).round(1)
+    points[1_700:] = points[20]
     clusters = plain.distances(points, points[:80]).argmin(axis=1) * 2 - 9
     clusters[:4], points[clusters == 11] = [500, 501, 502, 502], points[9]
     monkeypatch.setattr(zones, "TILE_ROWS", 50)
