@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 # Costs that agree this closely differ only by the order in which they were summed.
 COST_TIE = 1e-9
 
-# From about this many centroids, bounds spare a round more than it costs to keep them.
+# Around this many centroids, bounds spare a round nearly what they cost; at 4,096, far more.
 MIN_PRUNED_CENTROIDS = 512
 
 
