@@ -16,6 +16,7 @@ from clustermill.llm.documents import whole_text, with_fields
 from clustermill.llm.warc_source import WarcSource
 from clustermill.operators.skew import join_summary, salted_join
 from clustermill.sources.folders import Folder
+from clustermill.sources.versioned import VersionedFolder, write_table
 
 # The standard's name for revisits that stand for an identical payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -24,6 +25,8 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 PAGE_ID = "Page-ID"
 REFERS_TO_PAGE_ID = "Refers-To-Page-ID"
 
+SPAN_BYTES = 32 << 20
+
 # The digits of Spark's base 32, and those of RFC 4648.
 _SPARK_DIGITS = string.digits + string.ascii_uppercase[:22]
 _BASE32_DIGITS = string.ascii_uppercase + "234567"
@@ -33,15 +36,23 @@ _VALUES_PER_ORIGINAL = 16
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str | None = None, **options: object
+    spark: SparkSession,
+    path: str,
+    where: Column | str | None = None,
+    cuts: str | None = None,
+    **options: object,
 ) -> DataFrame:
     """The records under ``path`` for which ``where`` holds. See ``warc_source`` for the options.
 
     The source itself tests the parts of ``where`` that compare a column other than the payload with
     constants, so it never decodes the payloads that they rule out. An empty folder has no records.
+
+    With ``cuts``, the output folder of ``cut_archives``, many tasks share each large file.
     """
     _register(spark)
     settings = {"min_partitions": spark.sparkContext.defaultParallelism} | options
+    if cuts is not None:
+        settings["cuts"] = Folder(spark, VersionedFolder(spark, cuts).latest()).location()
     scan = spark.read.format("warc").options(**settings).load(Folder(spark, path).location())
     wanted = scan if where is None else scan.where(where)
     # All queries on a loaded Python source share the filters that were pushed to it last. A
@@ -49,6 +60,25 @@ def read_warc(
     return wanted.select(F.inline(F.array(F.struct("*"))))
 
 
+def cut_archives(
+    spark: SparkSession, path: str, output: str, span_bytes: int = SPAN_BYTES
+) -> DataFrame:
+    """Find where the archives under ``path`` can be split, and save that for ``read_warc``.
+
+    One pass over the headers gives the ``file``, ``offset`` and ``record_no`` of the first record
+    in every further ``span_bytes``. A file that is one gzip member has no cuts, and a damaged one
+    has none after the damage. Files that come later are read whole. A file that is changed later
+    still gives its own records, or else fails the read.
+    """
+    if span_bytes < 1:
+        raise ValueError(f"span_bytes must be at least 1, not {span_bytes}")
+    is_past_first_span = F.col("offset") >= span_bytes
+    starts = read_warc(spark, path, is_past_first_span, payloads="none", on_damage="report")
+    spans = starts.groupBy("file", F.expr(f"offset DIV {span_bytes:d}").alias("span_no"))
+    firsts = spans.agg(F.expr("min(offset) AS offset"), F.expr("min(record_no) AS record_no"))
+    return write_table(firsts.drop("span_no"), output).read()
+
+
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
     """Add archives to the folder ``path``, from rows with the columns of ``read_warc``."""
     _register(records.sparkSession)

@@ -33,10 +33,13 @@ class DamagedArchive(ValueError):
 
 
 class Record:
-    """A record's ``headers``, by lower-cased name. Its block stays in the file until it is read."""
+    """A record's ``headers``, by lower-cased name. Its block stays in the file until it is read.
 
-    def __init__(self, stream: BinaryIO | _Inflated):
-        self._stream = stream
+    Reading can begin at its ``offset`` in the file, which is None amid a gzip member.
+    """
+
+    def __init__(self, stream: BinaryIO | _Inflated, offset: int | None):
+        self._stream, self.offset = stream, offset
         self.headers = parse_fields(iter(lambda: stream.readline(_LONGEST_LINE), b""))
         if not self.headers.get("content-length", "").isdecimal():
             raise DamagedArchive("a record has no Content-Length")
@@ -63,23 +66,35 @@ class Record:
         return line
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable file. Each can be read only until the next one is asked for."""
+def read_records(file: BinaryIO, start: int = 0, end: int | None = None) -> Iterator[Record]:
+    """The records of a seekable file. Each can be read only until the next one is asked for.
+
+    ``start`` and ``end`` are the offsets of the first record and of the one after the last. If no
+    record has the offset ``end``, a ``ValueError`` is raised. Ranges that cover a file therefore
+    vouch for one another, and cannot take an archive within a payload for records of their own.
+    """
     is_gzip, size = file.read(2) == _GZIP_MAGIC, file.seek(0, io.SEEK_END)
-    file.seek(0)
+    file.seek(min(start, size))
     stream = _Inflated(file, size) if is_gzip else file
     while line := stream.readline(_HEADER_BYTES):
         if line.isspace():
             continue
+        offset = stream.offset_of(line) if is_gzip else file.tell() - len(line)
+        if end is not None and offset is not None and offset >= end:
+            if offset == end:
+                return
+            break
         if not line.startswith(b"WARC/"):
             raise DamagedArchive(f"a record starts with {line[:20]!r}")
-        yield (record := Record(stream))
+        yield (record := Record(stream, offset))
         if is_gzip:
             stream.skip(record.unread)
         elif record.unread > size - file.tell():
             raise DamagedArchive("the file ends within a record")
         else:
             file.seek(record.unread, io.SEEK_CUR)
+    if end is not None:
+        raise ValueError(f"no record starts at byte {end}; the file has changed since it was cut")
 
 
 def parse_fields(lines: Iterable[bytes]) -> dict[str, str]:
@@ -149,7 +164,7 @@ class _Inflated:
 
     def __init__(self, file: BinaryIO, size: int):
         self._file, self._size = file, size
-        self._ready, self._input = bytearray(), b""
+        self._ready, self._input, self._member_start = bytearray(), b"", 0
         self._inflater, self._member_end, self._n_inflated = None, None, 0
 
     def readline(self, limit: int) -> bytes:
@@ -160,6 +175,10 @@ class _Inflated:
                 return self._take(limit)
         return self._take(end)
 
+    def offset_of(self, line: bytes) -> int | None:
+        """Where the member starts that the line just read begins, if it begins one."""
+        return self._member_start if self._n_inflated - len(self._ready) == len(line) else None
+
     def read(self, n_bytes: int) -> bytes:
         while len(self._ready) < n_bytes and self._inflate(n_bytes - len(self._ready)):
             pass
@@ -200,6 +219,7 @@ class _Inflated:
             return False
         if not self._inflater:
             start, sized = self._file.tell() - len(self._input), _IS_SIZED_GZIP.match(self._input)
+            self._member_start = start
             self._member_end = start + int.from_bytes(sized[1], "little") if sized else None
             self._inflater, self._n_inflated = zlib.decompressobj(_GZIP_WINDOW), 0
         try:

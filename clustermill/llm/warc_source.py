@@ -10,11 +10,12 @@ Options for reading:
 - ``payloads``: ``decoded`` (default) undoes HTTP chunks and compression, ``raw`` gives the stored
   bytes, and ``none`` reads no payload at all;
 - ``max_decoded_bytes``: a payload that would inflate to more than this stays compressed;
-- ``partition_bytes``: files are packed into partitions of about this size. A file is never split,
-  since a payload may hold anything, even another archive;
+- ``partition_bytes``: files are packed into partitions of about this size;
+- ``cuts``: the table of ``warc.cut_archives``, at whose records large files are split. Without it a
+  file is read whole, since a payload may hold anything, even another archive;
 - ``min_partitions``: the least number of partitions to aim for;
-- ``on_damage``: ``fail`` (default), or ``report`` to end a damaged file with a row of the type
-  ``damaged``, whose header ``error`` says why.
+- ``on_damage``: ``fail`` (default), or ``report`` to end a damaged file, or the damaged part of a
+  split one, with a row of the type ``damaged``, whose header ``error`` says why.
 
 Options for writing are ``compression`` (``gzip`` or ``none``) and ``file_bytes``.
 """
@@ -25,13 +26,16 @@ import io
 import operator
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import responses
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,7 +64,8 @@ FIELDS = {
 
 _MAP = MapType(StringType(), StringType())
 _FILE_COLUMNS = {"file": StringType()}
-_WARC_COLUMNS = {"record_no": LongType(), **dict.fromkeys(FIELDS, StringType())}
+_WARC_COLUMNS = {"record_no": LongType(), "offset": LongType()}
+_WARC_COLUMNS |= dict.fromkeys(FIELDS, StringType())
 _WARC_COLUMNS |= {"content_length": LongType(), "headers": _MAP}
 _HTTP_COLUMNS = {"http_status": IntegerType(), "media_type": StringType(), "http_headers": _MAP}
 _COLUMNS = _FILE_COLUMNS | _WARC_COLUMNS | _HTTP_COLUMNS | {"payload": BinaryType()}
@@ -117,6 +122,15 @@ class WarcSource(api.DataSource):
         return WarcWriter(self.options)
 
 
+class _Span(NamedTuple):
+    """The records of a file from the offset ``start`` up to ``end``, or else to the last."""
+
+    path: str
+    start: int
+    end: int | None
+    first_record_no: int
+
+
 class WarcReader(api.DataSourceReader):
     """Reads the columns of ``schema`` from one archive, or from all under a folder."""
 
@@ -128,6 +142,7 @@ class WarcReader(api.DataSourceReader):
         self._max_decoded = int(options.get("max_decoded_bytes", _FILE_BYTES))
         self._partition_bytes = int(options.get("partition_bytes", _FILE_BYTES))
         self._min_partitions = int(options.get("min_partitions", 1))
+        self._cuts_uri = options.get("cuts")
         self._extras = _extra_fields(options)
         self._filters: list[api.Filter] = []
 
@@ -138,24 +153,26 @@ class WarcReader(api.DataSourceReader):
 
     def partitions(self) -> list[api.InputPartition]:
         wanted = self._test_of(_FILE_COLUMNS)
+        cuts = _cuts(self._cuts_uri) if self._cuts_uri else {}
         sizes = {
-            file.path: file.size + _OPENING_BYTES
+            span: (span.end or max(file.size, span.start)) - span.start + _OPENING_BYTES
             for file in _archives(self._uri)
             if wanted({"file": file.path})
+            for span in _spans(file.path, cuts.get(file.path, {}))
         }
         target = min(self._partition_bytes, sum(sizes.values()) / self._min_partitions)
         groups, load = [[]], 0
-        for path in sorted(sizes, key=lambda path: (-sizes[path], path)):
-            if load and load + sizes[path] > target:
+        for span in sorted(sizes, key=lambda span: (-sizes[span], span)):
+            if load and load + sizes[span] > target:
                 groups.append([])
                 load = 0
-            groups[-1].append(path)
-            load += sizes[path]
-        return [api.InputPartition(paths) for paths in groups]
+            groups[-1].append(span)
+            load += sizes[span]
+        return [api.InputPartition(spans) for spans in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         files, rows, n_bytes = _file_system(self._uri)[0], [], 0
-        for row in chain.from_iterable(self._file_rows(files, path) for path in partition.value):
+        for row in chain.from_iterable(self._span_rows(files, span) for span in partition.value):
             rows.append(row)
             n_bytes += _ROW_BYTES + len(row.get("payload", b""))
             if n_bytes >= _BATCH_BYTES:
@@ -164,10 +181,11 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _file_rows(self, files: fs.FileSystem, path: str) -> Iterator[dict]:
+    def _span_rows(self, files: fs.FileSystem, span: _Span) -> Iterator[dict]:
+        path = span.path
         try:
             with files.open_input_file(path) as file:
-                yield from self._rows(io.BufferedReader(file, _BUFFER_BYTES), path)
+                yield from self._rows(io.BufferedReader(file, _BUFFER_BYTES), span)
         except records.DamagedArchive as error:
             if self._on_damage == "fail":
                 raise records.DamagedArchive(f"{path}: {error}") from error
@@ -175,14 +193,15 @@ class WarcReader(api.DataSourceReader):
             if self._test_of(_COLUMNS | self._extras)(row):
                 yield row
 
-    def _rows(self, file: io.BufferedReader, path: str) -> Iterator[dict]:
+    def _rows(self, file: io.BufferedReader, span: _Span) -> Iterator[dict]:
         wanted, wanted_http = map(self._test_of, (_WARC_COLUMNS | self._extras, _HTTP_COLUMNS))
-        for record_no, record in enumerate(records.read_records(file)):
+        found = records.read_records(file, span.start, span.end)
+        for record_no, record in enumerate(found, span.first_record_no):
             others = record.headers
             row = {column: others.pop(name.lower(), None) for column, name in FIELDS.items()}
-            row |= {"file": path, "record_no": record_no, "headers": others}
+            row |= {"file": span.path, "record_no": record_no, "offset": record.offset}
             row |= {column: others.get(name) for column, name in self._extras.items()}
-            row["content_length"] = int(others.pop("content-length"))
+            row |= {"content_length": int(others.pop("content-length")), "headers": others}
             if not wanted(row):
                 continue
             if record.unread and (row["content_type"] or "").lower().startswith("application/http"):
@@ -277,6 +296,21 @@ def _archives(uri: str) -> list[fs.FileInfo]:
     return [file for file in listed if file.is_file and file.path.endswith((*_SUFFIXES.values(),))]
 
 
+def _cuts(uri: str) -> dict[str, dict[int, int]]:
+    """For each file, the number of the record at each offset. There are a few to a partition."""
+    files, path = _file_system(uri)
+    cuts = defaultdict(dict)
+    for cut in pq.read_table(path, filesystem=files).to_pylist():
+        cuts[cut["file"]][cut["offset"]] = cut["record_no"]
+    return cuts
+
+
+def _spans(path: str, cuts: dict[int, int]) -> Iterator[_Span]:
+    offsets = sorted(cuts)
+    for start, end in zip([0, *offsets], [*offsets, None], strict=True):
+        yield _Span(path, start, end, cuts.get(start, 0))
+
+
 def _http_columns(first_line: str, fields: dict[str, str]) -> dict:
     status = re.match(r"HTTP/\S+ +([0-9]{3})\b", first_line)
     return {

@@ -12,10 +12,17 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 
 from clustermill import session
 from clustermill.llm import warc_records
-from clustermill.llm.warc import archive_pages, archived_pages, read_warc, restore_pages
+from clustermill.llm.warc import (
+    archive_pages,
+    archived_pages,
+    cut_archives,
+    read_warc,
+    restore_pages,
+)
 from clustermill.llm.warc_source import WarcReader
 from clustermill.operators import skew
 from clustermill.session import checkpoint, small_table
@@ -140,6 +147,46 @@ def test_files_are_packed_into_partitions_and_pruned_by_name(archives):
     assert n_files(api.Not(api.StringEndsWith(("file",), ".gz"))) == [2]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_reading_can_begin_and_end_at_every_offset(name):
+    def blocks(*limits):
+        found = warc_records.read_records(io.BytesIO(FILES[name]), *limits)
+        return [one.read_rest() for one in found]
+
+    offsets = [one.offset for one in warc_records.read_records(io.BytesIO(FILES[name]))]
+    assert offsets.count(None) == (len(RECORDS) - 1 if "whole" in name else 0)
+    for no, offset in enumerate(offsets):
+        if offset is not None:
+            assert (blocks(0, offset), blocks(offset)) == (blocks()[:no], blocks()[no:])
+
+
+def test_a_cut_within_a_payload_or_past_the_end_is_refused():
+    data = FILES["plain.warc"]
+    for end in (data.index(NESTED), len(data) + 1):
+        with pytest.raises(ValueError, match="has changed"):
+            list(warc_records.read_records(io.BytesIO(data), 0, end))
+
+
+@pytest.mark.parametrize("span_bytes, n_cuts", [(1, 15), (100_000, 3), (10**9, 0)])
+def test_split_files_give_the_same_rows(spark, archives, tmp_path, span_bytes, n_cuts):
+    assert cut_archives(spark, archives, str(tmp_path), span_bytes).count() == n_cuts
+    split, whole = read_warc(spark, archives, cuts=str(tmp_path)), read_warc(spark, archives)
+    assert sorted(split.collect()) == sorted(whole.collect())
+
+
+def test_tasks_share_one_large_file_evenly_up_to_its_damage(spark, tmp_path):
+    generator, path, cuts = random.Random(1), tmp_path / "large.warc.gz", f"{tmp_path}/cuts"
+    blocks = [NESTED + generator.randbytes(500) for _ in range(600)]
+    path.write_bytes(b"".join(gzip.compress(record("resource", one)) for one in blocks) + b"junk")
+    cut_archives(spark, str(path), cuts, span_bytes=path.stat().st_size // 6 + 1)
+    rows = read_warc(spark, str(path), cuts=cuts, min_partitions=9, on_damage="report")
+    rows = checkpoint(rows.withColumn("task", F.spark_partition_id()))
+    whole = rows.where("record_type != 'damaged'").select("record_no", "payload")
+    assert [payload for _, payload in sorted(whole.collect())] == blocks
+    sizes = [size for _, size in rows.groupBy("task").count().collect()]
+    assert sum(sizes) == 601 and max(sizes) < 105
+
+
 @pytest.mark.parametrize(
     "condition",
     [
