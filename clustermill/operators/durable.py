@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from itertools import groupby
 
 import numpy as np
@@ -12,8 +13,9 @@ from clustermill.functions.dates import utc_week
 from clustermill.functions.kernels import SQUARED
 from clustermill.operators.assignment import Model
 from clustermill.operators.batches import CachedPoints
-from clustermill.operators.kmeans import kmeans_from
-from clustermill.operators.lloyd import Fit, Round, StopRule, advance
+from clustermill.operators.kmeans import MIN_PRUNED_CENTROIDS, kmeans_from
+from clustermill.operators.lloyd import Fit, Round, StopRule, plain_rounds
+from clustermill.operators.pruned_lloyd import pruned_rounds
 from clustermill.operators.scaling import Bounds
 from clustermill.session import scratch_folder, small_table
 from clustermill.sources.versioned import VersionedTable
@@ -30,7 +32,8 @@ class ResumableFit:
     """A k-means fit that commits every round to ``folder``.
 
     A saved round holds its centroids, their totals and the settings of the fit. That is enough to
-    go on without repeating it. A round that was only partly written is never seen.
+    go on without repeating it. A round that was only partly written is never seen. A fit of many
+    centroids keeps distance bounds between its rounds, and makes them anew when it is resumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -73,19 +76,23 @@ class ResumableFit:
         return saved.select("round_no", "cluster_no", "centroid", "n_points", "total_cost")
 
     def _run(self, points: CachedPoints, fit: Fit, pause_after: int | None) -> Fit:
-        while not fit.done and (pause_after is None or fit.rounds < pause_after):
-            advance(points, [fit])
-            last, bounds = fit.last, fit.start.bounds
-            limits = (bounds.low, bounds.high) if bounds else (None, None)
-            settings = (*limits, fit.metric, fit.stop.max_rounds, fit.stop.tolerance)
-            rows = (
-                (fit.rounds, no, centroid, last.sizes[no], fit.cost, last.totals[no], *settings)
-                for no, centroid in enumerate(last.centroids)
-            )
-            saved = small_table(points.spark, rows, _ROUND_SCHEMA).coalesce(1)
-            self._table.append(saved, version=fit.rounds)
+        rounds_of = pruned_rounds if fit.start.k >= MIN_PRUNED_CENTROIDS else plain_rounds
+        with closing(rounds_of(points, fit)) as rounds:
+            while not fit.done and (pause_after is None or fit.rounds < pause_after):
+                self._save(fit, next(rounds))
         return fit
 
+    def _save(self, fit: Fit, last: Round) -> None:
+        bounds, cost, sizes = fit.start.bounds, fit.cost, last.sizes
+        limits = (bounds.low, bounds.high) if bounds else (None, None)
+        settings = (*limits, fit.metric, fit.stop.max_rounds, fit.stop.tolerance)
+        rows = (
+            (fit.rounds, no, centroid, sizes[no], cost, last.totals[no], *settings)
+            for no, centroid in enumerate(last.centroids)
+        )
+        saved = small_table(self._table.spark, rows, _ROUND_SCHEMA).coalesce(1)
+        self._table.append(saved, version=fit.rounds)
+
     def _load(self) -> Fit:
         saved = sorted(self._table.read().collect(), key=lambda row: row[:2])
         if not saved:

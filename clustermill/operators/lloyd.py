@@ -7,7 +7,7 @@ them, and it advances every unfinished fit at once. Only per-cluster totals leav
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Generator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -196,6 +196,13 @@ def converge(points: PointBatches, fits: Sequence[Fit]) -> Sequence[Fit]:
     return fits
 
 
+def plain_rounds(points: PointBatches, fit: Fit) -> Generator[Round]:
+    """``converge`` for a single fit, one round at a time."""
+    while not fit.done:
+        advance(points, [fit])
+        yield fit.last
+
+
 def measure_parts(
     points: PointBatches, models: Mapping[int, Model], parts: Parts
 ) -> dict[int, Round]:

@@ -13,7 +13,7 @@ from its lineage. To keep that lineage short, the bounds are made anew every few
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Generator, Iterable, Iterator, Sequence
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from clustermill.functions.kernels import as_vectors, squared_norms
 from clustermill.functions.pruning import SLACK, Search, ZonedVectors
 from clustermill.operators.assignment import Model
 from clustermill.operators.batches import Batch, PointBatches, pack_records, unpack_records
-from clustermill.operators.lloyd import FIRST_SUM, Fit, Round, cluster_totals, converge
+from clustermill.operators.lloyd import FIRST_SUM, Fit, Round, cluster_totals, plain_rounds
 
 ROUNDS_PER_LINEAGE = 6
 
@@ -53,6 +53,13 @@ class _Assigned(NamedTuple):
 
 def converge_pruned(points: PointBatches, fit: Fit) -> Fit:
     """Run a fit until it has met its stop rule. Each new round counts its ``n_distances``."""
+    for _ in pruned_rounds(points, fit):
+        pass
+    return fit
+
+
+def pruned_rounds(points: PointBatches, fit: Fit) -> Generator[Round]:
+    """``converge_pruned`` one round at a time. Closing it early releases the cached bounds."""
     cached: list[_Bounds] = []
     try:
         while not fit.done and (model := fit.next_model).k:
@@ -67,11 +74,12 @@ def converge_pruned(points: PointBatches, fit: Fit) -> Fit:
             fit.seconds += time.perf_counter() - began
             if len(cached) > 1:
                 cached.pop(0).rows.unpersist()
+            yield fit.last
     finally:
         for bounds in reversed(cached):
             bounds.rows.unpersist()
     # A fit to no points has lost all its centroids by now, but may not have met its rule yet.
-    return converge(points, [fit])[0]
+    yield from plain_rounds(points, fit)
 
 
 def _from_pivots(points: PointBatches, model: Model) -> _Bounds:

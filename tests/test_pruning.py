@@ -11,6 +11,7 @@ from clustermill.functions import kernels, pruning
 from clustermill.functions.pruning import Search, ZonedVectors
 from clustermill.operators import pruned_lloyd
 from clustermill.operators.batches import CachedPoints
+from clustermill.operators.durable import ResumableFit
 from clustermill.operators.lloyd import Fit, converge
 from clustermill.operators.pruned_lloyd import converge_pruned
 from tests import brute_force as plain
@@ -98,3 +99,13 @@ def test_only_fits_of_many_centroids_keep_bounds_and_none_leaves_a_cache(spark):
     assert_allclose(many.model.centroids, plain.lloyd(points, points[:512]).centroids)
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= n_cached
     assert kmeans_from(rows.limit(0), points[:512]).model.k == 0
+
+
+def test_a_resumed_fit_of_many_centroids_keeps_bounds_too(spark, tmp_path):
+    points = plain.clumps(1_200, 2, seed=5)
+    rows, n_cached = points_table(spark, points), len(spark.sparkContext._jsc.getPersistentRDDs())
+    paused = ResumableFit(spark, str(tmp_path)).begin(rows, points[:512], pause_after=1)
+    assert paused.rounds == 1 and len(spark.sparkContext._jsc.getPersistentRDDs()) <= n_cached
+    resumed = ResumableFit(spark, str(tmp_path)).resume(rows)
+    assert resumed.rounds > 1 and resumed.last.n_distances < 0.2 * 512 * len(points)
+    assert_allclose(resumed.model.centroids, plain.lloyd(points, points[:512]).centroids)
