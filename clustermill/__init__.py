@@ -10,6 +10,7 @@ from clustermill.operators.kmeans import kmeans, kmeans_from
 from clustermill.operators.lloyd import Fit, StopRule
 from clustermill.operators.points import assemble_points, members_of, valid_points
 from clustermill.operators.quantizing import fit_codebook
+from clustermill.operators.reassignment import reassign
 from clustermill.operators.scaling import Bounds, fit_bounds, normalize
 from clustermill.operators.search import assign_to_table, build_index, nearest_neighbours
 from clustermill.operators.separation import cluster_scatter, davies_bouldin
@@ -21,6 +22,7 @@ from clustermill.operators.silhouette import (
     silhouette_samples,
 )
 from clustermill.operators.table_lloyd import kmeans_from_table
+from clustermill.operators.table_seeding import draw_start_table
 from clustermill.sources.buckets import BucketedTables
 from clustermill.sources.compressed import read_compressed, write_compressed
 from clustermill.sources.id_ranges import fetch_points, write_ranged
@@ -45,6 +47,7 @@ __all__ = [
     "compare_configs",
     "cross_tabulate",
     "davies_bouldin",
+    "draw_start_table",
     "estimate_silhouette",
     "fetch_points",
     "fit_bounds",
@@ -62,6 +65,7 @@ __all__ = [
     "nearest_silhouettes",
     "normalize",
     "read_compressed",
+    "reassign",
     "save_index",
     "save_model",
     "silhouette_intervals",

@@ -11,6 +11,7 @@ from clustermill.functions.randomness import DEFAULT_SEED, uniform, weighted_ord
 from clustermill.operators.assignment import Model, assign
 from clustermill.operators.batches import CachedPoints, PointBatches
 from clustermill.operators.lloyd import DISTANCE, SQ_DISTANCE, measure
+from clustermill.operators.numbering import number_rows
 from clustermill.operators.scaling import scale_features
 from clustermill.operators.seeding import Draw, draw_starts
 
@@ -20,6 +21,9 @@ ROWS_PER_STRATUM = 64
 # One window partition for a finished sample. It is small, so Spark need not warn about that.
 _WHOLE_SAMPLE = "PARTITION BY draw_key IS NULL"
 
+# Draw keys are logarithms between -750 and 750, so there are at most 24,000 such bins.
+_KEY_BIN = "floor(draw_key * 16)"
+
 
 def with_positive(rows: DataFrame, weight: str) -> DataFrame:
     """The rows whose ``weight`` is finite and above zero."""
@@ -59,6 +63,25 @@ def weighted_sample(
     return first_draws(with_draw_order(rows, weight, row_id, seed), row_id, size).drop("draw_key")
 
 
+def large_sample(
+    rows: DataFrame, weight: str, size: int, seed: int = DEFAULT_SEED, row_id: str = "point_id"
+) -> DataFrame:
+    """The rows of ``weighted_sample``, for a ``size`` that no single task could hold.
+
+    A histogram of the draw keys shows how far the sample reaches. Only the rows up to there, on
+    average 3% more than ``size``, are sorted into ranges and numbered.
+    """
+    if size < 1:
+        raise ValueError(f"the sample size must be at least 1, not {size}")
+    keyed, n_below = with_draw_order(rows, weight, row_id, seed), 0
+    for key_bin, n_rows in sorted(keyed.groupBy(F.expr(_KEY_BIN)).count().collect()):
+        if (n_below := n_below + n_rows) >= size:
+            keyed = keyed.where(f"{_KEY_BIN} <= {key_bin}")
+            break
+    numbered = number_rows(keyed, ["draw_key", row_id], "draw_no").where(f"draw_no < {size:d}")
+    return numbered.withColumn("draw_no", F.col("draw_no") + 1).drop("draw_key")
+
+
 def seed_weights(points: DataFrame, model: Model) -> DataFrame:
     """Each point's chance of being the next k-means++ start after the model's centroids.
 

@@ -65,19 +65,28 @@ def build_index(
     )
 
 
-def nearest_neighbours(queries: DataFrame, index: PointIndex, n: int | None = None) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, index: PointIndex, n: int | None = None, known_limit: str | None = None
+) -> DataFrame:
     """The ``n`` nearest indexed points of each query, or all if there are fewer.
 
     ``queries`` are points in original units. Gives the query's ``point_id``, the ``place`` from 1,
     the ``neighbour_id`` (ties: the lowest), the ``distance`` in the index's units, and the other
     columns of that neighbour.
+
+    ``known_limit`` is SQL for a squared distance, or infinity, within which a query is known to
+    have its ``n`` neighbours. It spares the query its first look.
     """
     n = index.max_neighbours if n is None else n
     if not 1 <= n <= index.max_neighbours:
         raise ValueError(f"this index finds 1 to {index.max_neighbours} neighbours, not {n}")
     clusters, totals = zones.collect_zones(index.clusters, index.model.centroids)
-    asking = scale_features(queries.select("point_id", "features"), index.model.bounds)
-    limited = _with_limits(asking.where(F.lit(index.model.k > 0)), index, totals["n_points"], n)
+    asking = scale_features(queries, index.model.bounds).where(F.lit(index.model.k > 0))
+    if known_limit is None:
+        limited = _with_limits(asking.select("point_id", "features"), index, totals["n_points"], n)
+    else:
+        limit = f"double({known_limit}) AS limit"
+        limited = zones.Meeting(asking.selectExpr("point_id", "features", limit), 0)
     candidates = _within_limits(limited.results, index, clusters, totals["n_points"], n)
     logger.info("the search meets %d pairs", limited.n_pairs + candidates.n_pairs)
     place = "row_number() OVER (PARTITION BY point_id ORDER BY squared, neighbour_id) AS place"
@@ -97,8 +106,7 @@ def assign_to_table(
     rejected.
     """
     points = points.drop("cluster_no", "distance")
-    targets = centroids.selectExpr("bigint(cluster_no) AS point_id", "centroid AS features")
-    with persisted(valid_points(targets, dim)) as targets:
+    with persisted(as_points(centroids, dim)) as targets:
         collected = collect_if_small(targets, dim + 2)
         if collected is None:
             found = nearest_neighbours(points, build_index(targets, dim, 1, bounds))
@@ -113,6 +121,12 @@ def assign_to_table(
     return named.selectExpr(kept, "_number AS cluster_no", "distance")
 
 
+def as_points(centroids: DataFrame, dim: int) -> DataFrame:
+    """The valid centroids of a table as points, with their ``cluster_no`` as id."""
+    renamed = centroids.selectExpr("bigint(cluster_no) AS point_id", "centroid AS features")
+    return valid_points(renamed, dim)
+
+
 def _with_limits(queries: DataFrame, index: PointIndex, sizes: np.ndarray, n: int) -> zones.Meeting:
     """Add the squared distance of each query's n-th neighbour in one tile, or else infinity."""
     dim, roomy = index.model.dim, np.flatnonzero(sizes >= min(n, sizes.max(initial=0)))

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from clustermill.functions import vectors
 from clustermill.operators.lloyd import StopRule
+from clustermill.operators.reassignment import reassign
 from clustermill.operators.search import assign_to_table
-from clustermill.session import checkpoint
+from clustermill.session import checkpoint, collect_if_small, scratch_folder
+from clustermill.sources.versioned import VersionedTable
+
+# A round's clusters. ``centroid`` is their mean, which the next round assigns to.
+_ROUND_SCHEMA = """round_no int, cluster_no bigint, n_points bigint, cost double,
+    centroid array<double>"""
 
 
 class TableFit(NamedTuple):
@@ -26,24 +32,58 @@ class TableFit(NamedTuple):
 
 
 def kmeans_from_table(
-    points: DataFrame, centroids: DataFrame, dim: int, stop: StopRule = StopRule()
+    points: DataFrame,
+    centroids: DataFrame,
+    dim: int,
+    stop: StopRule = StopRule(),
+    folder: str | None = None,
 ) -> TableFit:
     """``kmeans_from`` for a table of starts, as ``assign_to_table`` takes it, with squared cost.
 
-    Clusters keep the number of their start. Every round's centroids are checkpointed, and no
-    machine needs to hold them. Cache the points if they are costly to make.
+    Clusters keep the number of their start, and no machine needs to hold them. If they are too many
+    to broadcast, each point keeps its cluster between rounds, and most then need no search. Cache
+    the points if they are costly to make.
+
+    Every round is committed to ``folder``, by default a new one. A fit whose folder already holds
+    rounds of the same points carries on from those, and does not use the starts.
     """
-    mean = vectors.aggregate_each("avg", "features", dim)
-    aggregates = "count(*) AS n_points", "sum(distance * distance) AS cost", f"{mean} AS centroid"
-    centroids, costs = centroids.where(vectors.is_valid("centroid", dim)), []
+    spark, points = points.sparkSession, points.select("point_id", "features")
     if points.isEmpty():
         return TableFit(centroids.selectExpr("cluster_no", "centroid", "0L n_points").limit(0), [0])
-    while True:
-        members = assign_to_table(points.select("point_id", "features"), centroids, dim)
-        totals = checkpoint(members.groupBy("cluster_no").agg(*map(F.expr, aggregates)))
-        costs.append(totals.selectExpr("sum(cost)").first()[0])
-        if stop.is_met(costs):
-            sizes = totals.select("cluster_no", "n_points")
-            clusters = centroids.select("cluster_no", "centroid").join(sizes, "cluster_no", "left")
-            return TableFit(clusters.fillna({"n_points": 0}), costs)
-        centroids = totals
+    saved = VersionedTable(spark, folder or scratch_folder(spark, "table-fit"), _ROUND_SCHEMA)
+    costs, members = _saved_costs(saved, points), None
+    mean = vectors.aggregate_each("avg", "features", dim)
+    aggregates = "count(*) AS n_points", "sum(distance * distance) AS cost", f"{mean} AS centroid"
+
+    def totals_of(round_no: int) -> DataFrame:
+        return saved.read().where(f"round_no = {round_no}")
+
+    while not stop.is_met(costs):
+        round_no = len(costs)
+        centroids = totals_of(round_no - 1) if round_no else centroids
+        members = _assigned(points, members, centroids, dim)
+        totals = members.groupBy("cluster_no").agg(*map(F.expr, aggregates))
+        saved.append(totals.withColumn("round_no", F.lit(round_no)), version=round_no)
+        costs.append(totals_of(round_no).selectExpr("sum(cost)").first()[0])
+    last_centroids = totals_of(len(costs) - 2).select("cluster_no", "centroid")
+    sizes = totals_of(len(costs) - 1).select("cluster_no", "n_points")
+    return TableFit(last_centroids.join(sizes, "cluster_no", "left").fillna({"n_points": 0}), costs)
+
+
+def _assigned(
+    points: DataFrame, members: DataFrame | None, centroids: DataFrame, dim: int
+) -> DataFrame:
+    if collect_if_small(centroids.select("cluster_no"), dim + 2) is not None:
+        return assign_to_table(points, centroids, dim)
+    if members is None:
+        return checkpoint(assign_to_table(points, centroids, dim))
+    return reassign(members, centroids, dim)
+
+
+def _saved_costs(saved: VersionedTable, points: DataFrame) -> list[float]:
+    if not saved.current():
+        return []
+    rounds = saved.read().groupBy("round_no").sum("cost", "n_points").collect()
+    if {n_points for _, _, n_points in rounds} != {points.count()}:
+        raise ValueError(f"the fit in {saved.path} was begun on other points")
+    return [cost for _, cost, _ in sorted(rounds)]

@@ -6,6 +6,8 @@ changes it by at most 1%, or after 40 rounds.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ from clustermill.operators.seeding import PLUSPLUS, PORTABLE, RANDOM
 from clustermill.operators.separation import davies_bouldin, fit_scatter
 from clustermill.operators.skew import join_summary
 from clustermill.operators.table_lloyd import kmeans_from_table
+from clustermill.operators.table_seeding import draw_start_table
 from clustermill.operators.validation import cross_validate
 from clustermill.plans.inputs import BEAN_VARIETIES, HOUSE, SWEEPS, TRIALS, Inputs
 from clustermill.session import checkpoint, persisted, scratch_folder, small_table
@@ -138,6 +141,28 @@ def kmeans_from_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kmeans_micro_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    beans_per_cluster: int = 100,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Sum up the scaled beans by one centroid per hundred, however many centroids that makes.
+
+    A cluster is named by the bean that it started from. If ``output`` already holds rounds of this
+    fit, it carries on from those.
+    """
+    beans = Inputs(spark, data_dir).beans().select("point_id", "features")
+    with persisted(scale_features(beans, fit_bounds(beans, BEAN_DIM))) as scaled:
+        k = max(1, math.ceil(scaled.count() / beans_per_cluster))
+        starts = draw_start_table(scaled, k, BEAN_DIM, seed=seed)
+        fit = kmeans_from_table(scaled, starts, BEAN_DIM, folder=output)
+    return fit.clusters.withColumnRenamed("cluster_no", "start_id").withColumns(
+        {"rounds": F.lit(fit.rounds), "total_cost": F.lit(float(fit.costs[-1]))}
+    )
+
+
 def kmeans_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaled beans with their mass as weight, as weighted samples and summaries need."""
     data = Inputs(spark, data_dir)

@@ -9,10 +9,12 @@ from clustermill.functions import vectors
 from clustermill.operators.kmeans import start_number
 from clustermill.operators.points import valid_points
 from clustermill.operators.quantizing import code_numbers, fit_codebook
-from clustermill.operators.scaling import fit_bounds
+from clustermill.operators.reassignment import reassign
+from clustermill.operators.scaling import fit_bounds, scale_features
 from clustermill.operators.search import assign_to_table, build_index, nearest_neighbours
+from clustermill.operators.separation import cluster_means
 from clustermill.plans.inputs import Inputs
-from clustermill.session import scratch_folder
+from clustermill.session import checkpoint, scratch_folder
 from clustermill.sources.compressed import read_compressed, write_compressed
 from clustermill.sources.id_ranges import ROWS_PER_FILE, fetch_points, write_ranged
 from clustermill.sources.indexes import load_index, save_index
@@ -39,6 +41,21 @@ def assign_scans_to_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.selectExpr("point_id AS scan_id", "cluster_no AS lot_id", "distance")
 
 
+def reassign_after_move(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the beans by the nearest lot's mean, move those means once, and show which beans move.
+
+    Each bean's new group is found from its old one, mostly without a search.
+    """
+    data = Inputs(spark, data_dir)
+    beans = data.beans().select("point_id", "features")
+    bounds = fit_bounds(beans, BEAN_DIM)
+    grouped = scale_features(assign_to_table(beans, data.lot_means(), BEAN_DIM, bounds), bounds)
+    members = checkpoint(grouped.withColumn("old_lot_id", F.col("cluster_no")))
+    regrouped = reassign(members, cluster_means(members, BEAN_DIM), BEAN_DIM)
+    moved = "cluster_no != old_lot_id AS moved"
+    return regrouped.selectExpr("point_id", "old_lot_id", "cluster_no AS lot_id", "distance", moved)
+
+
 def lookup_point_ranged(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """DuckDB statements of the jobs in ``searching``. They compare all pairs."""
 
-from clustermill.plans.common_sql import LOT_MEANS, SCANS, scaled, scaled_space
+from clustermill.plans.common_sql import LOT_MEANS, SCANS, each, scaled, scaled_space
 
 _SCALED = f"""WITH {scaled_space()}, {SCANS},
     asked AS MATERIALIZED (SELECT scan_id, {scaled("features")} AS x FROM scans, bounds)"""
@@ -22,3 +22,16 @@ NEAREST_LOT = f"""{_SCALED}, {LOT_MEANS}
     SELECT scan_id, lot_id, list_distance(asked.x, lots.x) AS distance
     FROM asked, lots
     QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY distance, lot_id) = 1"""
+
+_NEAREST = "min(struct_pack(distance := list_distance(points.x, centres.x), lot := centres.lot_id))"
+
+LOTS_AFTER_MOVE = f"""WITH {scaled_space()}, {LOT_MEANS},
+    earlier AS MATERIALIZED (
+        SELECT point_id, {_NEAREST} AS was FROM points, lots AS centres GROUP BY point_id),
+    means AS MATERIALIZED (
+        SELECT was.lot AS lot_id, {each("avg(x[{i}])")} AS x
+        FROM points JOIN earlier USING (point_id) GROUP BY was.lot),
+    later AS (SELECT point_id, {_NEAREST} AS best FROM points, means AS centres GROUP BY point_id)
+    SELECT point_id, was.lot AS old_lot_id, best.lot AS lot_id, best.distance AS distance,
+        best.lot != was.lot AS moved
+    FROM earlier JOIN later USING (point_id)"""

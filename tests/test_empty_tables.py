@@ -31,6 +31,7 @@ def empty_dir(tmp_path_factory):
         "split_labels",
         "load_text_folder",
         "kmeans_many_clusters",
+        "kmeans_micro_clusters",
         "cluster_sorting_rules",
         "similar_beans_search",
         "compress_embeddings",

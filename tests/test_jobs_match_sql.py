@@ -95,6 +95,7 @@ STATEMENTS = {
     scoring.silhouette_nearest_fine: scoring_sql.SILHOUETTE_NEAREST_FINE,
     searching.similar_beans_search: searching_sql.MOST_SIMILAR_BEANS,
     searching.assign_scans_to_lots: searching_sql.NEAREST_LOT,
+    searching.reassign_after_move: searching_sql.LOTS_AFTER_MOVE,
     searching.lookup_point_ranged: features_sql.LOOKUP_POINT,
     customers.customer_activity: customers_sql.CUSTOMER_ACTIVITY,
     streams.stream_load_lines: streams_sql.LINE_TALLY,
