@@ -1,28 +1,36 @@
-"""Assigning points again after a table of centroids has moved, without a search for most of them.
+"""Assigning points again after a table of centroids has moved, without a search for many of them.
 
-Every centroid lists its nearest few as *rivals*; all others lie beyond its *horizon*. A point at
-distance u from its earlier centroid can only be won by a rival within 2u of that centroid
-(Phillips, 2002). Nothing unlisted is nearer to it than the horizon less u, so it is *settled* if
-its best rival is. Only the points that are left are searched for, no farther than that rival.
+Every centroid lists its nearest few as *rivals*; all others lie beyond its *horizon*. A point
+compares only the rivals of its earlier centroid (Phillips, 2002). If it is at distance u from that
+centroid, nothing unlisted is nearer to it than the horizon less u, so it is *settled* if its best
+rival is. Only the points that are left are searched for, no farther than that rival.
+
+Lists and points are sorted together by cluster and streamed. A list is thus sent once and not with
+every point, and no task holds a whole cluster.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.functions import vectors
+from clustermill.functions.kernels import as_matrix, paired_distances
 from clustermill.functions.pruning import SLACK
 from clustermill.operators.search import PointIndex, as_points, build_index, nearest_neighbours
-from clustermill.operators.skew import join_summary
+from clustermill.operators.skew import SALT, plan_salts, with_salts
 from clustermill.session import checkpoint
 
 logger = logging.getLogger(__name__)
 
-N_RIVALS = 16
+N_RIVALS = 32
+
+_VERDICT = {"cluster_no": "bigint", "_squared": "double", "_is_settled": "boolean"}
 
 
 def reassign(
@@ -31,53 +39,77 @@ def reassign(
     """What ``assign_to_table`` gives, found from each point's earlier ``cluster_no``.
 
     That number decides only how much work a point takes. It may be null, wrong, or of a centroid
-    that is gone. Points and centroids must be in the same units. ``members`` may be read twice, so
-    it should be stored; the result is.
+    that is gone. Points and centroids must be in the same units. ``members`` is read twice, so it
+    should be stored; the result is.
     """
     targets = checkpoint(as_points(centroids, dim))
     if targets.isEmpty():
         raise ValueError("the centroid set is empty")
     index = build_index(targets, dim, n_rivals)
     members = members.drop("distance").withColumn("cluster_no", F.col("cluster_no").cast("bigint"))
-    width = (n_rivals + 1) * (dim + 2)
-    listed = join_summary(members, _rival_lists(targets, index), ["cluster_no"], width, "left")
-    tried = checkpoint(_with_best_rival(listed, dim))
+    tried = checkpoint(_with_best_rival(members, _rival_lists(targets, index), dim))
 
-    kept = "* EXCEPT (_best, _is_settled)"
     settled = tried.where("_is_settled").selectExpr(
-        kept, "_best.cluster_no", "sqrt(_best.squared) AS distance"
+        "* EXCEPT (_squared, _is_settled)", "sqrt(_squared) AS distance"
     )
     unsettled = tried.where("NOT _is_settled")
-    logger.info("%d points are left to search for", n_unsettled := unsettled.count())
+    n_unsettled = unsettled.count()
+    logger.info("%d points are left to search for", n_unsettled)
     if not n_unsettled:
         return settled
-    found = nearest_neighbours(unsettled, index, 1, "coalesce(_best.squared, double('inf'))")
+    found = nearest_neighbours(unsettled, index, 1, known_limit="_squared")
     nearest = found.selectExpr("point_id", "neighbour_id AS cluster_no", "distance")
-    return settled.unionByName(checkpoint(unsettled.selectExpr(kept).join(nearest, "point_id")))
+    return settled.unionByName(checkpoint(unsettled.drop(*_VERDICT).join(nearest, "point_id")))
 
 
 def _rival_lists(targets: DataFrame, index: PointIndex) -> DataFrame:
-    """One row per centroid. Its first rival is itself, or an equal one of a lower number."""
+    """One ``_list`` per centroid. All are equally long, and in the order of the rivals' numbers."""
     lists_all = f"count(*) < {index.max_neighbours}"
     with_vectors = replace(index, points=index.points.withColumn("centroid", F.col("features")))
+    rivals = "rivals.neighbour_id AS numbers, flatten(rivals.centroid) AS centroids"
     return (
         nearest_neighbours(targets, with_vectors)
-        .groupBy(F.col("point_id").alias("cluster_no"))
+        .groupBy("point_id")
         .agg(
-            F.expr("min_by(centroid, place) AS _own"),
-            F.expr("collect_list(struct(neighbour_id, distance AS gap, centroid)) AS _rivals"),
-            F.expr(f"IF({lists_all}, double('inf'), max(distance)) AS _horizon"),
+            F.expr("min_by(centroid, place) AS own"),
+            F.expr("sort_array(collect_list(struct(neighbour_id, centroid))) AS rivals"),
+            F.expr(f"IF({lists_all}, double('inf'), max(distance)) AS horizon"),
         )
+        .selectExpr("point_id AS cluster_no", f"struct(own, horizon, {rivals}) AS _list")
     )
 
 
-def _with_best_rival(listed: DataFrame, dim: int) -> DataFrame:
-    loosened = vectors.number(1 + SLACK)
-    reach = f"{vectors.distance('features', '_own', dim)} * {loosened} AS _reach"
-    squared = vectors.squared_distance("features", "_rival.centroid", dim)
-    best = f"""array_min(transform(
-        filter(_rivals, _rival -> _rival.gap <= 2 * _reach),
-        _rival -> struct({squared} AS squared, _rival.neighbour_id AS cluster_no))) AS _best"""
-    is_settled = f"(_reach + sqrt(_best.squared) * {loosened} < _horizon) IS TRUE AS _is_settled"
-    compared = listed.selectExpr("*", reach).selectExpr("*", best)
-    return compared.selectExpr("* EXCEPT (cluster_no, _own, _rivals, _horizon, _reach)", is_settled)
+def _with_best_rival(members: DataFrame, lists: DataFrame, dim: int) -> DataFrame:
+    kept = members.drop("cluster_no").schema
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in batches:
+            is_point = batch["_list"].is_null().to_numpy(zero_copy_only=False)
+            begun = batch["_list"].drop_null()
+            known = pa.concat_arrays([*carried, begun])
+            # A point takes the last list before it. Any list gives true bounds, also another's.
+            places = np.cumsum(~is_point)[is_point] + len(known) - len(begun) - 1
+            points, carried = batch.select(kept.names).filter(is_point), [known[-1:]]
+            verdicts = _verdicts(as_matrix(points["features"], dim), known, places)
+            yield pa.record_batch([*points.columns, *verdicts], [*kept.names, *_VERDICT])
+
+    key = ["cluster_no"]
+    spread, repeated = with_salts(members, lists, key, "point_id", plan_salts(members, key))
+    both = spread.unionByName(repeated, allowMissingColumns=True).repartition(*key, SALT)
+    ordered = both.sortWithinPartitions(*key, F.isnull("_list")).drop(*key, SALT)
+    return ordered.mapInArrow(compare, ", ".join([kept.toDDL(), *map(" ".join, _VERDICT.items())]))
+
+
+def _verdicts(features: np.ndarray, lists: pa.StructArray, places: np.ndarray) -> list[np.ndarray]:
+    """Each point's best rival in the list at its place, how far that is, and whether it is sure."""
+    n_points, dim = features.shape
+    if not len(lists):
+        return [np.zeros(n_points, np.int64), np.full(n_points, np.inf), np.zeros(n_points, bool)]
+    numbers = lists.field("numbers").flatten().to_numpy().reshape(len(lists), -1)
+    rivals = as_matrix(lists.field("centroids"), dim).reshape(*numbers.shape, dim).swapaxes(0, 1)
+    squared = np.array([paired_distances(features, rival.take(places, 0)) for rival in rivals])
+    least = squared.min(axis=0)
+    reach = np.sqrt(paired_distances(features, as_matrix(lists.field("own"), dim)[places]))
+    is_settled = (reach + np.sqrt(least)) * (1 + SLACK) < lists.field("horizon").to_numpy()[places]
+    return [numbers[places, squared.argmin(axis=0)], least, is_settled]

@@ -59,13 +59,22 @@ def salted_join(
     salts = plan_salts(rows, on) if salts is None else salts
     if not salts:
         return rows.join(lookup, list(on), how)
+    spread, repeated = with_salts(rows, lookup, on, row_id, salts)
+    joined = spread.join(repeated, [*on, SALT], how)
+    return joined if keep_salt else joined.drop(SALT)
+
+
+def with_salts(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str, salts: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Each of ``rows`` with one ``SALT`` of its key, and each ``lookup`` row with all of them."""
+    if not salts:
+        return rows.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
     hashes = ", ".join(f"{key_hash}L" for key_hash in salts)
     counts = f"map_from_arrays(array({hashes}), array({', '.join(map(str, salts.values()))}))"
     n_salts = f"IF({_key_hash(on)} IN ({hashes}), {counts}[{_key_hash(on)}], 1)"
     spread = rows.selectExpr("*", f"int(pmod(xxhash64({row_id}), {n_salts})) AS {SALT}")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {SALT}")
-    joined = spread.join(repeated, [*on, SALT], how)
-    return joined if keep_salt else joined.drop(SALT)
+    return spread, lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {SALT}")
 
 
 def join_summary(

@@ -41,7 +41,7 @@ def kmeans_from_table(
     """``kmeans_from`` for a table of starts, as ``assign_to_table`` takes it, with squared cost.
 
     Clusters keep the number of their start, and no machine needs to hold them. If they are too many
-    to broadcast, each point keeps its cluster between rounds, and most then need no search. Cache
+    to broadcast, each point keeps its cluster between rounds, and many then need no search. Cache
     the points if they are costly to make.
 
     Every round is committed to ``folder``, by default a new one. A fit whose folder already holds

@@ -44,7 +44,7 @@ def assign_scans_to_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 def reassign_after_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the beans by the nearest lot's mean, move those means once, and show which beans move.
 
-    Each bean's new group is found from its old one, mostly without a search.
+    Each bean's new group is found from its old one, which spares many of them a search.
     """
     data = Inputs(spark, data_dir)
     beans = data.beans().select("point_id", "features")

@@ -7,10 +7,9 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 import clustermill as cm
-from clustermill import session
 from clustermill.operators import skew, table_lloyd, table_seeding
 from clustermill.operators.sampling import large_sample, weighted_sample
-from clustermill.session import small_table
+from clustermill.session import configured, small_table
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, column, points_table
 
@@ -47,9 +46,9 @@ def test_ties_heavy_clusters_and_useless_numbers_change_no_result(spark, monkeyp
     clusters = list(299 - plain.distances_in_order(points, centroids[::-1]).argmin(axis=1))
     clusters[:300] = [7, 999, None] * 100
     members = points_table(spark, points, clusters).selectExpr("*", "-point_id AS centroid")
-    monkeypatch.setattr(session, "MAX_SHARED_VALUES", 1_000)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 40)
-    found = cm.reassign(members, centroid_table(spark, [*centroids, None]), 2, n_rivals=4)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = cm.reassign(members, centroid_table(spark, [*centroids, None]), 2, n_rivals=4)
     assert_nearest(found, points, centroids)
     assert column(found, "centroid") == [-no for no in range(900)]
 
