@@ -73,13 +73,18 @@ def cluster_embeddings(
     seed: int = 0,
     resolution: int = 256,
     shard_width: int = SHARD_WIDTH,
+    starts: np.ndarray | None = None,
 ) -> Clustering:
     """Cluster the ``embedding`` of each ``vec_id``, with x taken as floor(resolution * x).
 
     The starts are the ``k`` vectors with the smallest SHA-256 of ``seed:vec_id``, in that order.
     A round gives each vector its nearest centroid by squared distance (ties: the lowest), and moves
     each centroid to the floor of its vectors' mean. One without vectors stays. After ``rounds``
-    rounds the vectors are assigned once more.
+    rounds the vectors are assigned once more. Once a round moves nothing, no later one would, so
+    the rest are not run.
+
+    ``starts`` may be the ``k`` centroids of an earlier clustering at the same resolution. The fit
+    then carries on from those; with no rounds, it only assigns new embeddings to them.
 
     Embeddings that are not exactly ``dim`` finite numbers are left out. Repeated rows all count and
     each get a result. Null ids are drawn last, and the components order rows that share an id. With
@@ -90,24 +95,29 @@ def cluster_embeddings(
         raise ValueError("sizes must be at least 1, and rounds at least 0")
     if k * min(shard_width, dim) > MAX_SHARED_VALUES:
         raise ValueError("a slice of the centroids is too large to broadcast; narrow the shards")
+    if starts is not None:
+        starts = _checked_starts(starts, k, dim)
     rows = embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
     rows = rows.toDF("vec_id", "vector").where(vectors.is_valid("vector", dim))
     blocks = checkpoint(_blocks(rows, dim, max(1, _BLOCK_VALUES // max(dim, k)), resolution))
     largest, n_vectors = blocks.selectExpr("max(largest)", "sum(size(ids))").first()
     if largest is None:
         nothing = rows.selectExpr("vec_id", "0 AS cluster", "0L AS distance").limit(0)
-        return Clustering(np.zeros((0, dim), np.int64), nothing)
+        return Clustering(np.zeros((0, dim), np.int64) if starts is None else starts, nothing)
     if largest > _largest_component(dim):
         raise ValueError(f"a component of {largest:g} is too large; lower the resolution")
 
     shards = list(slices(dim, shard_width))
-    starts = np.floor(resolution * _starts(rows, n_vectors, k, seed)).astype(np.int64)
+    if starts is None:
+        starts = np.floor(resolution * _starts(rows, n_vectors, k, seed)).astype(np.int64)
     centroids = [starts[:, shard] for shard in shards]
     numbered = blocks.rdd.zipWithUniqueId()
     tiles = _tiles(numbered, dim, shards).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(rounds):
-            centroids = _moved(tiles, centroids)
+            earlier, centroids = centroids, _moved(tiles, centroids)
+            if all(map(np.array_equal, earlier, centroids)):
+                break
         assignments = stored(_assignments(numbered, _nearest(tiles, centroids)), "assignments")
     finally:
         tiles.unpersist()
@@ -118,6 +128,15 @@ def _largest_component(dim: int) -> int:
     return math.isqrt(np.iinfo(np.int64).max // dim) // 2
 
 
+def _checked_starts(starts: np.ndarray, k: int, dim: int) -> np.ndarray:
+    matrix, largest = np.asarray(starts), _largest_component(dim)
+    if matrix.shape != (k, dim) or not np.issubdtype(matrix.dtype, np.integer):
+        raise ValueError(f"starts must be {k} rows of {dim} whole numbers")
+    if max(int(matrix.max()), -int(matrix.min())) > largest:
+        raise ValueError("a component of the starts is too large")
+    return matrix.astype(np.int64)
+
+
 def _starts(rows: DataFrame, n_vectors: int, k: int, seed: int) -> np.ndarray:
     """Only the lowest digests are merged, and not ``k`` vectors of every task."""
     drawn = rows.withColumn("draw", F.expr(f"sha2('{seed:d}:' || vec_id, 256)"))

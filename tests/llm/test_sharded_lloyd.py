@@ -101,3 +101,26 @@ def test_starts_are_found_among_very_few_distinct_ids(spark):
 def test_no_usable_vectors(spark):
     for rows in ([], [(1, None)]):
         assert assert_right(spark, rows, 2, k=3, rounds=2).clusters().isEmpty()
+
+
+def test_a_clustering_carries_on_and_takes_new_embeddings(spark):
+    rows, (starts, _) = grid_rows(120, 4), brute_force(grid_rows(120, 4), 4, k=5, rounds=1)
+    centroids, assignments = brute_force(rows, 4, k=5, rounds=2)
+    fit = cluster_embeddings(table(spark, rows).coalesce(2), 4, 5, 1, shard_width=3, starts=starts)
+    assert fit.centroids.tolist() == centroids != starts
+    some = cluster_embeddings(table(spark, rows[:3]).coalesce(1), 4, 5, 0, starts=fit.centroids)
+    assert bag(some.assignments) == bag(row for row in assignments if row[0] < rows[3][0])
+    assert cluster_embeddings(table(spark, []), 4, 5, 1, starts=starts).centroids.tolist() == starts
+
+
+@pytest.mark.parametrize("starts", [[[1, 2]], [[0.5], [1.0]], [[0], [-(2**63)]]])
+def test_unusable_starts_are_refused(spark, starts):
+    with pytest.raises(ValueError, match="starts"):
+        cluster_embeddings(table(spark, [(1, [0.0])]), 1, k=2, rounds=1, starts=starts)
+
+
+def test_no_round_follows_one_that_moved_nothing(spark, monkeypatch):
+    moved, rounds = sharded_lloyd._moved, []
+    monkeypatch.setattr(sharded_lloyd, "_moved", lambda *both: rounds.append(1) or moved(*both))
+    assert_right(spark, [(no, [no / 2]) for no in range(10)], 1, k=1, rounds=30)
+    assert len(rounds) == 2
