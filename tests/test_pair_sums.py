@@ -16,6 +16,21 @@ def one_cluster(points):
     return distance_sums._Clusters(table, points.shape[1])
 
 
+def made_members(spark, n_members, n_groups=1):
+    return spark.range(n_members).selectExpr(
+        f"id % {n_groups} AS lot_id",
+        "id AS point_id",
+        "int(id % 3) AS cluster_no",
+        "1L AS weight",
+        "array(double(id)) AS features",
+    )
+
+
+def tiles_per_task(members, by=()):
+    tiles = distance_sums._tiles(members, by).selectExpr("spark_partition_id() AS no", *by, "tile")
+    return [n_tiles for _, n_tiles in tiles.distinct().groupBy("no").count().collect()]
+
+
 def test_vectors_are_not_prepared_again_for_every_part_of_a_tile(monkeypatch):
     left, right = np.random.default_rng(1).normal(size=(2, 3_000, 4))
     n_rows, squared_norms = [], kernels.squared_norms
@@ -44,3 +59,10 @@ def test_sorted_runs_keep_close_and_equal_vectors_accurate(offset, remote):
         for run_no, other_no, squared in kernels.squared_distance_parts(points, others, 8):
             found[8 * run_no :, 8 * other_no :][:8, :8] = squared
         assert_allclose(found, plain.distances(points, others), rtol=1e-9, atol=0)
+
+
+def test_slow_tiles_get_a_task_each_and_quick_ones_share(spark):
+    assert set(tiles_per_task(made_members(spark, 600_000).drop("lot_id"))) == {1}
+    shared = tiles_per_task(made_members(spark, 20_000, n_groups=1_000), ["lot_id"])
+    assert sum(shared) == 1_000
+    assert len(shared) <= spark.sparkContext.defaultParallelism
