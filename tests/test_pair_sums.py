@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.sql import functions as F
 
 from clustermill.functions import kernels
-from clustermill.operators import distance_sums
+from clustermill.operators import distance_sums, silhouette, skew
 from tests import brute_force as plain
+from tests.helpers import assert_same_rows, points_table
 
 
 def one_cluster(points):
@@ -66,3 +68,29 @@ def test_slow_tiles_get_a_task_each_and_quick_ones_share(spark):
     shared = tiles_per_task(made_members(spark, 20_000, n_groups=1_000), ["lot_id"])
     assert sum(shared) == 1_000
     assert len(shared) <= spark.sparkContext.defaultParallelism
+
+
+def test_many_equal_vectors_are_paired_once_and_all_get_their_score(spark, monkeypatch):
+    def without_copies(members, *arguments):
+        assert members.count() == 6
+        return distance_sums.sums_over_pairs(members, *arguments)
+
+    monkeypatch.setattr(silhouette, "sums_over_pairs", without_copies)
+    members = made_members(spark, 360_000).withColumn("features", F.expr("array(point_id % 6D)"))
+    scores = silhouette.silhouette_samples(members, 1).toArrow().sort_by("point_id")
+    assert_array_equal(scores["point_id"], np.arange(360_000))
+    assert_allclose(scores["a"], 3 * 60_000 / 119_999, rtol=1e-12)
+    assert_allclose(scores["b_pooled"], np.tile([3, 2, 1.5, 1.5, 2, 3], 60_000), rtol=1e-12)
+    assert_allclose(scores["b_nearest"], np.tile([2.5, *[1.5] * 4, 2.5], 60_000), rtol=1e-12)
+
+
+@pytest.mark.parametrize("by", [(), ("lot_id",)])
+def test_merging_equal_vectors_changes_no_row(spark, monkeypatch, by):
+    generator = np.random.default_rng(3)
+    points, clusters = generator.normal(size=(400, 2)).round(), generator.integers(0, 3, 398)
+    members = points_table(spark, points, [*clusters, 7, None])
+    members = members.selectExpr("*", "point_id % 2 AS lot_id")
+    each_alone = silhouette.silhouette_samples(members, 2, by=by).toArrow()
+    monkeypatch.setattr(silhouette, "PAIRS_WORTH_MERGING", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
+    assert_same_rows(silhouette.silhouette_samples(members, 2, by=by), each_alone)
