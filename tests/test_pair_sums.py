@@ -94,3 +94,18 @@ def test_merging_equal_vectors_changes_no_row(spark, monkeypatch, by):
     monkeypatch.setattr(silhouette, "PAIRS_WORTH_MERGING", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
     assert_same_rows(silhouette.silhouette_samples(members, 2, by=by), each_alone)
+
+
+def test_pairs_within_a_block_are_not_taken_twice(monkeypatch):
+    points = np.random.default_rng(4).normal(size=(3_000, 4))
+    block, n_taken = one_cluster(points), []
+
+    def counted(squared, metric):
+        n_taken.append(squared.size)
+        return kernels.in_metric(squared, metric)
+
+    monkeypatch.setattr(distance_sums, "in_metric", counted)
+    totals, _ = distance_sums._both_ways(block, block, "euclidean")
+    expected = plain.distances(points, points, "euclidean").sum(axis=1)
+    assert_allclose(totals[:, 0], expected, rtol=1e-12)
+    assert sum(n_taken) < 0.6 * len(points) ** 2
